@@ -12,9 +12,10 @@ WHITE_SPACE = (
 )
 
 # Spark's casts accept more than the wire format allows ('1.5d', '0x1p3', offsets), so these patterns go first.
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_NOT_FINITE = r"(?i)\A[+-]?(nan|inf|infinity)\z"
+_PADDING = r"\p{IsWhite_Space}*+"
+_INTEGER = rf"\A{_PADDING}[+-]?\d++{_PADDING}\z"
+_DECIMAL = rf"\A{_PADDING}[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{_PADDING}\z"
+_NOT_FINITE = rf"(?i)\A{_PADDING}[+-]?(?:nan|inf|infinity){_PADDING}\z"
 _TRUE = r"(?i)\Atrue\z"
 _UTC_TIME = r"(?i)\A(?!0000)\d{4}-\d\d?-\d\d?T\d\d?:\d\d?:\d\d?\.\d{1,6}Z\z"
 
@@ -26,8 +27,7 @@ def strip(text: Column) -> Column:
 
 def as_long(text: Column, default: int | None = 0) -> Column:
     """Optionally signed digits within 64 bits, outer white space ignored; else the default."""
-    bare = strip(text)
-    return F.coalesce(F.when(bare.rlike(_INTEGER), bare.try_cast("long")), F.lit(default).cast("long"))
+    return F.coalesce(F.when(text.rlike(_INTEGER), strip(text).try_cast("long")), F.lit(default).cast("long"))
 
 
 def as_double(text: Column, default: float | None = 0.0) -> Column:
@@ -35,10 +35,9 @@ def as_double(text: Column, default: float | None = 0.0) -> Column:
 
     NaN and the infinities give null: they are readable, but would poison every sum they enter.
     """
-    bare = strip(text)
     return (
-        F.when(bare.rlike(_DECIMAL), finite(bare.try_cast("double")))
-        .when(bare.rlike(_NOT_FINITE), None)
+        F.when(text.rlike(_DECIMAL), finite(strip(text).try_cast("double")))
+        .when(text.rlike(_NOT_FINITE), None)
         .otherwise(F.lit(default).cast("double"))
     )
 
@@ -53,5 +52,6 @@ def as_timestamp(text: Column, default: str | None = None) -> Column:
 
     The fraction has 1 to 6 digits, zero padding is optional, and T and Z may be in either case.
     """
-    parsed = F.when(text.rlike(_UTC_TIME), F.translate(text, "tzZ", "T").try_cast("timestamp_ntz"))
+    without_zone = F.replace(F.left(text, F.octet_length(text) - 1), F.lit("t"), F.lit("T"))
+    parsed = F.when(text.rlike(_UTC_TIME), without_zone.try_cast("timestamp_ntz"))
     return F.coalesce(parsed, F.lit(default).cast("timestamp_ntz"))

@@ -100,7 +100,7 @@ def polynomial_forecast(series: DataFrame, keys: Sequence[str] = (), horizon: in
 
 
 def seasonal_forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Like ``polynomial_forecast`` with a straight trend and weekday effects; the ``method`` is 'linear' under 14 days."""
+    """Like ``polynomial_forecast`` with a straight trend and weekday effects, which need 14 days (see ``method``)."""
     return _fit_seasonal(_with_future(series, keys, horizon), keys).select(*keys, *FORECAST_COLUMNS, "method")
 
 

@@ -9,6 +9,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.evaluation import with_computed
 from meterlake.functions.numbers import total
 
 TOKEN_KINDS = ("input", "output", "cache_read", "cache_creation")
@@ -64,7 +65,7 @@ def _solve(equations: DataFrame) -> DataFrame:
     for index, kind in reversed(list(enumerate(TOKEN_KINDS))):
         known = sum(_product(kind, later) * F.col(f"{later}_rate") for later in TOKEN_KINDS[index + 1 :])
         rows = rows.withColumn(f"{kind}_rate", (_product(kind, "cost") - known) / pivot(kind))
-    return rows.withColumnRenamed("cost_by_cost", "squared_error")
+    return with_computed(rows, squared_error=_product("cost", "cost"))
 
 
 def token_prices(requests: DataFrame, min_training_rows: int = MIN_TRAINING_ROWS) -> DataFrame:

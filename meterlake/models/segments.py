@@ -84,7 +84,7 @@ class SegmentModel:
     mean_points: list[Point]
 
     def assign(self, behaviour: DataFrame) -> DataFrame:
-        """Add each user's ``segment``, numbered from 1 by rising mean cost. The users need not be those it was fit to."""
+        """Add each user's ``segment``, numbered from 1 by rising mean cost. The users may be new to the model."""
         segment = _nearest(self.centres) if self.centres else F.lit(None).cast("int")
         points = behaviour.withColumn("point", _point(self.means, self.deviations))
         return points.withColumn("segment", segment).drop("point")

@@ -16,11 +16,6 @@ def attribute(key: str) -> Column:
     return F.col("attributes")[key]
 
 
-def has_attribute(key: str) -> Column:
-    """Whether the key is present, even with a null value."""
-    return F.map_contains_key("attributes", key)
-
-
 def attribute_count() -> Column:
     """How many keys an event has, null-valued ones included."""
     return F.zeroifnull(F.array_size(F.map_keys("attributes")))

@@ -5,34 +5,39 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.text import as_boolean, as_double, as_long
 from meterlake.functions.times import month_start, utc_date
-from meterlake.operators.attributes import attribute, has_attribute
+from meterlake.operators.attributes import attribute
 from meterlake.operators.validation import check_events
 from meterlake.schemas import EVENT, EVENT_PREFIX, FACT_KINDS, TABLE_SCHEMAS
 
 INVALID_EVENT = "invalid_event"
 
+_COPIED = ("model", "tool_name", "error", "status_code")
+_TOKENS = ("input_tokens", "output_tokens", "cache_read_tokens", "cache_creation_tokens")
+
 
 def _fact_values() -> dict[str, Column]:
     """How each column of any fact table is read from a checked event."""
     is_request, is_decision = F.col("kind") == "api_request", F.col("kind") == "tool_decision"
-    tokens = ("input_tokens", "output_tokens", "cache_read_tokens", "cache_creation_tokens")
+    # A lambda instead of map_contains_key keeps this wide projection out of whole-stage code generation. That would
+    # put all its map lookups into one method too large for the JVM to optimize, and run at a third of the speed.
+    has_attempt = F.exists(F.map_keys("attributes"), lambda key: key == "attempt")
     return {
         # The same on every run and for every copy of an event, which a counter would not be.
         "id": F.xxhash64("event_id"),
         "session_id": attribute("session.id"),
         "user_email": attribute("user.email"),
         "timestamp": F.col("timestamp"),
-        **{key: attribute(key) for key in ("model", "tool_name", "error", "status_code")},
-        **{key: F.when(is_request, as_long(attribute(key))) for key in tokens},
+        **{key: attribute(key) for key in _COPIED},
+        **{key: F.when(is_request, as_long(attribute(key))) for key in _TOKENS},
         "cost_usd": F.when(is_request, as_double(attribute("cost_usd"))),
-        "prompt_length": as_long(attribute("prompt_length")),
         "duration_ms": F.when(~is_decision, as_long(attribute("duration_ms"))),
+        "prompt_length": as_long(attribute("prompt_length")),
+        # An error that does not number its attempt is a first attempt.
+        "attempt": F.when(has_attempt, as_long(attribute("attempt"))).otherwise(1),
         "event_type": F.when(is_decision, "decision").otherwise("result"),
         "decision": F.when(is_decision, attribute("decision")).otherwise(attribute("decision_type")),
         "decision_source": F.when(is_decision, attribute("source")).otherwise(attribute("decision_source")),
         "success": F.when(~is_decision, as_boolean(attribute("success"))),
-        # An error that does not number its attempt is a first attempt.
-        "attempt": F.when(has_attribute("attempt"), as_long(attribute("attempt"))).otherwise(1),
     }
 
 
@@ -45,7 +50,7 @@ def fact_rows(events: DataFrame, table: str, prefix: str = EVENT_PREFIX) -> Data
     """The valid events that belong in one fact table, typed. Repeats stay and constraints are not checked."""
     own = events.where(F.col("body").isin([prefix + kind for kind in FACT_KINDS[table]]))
     values = _fact_values()
-    valid = check_events(own, prefix).where(F.col("rejection").isNull())
+    valid = check_events(own, prefix).where(F.isnull("rejection"))
     return valid.select("event_id", *[values[name].alias(name) for name in TABLE_SCHEMAS[table].names])
 
 
@@ -54,7 +59,8 @@ def route_events(events: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
 
     The target is the event's fact table, or 'invalid_event' together with a ``reason``. Log entries that could not
     be decoded (see ``decode_entries``) have their fault as target. Whatever is bound for no fact table keeps its
-    text in ``payload``, so it can be quarantined without going back to the input.
+    text in ``payload``, so it can be quarantined without going back to the input. A row without an ``event_id`` is
+    identified by its content.
     """
     if "fault" in events.columns:
         events = events.where(F.col("is_event") | F.col("fault").isNotNull())
@@ -62,7 +68,8 @@ def route_events(events: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
         events = events.withColumns(dict.fromkeys(("fault", "unparsed"), F.lit(None).cast("string")))
     fault, rejected = F.col("fault"), F.col("rejection").isNotNull()
     table = F.coalesce(*[F.when(F.col("kind").isin(*kinds), name) for name, kinds in FACT_KINDS.items()])
-    return check_events(events, prefix).select(
+    event_id = F.coalesce("event_id", F.sha2(F.coalesce("unparsed", event_json()), 256))
+    return check_events(events.withColumn("event_id", event_id), prefix).select(
         F.coalesce(fault, F.when(rejected, INVALID_EVENT), table).alias("target"),
         F.when(~rejected, table).alias("table_name"),
         F.when(fault.isNotNull(), "Not a JSON object").otherwise(F.col("rejection")).alias("reason"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.evaluation import with_computed
 from meterlake.functions.numbers import total
 from meterlake.functions.text import as_double, as_timestamp
 from meterlake.operators.attributes import attribute, attribute_count
@@ -40,12 +41,10 @@ def check_events(events: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
         .when(missing.isNotNull(), F.format_string("Missing required field '%s' in %s", missing, body))
         .when(F.col("timestamp").isNull(), F.format_string("Invalid timestamp format: %s", shown_time))
     )
-    return (
-        events.withColumns({"kind": event_kind(prefix), "timestamp": event_time()})
-        .withColumn("_missing", F.get(F.array_except(required, F.map_keys("attributes")), 0))
-        .withColumn("rejection", rejection)
-        .drop("_missing")
+    examined = events.withColumns({"kind": event_kind(prefix), "timestamp": event_time()}).withColumn(
+        "_missing", F.get(F.array_except(required, F.map_keys("attributes")), 0)
     )
+    return with_computed(examined, kind=kind, timestamp=F.col("timestamp"), rejection=rejection).drop("_missing")
 
 
 def validate_events(events: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
