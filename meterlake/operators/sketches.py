@@ -16,7 +16,7 @@ USER_SKETCH_BITS = 15
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 1000
 
-# The per-task summaries of frequent pairs are merged in this many groups before the final merge.
+# The tasks' summaries of frequent pairs are merged in this many groups, so that no one task merges them all.
 _MERGE_GROUPS = 64
 
 
@@ -90,29 +90,29 @@ def heavy_tool_users(tool_events: DataFrame, min_share: float = 0.002) -> DataFr
     """The pairs of user and tool that dominate tool traffic, found in one pass and in bounded memory.
 
     Every pair with at least ``min_share`` of the events is listed, and none with less than half of that. A count
-    is off by less than a tenth of ``min_share`` times the events.
+    is off by less than a fifth of ``min_share`` times the events.
     """
     if not 0.0001 <= min_share <= 1:
         raise ValueError(f"min_share must lie between 0.0001 and 1, not {min_share}")
-    # A frequent-items sketch of m counters is off by at most 3.5 / m of all events.
-    counters = math.ceil(35 / min_share)
-    cutoff = 0.75 * min_share
-    listed = math.ceil(2 / min_share)
+    # A frequent-items sketch of m counters is off by at most 3.5 / m of its events, and a pair that is not among its
+    # top k has at most 1 / k of them. Both bounds are shares, so they hold for the sum over the groups too.
+    counters, listed = math.ceil(35 / min_share), math.ceil(10 / min_share)
     pairs = tool_events.select(
-        F.to_json(F.array("user_email", "tool_name")).alias("pair"),
+        F.concat_ws(":", F.length("user_email"), F.concat("user_email", "tool_name")).alias("pair"),
         F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"),
     )
-    merged = (
+    estimates = (
         pairs.groupBy("merge_group")
-        .agg(F.count("*").alias("events"), F.expr(f"approx_top_k_accumulate(pair, {counters})").alias("sketch"))
-        .agg(
-            F.sum("events").alias("events"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {listed})").alias("top"),
-        )
+        .agg(F.expr(f"approx_top_k(pair, {listed}, {counters})").alias("top"))
+        .select(F.inline("top"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("estimated_events"))
     )
-    pair = F.from_json("item", "array<string>")
-    return (
-        merged.select("events", F.inline("top"))
-        .where(F.col("count") >= cutoff * F.col("events"))
-        .select(pair[0].alias("user_email"), pair[1].alias("tool_name"), F.col("count").alias("estimated_events"))
+    cutoff = 0.75 * min_share * tool_events.agg(F.count("*")).scalar()
+    parts = F.split("item", ":", 2)
+    user_length, names = parts[0].cast("int"), parts[1]
+    return estimates.where(F.col("estimated_events") >= cutoff).select(
+        F.left(names, user_length).alias("user_email"),
+        F.substr(names, user_length + 1).alias("tool_name"),
+        "estimated_events",
     )

@@ -20,7 +20,7 @@ _BYTE_ORDER_MARK = "\\A\ufeff"
 
 
 def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
 
 
 def _unquote(cell: Column) -> Column:
@@ -33,7 +33,8 @@ def parse_employee_files(files: DataFrame) -> DataFrame:
     """One row per record of the CSV files in the column ``content``, with its ``record_number`` in its file.
 
     The five directory columns are found by header name and lose outer white space; an absent column or cell gives
-    ''. Empty lines are skipped and repeated records stay. The other columns of ``files`` are carried along.
+    '', and of two columns with one name the last counts. Empty lines are skipped and repeated records stay. The other
+    columns of ``files`` are carried along.
     """
     carried = [name for name in files.columns if name != "content"]
     content = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
@@ -46,7 +47,8 @@ def parse_employee_files(files: DataFrame) -> DataFrame:
     )
 
     def value(name: str) -> Column:
-        cell = F.get("cells", F.array_position("header", name).cast("int") - 1)
+        from_the_end = F.nullifzero(F.array_position(F.reverse("header"), name))
+        cell = F.get("cells", (F.size("header") - from_the_end).cast("int"))
         return F.coalesce(strip(cell), F.lit("")).alias(name)
 
     return records.select(*carried, "record_number", *map(value, EMPLOYEES.names))

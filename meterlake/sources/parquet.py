@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.schemas import TABLE_SCHEMAS
+from meterlake.sources.files import Folder
 
 # Bounds a micro-batch, so that a stream with a long backlog makes progress in steps.
 MAX_BYTES_PER_TRIGGER = 64 * 2**30
@@ -15,6 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of the files that are there and those that arrive later."""
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     # A file stream takes a single file only when the path is a pattern, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

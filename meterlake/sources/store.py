@@ -116,6 +116,8 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some partitions of it, with the schema it was written with."""
+        if name not in self:
+            raise LookupError(f"Version {self.version} of {self.root.path} has no table {name!r}")
         table, spark = self._tables[name], self.root.spark
         schema = StructType.fromJson(table.schema)
         if not (paths := self.paths(name, partitions)):
@@ -151,7 +153,7 @@ class Draft(Snapshot):
         self._write(name, rows, layout, kept=[f for f in stored if _partition(f) not in partitions])
 
     def compact(self, min_loads: int = 2) -> None:
-        """Rewrite in one piece each partition that is spread over many loads, unless this draft is still adding to it."""
+        """Rewrite in one piece each partition that is spread over many loads, unless this draft has added to it."""
         for name, table in list(self._tables.items()):
             layout = Layout(**table.layout)
             loads = Counter(map(_partition, table.folders))

@@ -1,6 +1,7 @@
 """Live views of API errors. A later arrival can overturn a finding, which then disappears from the table."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from meterlake.functions.times import interval, month_start, time_slot, utc_date
 from meterlake.operators.errors import api_calls, call_counts, error_rate
 from meterlake.plans.merging import upsert
 from meterlake.session import run_together
+from meterlake.sources.scratch import staged
 from meterlake.sources.store import Draft, Layout, partitions_of
 from meterlake.streaming.runner import start_job
 
@@ -88,27 +90,29 @@ def start_unrecovered_errors(
     if seconds < 1 or timedelta(days=1) % timedelta(seconds=seconds):
         raise ValueError(f"The recovery time must divide a day, which {seconds} seconds do not")
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        time, span = F.col("timestamp"), interval(seconds)
-        new_errors = batch.where("is_error").drop("is_error").withColumn("date", utc_date(time))
-        new_requests = batch.where(~F.col("is_error")).select("session_id", time.alias("first_at"), time.alias("last_at"))
-        new_slots = _request_slots(new_requests, seconds).withColumn("date", utc_date("first_at"))
+    time, span = F.col("timestamp"), interval(seconds)
+    failures = errors.select(F.col("id").alias("error_id"), "session_id", "user_email", "timestamp", "status_code")
+    instants = requests.select("session_id", time.alias("first_at"), time.alias("last_at"))
+    is_error = F.isnull("first_at")
 
-        stored_slots = draft.read_like("request_slots", new_slots, _days_spanned(new_errors, time, time + span))
-        slots = _request_slots(stored_slots.unionByName(new_slots), seconds)
-        days = _days_spanned(batch, time - span, time)
-        open_errors = draft.read_like("unrecovered_errors", new_errors, days).unionByName(new_errors)
-        still_open = _not_recovered(open_errors, slots, seconds)
-        run_together(
-            batch.sparkSession,
-            [
-                lambda: draft.replace_partitions("unrecovered_errors", still_open, _BY_DATE, days),
-                lambda: draft.append("request_slots", new_slots, _BY_DATE),
-            ],
-        )
+    def condense(batch: DataFrame) -> DataFrame:
+        slots = _request_slots(batch.where(~is_error), seconds)
+        return batch.where(is_error).unionByName(slots, allowMissingColumns=True)
 
-    failures = errors.select(F.col("id").alias("error_id"), "session_id", "user_email", "timestamp", "status_code")
-    calls = failures.withColumn("is_error", F.lit(True)).unionByName(
-        requests.select("session_id", "timestamp", F.lit(False).alias("is_error")), allowMissingColumns=True
-    )
-    return start_job(calls, output_dir, apply, every=every)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        new_errors = batch.where(is_error).select(*failures.columns, utc_date(time).alias("date"))
+        new_slots = batch.where(~is_error).select(*instants.columns, utc_date("first_at").alias("date"))
+        days = _days_spanned(batch, F.coalesce(time, F.col("first_at") - span), F.coalesce(time, "last_at"))
+        open_errors = draft.read_like("unrecovered_errors", new_errors, days).unionByName(new_errors)
+        stored_slots = draft.read_like("request_slots", new_slots, _days_spanned(new_errors, time, time + span))
+        # Joined as a stored table, because Spark cannot split a skewed join whose other side is an aggregation.
+        with staged(_request_slots(stored_slots.unionByName(new_slots), seconds)) as slots:
+            still_open = _not_recovered(open_errors, slots, seconds)
+            writes = [
+                partial(draft.replace_partitions, "unrecovered_errors", still_open, _BY_DATE, days),
+                partial(draft.append, "request_slots", new_slots, _BY_DATE),
+            ]
+            run_together(batch.sparkSession, writes)
+
+    calls = failures.unionByName(instants, allowMissingColumns=True)
+    return start_job(calls, output_dir, apply, condense=condense, every=every)
