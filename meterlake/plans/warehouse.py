@@ -116,7 +116,9 @@ def import_tables(
     return publish_tables(spark, {name: rows(name) for name in names}, warehouse_dir)
 
 
-def refresh_warehouse(events: DataFrame, employees: DataFrame, warehouse_dir: str, prefix: str = EVENT_PREFIX) -> Refresh:
+def refresh_warehouse(
+    events: DataFrame, employees: DataFrame, warehouse_dir: str, prefix: str = EVENT_PREFIX
+) -> Refresh:
     """Replace a warehouse with the given decoded events and directory, unless that would break a constraint.
 
     The events are parsed, validated and typed once, into a staging table from which everything else is built.

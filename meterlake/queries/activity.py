@@ -14,7 +14,9 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.hourly_activity(open_tables(spark, data_dir).usage())
 
 
-HOURLY_ACTIVITY_SQL = f"SELECT hour(timestamp)::INT AS hour, {REQUESTS_AND_COST} FROM api_requests GROUP BY 1 ORDER BY 1"
+HOURLY_ACTIVITY_SQL = f"""
+SELECT hour(timestamp)::INT AS hour, {REQUESTS_AND_COST} FROM api_requests GROUP BY 1 ORDER BY 1
+"""
 
 
 def activity_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:

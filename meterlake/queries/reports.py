@@ -101,7 +101,8 @@ FROM ({forecasts.SEASONAL_FORECAST_SQL}) forecast LEFT JOIN ({forecasts.DETECT_A
 def publish_api_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all seventeen answers of the metrics API as JSON, and count the records of each."""
     snapshot_dir = output_dir or new_folder(spark, "api-snapshot")
-    return api_snapshot.record_counts(api_snapshot.publish_api_snapshot(spark, open_tables(spark, data_dir), snapshot_dir))
+    published = api_snapshot.publish_api_snapshot(spark, open_tables(spark, data_dir), snapshot_dir)
+    return api_snapshot.record_counts(published)
 
 
 API_ANSWER_SQL = {

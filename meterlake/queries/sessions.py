@@ -52,7 +52,8 @@ WITH {SESSIONS},
 days AS (
     SELECT *, unnest(generate_series(started_at::DATE, ended_at::DATE, INTERVAL 1 DAY)) AS midnight FROM sessions),
 candidates AS (
-    SELECT midnight::DATE AS date, greatest(started_at, midnight) AS instant, count(*) AS opened FROM days GROUP BY 1, 2),
+    SELECT midnight::DATE AS date, greatest(started_at, midnight) AS instant, count(*) AS opened
+    FROM days GROUP BY 1, 2),
 levels AS (
     SELECT *, (SELECT count(*) FROM sessions WHERE instant BETWEEN started_at AND ended_at) AS level FROM candidates)
 SELECT date, sum(opened)::BIGINT AS open_sessions, max(level) AS peak_sessions,

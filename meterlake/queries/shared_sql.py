@@ -9,7 +9,7 @@ def trimmed(text: str) -> str:
 def long_attribute(key: str, default: int = 0) -> str:
     """An attribute read as an integer."""
     text = trimmed(f"attributes['{key}']")
-    return f"coalesce(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS BIGINT) END, {default})"
+    return f"coalesce(if(regexp_full_match({text}, '[+-]?[0-9]+'), try_cast({text} AS BIGINT), NULL), {default})"
 
 
 _COST_TEXT = trimmed("attributes['cost_usd']")

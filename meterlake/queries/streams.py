@@ -104,7 +104,8 @@ def stream_work_periods(spark: SparkSession, data_dir: str, output_dir: str | No
 
 STREAM_WORK_PERIODS_SQL = f"""
 WITH breaks AS (
-    SELECT *, timestamp > lag(timestamp) OVER (PARTITION BY user_email ORDER BY timestamp) + INTERVAL 30 MINUTE AS is_new
+    SELECT *,
+           timestamp > lag(timestamp) OVER (PARTITION BY user_email ORDER BY timestamp) + INTERVAL 30 MINUTE AS is_new
     FROM api_requests)
 SELECT user_email, min(timestamp) AS started_at, max(timestamp) AS ended_at, {REQUESTS_AND_COST}
 FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY user_email ORDER BY timestamp) AS period FROM breaks)

@@ -29,7 +29,8 @@ def power_users(spark: SparkSession, data_dir: str, count: int = users.POWER_USE
 
 POWER_USERS_SQL = f"""
 WITH {ACTIVITY}
-SELECT *, total_input_tokens + total_output_tokens AS total_tokens FROM activity ORDER BY total_cost DESC, email LIMIT 10
+SELECT *, total_input_tokens + total_output_tokens AS total_tokens
+FROM activity ORDER BY total_cost DESC, email LIMIT 10
 """
 
 
