@@ -53,7 +53,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     """Assert the same columns, types and rows as the statement gives, and the same order if it ends by sorting."""
     with open_duckdb(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
         tail = re.split(r"\bORDER BY\b", sql)[1:]
         ends_sorted = bool(tail) and _never_closes_early(tail[-1])
         assert_rows(result, expected.fetchall(), ordered=ends_sorted)
