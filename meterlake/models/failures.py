@@ -10,10 +10,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from meterlake.functions.times import utc_date
 from meterlake.operators.ordered import Scan, scan_groups
 from meterlake.operators.tools import is_result
+from meterlake.schemas import DOUBLE, LONG, TEXT, record
+from meterlake.session import literal_table
 from meterlake.sources.scratch import materialize
 
 SCORED_DAYS = 14
@@ -31,6 +34,10 @@ _PROBABILITY_FLOOR = 1e-6
 # Training runs whose features agree to this many decimals are merged into one weighted row.
 _FEATURE_DECIMALS = 1
 
+_REGRESSION_SCHEMA = record(
+    training_runs=LONG, training_failures=LONG, features=ArrayType(TEXT), weights=ArrayType(DOUBLE), intercept=DOUBLE
+)
+
 
 def tool_runs(tool_events: DataFrame, scored_days: int = SCORED_DAYS) -> DataFrame:
     """The runs with a known result, each with its session's strictly earlier runs and failures.
@@ -114,13 +121,8 @@ class FailureModel:
 
     def to_tables(self) -> dict[str, DataFrame]:
         """The model as two tables, for saving."""
-        regression = self.tool_rates.sparkSession.range(0, 1, numPartitions=1).select(
-            F.lit(self.training_runs).cast("long").alias("training_runs"),
-            F.lit(self.training_failures).cast("long").alias("training_failures"),
-            F.lit(list(FEATURES)).alias("features"),
-            F.lit(self.weights).alias("weights"),
-            F.lit(self.intercept).alias("intercept"),
-        )
+        row = (self.training_runs, self.training_failures, FEATURES, self.weights, self.intercept)
+        regression = literal_table(self.tool_rates.sparkSession, _REGRESSION_SCHEMA, [row])
         return {"tool_rates": self.tool_rates, "regression": regression}
 
     @classmethod

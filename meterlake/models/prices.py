@@ -6,11 +6,10 @@ expressions. So all models are fitted in a single pass, and no model's requests
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.evaluation import with_computed
-from meterlake.functions.numbers import total
 
 TOKEN_KINDS = ("input", "output", "cache_read", "cache_creation")
 MIN_TRAINING_ROWS = 30
@@ -19,53 +18,38 @@ TOKENS_PER_PRICE = 1_000_000
 # A token count is taken to depend on the others when they explain all but this share of its sum of squares.
 _DEPENDENCE = 1e-12
 
-_TERMS = (*TOKEN_KINDS, "cost")
-
-
-def _product(first: str, second: str) -> Column:
-    return F.col(f"{first}_by_{second}")
+# The terms of the regression, the target last. The column <a>_by_<b> holds the sum of the products of two of them.
+_TERMS = {**{kind: f"double({kind}_tokens)" for kind in TOKEN_KINDS}, "cost": "cost_usd"}
 
 
 def _normal_equations(requests: DataFrame) -> DataFrame:
-    tokens = {kind: F.col(f"{kind}_tokens").cast("double") for kind in TOKEN_KINDS}
-    terms = tokens | {"cost": F.col("cost_usd")}
-    is_complete = F.col("cost_usd") > 0
-    for count in tokens.values():
-        is_complete &= count >= 0
-    trains, unpriced = F.col("trains"), F.isnull("cost_usd")
-    return (
-        requests.withColumn("trains", is_complete)
-        .groupBy("model")
-        .agg(
-            F.count_if(trains).alias("training_rows"),
-            F.count_if(unpriced).alias("unpriced_requests"),
-            *[total(F.when(unpriced & (count > 0), count)).alias(f"unpriced_{kind}") for kind, count in tokens.items()],
-            *[
-                F.sum(F.when(trains, terms[first] * terms[second])).alias(f"{first}_by_{second}")
-                for first, second in combinations_with_replacement(_TERMS, 2)
-            ],
-        )
-    )
+    trains = " AND ".join(["cost_usd > 0", *[f"{kind}_tokens >= 0" for kind in TOKEN_KINDS]])
+    sums = [
+        "count_if(trains) AS training_rows",
+        "count_if(cost_usd IS NULL) AS unpriced_requests",
+        *[f"sum(if(cost_usd IS NULL, greatest({_TERMS[kind]}, 0), 0)) AS unpriced_{kind}" for kind in TOKEN_KINDS],
+        *[
+            f"sum(if(trains, {_TERMS[a]} * {_TERMS[b]}, 0)) AS {a}_by_{b}"
+            for a, b in combinations_with_replacement(_TERMS, 2)
+        ],
+    ]
+    return requests.withColumn("trains", F.expr(trains)).groupBy("model").agg(*map(F.expr, sums))
 
 
 def _solve(equations: DataFrame) -> DataFrame:
-    """Gaussian elimination. Adds ``<kind>_rate``, null for dependent counts, and leaves the squared error behind."""
-    rows = equations.withColumns({f"{kind}_floor": _DEPENDENCE * _product(kind, kind) for kind in TOKEN_KINDS})
-
-    def pivot(kind: str) -> Column:
-        return F.when(_product(kind, kind) > F.col(f"{kind}_floor"), _product(kind, kind))
-
+    """Gaussian elimination. Adds each ``<kind>_rate`` and the ``squared_error``, all null for dependent counts."""
+    rows = equations.selectExpr("*", *[f"{_DEPENDENCE} * {kind}_by_{kind} AS {kind}_floor" for kind in TOKEN_KINDS])
     for index, kind in enumerate(TOKEN_KINDS):
-        rows = rows.withColumns(
-            {
-                f"{a}_by_{b}": _product(a, b) - _product(kind, a) * _product(kind, b) / pivot(kind)
-                for a, b in combinations_with_replacement(_TERMS[index + 1 :], 2)
-            }
-        )
+        pivot = F.expr(f"if({kind}_by_{kind} > {kind}_floor, {kind}_by_{kind}, NULL)")
+        remainder = {
+            f"{a}_by_{b}": F.expr(f"{a}_by_{b} - {kind}_by_{a} * {kind}_by_{b} / {kind}_pivot")
+            for a, b in combinations_with_replacement(list(_TERMS)[index + 1 :], 2)
+        }
+        rows = rows.withColumn(f"{kind}_pivot", pivot).withColumns(remainder)
     for index, kind in reversed(list(enumerate(TOKEN_KINDS))):
-        known = sum(_product(kind, later) * F.col(f"{later}_rate") for later in TOKEN_KINDS[index + 1 :])
-        rows = rows.withColumn(f"{kind}_rate", (_product(kind, "cost") - known) / pivot(kind))
-    return with_computed(rows, squared_error=_product("cost", "cost"))
+        explained = "".join(f" - {kind}_by_{later} * {later}_rate" for later in TOKEN_KINDS[index + 1 :])
+        rows = rows.withColumn(f"{kind}_rate", F.expr(f"({kind}_by_cost{explained}) / {kind}_pivot"))
+    return with_computed(rows, squared_error=F.col("cost_by_cost"))
 
 
 def token_prices(requests: DataFrame, min_training_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
@@ -75,13 +59,12 @@ def token_prices(requests: DataFrame, min_training_rows: int = MIN_TRAINING_ROWS
     Models with too few of those, or whose counts are linearly dependent, have no certain prices and give no row.
     """
     solved = _solve(_normal_equations(requests).where(F.col("training_rows") >= min_training_rows))
-    mean_square = F.greatest("squared_error", F.lit(0.0)) / F.col("training_rows")
-    unpriced_cost = sum(F.col(f"unpriced_{kind}") * F.col(f"{kind}_rate") for kind in TOKEN_KINDS)
-    return solved.where(F.isnotnull("squared_error")).select(
+    unpriced_cost = " + ".join(f"unpriced_{kind} * {kind}_rate" for kind in TOKEN_KINDS)
+    return solved.where("squared_error IS NOT NULL").selectExpr(
         "model",
         "training_rows",
-        *[(F.col(f"{kind}_rate") * TOKENS_PER_PRICE).alias(f"{kind}_price") for kind in TOKEN_KINDS],
-        F.sqrt(mean_square).alias("rmse"),
+        *[f"{kind}_rate * {TOKENS_PER_PRICE} AS {kind}_price" for kind in TOKEN_KINDS],
+        "sqrt(greatest(squared_error, 0) / training_rows) AS rmse",
         "unpriced_requests",
-        unpriced_cost.alias("estimated_unpriced_cost"),
+        f"{unpriced_cost} AS estimated_unpriced_cost",
     )

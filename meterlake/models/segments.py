@@ -10,11 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from meterlake.functions.numbers import per, total
 from meterlake.functions.times import utc_date
 from meterlake.operators.ordered import Scan, scan_slices
 from meterlake.operators.tools import is_result
+from meterlake.schemas import DOUBLE, LONG, TEXT, record
+from meterlake.session import literal_table
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +33,12 @@ _MIN_DEVIATION = 1e-12
 
 Point = list[float]
 
+_MODEL_SCHEMA = record(
+    segment=LONG,
+    features=ArrayType(TEXT),
+    **dict.fromkeys(("scaling_mean", "scaling_deviation", "centre", "mean_point"), ArrayType(DOUBLE)),
+)
+
 
 def user_behaviour(requests: DataFrame, tool_events: DataFrame) -> DataFrame:
     """The ``FEATURES`` of every user who made a request."""
@@ -59,19 +68,23 @@ def _point(means: Point, deviations: Point) -> Column:
     )
 
 
-def _distances(centres: list[Point]) -> Column:
-    """The squared distance from the column ``point`` to each centre."""
-    terms = (" + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(c)) for c in centres)
-    return F.array(*map(F.expr, terms))
+def _distances(centres: list[Point]) -> str:
+    """SQL for the squared distance from the column ``point`` to each centre.
+
+    The centres are one array value. As separate numbers they would be part of the generated code, which Spark would
+    then compile anew for every pass.
+    """
+    values = ", ".join("array({})".format(", ".join(f"{value!r}D" for value in centre)) for centre in centres)
+    distance = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(FEATURES)))
+    return f"transform(array({values}), centre -> {distance})"
 
 
 def _nearest(centres: list[Point]) -> Column:
-    distances = _distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    return F.expr(f"array_min(transform({_distances(centres)}, (distance, index) -> (distance, index))).index + 1")
 
 
 def _mean_point() -> Column:
-    return F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))]).alias("mean")
+    return F.array(*[F.expr(f"avg(point[{axis}])") for axis in range(len(FEATURES))]).alias("mean")
 
 
 @dataclass(frozen=True)
@@ -91,20 +104,11 @@ class SegmentModel:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row per segment, for saving. Every array follows the order of ``features``."""
-
-        def own(points: list[Point]) -> Column:
-            return F.element_at(F.lit(points).cast("array<array<double>>"), F.col("segment"))
-
-        segments = spark.range(1, len(self.centres) + 1, numPartitions=1)
-        return segments.select(F.col("id").cast("int").alias("segment")).withColumns(
-            {
-                "features": F.lit(list(FEATURES)),
-                "scaling_mean": F.lit(self.means),
-                "scaling_deviation": F.lit(self.deviations),
-                "centre": own(self.centres),
-                "mean_point": own(self.mean_points),
-            }
-        )
+        rows = [
+            (number, FEATURES, self.means, self.deviations, centre, mean_point)
+            for number, (centre, mean_point) in enumerate(zip(self.centres, self.mean_points), start=1)
+        ]
+        return literal_table(spark, _MODEL_SCHEMA, rows)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "SegmentModel":
@@ -136,7 +140,7 @@ def _members(points: DataFrame, centres: list[Point], earlier: list[Point]) -> l
 
 def _worst_served(points: DataFrame, centres: list[Point]) -> list[Point]:
     """The point furthest from every centre, unless all points lie on one."""
-    gaps = points.select(F.array_min(_distances(centres)).alias("gap"), "point")
+    gaps = points.selectExpr(f"array_min({_distances(centres)}) AS gap", "point")
     gap, point = gaps.agg(F.max(F.struct("gap", "point"))).first()[0]
     return [point] if gap > _MIN_DEVIATION else []
 

@@ -3,10 +3,9 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import total
 from meterlake.operators.facts import fact_columns, is_fact
 from meterlake.schemas import EMPLOYEES, FACT_TABLES
 
@@ -31,44 +30,33 @@ UNIQUE_KEYS = {
 _Rule = tuple[str, str, str]
 
 
-def _count_rules(rows: DataFrame, counts: Mapping[_Rule, Column]) -> DataFrame:
-    """Evaluate one aggregate per (table, rule, column) and give each a row, also when there is no input."""
-    found = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            count.alias("violations"),
-        )
-        for (table, rule, column), count in counts.items()
-    ]
-    return rows.agg(F.array(*found).alias("found")).select(F.inline("found"))
+def _count_rules(rows: DataFrame, counts: Mapping[_Rule, str]) -> DataFrame:
+    """Evaluate one SQL aggregate per (table, rule, column) and give each a row, also when there is no input."""
+    found = ", ".join(f"'{table}', '{rule}', '{column}', {count}" for (table, rule, column), count in counts.items())
+    return rows.selectExpr(f"stack({len(counts)}, {found}) AS (table_name, rule, column_name, violations)")
 
 
 def _key_violations(tables: Mapping[str, DataFrame], key: tuple[str, str]) -> DataFrame:
     """Check a unique key and all references to it by tallying each value per table: one shuffle and no join."""
     parent, parent_column = key
-    users = [key, *UNIQUE_KEYS[key]]
-    values = reduce(
-        DataFrame.union,
-        [tables[table].select(F.lit(table).alias("table"), F.col(column).alias("value")) for table, column in users],
-    )
+    columns = [key, *UNIQUE_KEYS[key]]
+    values = [tables[table].selectExpr(f"'{table}' AS source", f"{column} AS value") for table, column in columns]
     tallies = (
-        values.where(F.col("value").isNotNull())
+        reduce(DataFrame.union, values)
+        .where("value IS NOT NULL")
         .groupBy("value")
-        .agg(*[F.count_if(F.col("table") == table).alias(table) for table, _ in users])
+        .agg(*[F.expr(f"count_if(source = '{table}') AS {table}") for table, _ in columns])
     )
-    parents = F.col(parent)
-    counts = {(parent, "unique", parent_column): total(F.when(parents > 1, parents - 1))}
+    counts = {(parent, "unique", parent_column): f"zeroifnull(sum({parent} - 1) FILTER (WHERE {parent} > 1))"}
     for table, column in UNIQUE_KEYS[key]:
-        counts[table, "foreign_key", column] = total(F.when(parents == 0, F.col(table)))
+        counts[table, "foreign_key", column] = f"zeroifnull(sum({table}) FILTER (WHERE {parent} = 0))"
     return _count_rules(tallies, counts)
 
 
 def integrity_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per constraint on the six tables, with the number of rows that break it, zero included."""
     null_checks = [
-        _count_rules(tables[table], {(table, "not_null", c): F.count_if(F.isnull(c)) for c in columns})
+        _count_rules(tables[table], {(table, "not_null", column): f"count_if({column} IS NULL)" for column in columns})
         for table, columns in NOT_NULL.items()
     ]
     return reduce(DataFrame.union, [*[_key_violations(tables, key) for key in UNIQUE_KEYS], *null_checks])

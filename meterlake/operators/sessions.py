@@ -19,20 +19,20 @@ _REQUEST_TOTALS = {
     "total_input_tokens": "input_tokens",
     "total_output_tokens": "output_tokens",
 }
+_COMBINED_BY = {"started_at": "min", "ended_at": "max", "event_count": "sum", **dict.fromkeys(_REQUEST_TOTALS, "sum")}
 
 
 def single_event_summaries(facts: Iterable[DataFrame]) -> DataFrame:
     """Each row of the fact tables as the summary of a session of one event. Works on streams too."""
 
     def summaries(rows: DataFrame) -> DataFrame:
-        present = rows.columns
-        return rows.where(F.col("session_id") != "").select(
+        return rows.where("session_id <> ''").selectExpr(
             "session_id",
             "user_email",
-            F.col("timestamp").alias("started_at"),
-            F.col("timestamp").alias("ended_at"),
-            F.lit(1).cast("long").alias("event_count"),
-            *[(F.zeroifnull(c) if c in present else F.lit(0)).alias(name) for name, c in _REQUEST_TOTALS.items()],
+            "timestamp AS started_at",
+            "timestamp AS ended_at",
+            "1L AS event_count",
+            *[f"zeroifnull({part if part in rows.columns else 0}) AS {name}" for name, part in _REQUEST_TOTALS.items()],
         )
 
     return reduce(DataFrame.unionByName, map(summaries, facts))
@@ -40,11 +40,7 @@ def single_event_summaries(facts: Iterable[DataFrame]) -> DataFrame:
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
     """One summary per session. Its owner is the user of its latest event; ties go to the greatest email."""
-    totals = [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        *[F.sum(name).alias(name) for name in ("event_count", *_REQUEST_TOTALS)],
-    ]
+    totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in _COMBINED_BY.items()]
     # Picking an owner takes a sort-based aggregate, so the events are first reduced by a much faster hash-based one.
     per_user = summaries.groupBy("session_id", "user_email").agg(*totals)
     owner = F.max(F.struct("ended_at", "user_email"))["user_email"]

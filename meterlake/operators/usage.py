@@ -8,40 +8,28 @@ for all its panels. Spark prunes the measures that a metric does not use, down t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import utc_date
-
-MEASURES = (
-    "request_count",
-    "total_cost",
-    "priced_requests",
-    "total_input_tokens",
-    "total_output_tokens",
-    "total_duration_ms",
-    "timed_requests",
-)
+# Each measure, with what a single request adds to it.
+MEASURES = {
+    "request_count": "1L",
+    "total_cost": "zeroifnull(cost_usd)",
+    "priced_requests": "bigint(cost_usd IS NOT NULL)",
+    "total_input_tokens": "zeroifnull(input_tokens)",
+    "total_output_tokens": "zeroifnull(output_tokens)",
+    "total_duration_ms": "double(zeroifnull(duration_ms))",
+    "timed_requests": "bigint(duration_ms IS NOT NULL)",
+}
 
 
 def request_usage(requests: DataFrame) -> DataFrame:
     """Usage at the finest grain, one row per request, with ``date``, ``hour``, ``model`` and ``user_email``."""
-    return requests.select(
-        utc_date("timestamp").alias("date"),
-        F.hour("timestamp").alias("hour"),
-        "model",
-        "user_email",
-        F.lit(1).cast("long").alias("request_count"),
-        F.zeroifnull("cost_usd").alias("total_cost"),
-        F.isnotnull("cost_usd").cast("long").alias("priced_requests"),
-        F.zeroifnull("input_tokens").alias("total_input_tokens"),
-        F.zeroifnull("output_tokens").alias("total_output_tokens"),
-        F.zeroifnull("duration_ms").cast("double").alias("total_duration_ms"),
-        F.isnotnull("duration_ms").cast("long").alias("timed_requests"),
-    )
+    measures = [f"{value} AS {name}" for name, value in MEASURES.items()]
+    return requests.selectExpr("date(timestamp) AS date", "hour(timestamp) AS hour", "model", "user_email", *measures)
 
 
 def roll_up(usage: DataFrame, *keys: Column | str, **extra: Column) -> DataFrame:
     """Usage at the coarser grain of ``keys``, with any ``extra`` aggregates beside the measures."""
-    aggregates = {name: F.sum(name) for name in MEASURES} | extra
-    return usage.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    sums = [F.expr(f"sum({name}) AS {name}") for name in MEASURES]
+    return usage.groupBy(*keys).agg(*sums, *[aggregate.alias(name) for name, aggregate in extra.items()])
 
 
 def with_directory(per_user: DataFrame, employees: DataFrame, how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapTyp
 
 from meterlake.functions.numbers import finite
 from meterlake.operators.packing import BATCH_SIZE, pack_log_batches
-from meterlake.schemas import EMPLOYEES
+from meterlake.schemas import EMPLOYEES, quoted
 from meterlake.sources.store import CSV, JSON_LINES, TEXT_LINES, Snapshot, TableStore
 
 
@@ -31,7 +31,9 @@ def _defined(value: Column, data_type: DataType) -> Column:
 
 
 def _as_records(rows: DataFrame) -> DataFrame:
-    return rows.select(_defined(F.struct("*"), rows.schema).alias("record")).select("record.*")
+    may_be_undefined = DoubleType | FloatType | ArrayType | MapType | StructType
+    fields = [field for field in rows.schema if isinstance(field.dataType, may_be_undefined)]
+    return rows.withColumns({field.name: _defined(F.col(quoted(field.name)), field.dataType) for field in fields})
 
 
 def export_records(spark: SparkSession, results: Mapping[str, DataFrame], output_dir: str) -> Snapshot:

@@ -11,7 +11,7 @@ from meterlake.operators.facts import is_fact, route_events, routed_facts, route
 from meterlake.operators.integrity import BROKEN_CONSTRAINT, divert_violations
 from meterlake.operators.sessions import finish_sessions, summarise_facts
 from meterlake.plans.layouts import LAYOUTS, QUARANTINE, for_storage
-from meterlake.plans.merging import append_unseen, merge_session_summaries
+from meterlake.plans.merging import append_unseen, keep_sessions_in_step, merge_session_summaries
 from meterlake.schemas import EMPLOYEES, EVENT_PREFIX, FACT_TABLES
 from meterlake.session import run_together
 from meterlake.sources.directory import parse_employee_files
@@ -40,35 +40,24 @@ def append_events(events: DataFrame, warehouse_dir: str, prefix: str = EVENT_PRE
                 for name, rows in delivery.items()
             ]
             appended = dict(zip(delivery, run_together(spark, appends)))
-            if "sessions" in draft:
-                with staged(summarise_facts(appended[name] for name in FACT_TABLES)) as summaries:
-                    merge_session_summaries(draft, summaries)
+            keep_sessions_in_step(draft, [appended[name] for name in FACT_TABLES])
     return daily_changes(store.snapshot(draft.version - 1), store.snapshot(draft.version))
 
 
 def daily_changes(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per fact table and day, the rows in two versions of a warehouse and those appended or quarantined in between."""
-    labelled = []
-    for version, snapshot in {"before": before, "after": after}.items():
-        for table in FACT_TABLES:
-            if table in snapshot:
-                labelled.append(snapshot.read(table).select(F.lit(table), "event_date", F.lit(version)))
-        if QUARANTINE in snapshot:
-            diverted = snapshot.read(QUARANTINE).where(F.col("fault") == BROKEN_CONSTRAINT)
-            labelled.append(diverted.select("table_name", "event_date", F.lit(f"diverted_{version}")))
-
-    def rows(label: str):
-        return F.count_if(F.col("label") == label)
-
+    """Per fact table and day, the rows before and after an append, and those it appended or quarantined."""
+    added = after.added_since(before)
+    diverted = added.read(QUARANTINE).where(F.col("fault") == BROKEN_CONSTRAINT)
+    labelled = [diverted.selectExpr("table_name", "event_date", "'quarantined' AS label")]
+    for label, snapshot in {"appended": added, "after": after}.items():
+        labelled += [snapshot.read(table).selectExpr(f"'{table}'", "event_date", f"'{label}'") for table in FACT_TABLES]
+    rows = {label: F.count_if(F.col("label") == label) for label in ("appended", "quarantined", "after")}
     return (
         reduce(DataFrame.union, labelled)
-        .toDF("table_name", "event_date", "label")
         .groupBy("table_name", "event_date")
         .agg(
-            rows("before").alias("rows_before"),
-            (rows("after") - rows("before")).alias("rows_appended"),
-            (rows("diverted_after") - rows("diverted_before")).alias("rows_quarantined"),
-            rows("after").alias("rows_after"),
+            (rows["after"] - rows["appended"]).alias("rows_before"),
+            *[count.alias(f"rows_{label}") for label, count in rows.items()],
         )
     )
 

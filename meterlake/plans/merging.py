@@ -3,13 +3,14 @@
 Each reads and rewrites only the partitions concerned. ``rows`` is read more than once, so it should be a stored table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.sessions import combine_summaries
+from meterlake.operators.sessions import combine_summaries, summarise_facts
 from meterlake.plans.layouts import LAYOUTS, for_storage
+from meterlake.sources.scratch import staged
 from meterlake.sources.store import Draft, Layout, partitions_of
 
 
@@ -21,7 +22,9 @@ def append_unseen(draft: Draft, table: str, rows: DataFrame, layout: Layout, key
     unseen = rows
     if table in draft:
         partitions = partitions_of(rows, layout.partition_by) if layout.partition_by else None
-        unseen = rows.join(draft.read(table, partitions), list(keys), "left_anti")
+        # Narrowing the stored keys to the new ones first spares them a shuffle whenever the new rows are few.
+        seen = draft.read(table, partitions).join(rows, list(keys), "left_semi")
+        unseen = rows.join(seen, list(keys), "left_anti")
     draft.append(table, unseen, layout)
     return unseen
 
@@ -54,3 +57,10 @@ def merge_session_summaries(draft: Draft, summaries: DataFrame) -> None:
     touched = partitions_of(continued.unionByName(new), layout.partition_by)
     merged = combine_summaries(draft.read("sessions", touched).unionByName(new))
     draft.replace_partitions("sessions", for_storage("sessions", merged), layout, touched)
+
+
+def keep_sessions_in_step(draft: Draft, new_facts: Iterable[DataFrame]) -> None:
+    """If the warehouse stores sessions, merge newly appended fact rows into them."""
+    if "sessions" in draft:
+        with staged(summarise_facts(new_facts)) as summaries:
+            merge_session_summaries(draft, summaries)

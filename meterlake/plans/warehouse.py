@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from meterlake.operators.integrity import integrity_violations
 from meterlake.operators.overview import SUMMARY_SCHEMA, summary_stats
 from meterlake.operators.sessions import owned, summarise_facts
 from meterlake.plans.layouts import LAYOUTS, QUARANTINE, for_storage
-from meterlake.schemas import EVENT_PREFIX, FACT_TABLES, WAREHOUSE_TABLES
-from meterlake.session import run_together
+from meterlake.schemas import BOOLEAN, EVENT_PREFIX, FACT_TABLES, LONG, TEXT, WAREHOUSE_TABLES, record
+from meterlake.session import literal_table, run_together
 from meterlake.sources.directory import read_employees
 from meterlake.sources.logs import decode_entries, read_log_lines
 from meterlake.sources.scratch import staged
@@ -23,6 +23,7 @@ from meterlake.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+_TABLE_SIZES = record(table_name=TEXT, rows_before=LONG, rows_staged=LONG, committed=BOOLEAN, rows_after=LONG)
 _VERIFIED_FIGURES = (
     "total_users",
     "total_sessions",
@@ -59,8 +60,7 @@ class Refresh:
         if self.published:
             stats = summary_stats(Tables.of_snapshot(self.after))
         else:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in SUMMARY_SCHEMA]
-            stats = self.after.root.spark.range(0, 1, numPartitions=1).select(nulls)
+            stats = literal_table(self.after.root.spark, SUMMARY_SCHEMA, [[None] * len(SUMMARY_SCHEMA)])
         return stats.select(
             F.lit(invalid + sum(self.staged_rows[table] for table in FACT_TABLES)).cast("long").alias("events_read"),
             F.lit(invalid).cast("long").alias("invalid_events"),
@@ -70,29 +70,19 @@ class Refresh:
 
     def table_sizes(self) -> DataFrame:
         """One row per table: its rows before the load, as staged, and as readers see them now."""
-        versions = {"rows_before": self.before, "rows_after": self.after}
-        staged_rows = F.create_map(*[F.lit(part) for entry in self.staged_rows.items() for part in entry])
-        tables = self.after.root.spark.range(0, 1, numPartitions=1).select(
-            F.explode(F.map_keys(staged_rows)).alias("table_name"), F.lit(None).alias("version")
-        )
-        rows = [
-            snapshot.read(table).select(F.lit(table), F.lit(label))
-            for label, snapshot in versions.items()
-            for table in WAREHOUSE_TABLES
-            if table in snapshot
-        ]
-        return (
-            reduce(DataFrame.union, rows, tables)
-            .groupBy("table_name")
-            .agg(*[F.count_if(F.col("version") == label).alias(label) for label in versions])
-            .select(
-                "table_name",
-                "rows_before",
-                staged_rows[F.col("table_name")].cast("long").alias("rows_staged"),
-                F.lit(self.published).alias("committed"),
-                "rows_after",
-            )
-        )
+        spark = self.after.root.spark
+        before = _row_counts(self.before)
+        after = before if self.after.version == self.before.version else _row_counts(self.after)
+        sizes = [(name, before[name], self.staged_rows[name], self.published, after[name]) for name in WAREHOUSE_TABLES]
+        return literal_table(spark, _TABLE_SIZES, sizes)
+
+
+def _row_counts(snapshot: Snapshot) -> dict[str, int]:
+    def count(table: str) -> int:
+        return snapshot.read(table).count() if table in snapshot else 0
+
+    counts = run_together(snapshot.root.spark, [partial(count, table) for table in WAREHOUSE_TABLES])
+    return dict(zip(WAREHOUSE_TABLES, counts))
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse_dir: str) -> Snapshot:

@@ -43,7 +43,7 @@ decoded AS (
 
 def unnest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event in the log lines, valid or not, with its place in its batch and its main fields as text."""
-    events = logs.unnest_events(read_table(spark, data_dir, "log_lines"))
+    events = logs.unnest_events(logs.read_archived_lines(spark, data_dir))
     return events.select(
         "event_id",
         "logged_ms",
@@ -71,7 +71,7 @@ FROM decoded
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many batches, events and parse errors the log lines hold."""
-    return logs.ingest_stats(read_table(spark, data_dir, "log_lines"))
+    return logs.ingest_stats(logs.read_archived_lines(spark, data_dir))
 
 
 INGEST_STATS_SQL = f"""

@@ -114,6 +114,13 @@ def changepoint_forecast(spark: SparkSession, data_dir: str, horizon: int = HORI
     return changepoints.changepoint_forecast(_series(spark, data_dir), horizon=horizon).orderBy("ds")
 
 
+def changepoint_forecast_by_practice(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """A changepoint forecast for every practice, to see when each one's spending changed course."""
+    tables = open_tables(spark, data_dir)
+    series = practice_series(tables.usage(), tables["employees"])
+    return changepoints.changepoint_forecast(series, ["practice"], horizon)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each forecast method would have predicted each practice's last two weeks."""
     tables = open_tables(spark, data_dir)

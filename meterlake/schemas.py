@@ -30,6 +30,11 @@ def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, even if it holds a dot."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 # An event's ``body`` is this prefix followed by its kind.
 EVENT_PREFIX = "assistant."
 

@@ -25,6 +25,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(name)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last entry, in sorted order, that matches a relative glob pattern."""
+        matches = self._system.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._at(name))

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.functions.numbers import as_column
-from meterlake.session import run_together
+from meterlake.schemas import quoted
+from meterlake.session import literal_table, run_together
 from meterlake.sources.files import Folder
 
 _VERSIONS = "_versions"
@@ -121,16 +122,24 @@ class Snapshot:
         table, spark = self._tables[name], self.root.spark
         schema = StructType.fromJson(table.schema)
         if not (paths := self.paths(name, partitions)):
-            return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        columns = ["`{}`".format(field.name.replace("`", "``")) for field in schema]
+            return literal_table(spark, schema, [])
         file_format = table.layout["format"]
         reader = spark.read.format(file_format).schema(schema).options(**_FORMAT_OPTIONS[file_format])
-        return reader.option("basePath", f"{self.root.path}/{name}").load(paths).select(columns)
+        files = reader.option("basePath", f"{self.root.path}/{name}").load(paths)
+        return files.selectExpr(*map(quoted, schema.names))
 
     def read_like(self, name: str, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, but a table that does not exist yet is empty and has the columns of ``rows``."""
         return self.read(name, partitions) if name in self else rows.limit(0)
 
+    def added_since(self, earlier: "Snapshot") -> "Snapshot":
+        """The same tables with only the files that an earlier version does not have."""
+        added = {}
+        for name, table in self._tables.items():
+            known = set(earlier._tables[name].folders if name in earlier else ())
+            added[name] = _Table(table.layout, table.schema, [f for f in table.folders if f not in known])
+        return Snapshot(self.root, self.version, added, self.last_batch)
+
 
 class Draft(Snapshot):
     """The next version while it is being written. It reads its own writes; nobody else can see them."""
@@ -199,11 +208,15 @@ class TableStore:
 
     def versions(self) -> list[int]:
         """The numbers of the published versions, oldest first."""
-        return [int(n.removesuffix(".json")) for n in self.root.names_in(_VERSIONS) if n.endswith(".json")]
+        return list(range(1, self._newest_version() + 1))
+
+    def _newest_version(self) -> int:
+        newest = self.root.last_match(f"{_VERSIONS}/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or the one asked for."""
-        version = max(self.versions(), default=0) if version is None else version
+        version = self._newest_version() if version is None else version
         if version == 0:
             return Snapshot(self.root, 0, {}, last_batch=-1)
         listing = json.loads(self.root.read_text(f"{_VERSIONS}/{version:010d}.json"))

@@ -10,7 +10,7 @@ from meterlake.functions.numbers import total
 from meterlake.functions.times import utc_date
 from meterlake.operators.facts import route_events, routed_facts, routed_rejects
 from meterlake.plans.layouts import LAYOUTS, QUARANTINE, for_storage
-from meterlake.plans.merging import append_unseen
+from meterlake.plans.merging import append_unseen, keep_sessions_in_step
 from meterlake.schemas import EVENT_PREFIX, FACT_TABLES
 from meterlake.session import run_together
 from meterlake.sources.logs import decode_entries, stream_log_lines
@@ -24,12 +24,13 @@ def start_log_ingest(
     """Load the JSON-lines files that arrive in a folder into the four fact tables and the ``quarantine``.
 
     Malformed lines, malformed messages and invalid events are quarantined with their text and a reason. Repeats stay,
-    and constraints are not checked. The five tables move on together.
+    and constraints are not checked. All tables move on together, the sessions too if the folder stores them.
     """
 
     def append(draft: Draft, routed: DataFrame) -> None:
         tables = routed_facts(routed) | {QUARANTINE: routed_rejects(routed)}
         run_together(spark, [partial(draft.append, n, for_storage(n, rows), LAYOUTS[n]) for n, rows in tables.items()])
+        keep_sessions_in_step(draft, [tables[name] for name in FACT_TABLES])
 
     routed_stream = route_events(decode_entries(stream_log_lines(spark, landing_dir)), prefix)
     return start_job(routed_stream, output_dir, append, every=every)

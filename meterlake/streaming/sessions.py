@@ -67,7 +67,9 @@ def start_work_periods(
             F.col("ended_at") >= F.col("since"),
             F.col("started_at") <= F.col("until"),
         ]
-        nearby = draft.read_like("work_periods", new).join(reach, is_within_reach, "left_semi")
+        # Implied by the join, but in this form it lets the scan skip the files of all earlier history.
+        recent = draft.read_like("work_periods", new).where(F.col("ended_at") >= reach.agg(F.min("since")).scalar())
+        nearby = recent.join(reach, is_within_reach, "left_semi")
         days = partitions_of(nearby.unionByName(new), "start_date")
         merged = _join_spans(draft.read_like("work_periods", new, days).unionByName(new), idle_seconds)
         draft.replace_partitions("work_periods", merged, _BY_START_DATE, days)

@@ -5,11 +5,14 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from meterlake import open_tables
 from meterlake.models.anomalies import detect_anomalies
 from meterlake.models.changepoints import changepoint_forecast
 from meterlake.models.forecast import backtest, polynomial_forecast, seasonal_forecast
 from meterlake.models.growth import robust_trend, usage_growth
+from meterlake.operators.costs import practice_series
 from meterlake.queries import forecasts
 from tests.building import frame, read_rows
 from tests.by_hand import grouped
@@ -159,3 +162,13 @@ def test_the_changepoint_forecast_of_total_cost_covers_its_history(spark, sample
     assert len(rows) == len(past) + 14 and all(0 <= row.yhat_lower <= row.yhat <= row.yhat_upper for row in rows)
     assert sum(row.yhat_lower <= row.y <= row.yhat_upper for row in past) >= 0.9 * len(past)
     assert forecasts.changepoint_forecast(spark, empty_dir).isEmpty()
+
+
+def test_a_practices_changepoint_forecast_does_not_depend_on_the_other_practices(spark, awkward_dir):
+    tables = open_tables(spark, awkward_dir)
+    together = forecasts.changepoint_forecast_by_practice(spark, awkward_dir)
+    for practice in ("Search", ""):
+        own = practice_series(tables.usage(), tables["employees"]).where(F.col("practice") == practice)
+        alone = changepoint_forecast(own).collect()
+        assert len(alone) > 14
+        assert_rows(together.where(F.col("practice") == practice).drop("practice"), alone)
