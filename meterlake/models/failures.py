@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from meterlake.functions.times import utc_date
 from meterlake.operators.ordered import Scan, scan_groups
+from meterlake.operators.skew import join_lookup
 from meterlake.operators.tools import is_result
 from meterlake.schemas import DOUBLE, LONG, TEXT, record
 from meterlake.session import literal_table
@@ -78,7 +79,7 @@ def _with_features(runs: DataFrame, tool_rates: DataFrame, base_rate: float) ->
         F.log(observed / expected),
         F.col("was_rejected").cast("double"),
     )
-    return runs.join(tool_rates, "tool_name", "left").withColumn("features", features)
+    return join_lookup(runs, tool_rates, ["tool_name"], "id", "left").withColumn("features", features)
 
 
 @dataclass(frozen=True)

@@ -2,29 +2,18 @@
 
 The groups are connected components, found with the alternating large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014). The number of links never grows, and the number of passes grows
-with the logarithm of a group's size rather than with the length of its chains.
+with the logarithm of a group's size rather than with the length of its chains. One shared device can link a large part
+of all users, so every step that looks at a neighbourhood is salted.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.attributes import attribute
-from meterlake.session import shuffle_partitions
+from meterlake.operators.skew import with_group_values
 from meterlake.sources.scratch import materialize
 
 
-def _spread(rows: DataFrame, key: str, member: str, aggregate, **values: Column) -> DataFrame:
-    """Give every row the ``aggregate`` (``F.min`` or ``F.sum``) of each value over the rows with its key.
-
-    A window would bring a whole group into one task, and one shared device can link a large part of all users. So
-    the members of a group are salted, and only the per-salt results meet.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(shuffle_partitions(rows.sparkSession))))
-    partial = salted.groupBy(key, "_salt").agg(*[aggregate(value).alias(name) for name, value in values.items()])
-    complete = partial.withColumns({name: aggregate(name).over(Window.partitionBy(key)) for name in values})
-    return salted.join(complete, [key, "_salt"]).drop("_salt")
-
-
 def _links(rows: DataFrame, high: Column | str, low: Column | str) -> DataFrame:
     """Distinct links, each from the ``high`` email to the smaller ``low`` one."""
     return rows.select(high, low).toDF("high", "low").where(F.col("high") != F.col("low")).distinct()
@@ -33,13 +22,13 @@ def _links(rows: DataFrame, high: Column | str, low: Column | str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each email's greater neighbours at the smallest email in its neighbourhood."""
     both_ways = links.toDF("email", "other").union(links.select("low", "high"))
-    seen = _spread(both_ways, "email", "other", F.min, smallest=F.least("email", "other"))
+    seen = with_group_values(both_ways, "email", "other", F.min, smallest=F.least("email", "other"))
     return _links(seen.where(F.col("other") > F.col("email")), "other", "smallest")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each email, and its smaller neighbours, at the smallest of them."""
-    seen = _spread(links, "high", "low", F.min, smallest=F.col("low"))
+    seen = with_group_values(links, "high", "low", F.min, smallest=F.col("low"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return _links(seen, moved, "smallest")
 
@@ -76,7 +65,7 @@ def linked_accounts(events: DataFrame, employees: DataFrame) -> DataFrame:
         .select("user_email", F.concat_ws(":", "kind", "value").alias("identifier"))
     )
     # Linking each holder to the identifier's first holder connects them all without listing their pairs.
-    with_first = _spread(holders, "identifier", "user_email", F.min, first_holder=F.col("user_email"))
+    with_first = with_group_values(holders, "identifier", "user_email", F.min, first_holder=F.col("user_email"))
     leaders = _smallest_connected(_links(with_first, "user_email", "first_holder"))
 
     members = (
@@ -91,6 +80,6 @@ def linked_accounts(events: DataFrame, employees: DataFrame) -> DataFrame:
         )
     )
     counts = {"group_size": F.lit(1), "employee_count": F.col("is_employee").cast("int")}
-    return _spread(members, "group_email", "user_email", F.sum, **counts).select(
+    return with_group_values(members, "group_email", "user_email", F.sum, **counts).select(
         "user_email", "group_email", "group_size", "employee_count", "is_employee"
     )

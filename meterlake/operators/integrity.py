@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.facts import fact_columns, is_fact
+from meterlake.operators.skew import join_lookup
 from meterlake.schemas import EMPLOYEES, FACT_TABLES
 
 BROKEN_CONSTRAINT = "broken_constraint"
@@ -68,7 +69,7 @@ def divert_violations(routed: DataFrame, employees: DataFrame) -> DataFrame:
     problem = (
         F.when(~is_fact(), None)
         .when(user.isNull(), "user.email is null")
-        .when(F.col("email").isNull(), "user.email is not an employee's")
+        .when(F.isnull("_listed"), "user.email is not an employee's")
         .when(F.col("session_id").isNull() | (F.col("session_id") == ""), "session.id is null or empty")
         .when((target == "api_requests") & F.isnull("model"), "model is null")
         .when((target == "tool_events") & F.isnull("tool_name"), "tool_name is null")
@@ -77,8 +78,9 @@ def divert_violations(routed: DataFrame, employees: DataFrame) -> DataFrame:
     typed_row = F.coalesce(
         *[F.when(target == table, F.to_json(F.struct("target", *fact_columns(table)))) for table in FACT_TABLES]
     )
+    listed = employees.selectExpr("email AS user_email", "true AS _listed")
     return (
-        routed.join(employees.select("email"), user == F.col("email"), "left")
+        join_lookup(routed, listed, ["user_email"], "event_id", "left")
         .withColumn("_problem", problem)
         .withColumns(
             {
@@ -87,5 +89,5 @@ def divert_violations(routed: DataFrame, employees: DataFrame) -> DataFrame:
                 "payload": F.when(diverted, typed_row).otherwise(F.col("payload")),
             }
         )
-        .drop("email", "_problem")
+        .drop("_listed", "_problem")
     )

@@ -8,16 +8,13 @@ windowed alone and then corrected by what the slices before it add up to. The re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meterlake.operators.skew import in_hot_group
 from meterlake.session import shuffle_partitions
 from meterlake.sources.scratch import materialize
 
-# Slicing has a fixed cost, so groups up to this many rows are never sliced. Read from the session.
-MIN_HOT_ROWS_SETTING = "spark.meterlake.minHotGroupRows"
-DEFAULT_MIN_HOT_ROWS = 50_000
-
 _SLICE, _POSITION, _TIE_BREAK = "_slice", "_position", "_tie_break"
 
 
@@ -41,14 +38,13 @@ def scan_groups(rows: DataFrame, scan: Scan) -> DataFrame:
 
     Counts the keys at once to find the huge groups. Only those are sliced; all others take one plain window.
     """
-    group = F.xxhash64(*scan.keys)
-    hot = _hot_groups(rows, group)
-    if not hot:
+    is_hot = in_hot_group(rows, scan.keys)
+    if is_hot is None:
         return _window(rows, scan)
     # Even identical rows can be cut apart once they are numbered. Storing the numbers keeps them stable on retries.
-    hot_rows = materialize(rows.where(group.isin(hot)).withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
+    hot_rows = materialize(rows.where(is_hot).withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
     sliced = scan_slices(hot_rows, replace(scan, order=[*scan.order, _TIE_BREAK])).drop(_TIE_BREAK)
-    return _window(rows.where(~group.isin(hot)), scan).unionByName(sliced)
+    return _window(rows.where(~is_hot), scan).unionByName(sliced)
 
 
 def scan_slices(rows: DataFrame, scan: Scan) -> DataFrame:
@@ -77,18 +73,8 @@ def scan_slices(rows: DataFrame, scan: Scan) -> DataFrame:
     return local.join(carries, same_slice, "left").withColumns(corrected).drop("_carry", _SLICE, _POSITION)
 
 
-def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
-    """The groups that hold more than one task's share of the rows; there are fewer of them than tasks."""
-    spark = rows.sparkSession
-    floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    tasks = shuffle_partitions(spark)
-    sizes = rows.groupBy(group.alias("group")).agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > floor).orderBy(F.desc("size")).limit(tasks).collect()
-    share = rows.count() / tasks if largest else 0
-    return [row["group"] for row in largest if row["size"] > share]
-
-
-def _frames(keys: Sequence[str], order: Sequence[Column | str]):
+def _frames(keys: Sequence[str], order: Sequence[Column | str]) -> list[WindowSpec]:
+    """The rows of a group before the current one, up to and including it, and all of them."""
     ordered = Window.partitionBy(*keys).orderBy(*order)
     return [ordered.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing)]
 

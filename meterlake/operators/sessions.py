@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import COST_DECIMALS
 from meterlake.functions.times import seconds_between
+from meterlake.operators.skew import join_lookup
 
 _REQUEST_TOTALS = {
     "total_cost_usd": "cost_usd",
@@ -69,12 +70,10 @@ def duration_seconds() -> Column:
 
 def employee_sessions(sessions: DataFrame, employees: DataFrame) -> DataFrame:
     """The sessions that employees own, with the owner's practice, level and location and ``duration_seconds``."""
-    # One user may own a large share of all sessions. Both inputs reach this join straight from a shuffle, which is
-    # the shape in which adaptive execution splits an oversized partition.
-    joined = sessions.join(employees, F.col("user_email") == F.col("email"))
-    return joined.select(
-        *sessions.columns, "practice", "level", "location", duration_seconds().alias("duration_seconds")
-    )
+    details = ("practice", "level", "location")
+    directory = employees.select(F.col("email").alias("user_email"), *details)
+    joined = join_lookup(sessions, directory, ["user_email"], "session_id")
+    return joined.select(*sessions.columns, *details, duration_seconds().alias("duration_seconds"))
 
 
 def session_stats(sessions: DataFrame, employees: DataFrame) -> DataFrame:

@@ -36,6 +36,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, by its estimate of the table's size and its own threshold, will broadcast it in a join."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A few rows as a DataFrame. Passing them as Arrow data spares starting Python workers to read them."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.times import interval, month_start, time_slot, utc_date
 from meterlake.operators.errors import api_calls, call_counts, error_rate
+from meterlake.operators.skew import join_lookup
 from meterlake.plans.merging import upsert
 from meterlake.session import run_together
-from meterlake.sources.scratch import staged
 from meterlake.sources.store import Draft, Layout, partitions_of
 from meterlake.streaming.runner import start_job
 
@@ -63,16 +63,23 @@ def _request_slots(spans: DataFrame, seconds: int) -> DataFrame:
 def _not_recovered(errors: DataFrame, slots: DataFrame, seconds: int) -> DataFrame:
     """The errors that no request in ``slots`` follows in time.
 
-    Slots are as long as the recovery time. So a request recovers an error only from later in the same slot or from
-    early enough in the next, and an error meets two rows at most, however busy its session is.
+    Slots are as long as the recovery time. So only two requests matter to an error, however busy its session is: the
+    last one of its own slot and the first one of the next.
     """
-    time, slot = F.col("timestamp"), time_slot("timestamp", seconds)
-    theirs = slots.select(F.col("session_id").alias("session"), "slot", "first_at", "last_at")
-    same_session = F.col("session_id") == F.col("session")
-    deadline = time + interval(seconds)
-    return errors.join(theirs, [same_session, F.col("slot") == slot, F.col("last_at") > time], "left_anti").join(
-        theirs, [same_session, F.col("slot") == slot + 1, F.col("first_at") <= deadline], "left_anti"
+    is_own = F.col("slots_back") == 0
+    candidates = (
+        slots.withColumn("slots_back", F.explode(F.lit([0, 1])))
+        .groupBy("session_id", (time_slot("first_at", seconds) - F.col("slots_back")).alias("slot"))
+        .agg(
+            F.max(F.when(is_own, F.col("last_at"))).alias("own_last"),
+            F.min(F.when(~is_own, F.col("first_at"))).alias("next_first"),
+        )
     )
+    time = F.col("timestamp")
+    recovered = (F.col("own_last") > time) | (F.col("next_first") <= time + interval(seconds))
+    placed = errors.withColumn("slot", time_slot(time, seconds))
+    judged = join_lookup(placed, candidates, ["session_id", "slot"], "error_id", "left")
+    return judged.where(~recovered.eqNullSafe(True)).select(errors.columns)
 
 
 def _days_spanned(rows: DataFrame, since: Column, until: Column) -> set[str]:
@@ -105,14 +112,12 @@ def start_unrecovered_errors(
         days = _days_spanned(batch, F.coalesce(time, F.col("first_at") - span), F.coalesce(time, "last_at"))
         open_errors = draft.read_like("unrecovered_errors", new_errors, days).unionByName(new_errors)
         stored_slots = draft.read_like("request_slots", new_slots, _days_spanned(new_errors, time, time + span))
-        # Joined as a stored table, because Spark cannot split a skewed join whose other side is an aggregation.
-        with staged(_request_slots(stored_slots.unionByName(new_slots), seconds)) as slots:
-            still_open = _not_recovered(open_errors, slots, seconds)
-            writes = [
-                partial(draft.replace_partitions, "unrecovered_errors", still_open, _BY_DATE, days),
-                partial(draft.append, "request_slots", new_slots, _BY_DATE),
-            ]
-            run_together(batch.sparkSession, writes)
+        still_open = _not_recovered(open_errors, stored_slots.unionByName(new_slots), seconds)
+        writes = [
+            partial(draft.replace_partitions, "unrecovered_errors", still_open, _BY_DATE, days),
+            partial(draft.append, "request_slots", new_slots, _BY_DATE),
+        ]
+        run_together(batch.sparkSession, writes)
 
     calls = failures.unionByName(instants, allowMissingColumns=True)
     return start_job(calls, output_dir, apply, condense=condense, every=every)

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from meterlake import open_tables
-from meterlake.operators.ordered import MIN_HOT_ROWS_SETTING
+from meterlake.operators.skew import MIN_HOT_ROWS_SETTING
 from meterlake.plans import exports
 from meterlake.plans.adhoc import run_sql
 from meterlake.queries.exports import export_log_batches

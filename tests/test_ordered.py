@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import timelines
-from meterlake.operators.ordered import MIN_HOT_ROWS_SETTING, Scan, scan_groups, scan_slices
+from meterlake.operators.ordered import Scan, scan_groups, scan_slices
 from meterlake.operators.quantiles import quantile, rank_histogram
+from meterlake.operators.skew import MIN_HOT_ROWS_SETTING
 from tests.building import ANN, at, decision, error, frame, prompt, request, result
 from tests.by_hand import grouped
 from tests.comparing import assert_rows

@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterlake.operators.ordered import MIN_HOT_ROWS_SETTING
+from meterlake.operators.skew import MIN_HOT_ROWS_SETTING
 from meterlake.queries import (
     activity,
     costs,
@@ -146,8 +146,14 @@ def test_on_sample_data(spark, sample_dir, query):
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=_name)
-def test_on_awkward_data_with_the_dominant_session_sliced(spark, awkward_dir, configure, query):
-    configure({MIN_HOT_ROWS_SETTING: 1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+def test_on_awkward_data_treated_as_if_it_were_huge(spark, awkward_dir, configure, query):
+    configure(
+        {
+            MIN_HOT_ROWS_SETTING: 1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
 
 
