@@ -136,17 +136,20 @@ def tool_usage_by_practice(tool_events: DataFrame, employees: DataFrame) -> Data
     )
 
 
+def _count_decisions(tool_events: DataFrame) -> DataFrame:
+    return tool_events.where(is_decision()).groupBy("decision_source", "decision").count()
+
+
 def decision_sources(tool_events: DataFrame) -> DataFrame:
     """Count tool decisions by who decided and how, most frequent first."""
-    keys = ["decision_source", "decision"]
-    return tool_events.where(is_decision()).groupBy(keys).count().orderBy(F.desc("count"), *keys)
+    return _count_decisions(tool_events).orderBy(F.desc("count"), "decision_source", "decision")
 
 
 def decision_rollup(tool_events: DataFrame) -> DataFrame:
     """``decision_sources`` with subtotals. ``grain`` tells a subtotal's nulls from nulls in the data."""
     grain = F.when(F.grouping("decision") == 0, "detail").when(F.grouping("decision_source") == 0, "source")
     return (
-        decision_sources(tool_events)
+        _count_decisions(tool_events)
         .rollup("decision_source", "decision")
         .agg(grain.otherwise("total").alias("grain"), F.sum("count").alias("count"))
         .select("grain", "decision_source", "decision", "count")

@@ -14,8 +14,8 @@ from meterlake.schemas import EMPLOYEES
 
 # A quote opens a quoted cell only as the cell's first character. Possessive repeats keep matching linear.
 _QUOTED = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+_CELL = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 _BYTE_ORDER_MARK = "\\A\ufeff"
 
 

@@ -50,7 +50,7 @@ def start_error_alerts(
             month_start("window.start").alias("month_start"),
         )
     )
-    return start_job(windows, output_dir, apply, output_mode="update", every=every)
+    return start_job(windows, output_dir, apply, aggregated=True, every=every)
 
 
 def _request_slots(spans: DataFrame, seconds: int) -> DataFrame:

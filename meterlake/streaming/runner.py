@@ -2,29 +2,46 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meterlake.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from meterlake.sources.scratch import staged
 from meterlake.sources.store import Draft, TableStore
 
 # A partition that no longer grows is rewritten in one piece once this many micro-batches have added to it.
 COMPACT_AFTER_LOADS = 16
 
+# The aggregations kept in Spark's state have a row per day or hour and model. Every micro-batch saves each partition of
+# that state as a file, so it must not be spread as widely as the cluster's shuffles are.
+STATE_PARTITIONS = 4
+
 _CHECKPOINT = "_checkpoint"
 
 
+def _start_with_few_partitions(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the setting can be put back at once."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 def start_job(
     stream: DataFrame,
     output_dir: str,
     apply: Callable[[Draft, DataFrame], None],
     *,
     condense: Callable[[DataFrame], DataFrame] | None = None,
-    output_mode: str = "append",
+    aggregated: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Run ``apply`` on each micro-batch, after ``condense`` has reduced it and the result has been stored.
 
+    For a stream that is ``aggregated``, a micro-batch holds the new values of the groups that changed.
+
     What ``apply`` writes is published together with the batch's number. If the job stops after that but before Spark
     has noted the batch as done, Spark offers it again, and the number shows that it must not be applied twice.
     """
@@ -42,6 +59,6 @@ def start_job(
                     draft.compact(COMPACT_AFTER_LOADS)
                     draft.last_batch = batch_id
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
+    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root.path}/{_CHECKPOINT}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{store.root.path}/{_CHECKPOINT}").start()
+    return _start_with_few_partitions(spark, writer.outputMode("update")) if aggregated else writer.start()

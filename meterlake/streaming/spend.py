@@ -22,7 +22,7 @@ def start_daily_costs(requests: DataFrame, output_dir: str, every: str | None =
         upsert(draft, "daily_costs", changed_days, BY_MONTH, ["date"])
 
     days = daily_figures(roll_up(request_usage(requests), "date")).withColumn("month_start", month_start("date"))
-    return start_job(days, output_dir, apply, output_mode="update", every=every)
+    return start_job(days, output_dir, apply, aggregated=True, every=every)
 
 
 def start_cost_anomalies(
@@ -41,7 +41,7 @@ def start_cost_anomalies(
         draft.replace("cost_anomalies", scores.withColumn("is_provisional", from_the_end <= NEIGHBOURS))
 
     series = daily_series(request_usage(requests), ["model"]).withColumn("month_start", month_start("ds"))
-    return start_job(series, output_dir, apply, output_mode="update", every=every)
+    return start_job(series, output_dir, apply, aggregated=True, every=every)
 
 
 def _monthly_totals(rows: DataFrame, key: str) -> DataFrame:

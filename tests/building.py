@@ -113,9 +113,11 @@ def lines_frame(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
 
 
 def deliver(folder: Path, table: str, rows: Iterable[dict]) -> None:
-    """Add one file of rows to a table of a data folder."""
-    (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, TABLE_SCHEMAS[table]), folder / f"{table}.parquet" / f"part-{next(_ids)}.parquet")
+    """Add one file of rows to a table of a data folder. It appears whole, so a running stream can pick it up."""
+    files, name = folder / f"{table}.parquet", f"part-{next(_ids)}.parquet"
+    files.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(rows, TABLE_SCHEMAS[table]), files / f".{name}")
+    (files / f".{name}").rename(files / name)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:

@@ -18,6 +18,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Many short jobs on a local disk: neither the optimizing compiler nor distributed file listing pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -48,6 +48,11 @@ def test_odd_files_are_split_as_pythons_csv_module_splits_them(spark):
     assert_parsed_like_python(spark, [header + body for body in bodies] + others)
 
 
+def test_a_carriage_return_alone_does_not_end_a_record(spark):
+    records = parse_employee_files(files(spark, "email,full_name\r\na\rb,c\r\r\n"))
+    assert_rows(records.select("email", "full_name"), [("a\rb", "c")])
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.lists(st.text('ab ,"\r\n\\\t\xa0é'), max_size=6), max_size=5), min_size=20, max_size=20))
 def test_whatever_the_csv_module_writes_is_read_back(spark, tables):

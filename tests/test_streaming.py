@@ -10,9 +10,11 @@ from pyspark.errors import StreamingQueryException
 from meterlake.plans.layouts import QUARANTINE
 from meterlake.queries import streams
 from meterlake.schemas import FACT_TABLES, KIND_ATTRIBUTES
+from meterlake.sources.parquet import stream_table
 from meterlake.sources.store import Draft, TableStore
 from meterlake.streaming import runner
 from meterlake.streaming.ingest import ingested_rows, start_log_ingest
+from meterlake.streaming.spend import start_daily_costs
 from tests.building import ANN, at, awkward_tables, deliver, error, event, log_line, request, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -121,6 +123,20 @@ def test_log_files_are_loaded_once_and_bad_input_is_quarantined(spark, tmp_path,
     assert len(written.paths("api_requests", [str(day)])) == 1
 
 
+def test_a_running_job_follows_new_files_with_little_state_and_leaves_the_session_as_it_was(spark, tmp_path, out):
+    data = write_tables(tmp_path, api_requests=[request()])
+    job = start_daily_costs(stream_table(spark, data, "api_requests"), out, every="1 second")
+    try:
+        job.processAllAvailable()
+        deliver(tmp_path, "api_requests", [request(cost_usd=2)])
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert_rows(TableStore(spark, out).snapshot().read("daily_costs").select("request_count", "total_cost"), [(2, 3)])
+    assert {progress.stateOperators[0].numShufflePartitions for progress in job.recentProgress} == {4}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_tables_whose_checkpoint_is_lost_are_not_filled_a_second_time(spark, empty_dir, out):
     with TableStore(spark, out).transaction() as draft:
         draft.last_batch = 0
