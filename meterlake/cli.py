@@ -17,7 +17,7 @@ from meterlake.queries.catalog import catalog
 from meterlake.schemas import EVENT_PREFIX
 from meterlake.session import build_session
 from meterlake.sources.directory import read_employee_files
-from meterlake.sources.logs import decode_entries, read_log_lines
+from meterlake.sources.logs import LOADED_FIELDS, decode_entries, read_log_lines
 from meterlake.sources.store import TableStore
 from meterlake.streaming.ingest import start_log_ingest
 from meterlake.tables import open_tables
@@ -46,7 +46,8 @@ def _build(spark: SparkSession, args: Arguments) -> None:
 
 def _append(spark: SparkSession, args: Arguments) -> None:
     """Add the events of more log files to a warehouse, each event once."""
-    changes = increments.append_events(decode_entries(read_log_lines(spark, args.logs)), args.warehouse, args.prefix)
+    entries = decode_entries(read_log_lines(spark, args.logs), LOADED_FIELDS)
+    changes = increments.append_events(entries, args.warehouse, args.prefix)
     _deliver(changes.where("rows_appended + rows_quarantined > 0").orderBy("table_name", "event_date"), args)
 
 

@@ -63,17 +63,18 @@ def route_events(events: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
     identified by its content.
     """
     if "fault" in events.columns:
-        events = events.where(F.col("is_event") | F.col("fault").isNotNull())
+        fault, text = F.col("fault"), F.col("raw_text")
+        events = events.where(F.col("is_event") | fault.isNotNull())
     else:
-        events = events.withColumns(dict.fromkeys(("fault", "unparsed"), F.lit(None).cast("string")))
-    fault, rejected = F.col("fault"), F.col("rejection").isNotNull()
+        fault, text = F.lit(None).cast("string"), event_json()
+    rejected = F.isnotnull("rejection")
     table = F.coalesce(*[F.when(F.col("kind").isin(*kinds), name) for name, kinds in FACT_KINDS.items()])
-    event_id = F.coalesce("event_id", F.sha2(F.coalesce("unparsed", event_json()), 256))
+    event_id = F.coalesce("event_id", F.sha2(text, 256))
     return check_events(events.withColumn("event_id", event_id), prefix).select(
         F.coalesce(fault, F.when(rejected, INVALID_EVENT), table).alias("target"),
         F.when(~rejected, table).alias("table_name"),
         F.when(fault.isNotNull(), "Not a JSON object").otherwise(F.col("rejection")).alias("reason"),
-        F.coalesce("unparsed", F.when(rejected, event_json())).alias("payload"),
+        F.when(rejected, text).alias("payload"),
         month_start("logged_at").alias("logged_month"),
         "event_id",
         *[value.alias(name) for name, value in _fact_values().items()],

@@ -1,6 +1,7 @@
 """How often tools are asked for, accepted and successful, and how long they run.
 
-The per-tool metrics all read ``tool_totals``, one row per tool, so a report scans the events once.
+The per-tool metrics all read ``tool_totals``, one row per tool, so a report scans the events once. The windows
+without a partition here run over those rows, never over events.
 """
 
 from pyspark.sql import Column, DataFrame, Window

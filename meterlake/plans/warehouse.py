@@ -16,7 +16,7 @@ from meterlake.plans.layouts import LAYOUTS, QUARANTINE, for_storage
 from meterlake.schemas import BOOLEAN, EVENT_PREFIX, FACT_TABLES, LONG, TEXT, WAREHOUSE_TABLES, record
 from meterlake.session import literal_table, run_together
 from meterlake.sources.directory import read_employees
-from meterlake.sources.logs import decode_entries, read_log_lines
+from meterlake.sources.logs import LOADED_FIELDS, decode_entries, read_log_lines
 from meterlake.sources.scratch import staged
 from meterlake.sources.store import Snapshot, TableStore
 from meterlake.tables import Tables
@@ -146,5 +146,5 @@ def build_warehouse(
     prefix: str = EVENT_PREFIX,
 ) -> Refresh:
     """``refresh_warehouse`` from JSON-lines log files and employee CSV files. A missing input is an error."""
-    entries = decode_entries(read_log_lines(spark, log_paths))
+    entries = decode_entries(read_log_lines(spark, log_paths), LOADED_FIELDS)
     return refresh_warehouse(entries, read_employees(spark, employee_paths), warehouse_dir, prefix)

@@ -13,7 +13,7 @@ from meterlake.plans.layouts import LAYOUTS, QUARANTINE, for_storage
 from meterlake.plans.merging import append_unseen, keep_sessions_in_step
 from meterlake.schemas import EVENT_PREFIX, FACT_TABLES
 from meterlake.session import run_together
-from meterlake.sources.logs import decode_entries, stream_log_lines
+from meterlake.sources.logs import LOADED_FIELDS, decode_entries, stream_log_lines
 from meterlake.sources.store import Draft, Layout, Snapshot
 from meterlake.streaming.runner import start_job
 
@@ -32,7 +32,7 @@ def start_log_ingest(
         run_together(spark, [partial(draft.append, n, for_storage(n, rows), LAYOUTS[n]) for n, rows in tables.items()])
         keep_sessions_in_step(draft, [tables[name] for name in FACT_TABLES])
 
-    routed_stream = route_events(decode_entries(stream_log_lines(spark, landing_dir)), prefix)
+    routed_stream = route_events(decode_entries(stream_log_lines(spark, landing_dir), LOADED_FIELDS), prefix)
     return start_job(routed_stream, output_dir, append, every=every)
 
 

@@ -60,6 +60,7 @@ def test_files_become_six_tables_and_a_rerun_gives_the_same(spark, tmp_path, out
     refresh = build_warehouse(spark, str(logs), str(directory), out)
     assert_rows(refresh.summary(), [(8, 1, True, 1, 2, 3, 2, 1, 1, 1.5, 300, 150, NOON, at(days=1))])
     assert refresh.set_aside == {"malformed_line": 1, "malformed_message": 1, "invalid_event": 1}
+    assert_rows(refresh.after.read(QUARANTINE).select("payload"), [("junk",), ("junk",), (message(event(time="?")),)])
     first = contents(spark, out)
     assert set(first) == {*WAREHOUSE_TABLES, QUARANTINE}
 
