@@ -16,6 +16,7 @@ from meterlake.sources.parquet import stream_table
 from meterlake.sources.scratch import new_folder
 from meterlake.sources.store import TableStore
 from meterlake.streaming import errors, ingest, sessions, spend
+from meterlake.streaming.runner import small_state_session
 from meterlake.tables import open_tables
 
 
@@ -48,7 +49,7 @@ FROM raw_events
 def stream_daily_costs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the daily cost table current, correcting past days for late requests."""
     output_dir = output_dir or new_folder(spark, "daily-costs")
-    job = spend.start_daily_costs(stream_table(spark, data_dir, "api_requests"), output_dir)
+    job = spend.start_daily_costs(stream_table(small_state_session(spark), data_dir, "api_requests"), output_dir)
     return _when_caught_up(spark, job, output_dir, "daily_costs").drop("month_start")
 
 
@@ -74,7 +75,7 @@ FROM api_requests LEFT JOIN employees ON user_email = email GROUP BY 1, 2
 def stream_cost_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the anomaly score of each model's daily cost current."""
     output_dir = output_dir or new_folder(spark, "cost-anomalies")
-    job = spend.start_cost_anomalies(stream_table(spark, data_dir, "api_requests"), output_dir)
+    job = spend.start_cost_anomalies(stream_table(small_state_session(spark), data_dir, "api_requests"), output_dir)
     return _when_caught_up(spark, job, output_dir, "cost_anomalies")
 
 
@@ -116,7 +117,8 @@ GROUP BY user_email, period
 def stream_error_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep an alert for each sliding hour in which a model's error rate passes 10%."""
     output_dir = output_dir or new_folder(spark, "error-alerts")
-    requests, failures = stream_table(spark, data_dir, "api_requests"), stream_table(spark, data_dir, "api_errors")
+    own = small_state_session(spark)
+    requests, failures = stream_table(own, data_dir, "api_requests"), stream_table(own, data_dir, "api_errors")
     job = errors.start_error_alerts(requests, failures, output_dir)
     return _when_caught_up(spark, job, output_dir, "error_alerts").drop("month_start")
 

@@ -5,5 +5,6 @@ with the calendar (days, hours, models) is left to Spark's state store. State th
 event ids, users) lives in the output tables, where a micro-batch touches only the partitions it concerns.
 
 Every ``start_...`` function takes streaming DataFrames and an output folder and returns the running query. With
-``every`` (such as '1 minute') the query runs until stopped; without, it ends once it has caught up.
+``every`` (such as '1 minute') the query runs until stopped; without, it ends once it has caught up. For the daily
+costs, cost anomalies and error alerts, open the input in a ``runner.small_state_session``.
 """

@@ -1,32 +1,39 @@
 """Applying each micro-batch to a set of tables exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from meterlake.session import SHUFFLE_PARTITIONS
 from meterlake.sources.scratch import staged
 from meterlake.sources.store import Draft, TableStore
 
 # A partition that no longer grows is rewritten in one piece once this many micro-batches have added to it.
 COMPACT_AFTER_LOADS = 16
 
-# The aggregations kept in Spark's state have a row per day or hour and model. Every micro-batch saves each partition of
-# that state as a file, so it must not be spread as widely as the cluster's shuffles are.
 STATE_PARTITIONS = 4
 
 _CHECKPOINT = "_checkpoint"
 
 
-def _start_with_few_partitions(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """A query copies the session's settings as it starts, so the setting can be put back at once."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` but with few shuffle partitions, in which to open the input of an aggregated stream.
+
+    Those aggregations have a row per day or hour and model. Every micro-batch saves each partition of the state as a
+    file, so it should not be spread as widely as a cluster's other shuffles are.
+    """
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value:
+            # Settings of the whole application cannot be set on a session, and need not be.
+            with suppress(AnalysisException):
+                own.conf.set(key, value)
+    own.conf.set(SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+    return own
 
 
 def start_job(
@@ -61,4 +68,4 @@ def start_job(
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root.path}/{_CHECKPOINT}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return _start_with_few_partitions(spark, writer.outputMode("update")) if aggregated else writer.start()
+    return writer.outputMode("update" if aggregated else "append").start()

@@ -1,5 +1,7 @@
 """Each ready-made query gives the rows of its plain SQL statement, run by DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from meterlake.operators.skew import MIN_HOT_ROWS_SETTING
@@ -17,6 +19,8 @@ from meterlake.queries import (
     tools,
     users,
 )
+from meterlake.session import run_together
+from tests.by_hand import grouped
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -117,36 +121,29 @@ STATEMENTS = {
     streams.stream_unrecovered_errors: streams.STREAM_UNRECOVERED_ERRORS_SQL,
 }
 
-# Those that must still give rows, or could fail, when there is nothing to aggregate.
-SENSITIVE_TO_EMPTY_INPUT = [
-    deliveries.ingest_stats,
-    deliveries.validation_report,
-    deliveries.linked_accounts,
-    loads.load_api_errors,
-    loads.refresh_with_rollback,
-    exports.export_employees,
-    costs.cost_attribution_cube,
-    activity.rolling_active_users,
-    tools.decision_rollup,
-    users.user_cost_histogram,
-    sessions.session_duration_stats,
-    reports.overview_report,
-    reports.publish_api_snapshot,
-    streams.stream_sessions,
-]
+TOPICS = grouped(STATEMENTS, lambda query: query.__module__.rpartition(".")[2])
+
+
+def assert_topic_matches(spark, data_dir: str, topic: str) -> None:
+    """Check a topic's queries side by side: each is too small to keep more than one core busy."""
 
+    def check(query) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+        except Exception as failure:
+            failure.add_note(f"in the query {query.__name__}")
+            raise
 
-def _name(query) -> str:
-    return query.__name__
+    run_together(spark, [partial(check, query) for query in TOPICS[topic]])
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=_name)
-def test_on_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+@pytest.mark.parametrize("topic", TOPICS)
+def test_on_sample_data(spark, sample_dir, topic):
+    assert_topic_matches(spark, sample_dir, topic)
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=_name)
-def test_on_awkward_data_treated_as_if_it_were_huge(spark, awkward_dir, configure, query):
+@pytest.mark.parametrize("topic", TOPICS)
+def test_on_awkward_data_treated_as_if_it_were_huge(spark, awkward_dir, configure, topic):
     configure(
         {
             MIN_HOT_ROWS_SETTING: 1,
@@ -154,9 +151,9 @@ def test_on_awkward_data_treated_as_if_it_were_huge(spark, awkward_dir, configur
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+    assert_topic_matches(spark, awkward_dir, topic)
 
 
-@pytest.mark.parametrize("query", SENSITIVE_TO_EMPTY_INPUT, ids=_name)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+@pytest.mark.parametrize("topic", TOPICS)
+def test_on_empty_tables(spark, empty_dir, topic):
+    assert_topic_matches(spark, empty_dir, topic)

@@ -125,7 +125,7 @@ def test_log_files_are_loaded_once_and_bad_input_is_quarantined(spark, tmp_path,
 
 def test_a_running_job_follows_new_files_with_little_state_and_leaves_the_session_as_it_was(spark, tmp_path, out):
     data = write_tables(tmp_path, api_requests=[request()])
-    job = start_daily_costs(stream_table(spark, data, "api_requests"), out, every="1 second")
+    job = start_daily_costs(stream_table(runner.small_state_session(spark), data, "api_requests"), out, "1 second")
     try:
         job.processAllAvailable()
         deliver(tmp_path, "api_requests", [request(cost_usd=2)])
@@ -137,6 +137,11 @@ def test_a_running_job_follows_new_files_with_little_state_and_leaves_the_sessio
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_the_session_for_small_state_keeps_the_other_settings(spark, configure):
+    configure({"spark.sql.parquet.compression.codec": "zstd"})
+    assert runner.small_state_session(spark).conf.get("spark.sql.parquet.compression.codec") == "zstd"
+
+
 def test_tables_whose_checkpoint_is_lost_are_not_filled_a_second_time(spark, empty_dir, out):
     with TableStore(spark, out).transaction() as draft:
         draft.last_batch = 0
