@@ -4,7 +4,9 @@ import json
 from pathlib import Path
 
 from meterlake.cli import main
-from tests.building import ANN, BOB, event, log_line
+from meterlake.sources.store import TableStore
+from tests.building import ANN, BOB, employee, event, log_line, request, write_tables
+from tests.comparing import assert_rows
 
 
 def test_list_describes_the_queries(capsys):
@@ -37,3 +39,15 @@ def test_from_files_to_answers(spark, tmp_path, out, capsys):
     assert [(row["email"], row["total_cost"]) for row in top] == [(BOB, 2.5)]
     dear = "SELECT user_email FROM api_requests WHERE cost_usd > :limit AND model = :model"
     assert records("sql", dear, "--set", "limit=1", "--set", "model=m") == [{"user_email": BOB}]
+
+
+def test_an_imported_warehouse_takes_streamed_logs_and_serves_a_snapshot(spark, tmp_path, out):
+    data = write_tables(tmp_path / "data", employees=[employee()], api_requests=[request()])
+    landing, api = tmp_path / "landing", str(tmp_path / "api")
+    landing.mkdir()
+    (landing / "new.jsonl").write_text(log_line(event(), event(session="other")))
+    assert main(["import", "--data", data, "--warehouse", out]) == 0
+    assert main(["ingest", "--landing", str(landing), "--warehouse", out]) == 0
+    assert main(["snapshot", "--data", out, "--output", api]) == 0
+    activity = TableStore(spark, api).snapshot().read("user_activity")
+    assert_rows(activity.select("email", "session_count", "total_cost"), [(ANN, 2, 2.0)])

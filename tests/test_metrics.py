@@ -5,7 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from meterlake import open_tables
+from meterlake import Tables, open_tables
 from meterlake.operators import activity, costs, overview, tools, users
 from meterlake.operators.usage import request_usage, roll_up
 from tests.building import ANN, BOB, at, decision, employee, frame, request, result
@@ -33,6 +33,13 @@ def test_an_empty_warehouse_has_one_row_of_headline_figures(spark, empty_dir):
     assert kpis.avg_sessions_per_user == 1
 
 
+def test_filtered_frames_can_stand_in_for_the_tables(spark, awkward_dir):
+    whole = open_tables(spark, awkward_dir)
+    one_session = {name: rows.where("session_id = 'hot'") for name, rows in whole.facts().items()}
+    stats = overview.summary_stats(Tables.of_frames(one_session | {"employees": whole["employees"]})).first()
+    assert (stats.total_sessions, stats.total_errors) == (1, one_session["api_errors"].count())
+
+
 def test_moving_averages_count_listed_days_and_means_skip_nulls(spark):
     requests = [request(cost_usd=10), request(cost_usd=None), request(at(days=20), cost_usd=30)]
     trends = costs.cost_trends(usage(spark, *requests))
