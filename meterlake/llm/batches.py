@@ -9,10 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 4 * 2**20
 
+PAGES = "page int, numbers binary"
+_PAGE_NUMBERS = 2**14
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so that executors need not have this package."""
@@ -64,4 +67,29 @@ def join_runs(values: pa.Array, bounds: np.ndarray, separator: bytes = b"") -> p
     return pc.binary_join(runs, pa.scalar(separator, values.type))
 
 
+def as_pages(numbers: np.ndarray) -> pa.RecordBatch:
+    """A task's share of a fixed-size statistic, as rows of the schema ``PAGES`` for ``sum_pages``."""
+    flat = np.ascontiguousarray(numbers, np.float64).ravel()
+    bounds = np.append(np.arange(0, len(flat), _PAGE_NUMBERS), len(flat))
+    pages = cut_bytes(flat.view(np.uint8), bounds * flat.itemsize).cast(pa.binary())
+    return pa.record_batch({"page": np.arange(len(pages), dtype=np.int32), "numbers": pages})
+
+
+def sum_pages(pages: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the tasks' arrays on the cluster, page by page, and fetch the one array that results."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for page, numbers in zip(batch["page"].to_pylist(), batch["numbers"], strict=True):
+                sums[page] = sums.get(page, 0.0) + np.frombuffer(numbers.as_buffer())
+        for page, total in sums.items():
+            yield pa.record_batch({"page": pa.array([page], pa.int32()), "numbers": [total.tobytes()]})
+
+    total = np.zeros(shape)
+    for page, numbers in pages.repartition("page").mapInArrow(add, PAGES).collect():
+        total.ravel()[page * _PAGE_NUMBERS : (page + 1) * _PAGE_NUMBERS] = np.frombuffer(numbers)
+    return total
+
+
 ship_with_tasks(__name__)

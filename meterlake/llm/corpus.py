@@ -1,12 +1,16 @@
 """Words of a text as column expressions, and carrying decisions back to the documents they are about."""
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -44,3 +48,17 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, key: Column | None = N
     """
     packed = docs.select(F.struct("*").alias("row"), document_key() if key is None else key)
     return packed.join(decisions, "document", "left")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step in the block once it ends, not at some later garbage collection.
+
+    A job that stores the result of every step then needs the disk space of its largest step rather than of all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

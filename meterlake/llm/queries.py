@@ -4,16 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.bpe import round_trip
+from meterlake.llm.embedding_dedup import embedding_groups
 from meterlake.llm.license_scan import scan_licenses
+from meterlake.llm.line_dedup import dedup_lines_report
+from meterlake.llm.lm_scoring import in_fold, score_texts, train_language_model
 from meterlake.llm.mixing import plan_mix
 from meterlake.llm.quality import judge_quality
 from meterlake.llm.secret_scan import BASE_DETECTORS, scan_secrets
+from meterlake.llm.simhash import simhash_groups
 from meterlake.llm.token_counts import count_tokens
 from meterlake.llm.vocabulary import tokenizer_file
 
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+HELD_OUT_FOLD, FOLDS = 2, 7
 
 # Sources weigh 5, 2 and 1 in turn. The mix is one and a half times the corpus, and repeats no source more than twice.
 MIX_RECIPE = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
@@ -24,17 +29,49 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
-    encoded = round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir))
-    return encoded.select(
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under models learned from six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(HELD_OUT_FOLD, FOLDS)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
         "doc_id",
+        held_out.alias("held_out"),
         "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
     )
 
 
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Replace the decoded text of a ``round_trip`` by SHA-256 digests of it and of the token ids."""
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests, "token_ids")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
+    encoded = round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir))
+    return with_digests(encoded).drop("token_ids")
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint over four-word shingles, and its group of those linked within four bits."""
+    return simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that equal or resemble an earlier one anywhere in the corpus."""
+    return dedup_lines_report(read_table(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.98 within its label, its group, and whether it leads the group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     return plan_mix(read_table(spark, data_dir, "documents"), **MIX_RECIPE)
