@@ -79,7 +79,7 @@ def _indexed(keyed: DataFrame, search: Search) -> DataFrame:
     )
     largest = distinct.groupBy("group").count().agg(F.max("count")).first()[0]
     if not largest:
-        return distinct.withColumns({"cells": F.array().cast("array<long>"), "node": F.lit(0).cast("long")})
+        return distinct.withColumns({"cells": F.lit([0]).cast("array<long>"), "node": F.lit(0).cast("long")})
     by_hash = F.xxhash64("content", F.lit(search.seed))
     sample = distinct.orderBy(by_hash).limit(search.sample_rows).select("embedding").toArrow()["embedding"]
     # The usual length decides the grid. Other lengths are padded or cut to find cells, but verified as they are.
