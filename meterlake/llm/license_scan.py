@@ -117,14 +117,19 @@ def _verified(groups: DataFrame, templates: DataFrame, min_score: float) -> Data
         advances = (pair["position"] > last["position"]) & (pair["offset"] > last["offset"])
         return F.when(advances, F.concat(chain, F.array(pair))).otherwise(chain)
 
+    def stands_with_next(pair: Column, place: Column) -> Column:
+        both_required = F.array_contains("required", pair["offset"]) & F.array_contains("required", pair["offset"] + 1)
+        return ~both_required | (F.get("chain", place + 1)["position"] == pair["position"] + 1)
+
     length, chain = F.size("words"), F.col("chain")
     voted = groups.join(F.broadcast(templates), "template").where(F.col("votes") * F.col("k") >= min_score * length)
     aligned = with_computed(voted, chain=F.aggregate("pairs", F.slice("pairs", 1, 1), extend))
     start, end = chain[0]["position"].cast("long"), F.element_at(chain, -1)["position"].cast("long") + 1
     score = F.size(chain) / F.greatest(length, end - start)
     has_required = F.size(F.array_except("required", chain["offset"])) == 0
+    is_unbroken = ~F.array_contains(F.transform(chain, stands_with_next), False)
     match = F.struct(start.alias("start"), end.alias("end"), "label", "exact", score.alias("score"))
-    return aligned.where(has_required & (score >= min_score)).select("row", match.alias("match"))
+    return aligned.where(has_required & is_unbroken & (score >= min_score)).select("row", match.alias("match"))
 
 
 def scan_licenses(
