@@ -1,7 +1,7 @@
 """Words of a text as column expressions, and carrying decisions back to the documents they are about."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark then frees a step's shuffle files once it ends, not at some later garbage collection. A job that stores the
+# result of every step needs the disk space of its largest step rather than of all.
+RELEASING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def whole_text() -> Column:
@@ -51,14 +53,13 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, key: Column | None = N
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each step in the block once it ends, not at some later garbage collection.
-
-    A job that stores the result of every step then needs the disk space of its largest step rather than of all.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the jobs that run inside the ``with`` block."""
+    before = {key: spark.conf.get(key) for key in values}
     try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

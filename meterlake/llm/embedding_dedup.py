@@ -172,7 +172,7 @@ def embedding_groups(vectors: DataFrame, search: Search = Search()) -> DataFrame
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = nodes.drop("embedding", "cells").join(degrees, "node", "left")
-    rooted = with_root(counted, unite(found.select("node", "root")), "node", "node")
+    rooted = with_root(counted, unite(found.select("node", "root")), "node")
     led = with_group_values(rooted, "root", "node", F.min, leader=F.col("first"))
     n_links = F.zeroifnull("links") + F.col("copies") - 1
     classes = materialize(led.select("content", "leader", n_links.alias("n_links")))

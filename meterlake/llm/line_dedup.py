@@ -12,14 +12,15 @@ Lines are identified by a 64-bit hash. Among 10^10 distinct lines, about three p
 """
 
 import random
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.evaluation import with_computed
-from meterlake.llm.corpus import WORD, document_key, indexes, releasing_shuffles, with_decisions
-from meterlake.llm.union_find import unite, with_root
+from meterlake.llm.corpus import RELEASING_SHUFFLES, document_key, indexes, settings, with_decisions
+from meterlake.llm.union_find import look_up, may_be_hot, unite, with_root
 from meterlake.operators.skew import in_hot_group, join_lookup, with_group_values
 from meterlake.session import shuffle_partitions
 from meterlake.sources.scratch import materialize, staged
@@ -30,6 +31,12 @@ MAX_BROADCAST_IDS = 2_000_000
 _PARITY_WORDS = 16
 _HOT_BUCKET_SAMPLE = 32
 
+# The signatures' aggregate runs once per character: keep it one method, and its groups in the fast hash map.
+_TIGHT_AGGREGATES = {
+    "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+}
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -57,14 +64,14 @@ class LineMatching:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that has a word: its ``place`` in the corpus, its ``text`` and, as its id, the hash ``line``."""
     split = docs.select(document_key(), "text").select("document", F.posexplode(F.split("text", "\n")))
-    return split.where(F.col("col").rlike(WORD)).select(
+    return split.where(F.btrim("col", F.lit(string.whitespace)) != "").select(
         F.struct("document", "pos").alias("place"), F.col("col").alias("text"), F.xxhash64("col").alias("line")
     )
 
 
 def _wide(text: str) -> Column:
     """A text at four bytes per character, in which a shingle is found without counting from the start."""
-    return F.encode(F.make_valid_utf8(text), "UTF-32")
+    return F.encode(text, "UTF-32")
 
 
 def _shingle_starts(wide: Column, matching: LineMatching) -> Column:
@@ -75,8 +82,20 @@ def _shingle(wide: Column, start: Column, matching: LineMatching) -> Column:
     return F.xxhash64(F.substring(wide, start, 4 * matching.shingle_chars))
 
 
-def _shingle_set(wide: Column, matching: LineMatching) -> Column:
-    return F.array_distinct(F.transform(_shingle_starts(wide, matching), lambda at: _shingle(wide, at, matching)))
+def _shingles(text: str, matching: LineMatching) -> Column:
+    """The array of a text's shingles, repeats included."""
+
+    def of_wide(wide: Column) -> Column:
+        return F.transform(_shingle_starts(wide, matching), lambda start: _shingle(wide, start, matching))
+
+    # A lambda copies a binary column whenever it reads it, but not a binary that is another lambda's argument.
+    return F.transform(F.array(_wide(text)), of_wide)[0]
+
+
+def _permuted(shingle: Column, number: int, count: int, seed: int) -> Column:
+    """One of ``count`` orders of the shingles. They are random already, so it is enough to let other bits lead."""
+    turn, mask = 64 * number // count, random.Random(f"{seed}/{number}").getrandbits(64) - 2**63
+    return F.shiftleft(shingle, turn).bitwiseOR(F.shiftrightunsigned(shingle, 64 - turn)).bitwiseXOR(mask)
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -86,14 +105,12 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     starts = distinct.withColumn("start", F.explode(_shingle_starts(wide, matching)))
     shingles = starts.select("line", _shingle(wide, F.col("start"), matching).alias("shingle"))
 
-    # Multiplying by an odd number permutes the 31-bit values, and cannot overflow 64 bits.
-    draw, rows = random.Random(matching.seed), matching.rows_per_band
-    names = [f"min_{n}" for n in range(matching.bands_per_bin * rows)]
-    permuted = [(F.shiftrightunsigned(shingle, 33) * (draw.getrandbits(31) | 1)).bitwiseAND(2**31 - 1) for _ in names]
+    count = matching.bands_per_bin
+    names = [f"min_{n}" for n in range(count * matching.rows_per_band)]
     minima = shingles.groupBy("line", F.pmod(shingle, F.lit(matching.bins)).alias("bin")).agg(
-        *[F.min(value).alias(name) for name, value in zip(names, permuted, strict=True)]
+        *[F.min(_permuted(shingle, n, len(names), matching.seed)).alias(name) for n, name in enumerate(names)]
     )
-    bands = [F.xxhash64(F.lit(first), "bin", *names[first : first + rows]) for first in range(0, len(names), rows)]
+    bands = [F.xxhash64(F.lit(band), "bin", *names[band::count]) for band in range(count)]
     return minima.select("line", F.array(*bands).alias("buckets"))
 
 
@@ -122,8 +139,8 @@ def _places(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 def _sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line's ``sketch``: its number of shingles, and a bitmap in which each of them has flipped one bit."""
-    wide = with_computed(texts, wide=_wide("text"))
-    shingles = wide.select("line", "copies", F.explode(_shingle_set(F.col("wide"), matching)).alias("shingle"))
+    listed = with_computed(texts, shingles=_shingles("text", matching))
+    shingles = listed.select("line", "copies", F.explode(F.array_distinct("shingles")).alias("shingle"))
     word, bit = F.shiftrightunsigned("shingle", 6) % _PARITY_WORDS, F.expr("shiftleft(1L, int(shingle & 63))")
     flips = shingles.select("line", "copies", word.alias("word"), bit.alias("bit"))
     parity = [F.bit_xor(F.when(F.col("word") == n, F.col("bit")).otherwise(0)) for n in range(_PARITY_WORDS)]
@@ -144,11 +161,12 @@ def _may_link(one: Column, other: Column, threshold: float) -> Column:
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The distinct rows of ``pairs`` whose lines ``one`` and ``other`` reach the threshold."""
     rows = materialize(pairs.distinct())
-    for side, partner in (("one", "other"), ("other", "one")):
-        rows = join_lookup(rows, texts.select("line", "text").toDF(side, f"{side}_text"), [side], partner)
+    partners = ("other", "one") if may_be_hot(rows) else (None, None)
+    for side, partner in zip(("one", "other"), partners, strict=True):
+        rows = look_up(rows, texts.select("line", "text").toDF(side, f"{side}_text"), side, partner)
     a, b = F.col("a"), F.col("b")
-    rows = with_computed(rows, a=_wide("one_text"), b=_wide("other_text"))
-    rows = with_computed(rows, a=_shingle_set(a, matching), b=_shingle_set(b, matching))
+    rows = with_computed(rows, a=_shingles("one_text", matching), b=_shingles("other_text", matching))
+    rows = rows.withColumns({"a": F.array_distinct(a), "b": F.array_distinct(b)})
     rows = with_computed(rows, common=F.size(F.array_intersect(a, b)), total=F.size(a) + F.size(b))
     return rows.where(F.col("common") / (F.col("total") - F.col("common")) >= matching.threshold).select(pairs.columns)
 
@@ -188,8 +206,9 @@ def _link_lines(members: DataFrame, texts: DataFrame, matching: LineMatching) ->
     stars = others.where("is_close").select("line", "pivot").toDF("one", "other")
     forest = unite(_verified(stars, texts, matching))
 
-    rooted = with_root(with_root(others, forest, "line", "bucket"), forest, "pivot", "line", "pivot_root")
-    outside = rooted.select("bucket", "line", "sketch", "root", (F.col("root") != F.col("pivot_root")).alias("is_outside"))
+    rooted = with_root(with_root(others, forest, "pivot", "pivot_root", member="line"), forest, "line")
+    is_outside = F.col("root") != F.col("pivot_root")
+    outside = materialize(rooted.select("bucket", "line", "sketch", "root", is_outside.alias("is_outside")))
     bridges = _verified(_unsettled_pairs(outside, matching), texts, matching)
     return unite(bridges.select("one_root", "other_root"), forest)
 
@@ -205,7 +224,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
         contested = materialize(distinct.where((F.col("copies") > 1) | F.isnotnull("text")))
         forest = _link_lines(members, contested.where(F.isnotnull("text")), matching)
 
-        rooted = with_root(contested.select("line", "first"), forest, "line", "line")
+        rooted = with_root(contested.select("line", "first"), forest, "line")
         keepers = with_group_values(rooted, "root", "line", F.min, keeper=F.col("first")).select("line", "keeper")
         judged = join_lookup(places.drop("text"), materialize(keepers), ["line"], "place")
         removed = judged.where(F.col("place") != F.col("keeper")).select("place.*")
@@ -215,7 +234,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Every ``row`` with its new ``text``, its ``n_lines`` before and the number ``n_removed``."""
     lines, positions = F.col("lines"), F.col("positions")
-    with releasing_shuffles(docs.sparkSession):
+    with settings(docs.sparkSession, RELEASING_SHUFFLES | _TIGHT_AGGREGATES):
         removals = _removals(docs, matching)
     decided = with_computed(with_decisions(docs, removals), lines=F.split("row.text", "\n"))
     staying = F.transform(F.array_except(indexes(F.size(lines)), positions), lambda position: lines[position])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.batches import PAGES, as_pages, cut_bytes, flat_bytes, share, ship_with_tasks, slices, sum_pages
 from meterlake.llm.context_mixing import END, PARAMETERS, SPACE, Mixer, count_bits, events_in, windows
-from meterlake.llm.corpus import indexes, releasing_shuffles, whole_text
+from meterlake.llm.corpus import RELEASING_SHUFFLES, indexes, settings, whole_text
 from meterlake.operators.skew import join_lookup
 from meterlake.sources.scratch import materialize, staged
 
@@ -112,7 +112,7 @@ def train_language_model(
     texts = docs.select(whole_text().cast("binary").alias("text"))
     tallies = texts.mapInArrow(_tally, "token binary, event long, n long")
     totals = tallies.groupBy("token", "event").agg(F.sum("n").alias("n"))
-    with releasing_shuffles(docs.sparkSession), staged(totals) as stored:
+    with settings(docs.sparkSession, RELEASING_SHUFFLES), staged(totals) as stored:
         counts = materialize(stored.where(F.isnotnull("token")).drop("event"))
         counters, parameters = _fit_mixer(stored.where(F.isnotnull("event")), table_bits, shard_events)
     n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()

@@ -224,7 +224,7 @@ def link_fingerprints(
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with the ``leader``, the first document, of its group."""
     distinct = materialize(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("document").alias("first")))
-    rooted = with_root(distinct, link_fingerprints(distinct, max_distance), "node", "node")
+    rooted = with_root(distinct, link_fingerprints(distinct, max_distance), "node")
     led = with_group_values(rooted, "root", "node", F.min, leader=F.col("first"))
     return materialize(led.select(F.col("node").alias("fingerprint"), "leader"))
 

@@ -10,13 +10,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.skew import join_lookup
+from meterlake.operators.skew import DEFAULT_MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING, join_lookup
 from meterlake.sources.scratch import materialize
 
 
-def with_root(rows: DataFrame, forest: DataFrame, node: str, member: str, root: str = "root") -> DataFrame:
-    """Add the root of each row's ``node``. The column ``member`` should tell the rows of a frequent node apart."""
-    joined = join_lookup(rows, forest.select("node", "root").toDF(node, "_above"), [node], member, "left")
+def look_up(rows: DataFrame, table: DataFrame, key: str, member: str | None, how: str = "inner") -> DataFrame:
+    """``join_lookup``, salted by ``member``; without one, a plain join that spares counting the keys."""
+    return join_lookup(rows, table, [key], member, how) if member else rows.join(table, key, how)
+
+
+def may_be_hot(stored: DataFrame) -> bool:
+    """Whether a stored table has enough rows for any key to need salting."""
+    return stored.count() > int(stored.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
+def with_root(rows: DataFrame, forest: DataFrame, node: str, root: str = "root", member: str | None = None) -> DataFrame:
+    """Add the root of each row's ``node``. If a node may be frequent, ``member`` should tell its rows apart."""
+    joined = look_up(rows, forest.select("node", "root").toDF(node, "_above"), node, member, "left")
     return joined.withColumn(root, F.coalesce("_above", node)).drop("_above")
 
 
@@ -27,8 +37,9 @@ def _stored_links(pairs: DataFrame) -> DataFrame:
 
 def _compressed(forest: DataFrame) -> DataFrame:
     """Halve every path until all nodes point straight at their roots."""
+    member = "node" if may_be_hot(forest) else None
     while True:
-        jumped = with_root(forest, forest, "root", "node", "higher")
+        jumped = with_root(forest, forest, "root", "higher", member)
         moved = (F.col("higher") != F.col("root")).alias("moved")
         forest = materialize(jumped.select("node", F.col("higher").alias("root"), moved))
         if forest.where("moved").isEmpty():
@@ -45,7 +56,8 @@ def unite(pairs: DataFrame, forest: DataFrame | None = None) -> DataFrame:
     while not links.isEmpty():
         hooks = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
         trees.append(_compressed(materialize(hooks)))
-        moved = with_root(with_root(links, trees[-1], "high", "low", "one"), trees[-1], "low", "high", "other")
+        low, high = ("low", "high") if may_be_hot(links) else (None, None)
+        moved = with_root(with_root(links, trees[-1], "high", "one", low), trees[-1], "low", "other", high)
         links = _stored_links(moved.select("one", "other"))
     if len(trees) > 1:
         return _compressed(reduce(DataFrame.unionByName, trees))
