@@ -155,7 +155,8 @@ class Mixer:
             errors = _error(predictions) * weights[step]
             signed = errors[2] * np.sign(predictions[0] + predictions[1])
             gradient = np.bincount(cells.ravel(), signed.ravel(), PARAMETERS)
-            gradient[:_WEIGHTS] = np.ravel([np.bincount(gates.ravel(), (errors[:2] * x).ravel(), _GATES) for x in inputs])
+            by_gate = [np.bincount(gates.ravel(), (errors[:2] * log_odds).ravel(), _GATES) for log_odds in inputs]
+            gradient[:_WEIGHTS] = np.ravel(by_gate)
             squares += gradient**2
             self.parameters += _LEARNING_RATE * gradient / np.sqrt(squares + 1)
         return np.sqrt(squares)

@@ -85,8 +85,8 @@ def _indexed(keyed: DataFrame, search: Search) -> DataFrame:
     # The usual length decides the grid. Other lengths are padded or cut to find cells, but verified as they are.
     width = max(int(np.median(sample.combine_chunks().value_lengths())), 2)
     size = min(math.isqrt(largest // _ROWS_PER_CELL), len(sample) // _SAMPLE_ROWS_PER_CENTRE) + 1
-    fitted = MultiIndex.fit(unit_rows(_matrix(sample, width)), size, search.threshold, search.target_recall, search.seed)
-    index = share(keyed.sparkSession, fitted)
+    points = unit_rows(_matrix(sample, width))
+    index = share(keyed.sparkSession, MultiIndex.fit(points, size, search.threshold, search.target_recall, search.seed))
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -33,6 +33,9 @@ _COMMON_TOKEN_BYTES = 32
 
 _MAX_EVENT_PARTS = 2**16
 
+_SCORED = "doc_id long, n_bytes long, bits double, n_tokens long, n_known long, log_counts double, rare array<binary>"
+
+# Maps A to Z to lower case and all ASCII white space to a space.
 _FOLDED = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     ")), np.uint8)
 
 
@@ -161,9 +164,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = COMM
             coded = {"doc_id": batch["doc_id"], "n_bytes": np.diff(bounds), "bits": mixer.code_lengths(data, bounds)}
             yield pa.record_batch(coded | _unigram_columns(data, bounds, common.value))
 
-    schema = "doc_id long, n_bytes long, bits double, n_tokens long, n_known long, log_counts double, rare array<binary>"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    scored = materialize(texts.mapInArrow(score, _SCORED).withColumn("row", F.monotonically_increasing_id()))
     rare = join_lookup(scored.select("row", F.explode("rare").alias("token")), model.counts, ["token"], "row")
     rest = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)

@@ -68,7 +68,7 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> Data
 
 
 def _plan(docs: DataFrame, weights: Weights, budget: float, max_epochs: float, seed: int) -> DataFrame:
-    """One row per distinct document, with the number of equal ``rows`` that it stands for and the ``copies`` of each."""
+    """One row per distinct document, with the number of its equal ``rows`` and the ``copies`` of each."""
     if budget < 0 or max_epochs <= 0:
         raise ValueError("The budget cannot be negative and the number of epochs must be positive")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")

@@ -166,7 +166,7 @@ def _judge(docs: DataFrame, labels: DataFrame, policy: RiskPolicy) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """For every row: ``doc_id``, its measures, ``base_failed``, ``kept``, its ``severity`` and its stratum's ``cutoff``.
+    """For every row: ``doc_id``, its measures, ``base_failed``, ``kept``, ``severity`` and its stratum's ``cutoff``.
 
     The base rules fail a text of under 50 words, null and empty ones included, or with over half of its words in
     three-word windows that occur twice. A severity equal to the cutoff is kept. Without labels only the base applies.

@@ -69,7 +69,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def group_bits(together: np.ndarray, count: int, partitions: int) -> list[np.ndarray]:
-    """Partitions of even width, each grown around the most correlated bit left. ``together`` counts pairs of set bits."""
+    """Even partitions, each grown around the most correlated bit left. ``together`` counts pairs of set bits."""
     share_set = np.diag(together) / count
     spread = np.sqrt(np.maximum(share_set * (1 - share_set), 1e-12))
     strength = np.abs(together / count - np.outer(share_set, share_set)) / np.outer(spread, spread)
@@ -204,7 +204,7 @@ def _verify(probes: pa.Table, entries: pa.Table, max_distance: int) -> pa.Table:
 def link_fingerprints(
     nodes: DataFrame, max_distance: int = MAX_DISTANCE, partitions: int | None = None, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """The union-find forest (``node``, ``root``) over a stored table of distinct fingerprints in the column ``node``."""
+    """The union-find forest (``node``, ``root``) over a stored table of distinct fingerprints, named ``node``."""
     if not 0 <= max_distance < BITS or not 2 <= (partitions or 2) <= BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1}, and the partitions from 2 to {BITS}")
     nodes = nodes.select("node")
@@ -246,7 +246,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one unchanged row of each of the ``simhash_groups``: that with the smallest id, once if it is repeated."""
+    """Exactly one unchanged row of each of the ``simhash_groups``: that with the smallest id, even if repeated."""
     prints = materialize(fingerprints(docs, shingle_words))
     leaders = _leaders(prints, max_distance).select(F.col("leader").alias("document")).distinct()
     decisions = materialize(prints.groupBy("document").count().join(leaders, "document"))

@@ -22,7 +22,9 @@ from meterlake.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 
-def compare_in_tiles(rows: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str, tile_rows: int):
+def compare_in_tiles(
+    rows: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str, tile_rows: int
+) -> DataFrame:
     """Call ``compare(probes, entries)`` on every tile of ``rows``; each side has at most about ``tile_rows`` rows.
 
     The rows have a ``bucket``, a ``node`` that is unique on its side of the bucket, and ``is_probe``. They are read

@@ -24,7 +24,9 @@ def may_be_hot(stored: DataFrame) -> bool:
     return stored.count() > int(stored.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
 
 
-def with_root(rows: DataFrame, forest: DataFrame, node: str, root: str = "root", member: str | None = None) -> DataFrame:
+def with_root(
+    rows: DataFrame, forest: DataFrame, node: str, root: str = "root", member: str | None = None
+) -> DataFrame:
     """Add the root of each row's ``node``. If a node may be frequent, ``member`` should tell its rows apart."""
     joined = look_up(rows, forest.select("node", "root").toDF(node, "_above"), node, member, "left")
     return joined.withColumn(root, F.coalesce("_above", node)).drop("_above")

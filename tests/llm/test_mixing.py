@@ -3,8 +3,6 @@
 import math
 from collections import Counter
 
-import pytest
-
 from meterlake.llm.mixing import mix_sources, plan_mix
 from meterlake.llm.queries import MIX_RECIPE, source_mix
 from tests.building import frame

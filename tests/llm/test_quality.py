@@ -65,7 +65,7 @@ def test_the_binomial_tail_is_exact_even_where_its_terms_underflow(spark):
 def test_cutoffs_limit_false_rejection_even_where_stricter_ones_make_fewer_mistakes(spark):
     draw = random.Random(0)
     strata = {
-        str(scale): [(draw.uniform(0, scale), 1) for _ in range(400)] + [(draw.uniform(0, scale), 0) for _ in range(900)]
+        str(scale): [(draw.uniform(0, scale), quality) for quality in [1] * 400 + [0] * 900]
         for scale in (1.02, 1.5, 2.2, 3.1, 4.4, 6.3, 9.0)
     }
     true_rates = [1 - cutoff / float(name) for name, cutoff in cutoffs_of(spark, strata).items()]
