@@ -34,26 +34,51 @@ MAX_CHANGEPOINTS = 25
 # Changepoints lie in this first part of the history; a bend seen for only a few days would be extrapolated wildly.
 CHANGEPOINT_RANGE = 0.8
 
-_MAX_SWEEPS = 5000
-_TOLERANCE = 1e-7
+# Keeps the fit unique where hinges repeat each other, as in a short series, and is too small to move it otherwise.
+_RIDGE = 1e-12
+_ROUNDING = 1e-12
 
 _FIT_SCHEMA = record(day=LONG, y=DOUBLE, trend=DOUBLE, weekly=DOUBLE, slope_change=DOUBLE, deviation=DOUBLE)
 
 
-def _slope_changes(hinges: np.ndarray, y: np.ndarray, prior_scale: float) -> np.ndarray:
-    """The most probable weights of the hinges: a lasso whose penalty follows the noise that is left."""
-    gram, moments = hinges.T @ hinges, hinges.T @ y
-    usable = np.flatnonzero(np.diag(gram) > 1e-12)
-    changes = np.zeros(len(moments))
-    for _ in range(_MAX_SWEEPS):
-        penalty = np.mean((y - hinges @ changes) ** 2) / prior_scale
-        before = changes.copy()
-        for j in usable:
-            pull = moments[j] - gram[j] @ changes + gram[j, j] * changes[j]
-            changes[j] = np.sign(pull) * max(abs(pull) - penalty, 0.0) / gram[j, j]
-        if np.allclose(changes, before, rtol=0, atol=_TOLERANCE):
-            break
-    return changes
+def _lasso(gram: np.ndarray, moments: np.ndarray, penalty: float) -> np.ndarray:
+    """The exact minimum of ``x'Gx / 2 - m'x + penalty * |x|``, by an active-set method.
+
+    Each step frees the weight that is pulled hardest and solves for all free ones, fixing at zero again any that would
+    change sign. The objective falls with every step, so no set of signs comes twice and the search ends at the optimum.
+    """
+    weights, signs, objective = np.zeros(len(moments)), np.zeros(len(moments)), np.inf
+    while True:
+        pull = np.where(signs == 0, moments - gram @ weights, 0.0)
+        previous, objective = objective, weights @ (gram @ weights / 2 - moments + penalty * signs)
+        if np.abs(pull).max(initial=0.0) <= penalty + _ROUNDING or not objective < previous:
+            return weights
+        freed = np.abs(pull).argmax()
+        signs[freed] = np.sign(pull[freed])
+        while True:
+            free, target = signs != 0, np.zeros(len(moments))
+            target[free] = np.linalg.solve(gram[np.ix_(free, free)], (moments - penalty * signs)[free])
+            crossing = np.flatnonzero(target * signs < 0)
+            if not len(crossing):
+                weights = target
+                break
+            steps = weights[crossing] / (weights - target)[crossing]
+            weights = weights + steps.min() * (target - weights)
+            weights[crossing[steps.argmin()]] = signs[crossing[steps.argmin()]] = 0.0
+
+
+def slope_changes(hinges: np.ndarray, y: np.ndarray, prior_scale: float) -> np.ndarray:
+    """The most probable weights of the hinges: a lasso whose penalty follows the noise that is left.
+
+    A lower penalty leaves less noise, which lowers the penalty, so it falls steadily until the two agree.
+    """
+    gram, moments = hinges.T @ hinges + _RIDGE * np.eye(hinges.shape[1]), hinges.T @ y
+    penalty = np.mean(y**2) / prior_scale
+    while True:
+        changes = _lasso(gram, moments, penalty)
+        previous, penalty = penalty, np.mean((y - hinges @ changes) ** 2) / prior_scale
+        if not previous - penalty > _ROUNDING:
+            return changes
 
 
 def _fit_series(days: np.ndarray, y: np.ndarray, horizon: int, prior_scale: float) -> pd.DataFrame:
@@ -77,7 +102,7 @@ def _fit_series(days: np.ndarray, y: np.ndarray, horizon: int, prior_scale: floa
     # The line and the cycle carry no penalty, so they are projected out before the hinges are weighed.
     solve = np.linalg.pinv(free[:n])
     target = y / unit
-    changes = _slope_changes(
+    changes = slope_changes(
         hinges[:n] - free[:n] @ (solve @ hinges[:n]), target - free[:n] @ (solve @ target), prior_scale
     )
     weights = solve @ (target - hinges[:n] @ changes)

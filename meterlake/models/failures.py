@@ -32,9 +32,6 @@ SESSION_PRIOR_FAILURES = 2.0
 _RIDGE = 1e-4
 _PROBABILITY_FLOOR = 1e-6
 
-# Training runs whose features agree to this many decimals are merged into one weighted row.
-_FEATURE_DECIMALS = 1
-
 _REGRESSION_SCHEMA = record(
     training_runs=LONG, training_failures=LONG, features=ArrayType(TEXT), weights=ArrayType(DOUBLE), intercept=DOUBLE
 )
@@ -148,11 +145,10 @@ def fit_failure_model(runs: DataFrame) -> FailureModel:
         # With only one outcome there is nothing to weigh, so the tools' rates stand as they are.
         return FailureModel(tool_rates, training_runs, training_failures, [1.0, 0.0, 0.0], 0.0)
 
-    # The optimizer then iterates over a few thousand weighted rows, however many runs there are.
-    coarse = F.array(*[F.round(F.col("features")[index], _FEATURE_DECIMALS) for index in range(len(FEATURES))])
+    # Runs with exactly the same features and outcome become one weighted row, which leaves the fit as it is.
     examples = (
         _with_features(runs, tool_rates, base_rate)
-        .groupBy(coarse.alias("features"), F.col("failed").cast("double").alias("label"))
+        .groupBy("features", F.col("failed").cast("double").alias("label"))
         .count()
         .withColumn("features", array_to_vector("features"))
     )

@@ -5,7 +5,6 @@ partitioning; this start gives the same segments on every cluster, and they can
 Each pass is one aggregation over the users, from which only the segments' centres come back.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -19,12 +18,10 @@ from meterlake.operators.tools import is_result
 from meterlake.schemas import DOUBLE, LONG, TEXT, record
 from meterlake.session import literal_table
 
-logger = logging.getLogger(__name__)
-
 FEATURES = ("request_count", "active_days", "total_cost", "tools_per_request")
 SEGMENTS = 4
 
-# The search ends once no more than this share of the users would still change segment.
+# The search ends once no more than this share of the users would still change segment. If it does not, it fails.
 SETTLED_SHARE = 0.01
 MAX_PASSES = 200
 
@@ -165,7 +162,7 @@ def fit_segments(behaviour: DataFrame, count: int = SEGMENTS) -> SegmentModel:
             break
         centres, members = moved_centres + spare, next_members
     else:
-        logger.warning("The segments had not settled after %d passes", MAX_PASSES)
+        raise RuntimeError(f"The segments have not settled after {MAX_PASSES} passes, so there is no model")
 
     members.sort(key=lambda row: row.cost)
     return SegmentModel(means, deviations, [centres[row.centre - 1] for row in members], [row.mean for row in members])

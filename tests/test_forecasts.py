@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake import open_tables
 from meterlake.models.anomalies import detect_anomalies
-from meterlake.models.changepoints import changepoint_forecast
+from meterlake.models.changepoints import changepoint_forecast, slope_changes
 from meterlake.models.forecast import backtest, polynomial_forecast, seasonal_forecast
 from meterlake.models.growth import robust_trend, usage_growth
 from meterlake.operators.costs import practice_series
@@ -157,7 +157,7 @@ def test_short_and_flat_series_get_a_plain_line(spark):
 def test_the_changepoint_forecast_of_total_cost_covers_its_history(spark, sample_dir, empty_dir):
     rows = forecasts.changepoint_forecast(spark, sample_dir).collect()
     past = [row for row in rows if not row.is_forecast]
-    history = forecasts.forecast_costs(spark, sample_dir, horizon=0).select("ds", "y")
+    history = forecasts.forecast_costs(spark, sample_dir).where("NOT is_forecast").select("ds", "y")
     assert_rows([(row.ds, row.y) for row in past], history)
     assert len(rows) == len(past) + 14 and all(0 <= row.yhat_lower <= row.yhat <= row.yhat_upper for row in rows)
     assert sum(row.yhat_lower <= row.y <= row.yhat_upper for row in past) >= 0.9 * len(past)
@@ -172,3 +172,18 @@ def test_a_practices_changepoint_forecast_does_not_depend_on_the_other_practices
         alone = changepoint_forecast(own).collect()
         assert len(alone) > 14
         assert_rows(together.where(F.col("practice") == practice).drop("practice"), alone)
+
+
+@pytest.mark.parametrize(("days", "noise"), [(365, 0.01), (365, 0.0), (30, 0.05), (14, 0.001)])
+def test_the_slope_changes_of_a_bent_series_meet_the_optimality_conditions(days, noise):
+    time = np.linspace(0, 1, days)
+    line = np.column_stack([np.ones(days), time])
+    off_the_line = np.eye(days) - line @ np.linalg.pinv(line)
+    hinges = off_the_line @ np.maximum(time[:, None] - np.linspace(0.03, 0.8, 25), 0)
+    y = off_the_line @ (2 * np.maximum(time - 0.43, 0) + np.random.default_rng(0).normal(0, noise, days))
+
+    changes = slope_changes(hinges, y, 0.5)
+    left = y - hinges @ changes
+    pull, penalty, bends = hinges.T @ left, np.mean(left**2) / 0.5, changes != 0
+    assert bends.any() and np.abs(pull).max() <= penalty + 1e-9
+    assert pull[bends] == pytest.approx(penalty * np.sign(changes[bends]), abs=1e-9)

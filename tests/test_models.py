@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from meterlake.models.failures import tool_runs
+from meterlake.models.failures import fit_failure_model, tool_runs
 from meterlake.models.prices import TOKEN_KINDS, token_prices
 from meterlake.models.segments import FEATURES, fit_segments
 from meterlake.plans.training import load_failure_model, load_segment_model
@@ -138,3 +138,22 @@ def test_a_scored_runs_own_outcome_never_moves_its_score(spark, tmp_path, traini
 def test_without_training_runs_nothing_is_scored(spark, tmp_path):
     two_weeks = write_tables(tmp_path, tool_events=[result(), result(at(days=13))])
     assert tools.tool_failure_model(spark, two_weeks).isEmpty()
+
+
+def test_segments_that_have_not_settled_are_not_published(spark, sample_dir, out, monkeypatch):
+    monkeypatch.setattr("meterlake.models.segments.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        users.user_segments(spark, sample_dir, out)
+    assert TableStore(spark, out).versions() == []
+
+
+def test_the_failure_model_is_calibrated_on_the_very_features_that_it_scores(spark):
+    failures = {"read": 13, "edit": 47, "run": 151}
+    results = [
+        result(tool_name=tool, session_id=f"{tool}{n}", success=n >= count)
+        for tool, count in failures.items()
+        for n in range(300)
+    ]
+    runs = tool_runs(frame(spark, "tool_events", results))
+    expected = sum(row.failure_probability for row in fit_failure_model(runs).score(runs).collect())
+    assert expected == pytest.approx(sum(failures.values()), abs=0.3)
