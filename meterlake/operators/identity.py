@@ -6,12 +6,14 @@ with the logarithm of a group's size rather than with the length of its chains.
 of all users, so every step that looks at a neighbourhood is salted.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.attributes import attribute
 from meterlake.operators.skew import with_group_values
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import materialize, staged
 
 
 def _links(rows: DataFrame, high: Column | str, low: Column | str) -> DataFrame:
@@ -42,10 +44,13 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _smallest_connected(links: DataFrame) -> DataFrame:
     """Rewire the links until each email (``high``) points straight at the smallest one of its group (``low``)."""
-    links = materialize(links)
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    with ExitStack() as stored:
+        links = stored.enter_context(staged(links))
+        while not _are_stars(links):
+            # Each pass's table is discarded as soon as the next one is written.
+            with stored.pop_all():
+                links = stored.enter_context(staged(_small_star(_large_star(links))))
+        return materialize(links)
 
 
 def linked_accounts(events: DataFrame, employees: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """SQL of the caller's own over the warehouse."""
 
+import re
+import uuid
 from collections.abc import Mapping
 from typing import Any
 
@@ -10,10 +12,18 @@ from meterlake.tables import Tables
 
 
 def run_sql(spark: SparkSession, tables: Tables, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run Spark SQL in which the six tables are temporary views and each ``:name`` is a parameter.
+    """Run a Spark SQL query in which the six tables have their names and each ``:name`` is a parameter.
 
-    Parameters are bound as values and never become part of the SQL text.
+    Parameters are bound as values and never become part of the SQL text. The names hold for this query alone, so the
+    session's own views stay as they are and queries on different warehouses can run side by side.
     """
-    for name in WAREHOUSE_TABLES:
-        tables[name].createOrReplaceTempView(name)
-    return spark.sql(sql, args=dict(parameters or {}))
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in WAREHOUSE_TABLES}
+    scope = ", ".join(f"{name} AS (TABLE {view})" for name, view in views.items())
+    query = re.sub(r"[\s;]+\Z", "", sql)
+    try:
+        for name, view in views.items():
+            tables[name].createTempView(view)
+        return spark.sql(f"WITH {scope} ({query}\n)", args=dict(parameters or {}))
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)

@@ -21,7 +21,8 @@ from meterlake.tables import Tables
 PARAMETER_RANGES = {"top_count": (1, 100), "horizon": (1, 60), "threshold": (1, 4)}
 
 
-def _check_ranges(**parameters: float) -> None:
+def check_ranges(**parameters: float) -> None:
+    """Refuse parameters that lie outside their ``PARAMETER_RANGES``."""
     for name, value in parameters.items():
         lowest, highest = PARAMETER_RANGES[name]
         if not lowest <= value <= highest:
@@ -37,7 +38,7 @@ def publish_api_snapshot(
     threshold: float = Z_THRESHOLD,
 ) -> Snapshot:
     """Write the seventeen answers, each under its own name, and replace the previous snapshot as a whole."""
-    _check_ranges(top_count=top_count, horizon=horizon, threshold=threshold)
+    check_ranges(top_count=top_count, horizon=horizon, threshold=threshold)
     employees, usage = tables["employees"], tables.usage()
     by_time, by_user, tool_totals, ranked = run_together(
         spark,

@@ -7,6 +7,7 @@ from meterlake.models.anomalies import Z_THRESHOLD
 from meterlake.models.forecast import HORIZON_DAYS
 from meterlake.operators.costs import daily_series, practice_series
 from meterlake.queries.shared_sql import EMPLOYEE_REQUESTS
+from meterlake.plans.api_snapshot import check_ranges
 from meterlake.tables import open_tables
 
 
@@ -67,6 +68,7 @@ scores AS (
 
 def forecast_costs(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Total daily cost with a polynomial trend and 95% bounds, extended into the future."""
+    check_ranges(horizon=horizon)
     return forecast.polynomial_forecast(_series(spark, data_dir), horizon=horizon).orderBy("ds")
 
 
@@ -140,6 +142,7 @@ FROM predicted p JOIN series s USING (k, ds) WHERE is_forecast GROUP BY 1, 2, 3
 
 def detect_anomalies(spark: SparkSession, data_dir: str, threshold: float = Z_THRESHOLD) -> DataFrame:
     """Each day's total cost scored against its neighbours."""
+    check_ranges(threshold=threshold)
     return anomalies.detect_anomalies(_series(spark, data_dir), threshold=threshold).orderBy("ds")
 
 

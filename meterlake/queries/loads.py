@@ -6,9 +6,9 @@ The update jobs first publish the stored tables of ``data_dir`` as a warehouse i
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.operators.facts import fact_rows
-from meterlake.operators.tools import is_decision, is_result
 from meterlake.plans import deliveries, increments, warehouse
 from meterlake.queries.shared_sql import (
     BREAKS_A_CONSTRAINT,
@@ -20,7 +20,7 @@ from meterlake.queries.shared_sql import (
     long_attribute,
     sessions_of,
 )
-from meterlake.schemas import FACT_TABLES, WAREHOUSE_TABLES
+from meterlake.schemas import EVENT_PREFIX, FACT_TABLES, WAREHOUSE_TABLES
 from meterlake.sources.parquet import read_table
 from meterlake.sources.scratch import new_folder
 from meterlake.sources.store import TableStore
@@ -34,6 +34,11 @@ def _load_facts(spark: SparkSession, data_dir: str, table: str, output_dir: str
     return deliveries.load_fact_table(events, table, output_dir or new_folder(spark, table)).drop("id", "event_date")
 
 
+def _tool_events_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    events = read_table(spark, data_dir, "raw_events").where(F.col("body") == EVENT_PREFIX + kind)
+    return fact_rows(events, "tool_events").drop("id")
+
+
 def _live_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, names: Sequence[str]) -> str:
     warehouse_dir = output_dir or new_folder(spark, "warehouse")
     if not TableStore(spark, warehouse_dir).versions():
@@ -68,7 +73,7 @@ FROM checked WHERE rejection IS NULL AND table_name = 'api_requests'
 
 def tool_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed tool decisions among the decoded events."""
-    return fact_rows(read_table(spark, data_dir, "raw_events"), "tool_events").where(is_decision()).drop("id")
+    return _tool_events_of_kind(spark, data_dir, "tool_decision")
 
 
 TOOL_DECISIONS_SQL = f"""
@@ -82,7 +87,7 @@ FROM checked WHERE rejection IS NULL AND body = 'assistant.tool_decision'
 
 def tool_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed tool results among the decoded events."""
-    return fact_rows(read_table(spark, data_dir, "raw_events"), "tool_events").where(is_result()).drop("id")
+    return _tool_events_of_kind(spark, data_dir, "tool_result")
 
 
 TOOL_RESULTS_SQL = f"""

@@ -12,6 +12,10 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tools.tool_totals(open_tables(spark, data_dir)["tool_events"])
 
 
+def _result_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tools.tool_totals(open_tables(spark, data_dir)["tool_events"].where(tools.is_result()))
+
+
 def tool_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions and results per tool."""
     return tools.tool_popularity(_totals(spark, data_dir))
@@ -49,7 +53,7 @@ TOP_TOOLS_SQL = f"{TOOL_OVERVIEW_SQL} LIMIT 15"
 
 def tool_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tool's success rate, worst first."""
-    return tools.tool_success_rates(_totals(spark, data_dir))
+    return tools.tool_success_rates(_result_totals(spark, data_dir))
 
 
 TOOL_SUCCESS_RATES_SQL = """
@@ -61,7 +65,7 @@ FROM tool_events WHERE event_type = 'result' GROUP BY tool_name ORDER BY success
 
 def tool_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tool's mean and longest running time, slowest first."""
-    return tools.tool_durations(_totals(spark, data_dir))
+    return tools.tool_durations(_result_totals(spark, data_dir))
 
 
 TOOL_DURATIONS_SQL = """
@@ -73,7 +77,7 @@ GROUP BY tool_name ORDER BY avg_duration_ms DESC, tool_name
 
 def tool_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tools scored by success rate and running time."""
-    return tools.tool_efficiency(_totals(spark, data_dir))
+    return tools.tool_efficiency(_result_totals(spark, data_dir))
 
 
 TOOL_EFFICIENCY_SQL = f"""
@@ -90,7 +94,7 @@ FROM runs ORDER BY efficiency_score DESC, tool_name
 
 def fastest_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen tools with the shortest mean running time."""
-    return tools.fastest_tools(_totals(spark, data_dir))
+    return tools.fastest_tools(_result_totals(spark, data_dir))
 
 
 FASTEST_TOOLS_SQL = f"""

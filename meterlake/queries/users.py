@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import users
+from meterlake.plans.api_snapshot import check_ranges
 from meterlake.plans.training import segment_users
 from meterlake.queries.shared_sql import ACTIVITY, SESSIONS
 from meterlake.sources.scratch import new_folder
@@ -24,6 +25,7 @@ USER_ACTIVITY_SQL = f"WITH {ACTIVITY} SELECT * FROM activity ORDER BY total_cost
 
 def power_users(spark: SparkSession, data_dir: str, count: int = users.POWER_USERS) -> DataFrame:
     """The employees who spend the most."""
+    check_ranges(top_count=count)
     return users.power_users(_activity(spark, data_dir), count)
 
 
