@@ -1,16 +1,22 @@
 """CSV exports of the employee directory, each with a header of its own.
 
 Spark's CSV reader applies one header to all files by position, which silently swaps columns when exports differ.
-So each file is split by its own header, with built-in expressions. Quoted cells may hold line breaks, which makes
-the file the unit of parallel work, as it is for any multi-line CSV reader.
+So each file is read by its own header. Quoted cells may hold line breaks, which makes the file the unit of parallel
+work, as it is for any multi-line CSV reader.
 """
 
+import csv
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.text import strip
 from meterlake.functions.times import from_epoch_millis
 from meterlake.schemas import EMPLOYEES
+from meterlake.session import literal_table
 
 # A quote opens a quoted cell only as the cell's first character. Possessive repeats keep matching linear.
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -66,6 +72,34 @@ def read_employee_files(spark: SparkSession, paths: str | list[str]) -> DataFram
     )
 
 
+def _read_alike(spark: SparkSession, header_line: str, begins_blank: bool, file_uris: list[str]) -> DataFrame:
+    """Stream the records of files that begin with the same header."""
+    header = next(csv.reader([header_line]))
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in file_uris]
+    schema = ", ".join(f"cell_{place} string" for place in range(len(header)))
+    # Naming the line end keeps quoted line breaks as they are, but turns an empty CRLF line into a record.
+    records = spark.read.csv(paths, schema, header=True, multiLine=True, escape='"', lineSep="\n")
+    spelled = F.concat_ws(",", *records.columns)
+    records = records.where(spelled != "\r")
+    if begins_blank:
+        # The reader has then skipped such a record in place of the header.
+        records = records.where(F.rtrim(spelled, F.lit("\r")) != ",".join(filter(None, header)))
+    cells = {name: F.coalesce(strip(F.col(f"cell_{place}")), F.lit("")) for place, name in enumerate(header)}
+    return records.select([cells.get(name, F.lit("")).alias(name) for name in EMPLOYEES.names])
+
+
 def read_employees(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The five directory columns of every record in the CSV files."""
-    return parse_employee_files(read_employee_files(spark, paths)).select(EMPLOYEES.names)
+    """The five directory columns of every record in CSV files of any size, found as in ``parse_employee_files``.
+
+    The files are grouped by their first lines at once, and each group is then read by Spark's CSV reader.
+    """
+    lines = spark.read.text(paths).where(F.col("_metadata.file_block_start") == 0)
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    is_blank = F.col("value") == ""
+    starts = F.min_by("value", F.when(~is_blank, F.col("place"))), F.min_by(is_blank, "place")
+    alike: dict[tuple[str, bool], list[str]] = {}
+    for file_uri, header_line, begins_blank in sorted(numbered.groupBy("file_path").agg(*starts).collect()):
+        if header_line:
+            alike.setdefault((header_line, begins_blank), []).append(file_uri)
+    groups = [_read_alike(spark, *start, file_uris) for start, file_uris in alike.items()]
+    return reduce(DataFrame.union, groups) if groups else literal_table(spark, EMPLOYEES, [])

@@ -99,3 +99,12 @@ def test_the_latest_export_wins_and_applying_it_again_changes_nothing(spark, out
     twice = TableStore(spark, out).snapshot()
     assert_rows(twice.read("employees"), once.read("employees"))
     assert_rows(twice.read(DIRECTORY_QUARANTINE).select("file_id", "level"), [("1", "no email")])
+
+
+def test_files_on_disk_are_streamed_to_the_same_records_as_python_reads(spark, sample_dir, tmp_path):
+    contents = [file["content"] for file in read_rows(sample_dir, "employee_files")]
+    contents.append(f'\r\nlevel,email\r\n"L1\r\nL2",{ANN}\r\n\r\n"a ""b""",\\,extra\r\n')
+    for number, content in enumerate(contents):
+        (tmp_path / f"export [{number}] 100%.csv").write_bytes(content.encode())
+    expected = [record for content in contents for record in csv_records(content.lstrip("\r\n"))]
+    assert_rows(read_employees(spark, str(tmp_path)), expected)
