@@ -17,8 +17,8 @@ def attribute(key: str) -> Column:
 
 
 def attribute_count() -> Column:
-    """How many keys an event has, null-valued ones included."""
-    return F.zeroifnull(F.array_size(F.map_keys("attributes")))
+    """How many distinct keys an event has, null-valued ones included."""
+    return F.zeroifnull(F.array_size(F.array_distinct(F.map_keys("attributes"))))
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.evaluation import with_computed
 from meterlake.functions.numbers import total
 from meterlake.functions.text import as_double, as_timestamp
-from meterlake.operators.attributes import attribute, attribute_count
+from meterlake.operators.attributes import attribute
 from meterlake.schemas import COMMON_ATTRIBUTES, EVENT_PREFIX, KIND_ATTRIBUTES
 
 UNKNOWN_TYPE = "unknown"
@@ -32,11 +32,12 @@ def check_events(events: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
     required = F.coalesce(
         *[F.when(kind == name, F.lit([*COMMON_ATTRIBUTES, *keys])) for name, keys in KIND_ATTRIBUTES.items()]
     )
+    is_bare = F.isnull("attributes") | (F.size("attributes") == 0)
     shown_time = F.coalesce(attribute("event.timestamp"), F.lit("None"))
     # Reports group by these messages, so their wording is part of the interface.
     rejection = (
         F.when(body.isNull() | (body == ""), "Missing 'body' field")
-        .when(attribute_count() == 0, F.format_string("Missing or invalid 'attributes' for %s", body))
+        .when(is_bare, F.format_string("Missing or invalid 'attributes' for %s", body))
         .when(kind.isNull(), F.format_string("Unknown event type: %s", body))
         .when(missing.isNotNull(), F.format_string("Missing required field '%s' in %s", missing, body))
         .when(F.col("timestamp").isNull(), F.format_string("Invalid timestamp format: %s", shown_time))
@@ -72,11 +73,15 @@ def event_type() -> Column:
     return F.coalesce("body", F.lit(UNKNOWN_TYPE))
 
 
+def request_cost(prefix: str = EVENT_PREFIX) -> Column:
+    """What an event cost if it is a request, valid or not."""
+    return F.when(F.col("body") == f"{prefix}api_request", as_double(attribute("cost_usd")))
+
+
 def classify_events(events: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
     """How many events of each type arrived, most frequent first, and what the requests among them cost."""
-    cost = F.when(F.col("body") == f"{prefix}api_request", as_double(attribute("cost_usd")))
     return (
         events.groupBy(event_type().alias("event_type"))
-        .agg(F.count("*").alias("event_count"), total(cost).alias("total_cost"))
+        .agg(F.count("*").alias("event_count"), total(request_cost(prefix)).alias("total_cost"))
         .orderBy(F.desc("event_count"), "event_type")
     )

@@ -58,18 +58,19 @@ FACT_KINDS = {
 FACT_TABLES = tuple(FACT_KINDS)
 WAREHOUSE_TABLES = ("employees", "sessions", *FACT_TABLES)
 
-# Scalars are read as text and entries as variants, so one value of the wrong JSON type spoils nothing else.
+# Scalars and entries are read as text, so a number keeps its digits and a value of the wrong type spoils nothing else.
 LOG_BATCH = record(
     messageType=TEXT,
     owner=TEXT,
     logGroup=TEXT,
     logStream=TEXT,
     subscriptionFilters=ArrayType(TEXT),
-    logEvents=ArrayType(VariantType()),
+    logEvents=ArrayType(TEXT),
     year=TEXT,
     month=TEXT,
     day=TEXT,
 )
+# Only a variant tells a message that is text from one that is an object.
 LOG_ENTRY = record(id=TEXT, timestamp=TEXT, message=VariantType())
 EVENT = record(body=TEXT, attributes=TEXT_MAP, scope=record(name=TEXT, version=TEXT), resource=TEXT_MAP)
 
