@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.models.anomalies import Z_THRESHOLD
 from meterlake.models.forecast import HORIZON_DAYS
 from meterlake.operators.users import POWER_USERS
-from meterlake.plans import adhoc, api_snapshot, exports, increments, warehouse
+from meterlake.plans import adhoc, api_snapshot, deliveries, exports, increments, maintenance, warehouse
 from meterlake.queries.catalog import catalog
 from meterlake.schemas import EVENT_PREFIX
 from meterlake.session import build_session
@@ -67,12 +67,33 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     start_log_ingest(spark, args.landing, args.warehouse, args.every, args.prefix).awaitTermination()
 
 
+def _check(spark: SparkSession, args: Arguments) -> None:
+    """Count the batches, events, faults and event types of log files without loading them."""
+    report = deliveries.check_log_delivery(spark, args.logs, args.prefix)
+    _deliver(report.orderBy(report["label"].isNotNull(), "measure", report["item_count"].desc()), args)
+
+
+def _trace(spark: SparkSession, args: Arguments) -> None:
+    """Publish everything that a load would reject, with its file, line and position."""
+    _deliver(deliveries.trace_rejected_input(spark, args.logs, args.output, args.prefix), args)
+
+
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Load the quarantined events whose users the warehouse's directory now lists."""
+    outcomes = increments.replay_quarantine(open_tables(spark, args.warehouse)["employees"], args.warehouse)
+    _deliver(outcomes.groupBy("outcome").count(), args)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite partitions that many loads have added to, and list the folders that only old versions use."""
-    store = TableStore(spark, args.warehouse)
-    with store.transaction() as draft:
-        draft.compact()
-    for path in store.superseded_paths(args.keep_versions):
+    """Rewrite the days that are scattered over small files, and list the folders that only old versions use."""
+    maintenance.compact_warehouse(spark, args.warehouse, args.target_mb * 2**20)
+    for path in TableStore(spark, args.warehouse).superseded_paths(args.keep_versions):
+        print(path)
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Remove people from a warehouse, and list the replaced folders that you must delete to finish."""
+    for path in maintenance.erase_users(spark.read.text(args.emails), args.warehouse).left_on_disk:
         print(path)
 
 
@@ -108,12 +129,14 @@ _OPTIONS = {
     "statement": {"help": "Spark SQL in which :name stands for a parameter"},
     "--logs": {"required": True, "nargs": "+", "help": "JSON-lines files, folders or patterns"},
     "--employees": {"required": True, "nargs": "+", "help": "CSV files, folders or patterns"},
+    "--emails": {"required": True, "help": "a text file with one email per line"},
     "--landing": {"required": True, "help": "the folder in which log files arrive"},
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--data": {"required": True, "help": "a warehouse, or a folder of <table>.parquet files"},
     "--output": {"required": True, "help": "the folder to publish in"},
     "--prefix": {"default": EVENT_PREFIX, "help": "what precedes the kind in an event's body"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping once caught up"},
+    "--target-mb": {"type": int, "default": maintenance.TARGET_FILE_BYTES // 2**20, "help": "the file size to aim at"},
     "--keep-versions": {"type": int, "default": 2, "help": "how many of the newest versions count as in use"},
     "--set": {
         "type": _named_value,
@@ -136,7 +159,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], tuple[str,
     "update-directory": (_update_directory, ("--employees", "--warehouse", *_RESULT)),
     "import": (_import, ("--data", "--warehouse")),
     "ingest": (_ingest, ("--landing", "--warehouse", "--every", "--prefix")),
-    "compact": (_compact, ("--warehouse", "--keep-versions")),
+    "check": (_check, ("--logs", "--prefix", *_RESULT)),
+    "trace": (_trace, ("--logs", "--output", "--prefix", *_RESULT)),
+    "replay": (_replay, ("--warehouse", *_RESULT)),
+    "compact": (_compact, ("--warehouse", "--target-mb", "--keep-versions")),
+    "erase": (_erase, ("--emails", "--warehouse")),
     "query": (_query, ("name", "--data", "--set", *_RESULT)),
     "sql": (_sql, ("statement", "--data", "--set", *_RESULT)),
     "snapshot": (_snapshot, ("--data", "--output", "--top", "--horizon", "--threshold", *_RESULT)),

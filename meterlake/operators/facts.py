@@ -1,5 +1,7 @@
 """From decoded events to the typed rows of the four fact tables."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,15 @@ from meterlake.schemas import EVENT, EVENT_PREFIX, FACT_KINDS, TABLE_SCHEMAS
 
 INVALID_EVENT = "invalid_event"
 
+# Where a quarantined entry came from, as far as its input says: the file, the collector and its place in the batch.
+ORIGIN = {"source_file": "string", "log_stream": "string", "position": "int"}
+
 _COPIED = ("model", "tool_name", "error", "status_code")
 _TOKENS = ("input_tokens", "output_tokens", "cache_read_tokens", "cache_creation_tokens")
 
+# How many low bits of ``monotonically_increasing_id`` count the rows of a task.
+_PLACE_BITS = 33
+
 
 def _fact_values() -> dict[str, Column]:
     """How each column of any fact table is read from a checked event."""
@@ -22,8 +30,6 @@ def _fact_values() -> dict[str, Column]:
     # put all its map lookups into one method too large for the JVM to optimize, and run at a third of the speed.
     has_attempt = F.exists(F.map_keys("attributes"), lambda key: key == "attempt")
     return {
-        # The same on every run and for every copy of an event, which a counter would not be.
-        "id": F.xxhash64("event_id"),
         "session_id": attribute("session.id"),
         "user_email": attribute("user.email"),
         "timestamp": F.col("timestamp"),
@@ -47,9 +53,9 @@ def fact_columns(table: str) -> list[str]:
 
 
 def fact_rows(events: DataFrame, table: str, prefix: str = EVENT_PREFIX) -> DataFrame:
-    """The valid events that belong in one fact table, typed. Repeats stay and constraints are not checked."""
+    """The valid events that belong in one fact table, typed. Repeats stay, under ids of their own."""
     own = events.where(F.col("body").isin([prefix + kind for kind in FACT_KINDS[table]]))
-    values = _fact_values()
+    values = _fact_values() | {"id": F.monotonically_increasing_id() + 1}
     valid = check_events(own, prefix).where(F.isnull("rejection"))
     return valid.select("event_id", *[values[name].alias(name) for name in TABLE_SCHEMAS[table].names])
 
@@ -76,11 +82,36 @@ def route_events(events: DataFrame, prefix: str = EVENT_PREFIX) -> DataFrame:
         F.when(fault.isNotNull(), "Not a JSON object").otherwise(F.col("rejection")).alias("reason"),
         F.when(rejected, text).alias("payload"),
         month_start("logged_at").alias("logged_month"),
+        *[name if name in events.columns else F.lit(None).cast(kind).alias(name) for name, kind in ORIGIN.items()],
         "event_id",
         *[value.alias(name) for name, value in _fact_values().items()],
     )
 
 
+def with_arrival(routed: DataFrame) -> DataFrame:
+    """Note each row's task and its place in that task. Once they are stored, ``number_rows`` turns them into ids."""
+    return routed.withColumn("arrival", F.monotonically_increasing_id())
+
+
+def in_time_order(stored: DataFrame) -> DataFrame:
+    """Let stored rows of ``with_arrival`` arrive anew by target, time and content, so that any input order ends alike.
+
+    Their first arrival breaks ties, which lets even a flood of identical rows be cut over many tasks.
+    """
+    content = sorted({name for table in FACT_KINDS for name in fact_columns(table)} - {"id"})
+    order = ["target", "timestamp", F.xxhash64(*content), "arrival"]
+    return with_arrival(stored.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def number_rows(stored: DataFrame, after: int = 0) -> tuple[DataFrame, int]:
+    """Give stored rows of ``with_arrival`` the ids after ``after``, and return the last. No row is shuffled."""
+    task, place = F.shiftright("arrival", _PLACE_BITS), F.col("arrival").bitwiseAND(2**_PLACE_BITS - 1)
+    sizes = dict(stored.groupBy(task).count().collect())
+    firsts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=after + 1))
+    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[task]
+    return stored.withColumn("id", first + place).drop("arrival"), firsts[-1] - 1
+
+
 def event_json() -> Column:
     """An event as the JSON text in which it travels. Null attribute values are kept."""
     return F.to_json(F.struct(*EVENT.names), {"ignoreNullFields": "false"})
@@ -105,5 +136,6 @@ def routed_rejects(routed: DataFrame) -> DataFrame:
         "table_name",
         utc_date("timestamp").alias("event_date"),
         "payload",
+        *ORIGIN,
         "logged_month",
     )

@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.facts import fact_columns, is_fact
+from meterlake.operators.facts import ORIGIN, is_fact
+from meterlake.operators.sessions import as_summaries, summary_totals
 from meterlake.operators.skew import join_lookup
-from meterlake.schemas import EMPLOYEES, FACT_TABLES
+from meterlake.schemas import EMPLOYEES, FACT_TABLES, TABLE_SCHEMAS, record
 
 BROKEN_CONSTRAINT = "broken_constraint"
 
@@ -28,6 +29,19 @@ UNIQUE_KEYS = {
     ("sessions", "session_id"): [(table, "session_id") for table in FACT_TABLES],
 }
 
+# Why an event is diverted, and the kind of constraint that it would break.
+REASONS = {
+    "user.email is null": "unknown_user",
+    "user.email is not an employee's": "unknown_user",
+    "session.id is null or empty": "missing_session",
+    "model is null": "missing_value",
+    "tool_name is null": "missing_value",
+}
+
+# A diverted event waits as the JSON of its typed columns. It has no id until it is loaded.
+_WAITING_FIELDS = {table: [field for field in TABLE_SCHEMAS[table] if field.name != "id"] for table in FACT_TABLES}
+_WAITING_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _Rule = tuple[str, str, str]
 
 
@@ -63,20 +77,39 @@ def integrity_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [*[_key_violations(tables, key) for key in UNIQUE_KEYS], *null_checks])
 
 
+def any_null(table: str) -> str:
+    """An SQL test for whether a row of the table has a null where none is allowed."""
+    return " OR ".join(f"{column} IS NULL" for column in NOT_NULL[table])
+
+
+def tally_routed(routed: DataFrame) -> DataFrame:
+    """Session summaries per ``target``, session and user, and whether any of their rows ``is_faulty`` on its own.
+
+    This one pass over a load gives its sessions and sizes, and shows whether it meets the constraints.
+    """
+    faults = " ".join(f"WHEN '{table}' THEN {any_null(table)} OR session_id = ''" for table in FACT_TABLES)
+    summaries = as_summaries(routed, "target", f"CASE target {faults} ELSE false END AS is_faulty")
+    groups = summaries.groupBy("target", "session_id", "user_email")
+    return groups.agg(*summary_totals(), F.bool_or("is_faulty").alias("is_faulty"))
+
+
 def divert_violations(routed: DataFrame, employees: DataFrame) -> DataFrame:
     """Send routed events that would break a constraint to the target 'broken_constraint', with the reason."""
     target, user = F.col("target"), F.col("user_email")
-    problem = (
-        F.when(~is_fact(), None)
-        .when(user.isNull(), "user.email is null")
-        .when(F.isnull("_listed"), "user.email is not an employee's")
-        .when(F.col("session_id").isNull() | (F.col("session_id") == ""), "session.id is null or empty")
-        .when((target == "api_requests") & F.isnull("model"), "model is null")
-        .when((target == "tool_events") & F.isnull("tool_name"), "tool_name is null")
-    )
+    tests = [
+        user.isNull(),
+        F.isnull("_listed"),
+        F.col("session_id").isNull() | (F.col("session_id") == ""),
+        (target == "api_requests") & F.isnull("model"),
+        (target == "tool_events") & F.isnull("tool_name"),
+    ]
+    problem = F.when(is_fact(), F.coalesce(*[F.when(test, why) for test, why in zip(tests, REASONS, strict=True)]))
     diverted = F.col("_problem").isNotNull()
     typed_row = F.coalesce(
-        *[F.when(target == table, F.to_json(F.struct("target", *fact_columns(table)))) for table in FACT_TABLES]
+        *[
+            F.when(target == table, F.to_json(F.struct(*[field.name for field in fields]), _WAITING_FORMAT))
+            for table, fields in _WAITING_FIELDS.items()
+        ]
     )
     listed = employees.selectExpr("email AS user_email", "true AS _listed")
     return (
@@ -91,3 +124,17 @@ def divert_violations(routed: DataFrame, employees: DataFrame) -> DataFrame:
         )
         .drop("_listed", "_problem")
     )
+
+
+def reroute_diverted(quarantined: DataFrame) -> DataFrame:
+    """Turn the quarantine's rows that ``divert_violations`` put there back into routed events."""
+    typed = record(**{field.name: field.dataType for fields in _WAITING_FIELDS.values() for field in fields})
+    return quarantined.where(F.col("fault") == BROKEN_CONSTRAINT).select(
+        F.col("table_name").alias("target"),
+        "table_name",
+        *[F.lit(None).cast("string").alias(name) for name in ("reason", "payload")],
+        "logged_month",
+        *ORIGIN,
+        "event_id",
+        F.inline(F.array(F.from_json(quarantined["payload"], typed, _WAITING_FORMAT))),
+    )

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import per, rate_pct, total
+from meterlake.functions.numbers import per, rate_pct
 from meterlake.operators.usage import total_tokens
 from meterlake.schemas import DOUBLE, LONG, TIME, record
 from meterlake.tables import Tables
@@ -24,28 +24,55 @@ SUMMARY_SCHEMA = record(
     date_range_end=TIME,
 )
 
+_ROW_COUNTS = {
+    "api_requests": "total_api_requests",
+    "tool_events": "total_tool_events",
+    "user_prompts": "total_prompts",
+    "api_errors": "total_errors",
+}
+_REQUEST_SUMS = ("cost_usd", "input_tokens", "output_tokens")
+
+# 0 over no rows, and null once any part of the sum has overflowed.
+_SAFE_SUM = "CASE count(*) WHEN 0 THEN 0 WHEN count({0}) THEN try_sum({0}) END AS {0}"
+
+
+def _fact_figures(tables: Tables) -> DataFrame:
+    """Every fact row with what it adds to each count and sum."""
+    parts = [
+        rows.selectExpr(
+            "session_id",
+            "timestamp",
+            *[f"{int(other == table)}L AS {name}" for other, name in _ROW_COUNTS.items()],
+            *[f"zeroifnull({part if table == 'api_requests' else 0}) AS total_{part}" for part in _REQUEST_SUMS],
+        )
+        for table, rows in tables.facts().items()
+    ]
+    return reduce(DataFrame.union, parts)
+
 
 def summary_stats(tables: Tables) -> DataFrame:
-    """Always one row: the size of each table, the requests' cost and tokens, and the time the sessions span."""
-    rows = F.count("*")
-    per_table = [
-        tables["employees"].agg(rows.alias("total_users")),
-        tables["sessions"].agg(
-            rows.alias("total_sessions"),
-            F.min("started_at").alias("date_range_start"),
-            F.max("ended_at").alias("date_range_end"),
-        ),
-        tables["api_requests"].agg(
-            rows.alias("total_api_requests"),
-            total("cost_usd").alias("total_cost_usd"),
-            total("input_tokens").alias("total_input_tokens"),
-            total("output_tokens").alias("total_output_tokens"),
-        ),
-        tables["tool_events"].agg(rows.alias("total_tool_events")),
-        tables["user_prompts"].agg(rows.alias("total_prompts")),
-        tables["api_errors"].agg(rows.alias("total_errors")),
+    """Always one row: the size of each table, the requests' cost and tokens, and the time the sessions span.
+
+    Each table is read once. A token total beyond 64 bits is null.
+    """
+    sums = [f"zeroifnull(sum({name})) AS {name}" for name in _ROW_COUNTS.values()]
+    sums += [_SAFE_SUM.format(f"total_{part}") for part in _REQUEST_SUMS]
+    of_sessions = [
+        f"{aggregate} FILTER (WHERE session_id <> '') AS {name}"
+        for name, aggregate in {
+            "total_sessions": "count(*)",
+            "date_range_start": "min(started_at)",
+            "date_range_end": "max(ended_at)",
+        }.items()
     ]
-    # Each column is filled in just one of the six rows, so its maximum folds them into one without a join.
+    per_table = [tables["employees"].selectExpr("count(*) AS total_users")]
+    if tables.stores_sessions:
+        per_table += [_fact_figures(tables).selectExpr(*sums), tables.session_summaries().selectExpr(*of_sessions)]
+    else:
+        spans = ["min(timestamp) AS started_at", "max(timestamp) AS ended_at"]
+        per_session = _fact_figures(tables).groupBy("session_id").agg(*map(F.expr, sums + spans))
+        per_table.append(per_session.selectExpr(*sums, *of_sessions))
+    # Each column is filled in just one of the rows, so its maximum folds them into one without a join.
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_table)
     return stacked.agg(*[F.max(name).alias(name) for name in SUMMARY_SCHEMA.names])
 

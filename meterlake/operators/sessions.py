@@ -20,28 +20,45 @@ _REQUEST_TOTALS = {
     "total_input_tokens": "input_tokens",
     "total_output_tokens": "output_tokens",
 }
-_COMBINED_BY = {"started_at": "min", "ended_at": "max", "event_count": "sum", **dict.fromkeys(_REQUEST_TOTALS, "sum")}
 
+# A token total beyond 64 bits is null, and stays so through later merges. One absurd event must not stop every load.
+_TOKEN_SUM = "if(count({0}) = count(*), try_sum({0}), NULL)"
+_COMBINED_BY = {
+    "started_at": "min({0})",
+    "ended_at": "max({0})",
+    "event_count": "sum({0})",
+    "total_cost_usd": "sum({0})",
+    "total_input_tokens": _TOKEN_SUM,
+    "total_output_tokens": _TOKEN_SUM,
+}
 
-def single_event_summaries(facts: Iterable[DataFrame]) -> DataFrame:
-    """Each row of the fact tables as the summary of a session of one event. Works on streams too."""
 
-    def summaries(rows: DataFrame) -> DataFrame:
-        return rows.where("session_id <> ''").selectExpr(
-            "session_id",
-            "user_email",
-            "timestamp AS started_at",
-            "timestamp AS ended_at",
-            "1L AS event_count",
-            *[f"zeroifnull({part if part in rows.columns else 0}) AS {name}" for name, part in _REQUEST_TOTALS.items()],
-        )
+def as_summaries(rows: DataFrame, *carried: str) -> DataFrame:
+    """Each fact row as the summary of a session of one event, with any further SQL expressions."""
+    return rows.selectExpr(
+        "session_id",
+        "user_email",
+        "timestamp AS started_at",
+        "timestamp AS ended_at",
+        "1L AS event_count",
+        *[f"zeroifnull({part if part in rows.columns else 0}) AS {name}" for name, part in _REQUEST_TOTALS.items()],
+        *carried,
+    )
+
 
-    return reduce(DataFrame.unionByName, map(summaries, facts))
+def summary_totals() -> list[Column]:
+    """The aggregates that combine summaries, but for the owner."""
+    return [F.expr(f"{aggregate.format(name)} AS {name}") for name, aggregate in _COMBINED_BY.items()]
+
+
+def single_event_summaries(facts: Iterable[DataFrame]) -> DataFrame:
+    """``as_summaries`` of the rows of the fact tables that have a session. Works on streams too."""
+    return reduce(DataFrame.unionByName, [as_summaries(rows.where("session_id <> ''")) for rows in facts])
 
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
     """One summary per session. Its owner is the user of its latest event; ties go to the greatest email."""
-    totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in _COMBINED_BY.items()]
+    totals = summary_totals()
     # Picking an owner takes a sort-based aggregate, so the events are first reduced by a much faster hash-based one.
     per_user = summaries.groupBy("session_id", "user_email").agg(*totals)
     owner = F.max(F.struct("ended_at", "user_email"))["user_email"]

@@ -1,6 +1,6 @@
 """Writing tables for other systems. A rerun publishes a new export in place of the old one.
 
-Each function returns the published version, whose ``paths`` are the folders to hand over.
+Afterwards ``<output_dir>/<table>`` holds only the new files, for any reader. Each function returns the new version.
 """
 
 from collections.abc import Mapping
@@ -39,16 +39,16 @@ def _as_records(rows: DataFrame) -> DataFrame:
 def export_records(spark: SparkSession, results: Mapping[str, DataFrame], output_dir: str) -> Snapshot:
     """Publish results together as strict JSON lines: every column is a key, and undefined numbers are null."""
     records = {name: _as_records(rows) for name, rows in results.items()}
-    return TableStore(spark, output_dir).publish(records, JSON_LINES)
+    return TableStore(spark, output_dir).export(records, JSON_LINES)
 
 
 def export_employees(employees: DataFrame, output_dir: str) -> Snapshot:
     """Publish the directory as the CSV table ``employees``, quoted where needed so that every value survives."""
-    return TableStore(employees.sparkSession, output_dir).publish({"employees": employees.select(EMPLOYEES.names)}, CSV)
+    return TableStore(employees.sparkSession, output_dir).export({"employees": employees.select(EMPLOYEES.names)}, CSV)
 
 
 def export_log_batches(events: DataFrame, output_dir: str, batch_size: int = BATCH_SIZE) -> Snapshot:
     """Publish decoded events as the JSON-lines files ``log_lines``, in the form that the loads read."""
-    return TableStore(events.sparkSession, output_dir).publish(
+    return TableStore(events.sparkSession, output_dir).export(
         {"log_lines": pack_log_batches(events, batch_size)}, TEXT_LINES
     )

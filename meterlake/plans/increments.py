@@ -1,26 +1,46 @@
 """Incremental loads. Each is one transaction and recognises what it has seen, so it is always safe to run again."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import utc_date
+from meterlake.functions.times import time_slot, utc_date
 from meterlake.operators.directory import apply_updates
-from meterlake.operators.facts import is_fact, route_events, routed_facts, routed_rejects
-from meterlake.operators.integrity import BROKEN_CONSTRAINT, divert_violations
-from meterlake.operators.sessions import finish_sessions, summarise_facts
+from meterlake.operators.facts import is_fact, route_events, routed_facts, routed_rejects, with_arrival
+from meterlake.operators.integrity import BROKEN_CONSTRAINT, REASONS, divert_violations, reroute_diverted
+from meterlake.operators.sessions import summarise_facts
 from meterlake.plans.layouts import LAYOUTS, QUARANTINE, for_storage
-from meterlake.plans.merging import append_unseen, keep_sessions_in_step, merge_session_summaries
+from meterlake.plans.merging import SLOT, append_unseen, keep_sessions_in_step, merge_session_summaries, with_new_ids
 from meterlake.schemas import EMPLOYEES, EVENT_PREFIX, FACT_TABLES
 from meterlake.session import run_together
 from meterlake.sources.directory import parse_employee_files
 from meterlake.sources.scratch import materialize, staged
-from meterlake.sources.store import PARQUET, Layout, Snapshot, TableStore
+from meterlake.sources.store import PARQUET, Draft, Layout, Snapshot, TableStore, partitions_of
+from meterlake.tables import Tables
 
 MERGED_EVENTS = "merged_events"
 DIRECTORY_QUARANTINE = "directory_quarantine"
 
+_BY_MINUTE = Layout(partition_by="event_date", sort_by=(SLOT,))
+
+
+@contextmanager
+def _admitted(draft: Draft, routed: DataFrame) -> Iterator[DataFrame]:
+    """Append the routed events that are new and meet the constraints, and offer all of them as they were judged."""
+    judged = divert_violations(routed.dropDuplicates(["event_id"]), draft.read("employees"))
+    # The order after a shuffle is arbitrary; sorting makes the ids repeatable.
+    with staged(with_arrival(judged.sortWithinPartitions("target", "event_id")), "target") as arrived:
+        numbered = with_new_ids(draft, arrived)
+        appends = [
+            partial(append_unseen, draft, name, for_storage(name, rows), LAYOUTS[name], ["event_id"])
+            for name, rows in routed_facts(numbered).items()
+        ]
+        keep_sessions_in_step(draft, run_together(routed.sparkSession, appends))
+        yield numbered
+
 
 def append_events(events: DataFrame, warehouse_dir: str, prefix: str = EVENT_PREFIX) -> DataFrame:
     """Add decoded events to a warehouse's fact tables, each ``event_id`` once, however late or often it comes.
@@ -29,37 +49,58 @@ def append_events(events: DataFrame, warehouse_dir: str, prefix: str = EVENT_PRE
     and only the days of the new events are searched for copies. If the warehouse keeps sessions, they take in the
     new events in the same step. Returns ``daily_changes``.
     """
-    spark = events.sparkSession
-    store = TableStore(spark, warehouse_dir)
-    with store.transaction() as draft:
-        once_each = route_events(events, prefix).dropDuplicates(["event_id"])
-        with staged(divert_violations(once_each, draft.read("employees")), "target") as routed:
-            delivery = routed_facts(routed) | {QUARANTINE: routed_rejects(routed)}
-            appends = [
-                partial(append_unseen, draft, name, for_storage(name, rows), LAYOUTS[name], ["event_id"])
-                for name, rows in delivery.items()
-            ]
-            appended = dict(zip(delivery, run_together(spark, appends)))
-            keep_sessions_in_step(draft, [appended[name] for name in FACT_TABLES])
+    store = TableStore(events.sparkSession, warehouse_dir)
+    with store.transaction() as draft, _admitted(draft, route_events(events, prefix)) as routed:
+        append_unseen(draft, QUARANTINE, routed_rejects(routed), LAYOUTS[QUARANTINE], ["event_id"])
     return daily_changes(store.snapshot(draft.version - 1), store.snapshot(draft.version))
 
 
+def replay_quarantine(employees: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Make ``employees`` a warehouse's directory, and load the quarantined events that now meet all constraints.
+
+    Those leave the quarantine in the same step, and the others stay with their current reason. Returns each event that
+    was in the quarantine with its ``outcome``: 'released', 'unknown_user', 'missing_session', 'missing_value', or
+    'invalid' for what no directory can mend. A released request has its ``cost_usd``.
+    """
+    store = TableStore(employees.sparkSession, warehouse_dir)
+    with store.transaction() as draft:
+        draft.replace("employees", employees.select(EMPLOYEES.names), LAYOUTS["employees"])
+        if not draft.read("employees").groupBy("email").count().where(F.col("count") > 1).isEmpty():
+            raise ValueError("The directory lists an email twice")
+        held, is_final = draft.read(QUARANTINE), F.col("fault") != BROKEN_CONSTRAINT
+        months = partitions_of(held.where(~is_final), LAYOUTS[QUARANTINE].partition_by)
+        with _admitted(draft, reroute_diverted(held)) as routed:
+            staying = draft.read(QUARANTINE, months).where(is_final).unionByName(routed_rejects(routed))
+            draft.replace_partitions(QUARANTINE, staying, LAYOUTS[QUARANTINE], months)
+            outcome = F.coalesce(*[F.when(F.col("reason") == why, kind) for why, kind in REASONS.items()])
+            retried = materialize(
+                routed.select(
+                    "event_id",
+                    F.coalesce(outcome, F.lit("released")).alias("outcome"),
+                    "table_name",
+                    utc_date("timestamp").alias("event_date"),
+                    "user_email",
+                    F.when(is_fact(), F.col("cost_usd")).alias("cost_usd"),
+                )
+            )
+    invalid = held.where(is_final).select("event_id", F.lit("invalid").alias("outcome"))
+    return retried.unionByName(invalid, allowMissingColumns=True)
+
+
 def daily_changes(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per fact table and day, the rows before and after an append, and those it appended or quarantined."""
+    """Per fact table and day, the rows before and after an append, and those it appended or quarantined.
+
+    Each figure is counted in the files of its own version, so they add up only if no row was lost or doubled.
+    """
     added = after.added_since(before)
     diverted = added.read(QUARANTINE).where(F.col("fault") == BROKEN_CONSTRAINT)
     labelled = [diverted.selectExpr("table_name", "event_date", "'quarantined' AS label")]
-    for label, snapshot in {"appended": added, "after": after}.items():
-        labelled += [snapshot.read(table).selectExpr(f"'{table}'", "event_date", f"'{label}'") for table in FACT_TABLES]
-    rows = {label: F.count_if(F.col("label") == label) for label in ("appended", "quarantined", "after")}
-    return (
-        reduce(DataFrame.union, labelled)
-        .groupBy("table_name", "event_date")
-        .agg(
-            (rows["after"] - rows["appended"]).alias("rows_before"),
-            *[count.alias(f"rows_{label}") for label, count in rows.items()],
-        )
-    )
+    for label, snapshot in {"before": before, "appended": added, "after": after}.items():
+        present = [table for table in FACT_TABLES if table in snapshot]
+        labelled += [snapshot.read(table).selectExpr(f"'{table}'", "event_date", f"'{label}'") for table in present]
+    labels = ("before", "appended", "quarantined", "after")
+    counts = [F.count_if(F.col("label") == label).alias(f"rows_{label}") for label in labels]
+    return reduce(DataFrame.union, labelled).groupBy("table_name", "event_date").agg(*counts)
 
 
 def merge_session_events(events: DataFrame, sessions_dir: str, prefix: str = EVENT_PREFIX) -> DataFrame:
@@ -75,8 +116,9 @@ def merge_session_events(events: DataFrame, sessions_dir: str, prefix: str = EVE
         if any(table in draft for table in FACT_TABLES):
             raise ValueError(f"{sessions_dir} has fact tables; append_events keeps its sessions in step with them")
         with staged(once_each) as delivery:
-            ids = delivery.select("event_id", utc_date("timestamp").alias("event_date"))
-            unseen = append_unseen(draft, MERGED_EVENTS, ids, Layout(partition_by="event_date"), ["event_id"])
+            when = {"event_date": utc_date("timestamp"), SLOT: time_slot("timestamp", 60)}
+            ids = delivery.withColumns(when).select("event_id", *when)
+            unseen = append_unseen(draft, MERGED_EVENTS, ids, _BY_MINUTE, ["event_id"])
             new_events = delivery.join(unseen, "event_id", "left_semi")
             summaries = materialize(summarise_facts([new_events]))
             merge_session_summaries(draft, summaries)
@@ -84,7 +126,7 @@ def merge_session_events(events: DataFrame, sessions_dir: str, prefix: str = EVE
     new_count = F.col("new_count")
     change = F.when(new_count.isNull(), "unchanged").when(new_count == F.col("event_count"), "inserted")
     return (
-        finish_sessions(store.snapshot(draft.version).read("sessions"))
+        Tables.of_snapshot(store.snapshot(draft.version))["sessions"]
         .join(summaries.select("session_id", F.col("event_count").alias("new_count")), "session_id", "left")
         .withColumn("change", change.otherwise("updated"))
         .drop("new_count")

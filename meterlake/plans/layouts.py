@@ -1,12 +1,14 @@
 """How the warehouse's tables lie on disk.
 
 Facts are partitioned by day and sorted by user, so filters on either skip most files. Sessions are partitioned by the
-day they start, so a merge rewrites only the days that its sessions began on.
+day they start. A merge only appends the summaries of its new events, so a session may lie in several parts, which
+reading combines and compaction folds into one.
 """
 
 from pyspark.sql import DataFrame
 
 from meterlake.functions.times import utc_date
+from meterlake.operators.sessions import combine_summaries
 from meterlake.schemas import FACT_TABLES
 from meterlake.sources.store import PARQUET, Layout
 
@@ -27,3 +29,11 @@ def for_storage(table: str, rows: DataFrame) -> DataFrame:
     if table in FACT_TABLES:
         return rows.withColumn("event_date", utc_date("timestamp"))
     return rows
+
+
+def _fold_sessions(parts: DataFrame) -> DataFrame:
+    return for_storage("sessions", combine_summaries(parts))
+
+
+# How compaction combines the rows that it rewrites together.
+FOLDS = {"sessions": _fold_sessions}

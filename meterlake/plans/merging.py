@@ -4,31 +4,60 @@ Each reads and rewrites only the partitions concerned. ``rows`` is read more tha
 """
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.sessions import combine_summaries, summarise_facts
+from meterlake.operators.facts import number_rows
+from meterlake.operators.sessions import summarise_facts
 from meterlake.plans.layouts import LAYOUTS, for_storage
-from meterlake.sources.scratch import staged
+from meterlake.schemas import FACT_TABLES
 from meterlake.sources.store import Draft, Layout, partitions_of
 
+# Tables that are searched by time are sorted by this column, which numbers short slots of time. Parquet's statistics
+# then let a search skip all other files and pages; on a time without a zone Spark does not use them.
+SLOT = "slot"
+
+_SLOTS_PER_SPAN = 16
+_MAX_RANGES = 32
+
+
+def in_slots_of(rows: DataFrame) -> Column:
+    """A filter of a few ranges that covers every ``SLOT`` of the rows, and leaves out the widest gaps between them."""
+    slot = F.col(SLOT)
+    spans = rows.groupBy(F.floor(slot / _SLOTS_PER_SPAN)).agg(F.min(slot), F.max(slot)).collect()
+    spans = sorted((first, last) for _, first, last in spans if first is not None)
+    widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: _MAX_RANGES - 1]
+    runs = pairwise(sorted({0, *widest, len(spans)}))
+    return reduce(lambda a, b: a | b, [slot.between(spans[a][0], spans[b - 1][1]) for a, b in runs], slot.isNull())
+
 
 def append_unseen(draft: Draft, table: str, rows: DataFrame, layout: Layout, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose keys are not stored yet, and return them.
 
-    Rows with equal keys must fall into the same partition, since no other is searched.
+    Rows with equal keys must fall into the same partition, and ``SLOT`` if they have one, since no other is searched.
     """
     unseen = rows
     if table in draft:
-        partitions = partitions_of(rows, layout.partition_by) if layout.partition_by else None
+        stored = draft.read(table, partitions_of(rows, layout.partition_by) if layout.partition_by else None)
+        stored = stored.where(in_slots_of(rows)) if SLOT in rows.columns else stored
         # Narrowing the stored keys to the new ones first spares them a shuffle whenever the new rows are few.
-        seen = draft.read(table, partitions).join(rows, list(keys), "left_semi")
-        unseen = rows.join(seen, list(keys), "left_anti")
+        unseen = rows.join(stored.join(rows, list(keys), "left_semi"), list(keys), "left_anti")
     draft.append(table, unseen, layout)
     return unseen
 
 
+def with_new_ids(draft: Draft, arrived: DataFrame) -> DataFrame:
+    """``number_rows`` on from the warehouse's last id. The stored ids are read only the first time that is needed."""
+    if draft.marks.last_id is None:
+        highest = [draft.read(table).agg(F.max("id")).first()[0] or 0 for table in FACT_TABLES if table in draft]
+        draft.marks.last_id = max([0, *highest])
+    numbered, draft.marks.last_id = number_rows(arrived, draft.marks.last_id)
+    return numbered
+
+
 def upsert(
     draft: Draft, table: str, rows: DataFrame, layout: Layout, keys: Sequence[str], keep: Column | None = None
 ) -> None:
@@ -44,23 +73,14 @@ def upsert(
 
 
 def merge_session_summaries(draft: Draft, summaries: DataFrame) -> None:
-    """Combine the summaries of new events with the stored sessions.
+    """Upsert the summaries of new events, one per session, into the sessions table, without reading any of it.
 
-    Only the ids of the stored sessions are scanned in full, to find the days on which the affected ones started.
+    Summaries combine in any order, so they are appended as they are. ``Tables`` reads a session's parts as one row.
     """
-    new = for_storage("sessions", summaries)
-    layout = LAYOUTS["sessions"]
-    if "sessions" not in draft:
-        draft.replace("sessions", new, layout)
-        return
-    continued = draft.read("sessions").join(new, "session_id", "left_semi")
-    touched = partitions_of(continued.unionByName(new), layout.partition_by)
-    merged = combine_summaries(draft.read("sessions", touched).unionByName(new))
-    draft.replace_partitions("sessions", for_storage("sessions", merged), layout, touched)
+    draft.append("sessions", for_storage("sessions", summaries), LAYOUTS["sessions"])
 
 
 def keep_sessions_in_step(draft: Draft, new_facts: Iterable[DataFrame]) -> None:
     """If the warehouse stores sessions, merge newly appended fact rows into them."""
     if "sessions" in draft:
-        with staged(summarise_facts(new_facts)) as summaries:
-            merge_session_summaries(draft, summaries)
+        merge_session_summaries(draft, summarise_facts(new_facts))

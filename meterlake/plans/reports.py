@@ -56,7 +56,7 @@ def overview_report(spark: SparkSession, tables: Tables, report_dir: str) -> Sna
             "hour": _as_metrics(activity.hourly_activity(usage), F.col("hour"), volume),
             "weekday": _as_metrics(activity.weekday_activity(usage), F.col("day_name"), volume),
         }
-        return TableStore(spark, report_dir).publish(panels)
+        return TableStore(spark, report_dir).publish_result(panels)
 
 
 def cost_report(spark: SparkSession, tables: Tables, report_dir: str) -> Snapshot:
@@ -73,7 +73,7 @@ def cost_report(spark: SparkSession, tables: Tables, report_dir: str) -> Snapsho
             "cost_trends": costs.cost_trends(usage),
             "token_trends": costs.token_trends(usage),
         }
-        return TableStore(spark, report_dir).publish(panels)
+        return TableStore(spark, report_dir).publish_result(panels)
 
 
 def tool_report(spark: SparkSession, tables: Tables, report_dir: str) -> Snapshot:
@@ -85,7 +85,7 @@ def tool_report(spark: SparkSession, tables: Tables, report_dir: str) -> Snapsho
             "fastest_tools": tools.fastest_tools(totals),
             "decisions": tools.decision_rollup(tables["tool_events"]),
         }
-        return TableStore(spark, report_dir).publish(panels)
+        return TableStore(spark, report_dir).publish_result(panels)
 
 
 def user_report(spark: SparkSession, tables: Tables, report_dir: str) -> Snapshot:
@@ -99,7 +99,7 @@ def user_report(spark: SparkSession, tables: Tables, report_dir: str) -> Snapsho
         "locations": users.location_comparison(ranked),
         "levels": costs.level_comparison(tables.usage(), tables["employees"]),
     }
-    return TableStore(spark, report_dir).publish(panels)
+    return TableStore(spark, report_dir).publish_result(panels)
 
 
 def prediction_report(
@@ -116,4 +116,4 @@ def prediction_report(
             "growth": usage_growth(series),
             "errors": errors.error_summary(tables["api_errors"]),
         }
-        return TableStore(spark, report_dir).publish(panels)
+        return TableStore(spark, report_dir).publish_result(panels)

@@ -2,27 +2,42 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.facts import INVALID_EVENT, fact_columns, route_events, routed_facts, routed_rejects
-from meterlake.operators.integrity import integrity_violations
+from meterlake.functions.numbers import total
+from meterlake.operators.facts import (
+    INVALID_EVENT,
+    fact_columns,
+    in_time_order,
+    is_fact,
+    number_rows,
+    route_events,
+    routed_facts,
+    routed_rejects,
+    with_arrival,
+)
+from meterlake.operators.integrity import any_null, integrity_violations, tally_routed
 from meterlake.operators.overview import SUMMARY_SCHEMA, summary_stats
-from meterlake.operators.sessions import owned, summarise_facts
+from meterlake.operators.sessions import combine_summaries, owned
 from meterlake.plans.layouts import LAYOUTS, QUARANTINE, for_storage
 from meterlake.schemas import BOOLEAN, EVENT_PREFIX, FACT_TABLES, LONG, TEXT, WAREHOUSE_TABLES, record
 from meterlake.session import literal_table, run_together
 from meterlake.sources.directory import read_employees
-from meterlake.sources.logs import LOADED_FIELDS, decode_entries, read_log_lines
+from meterlake.sources.logs import LOADED_FIELDS, MALFORMED_LINE, MALFORMED_MESSAGE, decode_entries, read_log_lines
 from meterlake.sources.scratch import staged
-from meterlake.sources.store import Snapshot, TableStore
+from meterlake.sources.store import Layout, Snapshot, TableStore
 from meterlake.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+# A full load sorts its facts by time to number them, so writing them by day takes no second shuffle.
+_ALREADY_BY_DAY = LAYOUTS | {table: replace(LAYOUTS[table], regroup=False) for table in FACT_TABLES}
+
 _TABLE_SIZES = record(table_name=TEXT, rows_before=LONG, rows_staged=LONG, committed=BOOLEAN, rows_after=LONG)
 _VERIFIED_FIGURES = (
     "total_users",
@@ -85,10 +100,12 @@ def _row_counts(snapshot: Snapshot) -> dict[str, int]:
     return dict(zip(WAREHOUSE_TABLES, counts))
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse_dir: str) -> Snapshot:
+def publish_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], warehouse_dir: str, layouts: Mapping[str, Layout] = LAYOUTS
+) -> Snapshot:
     """Replace some of a warehouse's tables in one step, unchecked."""
     stored = {name: for_storage(name, rows) for name, rows in tables.items()}
-    return TableStore(spark, warehouse_dir).publish(stored, LAYOUTS)
+    return TableStore(spark, warehouse_dir).publish(stored, layouts)
 
 
 def import_tables(
@@ -106,34 +123,49 @@ def import_tables(
     return publish_tables(spark, {name: rows(name) for name in names}, warehouse_dir)
 
 
+def _size_up(tallies: DataFrame, sessions: DataFrame, directory: DataFrame) -> tuple[dict[str, int], bool]:
+    """The rows bound for each table or set aside for each fault, and whether all constraints hold."""
+    parts = [
+        tallies.select("user_email", "target", "event_count", "is_faulty"),
+        sessions.selectExpr("user_email", "'sessions'", "1L", "false"),
+        directory.selectExpr("email", "'employees'", "1L", any_null("employees")),
+    ]
+    targets = [*WAREHOUSE_TABLES, INVALID_EVENT, MALFORMED_LINE, MALFORMED_MESSAGE]
+    counts = [F.expr(f"sum(if(target = '{target}', event_count, 0)) AS {target}") for target in targets]
+    per_user = reduce(DataFrame.union, parts).groupBy("user_email").agg(F.bool_or("is_faulty").alias("faulty"), *counts)
+    is_broken = f"faulty OR employees > 1 OR employees = 0 AND {' + '.join(FACT_TABLES)} > 0"
+    [(broken, *sizes)] = per_user.agg(F.count_if(F.expr(is_broken)), *map(total, targets)).collect()
+    return dict(zip(targets, sizes, strict=True)), not broken
+
+
 def refresh_warehouse(
     events: DataFrame, employees: DataFrame, warehouse_dir: str, prefix: str = EVENT_PREFIX
 ) -> Refresh:
     """Replace a warehouse with the given decoded events and directory, unless that would break a constraint.
 
     The events are parsed, validated and typed once, into a staging table from which everything else is built.
-    Invalid ones go to the quarantine table and do not stop the load.
+    Invalid ones go to the quarantine table and do not stop the load. Fact ids are unique and rise with time.
     """
     spark = events.sparkSession
     store = TableStore(spark, warehouse_dir)
     before = store.snapshot()
-    with staged(route_events(events, prefix), "target") as routed, staged(employees) as directory:
-        facts = routed_facts(routed)
-        with staged(owned(summarise_facts(facts.values()))) as sessions:
-            tables = {"employees": directory, "sessions": sessions, **facts}
-            broken = integrity_violations(tables).where(F.col("violations") > 0)
-            targets = routed.select("target")
-            for name in ("employees", "sessions"):
-                targets = targets.union(tables[name].select(F.lit(name)))
-            violations, sizes = run_together(spark, [broken.collect, targets.groupBy("target").count().collect])
-            for violation in violations:
-                logger.warning("Refresh refused: %s breaks %s on %s in %d rows", *violation)
-            if violations:
-                after = store.snapshot()
-            else:
-                after = publish_tables(spark, tables | {QUARANTINE: routed_rejects(routed)}, warehouse_dir)
-    set_aside = dict(sizes)
-    staged_rows = {table: set_aside.pop(table, 0) for table in WAREHOUSE_TABLES}
+    with ExitStack() as stack:
+        inputs = [staged(with_arrival(route_events(events, prefix))), staged(employees)]
+        arrived, directory = run_together(spark, [partial(stack.enter_context, table) for table in inputs])
+        derived = [staged(in_time_order(arrived)), staged(tally_routed(arrived))]
+        ordered, tallies = run_together(spark, [partial(stack.enter_context, table) for table in derived])
+        sessions = owned(combine_summaries(tallies.where(is_fact() & (F.col("session_id") != ""))))
+        counts = [partial(_size_up, tallies, sessions, directory), partial(number_rows, ordered)]
+        (sizes, is_sound), (routed, _) = run_together(spark, counts)
+        tables = {"employees": directory, "sessions": sessions, **routed_facts(routed)}
+        # Only a load that is refused is read again, to count the rows that break each constraint.
+        violations = [] if is_sound else integrity_violations(tables).where(F.col("violations") > 0).collect()
+        for violation in violations:
+            logger.warning("Refresh refused: %s breaks %s on %s in %d rows", *violation)
+        tables[QUARANTINE] = routed_rejects(routed)
+        after = store.snapshot() if violations else publish_tables(spark, tables, warehouse_dir, _ALREADY_BY_DAY)
+    staged_rows = {table: sizes.pop(table) for table in WAREHOUSE_TABLES}
+    set_aside = {fault: rows for fault, rows in sizes.items() if rows}
     logger.info("Staged %s and set aside %s", staged_rows, set_aside)
     return Refresh(staged_rows, set_aside, violations, before, after)
 

@@ -28,12 +28,12 @@ def _json_object(text: str) -> str:
 
 # The tables ``batches`` (non-blank lines), ``entries`` (of their logEvents) and ``decoded`` (the events among those).
 DECODED_LOG_LINES = f"""
-batches AS (SELECT {_json_object("line")} AS batch FROM log_lines WHERE {trimmed("line")} <> ''),
+batches AS (SELECT {_json_object("line")} AS batch, line_id FROM log_lines WHERE {trimmed("line")} <> ''),
 entries AS (
     SELECT *, CASE WHEN json_type(entry, '$.message') = 'VARCHAR' THEN entry ->> '$.message' END AS message,
            {_json_object("message")} AS event
-    FROM (SELECT unnest(list) AS entry, generate_subscripts(list, 1) - 1 AS position
-          FROM (SELECT json_extract(batch, '$.logEvents[*]') AS list FROM batches))),
+    FROM (SELECT unnest(list) AS entry, generate_subscripts(list, 1) - 1 AS position, line_id
+          FROM (SELECT json_extract(batch, '$.logEvents[*]') AS list, line_id FROM batches))),
 decoded AS (
     SELECT *, event ->> '$.body' AS body,
            CASE WHEN json_type(event, '$.attributes') = 'OBJECT'

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.attributes import attribute, attribute_count
-from meterlake.operators.sessions import finish_sessions
 from meterlake.queries.costs import DAILY_COSTS_SQL
 from meterlake.queries.forecasts import anomaly_scores_sql
 from meterlake.queries.shared_sql import REQUESTS_AND_COST, SESSIONS
@@ -90,7 +89,8 @@ def stream_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Keep the sessions table current from live events of all kinds."""
     output_dir = output_dir or new_folder(spark, "live-sessions")
     job = sessions.start_sessions([stream_table(spark, data_dir, table) for table in FACT_TABLES], output_dir)
-    return finish_sessions(_when_caught_up(spark, job, output_dir, "sessions"))
+    job.awaitTermination()
+    return open_tables(spark, output_dir)["sessions"]
 
 
 STREAM_SESSIONS_SQL = f"WITH {SESSIONS} SELECT * FROM sessions"
@@ -100,7 +100,7 @@ def stream_work_periods(spark: SparkSession, data_dir: str, output_dir: str | No
     """Cut each user's live requests into periods of continuous work, split by 30 idle minutes."""
     output_dir = output_dir or new_folder(spark, "work-periods")
     job = sessions.start_work_periods(stream_table(spark, data_dir, "api_requests"), output_dir)
-    return _when_caught_up(spark, job, output_dir, "work_periods").drop("start_date")
+    return _when_caught_up(spark, job, output_dir, "work_periods").drop("end_date")
 
 
 STREAM_WORK_PERIODS_SQL = f"""

@@ -25,10 +25,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(name)))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the last entry, in sorted order, that matches a relative glob pattern."""
-        matches = self._system.globStatus(self._at(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def lists_quickly(self) -> bool:
+        """Whether listing a folder takes milliseconds, as it does not on an object store."""
+        return self._system.getUri().getScheme() in ("file", "hdfs", "viewfs")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -47,7 +46,8 @@ class Folder:
             stream.close()
 
     def rename_unless_taken(self, name: str, new_name: str) -> bool:
-        """Give a file a name that nothing else has; False if something has it."""
+        """Give a file or folder a name that nothing else has; False if something has it."""
+        self._system.mkdirs(self._at(new_name).getParent())
         return not self.has(new_name) and self._system.rename(self._at(name), self._at(new_name))
 
     def discard(self, name: str) -> None:

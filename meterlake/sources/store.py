@@ -7,17 +7,22 @@ folders that make up the new version::
     <root>/api_requests/load=<id>/event_date=2026-02-03/part-....parquet
     <root>/_versions/0000000007.json
 
-A job that stops earlier has changed nothing. Published files are never rewritten or removed, so a reader keeps
-the version it opened. Renaming the JSON file into place is what decides between two writers; on a file system
-whose rename is not exclusive (local disks, most object stores), run one writer per root at a time.
+A job that stops earlier has changed nothing. Published files are never rewritten, so a reader keeps the version it
+opened. Renaming the JSON file into place is what decides between two writers; on a file system whose rename is not
+exclusive (local disks, most object stores), run one writer per root at a time.
+
+Only folders that the running application wrote itself are ever deleted, and only once they are replaced. Those of
+earlier runs are listed, for whoever owns the storage to expire.
 """
 
 import json
+import threading
+import time
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +35,22 @@ from meterlake.session import literal_table, run_together
 from meterlake.sources.files import Folder
 
 _VERSIONS = "_versions"
+_SHELF = "_earlier"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How long readers of an older version get to finish before the folders that it alone uses may be freed.
+GRACE_SECONDS = 3600
+
+# Spark lists more than 32 folders with a job of one task each, which pays off only for far more, or on a slow store.
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_LISTED_DIRECTLY = 2000
+_listing = threading.Lock()
+
+# The folders that this application has published, as (root, table, folder), and since when each has been replaced.
+_own_folders: dict[tuple[str, str, str], float | None] = {}
+
+Fold = Callable[[DataFrame], DataFrame]
+
 # For writing and reading alike: the options under which each format loses nothing.
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -82,23 +101,62 @@ class _Table:
     folders: list[str]
 
 
+def partition_label(value: Column | str) -> Column:
+    """The label of the partition that holds a value."""
+    return F.coalesce(as_column(value).cast("string"), F.lit(_NULL_PARTITION))
+
+
 def partitions_of(rows: DataFrame, value: Column | str) -> set[str]:
     """The partitions in which the rows lie: one short label per day or month, however many rows there are."""
-    label = F.coalesce(as_column(value).cast("string"), F.lit(_NULL_PARTITION))
-    return {row[0] for row in rows.select(label).distinct().collect()}
+    return {row[0] for row in rows.select(partition_label(value)).distinct().collect()}
 
 
 def _partition(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
+def _load(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _tier(folder: str) -> int:
+    """How many times a folder's rows have been through ``Draft.compact``."""
+    return int(_load(folder).partition(".")[2] or 0)
+
+
+@contextmanager
+def _listing_directly(root: Folder, folders: int) -> Iterator[None]:
+    settings = root.spark.conf
+    with _listing:
+        usual = settings.get(_LISTING_SETTING)
+        if int(usual) < folders <= _LISTED_DIRECTLY and root.lists_quickly():
+            settings.set(_LISTING_SETTING, folders)
+        try:
+            yield
+        finally:
+            settings.set(_LISTING_SETTING, usual)
+
+
+@dataclass
+class Marks:
+    """What a version records beside its tables.
+
+    ``last_batch`` is the last micro-batch applied, and ``last_id`` bounds the row ids in use, where that is known.
+    ``is_result`` says that the tables are one result, which the next run replaces as a whole.
+    """
+
+    last_batch: int = -1
+    last_id: int | None = None
+    is_result: bool = False
+
+
 class Snapshot:
     """One version of the tables under a root. Version 0 is the state before anything is published."""
 
-    def __init__(self, root: Folder, version: int, tables: Mapping[str, _Table], last_batch: int):
+    def __init__(self, root: Folder, version: int, tables: Mapping[str, _Table], marks: Marks):
         self.root = root
         self.version = version
-        self.last_batch = last_batch
+        self.marks = replace(marks)
         self._tables = dict(tables)
 
     def __contains__(self, name: str) -> bool:
@@ -107,45 +165,72 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
+    def _folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
+        stored = self._tables[name].folders if name in self else []
+        return [folder for folder in stored if partitions is None or _partition(folder) in partitions]
+
+    def layout(self, name: str) -> Layout:
+        """How a table's files are arranged."""
+        return Layout(**self._tables[name].layout)
+
+    def partitions(self, name: str) -> set[str]:
+        """The labels of a table's partitions; none if it does not exist."""
+        return set(map(_partition, self._folders(name)))
+
+    def load_count(self, name: str) -> int:
+        """From how many separate writes a table's rows come."""
+        return len(set(map(_load, self._folders(name))))
+
     def paths(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table's files, for readers outside this library."""
-        return [
-            f"{self.root.path}/{name}/{folder}"
-            for folder in self._tables[name].folders
-            if partitions is None or _partition(folder) in partitions
-        ]
+        return [f"{self.root.path}/{name}/{folder}" for folder in self._folders(name, partitions)]
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some partitions of it, with the schema it was written with."""
+        return self._open(name, self._folders(name, partitions))
+
+    def files(self, name: str) -> DataFrame:
+        """One row per data file of a partitioned table: its ``partition``, ``load``, ``path`` and ``bytes``."""
+        details = {"path": "_metadata.file_path", "bytes": "_metadata.file_size"}
+        rows = self._open(name, self._folders(name), **details)
+        files = rows.select(F.col(self.layout(name).partition_by).alias("partition"), *details).distinct()
+        return files.withColumn("load", F.split_part("path", F.lit("/"), F.lit(-3)))
+
+    def _open(self, name: str, folders: list[str], **details: str) -> DataFrame:
         if name not in self:
             raise LookupError(f"Version {self.version} of {self.root.path} has no table {name!r}")
-        table, spark = self._tables[name], self.root.spark
+        table, spark, base = self._tables[name], self.root.spark, f"{self.root.path}/{name}"
         schema = StructType.fromJson(table.schema)
-        if not (paths := self.paths(name, partitions)):
-            return literal_table(spark, schema, [])
+        if not folders:
+            return literal_table(spark, schema, []).withColumns(dict.fromkeys(details, F.lit(None).cast("long")))
         file_format = table.layout["format"]
         reader = spark.read.format(file_format).schema(schema).options(**_FORMAT_OPTIONS[file_format])
-        files = reader.option("basePath", f"{self.root.path}/{name}").load(paths)
-        return files.selectExpr(*map(quoted, schema.names))
+        with _listing_directly(self.root, len(folders)):
+            files = reader.option("basePath", base).load([f"{base}/{folder}" for folder in folders])
+        return files.selectExpr(*map(quoted, schema.names), *[f"{value} AS {key}" for key, value in details.items()])
 
     def read_like(self, name: str, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, but a table that does not exist yet is empty and has the columns of ``rows``."""
         return self.read(name, partitions) if name in self else rows.limit(0)
 
     def added_since(self, earlier: "Snapshot") -> "Snapshot":
-        """The same tables with only the files that an earlier version does not have."""
+        """The same tables with only the files that another version does not have."""
         added = {}
         for name, table in self._tables.items():
-            known = set(earlier._tables[name].folders if name in earlier else ())
-            added[name] = _Table(table.layout, table.schema, [f for f in table.folders if f not in known])
-        return Snapshot(self.root, self.version, added, self.last_batch)
+            known = set(earlier._folders(name))
+            added[name] = replace(table, folders=[folder for folder in table.folders if folder not in known])
+        return Snapshot(self.root, self.version, added, self.marks)
+
+    def _places(self) -> set[tuple[str, str, str]]:
+        return {(self.root.path, name, folder) for name in self for folder in self._folders(name)}
 
 
 class Draft(Snapshot):
     """The next version while it is being written. It reads its own writes; nobody else can see them."""
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.root, base.version + 1, base._tables, base.last_batch)
+        super().__init__(base.root, base.version + 1, base._tables, replace(base.marks, is_result=False))
+        self._base = base
         self._created: list[str] = []
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> None:
@@ -156,28 +241,40 @@ class Draft(Snapshot):
         """Add the rows and leave every stored file as it is."""
         self.replace_partitions(name, rows, layout, partitions=())
 
-    def replace_partitions(self, name: str, rows: DataFrame, layout: Layout, partitions: Collection[str]) -> None:
-        """Drop the given partitions from the table and add the rows."""
-        stored = self._tables[name].folders if name in self else []
-        self._write(name, rows, layout, kept=[f for f in stored if _partition(f) not in partitions])
-
-    def compact(self, min_loads: int = 2) -> None:
-        """Rewrite in one piece each partition that is spread over many loads, unless this draft has added to it."""
-        for name, table in list(self._tables.items()):
-            layout = Layout(**table.layout)
-            loads = Counter(map(_partition, table.folders))
-            growing = {_partition(f) for f in table.folders if f"{name}/{f.partition('/')[0]}" in self._created}
-            if scattered := {partition for partition, count in loads.items() if count >= min_loads} - growing:
-                self.replace_partitions(name, self.read(name, scattered), layout, scattered)
-
-    def _write(self, name: str, rows: DataFrame, layout: Layout, kept: list[str]) -> None:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, layout: Layout, partitions: Collection[str], *, regroup: bool = True
+    ) -> None:
+        """Drop the given partitions from the table and add the rows. Without ``regroup``, they stay in their tasks."""
+        kept = [folder for folder in self._folders(name) if _partition(folder) not in partitions]
+        self._write(name, rows, layout, kept, regroup=regroup)
+
+    def compact(self, min_loads: int, folds: Mapping[str, Fold] | None = None) -> None:
+        """Wherever ``min_loads`` earlier loads of one tier lie in a partition, join them into one of the next tier.
+
+        So even a partition that grows with every micro-batch has few files, while a row is rewritten only a logarithmic
+        number of times. A table's entry in ``folds`` may combine the rows that are joined.
+        """
+        for name in self:
+            own = set(self.added_since(self._base)._folders(name))
+            earlier = {f: (_partition(f), _tier(f)) for f in self._folders(name) if f not in own}
+            loads = Counter(earlier.values())
+            crowded = [folder for folder, place in earlier.items() if loads[place] >= min_loads]
+            for tier in set(map(_tier, crowded)):
+                joined = {folder for folder in crowded if _tier(folder) == tier}
+                rows, kept = self._open(name, sorted(joined)), [f for f in self._folders(name) if f not in joined]
+                rows = folds[name](rows) if name in (folds or {}) else rows
+                self._write(name, rows, self.layout(name), kept, tier=tier + 1)
+
+    def _write(
+        self, name: str, rows: DataFrame, layout: Layout, kept: list[str], tier: int = 0, regroup: bool = True
+    ) -> None:
         schema = StructType.fromJson(self._tables[name].schema) if kept else rows.schema
         if {f.simpleString() for f in schema} != {f.simpleString() for f in rows.schema}:
             raise ValueError(f"Cannot add {rows.schema.simpleString()} to {name}: {schema.simpleString()}")
-        load = f"load={uuid.uuid4()}"
+        load = f"load={uuid.uuid4()}.{tier}"
         self._created.append(f"{name}/{load}")
         by = [layout.partition_by] if layout.partition_by else []
-        if by and layout.regroup:
+        if by and layout.regroup and regroup:
             # Unlike repartition, a rebalance splits a day that holds too many rows for one task.
             rows = rows.hint("rebalance", *by)
         if layout.sort_by:
@@ -188,17 +285,26 @@ class Draft(Snapshot):
         self._tables[name] = _Table(asdict(layout), schema.jsonValue(), kept + added)
 
     def _commit(self) -> bool:
-        listing = {"last_batch": self.last_batch, "tables": {n: asdict(t) for n, t in self._tables.items()}}
+        listing = asdict(self.marks) | {"tables": {name: asdict(table) for name, table in self._tables.items()}}
         pending = f"{_VERSIONS}/{uuid.uuid4()}.pending"
         self._created.append(pending)
         self.root.create_text(pending, json.dumps(listing))
-        return self.root.rename_unless_taken(pending, f"{_VERSIONS}/{self.version:010d}.json")
+        if not self.root.rename_unless_taken(pending, _manifest(self.version)):
+            return False
+        now, before = self._places(), self._base._places()
+        _own_folders.update(dict.fromkeys(now - before))
+        _own_folders.update({place: time.monotonic() for place in before - now if place in _own_folders})
+        return True
 
     def _abandon(self) -> None:
         for name in self._created:
             self.root.discard(name)
 
 
+def _manifest(version: int) -> str:
+    return f"{_VERSIONS}/{version:010d}.json"
+
+
 class TableStore:
     """A root folder of tables that are published together: a warehouse, a report or an export."""
 
@@ -211,17 +317,26 @@ class TableStore:
         return list(range(1, self._newest_version() + 1))
 
     def _newest_version(self) -> int:
-        newest = self.root.last_match(f"{_VERSIONS}/*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+        """Versions have no gaps, so doubling and halving find the last one without listing them all."""
+        newest, step = 0, 1
+        while step:
+            if self.root.has(_manifest(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        return newest
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or the one asked for."""
         version = self._newest_version() if version is None else version
-        if version == 0:
-            return Snapshot(self.root, 0, {}, last_batch=-1)
-        listing = json.loads(self.root.read_text(f"{_VERSIONS}/{version:010d}.json"))
-        tables = {name: _Table(**table) for name, table in listing["tables"].items()}
-        return Snapshot(self.root, version, tables, listing["last_batch"])
+        if self.root.has(shelf := f"{_SHELF}/{version}"):
+            return self._version_in(Folder(self.spark, f"{self.root.path}/{shelf}"), version)
+        return self._version_in(self.root, version)
+
+    def _version_in(self, root: Folder, version: int) -> Snapshot:
+        listing = json.loads(self.root.read_text(_manifest(version))) if version else {"tables": {}}
+        tables = {name: _Table(**table) for name, table in listing.pop("tables").items()}
+        return Snapshot(root, version, tables, Marks(**listing))
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
@@ -240,11 +355,46 @@ class TableStore:
         """Replace the given tables in one step. ``layout`` is one for all of them or one for each name."""
         layouts = dict.fromkeys(tables, layout) if isinstance(layout, Layout) else layout
         with self.transaction() as draft:
+            draft.marks.last_id = None
             run_together(self.spark, [partial(draft.replace, n, rows, layouts[n]) for n, rows in tables.items()])
         return self.snapshot(draft.version)
 
+    def publish_result(self, tables: Mapping[str, DataFrame], layout: Layout = PARQUET) -> Snapshot:
+        """Make these the root's only tables. A root that holds anything but an earlier result is refused."""
+        with self.transaction() as draft:
+            if draft._base.version and not draft._base.marks.is_result:
+                raise ValueError(f"{self.root.path} holds other tables; give each result a folder of its own")
+            draft._tables.clear()
+            draft.marks.is_result = True
+            run_together(self.spark, [partial(draft.replace, name, rows, layout) for name, rows in tables.items()])
+        return self.snapshot(draft.version)
+
+    def export(self, tables: Mapping[str, DataFrame], layout: Layout) -> Snapshot:
+        """``publish_result``, after which a plain read of ``<root>/<table>`` finds only the new files.
+
+        The files of earlier exports are kept, and stay readable by version, under ``<root>/_earlier/<version>``.
+        """
+        published = self.publish_result(tables, layout)
+        # Going back to the first version that has a shelf also finishes the work of a run that was stopped.
+        for version in range(published.version - 1, 0, -1):
+            was_begun = self.root.has(f"{_SHELF}/{version}")
+            for load in {f"{name}/{_load(f)}" for _, name, f in self._version_in(self.root, version)._places()}:
+                if self.root.has(load) and not self.root.rename_unless_taken(load, f"{_SHELF}/{version}/{load}"):
+                    raise OSError(f"Could not move the earlier export {self.root.path}/{load} aside")
+            if was_begun and (version == 1 or self.root.has(f"{_SHELF}/{version - 1}")):
+                break
+        return published
+
+    def free_replaced(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Delete the folders here that this application wrote itself and replaced at least that long ago."""
+        latest = time.monotonic() - grace_seconds
+        for (root, name, folder), replaced_at in _own_folders.copy().items():
+            if root == self.root.path and replaced_at is not None and replaced_at <= latest:
+                self.root.discard(f"{name}/{folder}")
+                del _own_folders[root, name, folder]
+
     def superseded_paths(self, keep_versions: int = 1) -> list[str]:
-        """The folders that only versions before the newest few use, for a retention policy to expire."""
+        """The folders still on disk that only versions before the newest few use, for a retention policy to expire."""
         if keep_versions < 1:
             raise ValueError("The newest version is always kept")
 
@@ -253,4 +403,5 @@ class TableStore:
             return {path for snapshot in snapshots for name in snapshot for path in snapshot.paths(name)}
 
         versions = self.versions()
-        return sorted(used_by(versions[:-keep_versions]) - used_by(versions[-keep_versions:]))
+        unused = used_by(versions[:-keep_versions]) - used_by(versions[-keep_versions:])
+        return sorted(path for path in unused if self.root.has(path.removeprefix(f"{self.root.path}/")))

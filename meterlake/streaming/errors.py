@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.functions.times import interval, month_start, time_slot, utc_date
 from meterlake.operators.errors import api_calls, call_counts, error_rate
 from meterlake.operators.skew import join_lookup
-from meterlake.plans.merging import upsert
+from meterlake.plans.merging import SLOT, in_slots_of, upsert
 from meterlake.session import run_together
 from meterlake.sources.store import Draft, Layout, partitions_of
 from meterlake.streaming.runner import start_job
@@ -21,6 +21,7 @@ RECOVERY_SECONDS = 5 * 60
 
 _BY_MONTH = Layout(partition_by="month_start")
 _BY_DATE = Layout(partition_by="date")
+_BY_SLOT = Layout(partition_by="date", sort_by=(SLOT,))
 
 
 def start_error_alerts(
@@ -55,11 +56,16 @@ def start_error_alerts(
 
 def _request_slots(spans: DataFrame, seconds: int) -> DataFrame:
     """Reduce rows of ``first_at`` and ``last_at`` to a session's first and last request in each slot of time."""
-    return spans.groupBy("session_id", time_slot("first_at", seconds).alias("slot")).agg(
+    return spans.groupBy("session_id", time_slot("first_at", seconds).alias(SLOT)).agg(
         F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
 
 
+def _slots_that_matter(errors: DataFrame, seconds: int) -> DataFrame:
+    own = time_slot("timestamp", seconds)
+    return errors.select("session_id", F.explode(F.array(own, own + 1)).alias(SLOT)).distinct()
+
+
 def _not_recovered(errors: DataFrame, slots: DataFrame, seconds: int) -> DataFrame:
     """The errors that no request in ``slots`` follows in time.
 
@@ -68,8 +74,9 @@ def _not_recovered(errors: DataFrame, slots: DataFrame, seconds: int) -> DataFra
     """
     is_own = F.col("slots_back") == 0
     candidates = (
-        slots.withColumn("slots_back", F.explode(F.lit([0, 1])))
-        .groupBy("session_id", (time_slot("first_at", seconds) - F.col("slots_back")).alias("slot"))
+        slots.join(_slots_that_matter(errors, seconds), ["session_id", SLOT], "left_semi")
+        .withColumn("slots_back", F.explode(F.lit([0, 1])))
+        .groupBy("session_id", (F.col(SLOT) - F.col("slots_back")).alias(SLOT))
         .agg(
             F.max(F.when(is_own, F.col("last_at"))).alias("own_last"),
             F.min(F.when(~is_own, F.col("first_at"))).alias("next_first"),
@@ -77,8 +84,8 @@ def _not_recovered(errors: DataFrame, slots: DataFrame, seconds: int) -> DataFra
     )
     time = F.col("timestamp")
     recovered = (F.col("own_last") > time) | (F.col("next_first") <= time + interval(seconds))
-    placed = errors.withColumn("slot", time_slot(time, seconds))
-    judged = join_lookup(placed, candidates, ["session_id", "slot"], "error_id", "left")
+    placed = errors.withColumn(SLOT, time_slot(time, seconds))
+    judged = join_lookup(placed, candidates, ["session_id", SLOT], "error_id", "left")
     return judged.where(~recovered.eqNullSafe(True)).select(errors.columns)
 
 
@@ -108,14 +115,15 @@ def start_unrecovered_errors(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         new_errors = batch.where(is_error).select(*failures.columns, utc_date(time).alias("date"))
-        new_slots = batch.where(~is_error).select(*instants.columns, utc_date("first_at").alias("date"))
+        new_slots = batch.where(~is_error).select(*instants.columns, SLOT, utc_date("first_at").alias("date"))
         days = _days_spanned(batch, F.coalesce(time, F.col("first_at") - span), F.coalesce(time, "last_at"))
         open_errors = draft.read_like("unrecovered_errors", new_errors, days).unionByName(new_errors)
         stored_slots = draft.read_like("request_slots", new_slots, _days_spanned(new_errors, time, time + span))
+        stored_slots = stored_slots.where(in_slots_of(_slots_that_matter(new_errors, seconds)))
         still_open = _not_recovered(open_errors, stored_slots.unionByName(new_slots), seconds)
         writes = [
             partial(draft.replace_partitions, "unrecovered_errors", still_open, _BY_DATE, days),
-            partial(draft.append, "request_slots", new_slots, _BY_DATE),
+            partial(draft.append, "request_slots", new_slots, _BY_SLOT),
         ]
         run_together(batch.sparkSession, writes)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.numbers import total
-from meterlake.functions.times import utc_date
-from meterlake.operators.facts import route_events, routed_facts, routed_rejects
+from meterlake.functions.times import time_slot, utc_date
+from meterlake.operators.facts import route_events, routed_facts, routed_rejects, with_arrival
 from meterlake.plans.layouts import LAYOUTS, QUARANTINE, for_storage
-from meterlake.plans.merging import append_unseen, keep_sessions_in_step
+from meterlake.plans.merging import SLOT, append_unseen, keep_sessions_in_step, with_new_ids
 from meterlake.schemas import EVENT_PREFIX, FACT_TABLES
 from meterlake.session import run_together
 from meterlake.sources.logs import LOADED_FIELDS, decode_entries, stream_log_lines
@@ -23,17 +23,18 @@ def start_log_ingest(
 ) -> StreamingQuery:
     """Load the JSON-lines files that arrive in a folder into the four fact tables and the ``quarantine``.
 
-    Malformed lines, malformed messages and invalid events are quarantined with their text and a reason. Repeats stay,
-    and constraints are not checked. All tables move on together, the sessions too if the folder stores them.
+    Malformed lines, malformed messages and invalid events are quarantined with their text, file and reason. Repeats
+    stay, and constraints are not checked. All tables move on together, the sessions too if the folder stores them.
     """
 
-    def append(draft: Draft, routed: DataFrame) -> None:
+    def append(draft: Draft, arrived: DataFrame) -> None:
+        routed = with_new_ids(draft, arrived)
         tables = routed_facts(routed) | {QUARANTINE: routed_rejects(routed)}
         run_together(spark, [partial(draft.append, n, for_storage(n, rows), LAYOUTS[n]) for n, rows in tables.items()])
         keep_sessions_in_step(draft, [tables[name] for name in FACT_TABLES])
 
     routed_stream = route_events(decode_entries(stream_log_lines(spark, landing_dir), LOADED_FIELDS), prefix)
-    return start_job(routed_stream, output_dir, append, every=every)
+    return start_job(routed_stream, output_dir, append, condense=with_arrival, every=every)
 
 
 def ingested_rows(written: Snapshot) -> DataFrame:
@@ -50,13 +51,14 @@ def ingested_rows(written: Snapshot) -> DataFrame:
 def start_deduplication(events: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``events`` with each ``event_id`` of an at-least-once feed once, however far apart its copies.
 
-    Copies are equal in every column, so a copy can only be among the events that were logged on the same day.
+    Copies are equal in every column, so a copy can only be among the events that were logged in the same minute.
     """
 
     def once_each(batch: DataFrame) -> DataFrame:
-        return batch.dropDuplicates(["event_id"]).withColumn("logged_date", utc_date("logged_at"))
+        when = {"logged_date": utc_date("logged_at"), SLOT: time_slot("logged_at", 60)}
+        return batch.dropDuplicates(["event_id"]).withColumns(when)
 
     def append(draft: Draft, rows: DataFrame) -> None:
-        append_unseen(draft, "events", rows, Layout(partition_by="logged_date"), ["event_id"])
+        append_unseen(draft, "events", rows, Layout(partition_by="logged_date", sort_by=(SLOT,)), ["event_id"])
 
     return start_job(events, output_dir, append, condense=once_each, every=every)

@@ -7,11 +7,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.plans.layouts import FOLDS
 from meterlake.session import SHUFFLE_PARTITIONS
 from meterlake.sources.scratch import staged
 from meterlake.sources.store import Draft, TableStore
 
-# A partition that no longer grows is rewritten in one piece once this many micro-batches have added to it.
+# Once this many loads of a similar size lie in a partition, they are rewritten as one.
 COMPACT_AFTER_LOADS = 16
 
 STATE_PARTITIONS = 4
@@ -50,21 +51,23 @@ def start_job(
     For a stream that is ``aggregated``, a micro-batch holds the new values of the groups that changed.
 
     What ``apply`` writes is published together with the batch's number. If the job stops after that but before Spark
-    has noted the batch as done, Spark offers it again, and the number shows that it must not be applied twice.
+    has noted the batch as done, Spark offers it again, and the number shows that it must not be applied twice. Folders
+    that the running job has written and later replaced are freed after a grace period.
     """
     spark = stream.sparkSession
     store = TableStore(spark, output_dir)
-    if store.snapshot().last_batch >= 0 and not store.root.has(_CHECKPOINT):
+    if store.snapshot().marks.last_batch >= 0 and not store.root.has(_CHECKPOINT):
         raise RuntimeError(f"{output_dir} was filled by a stream whose checkpoint is gone; use a new folder")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Computed even when it is a repeat: only that brings Spark's own state up to this batch.
         with staged(condense(batch) if condense else batch, reader=spark) as rows:
-            if batch_id > store.snapshot().last_batch:
+            if batch_id > store.snapshot().marks.last_batch:
                 with store.transaction() as draft:
                     apply(draft, rows)
-                    draft.compact(COMPACT_AFTER_LOADS)
-                    draft.last_batch = batch_id
+                    draft.compact(COMPACT_AFTER_LOADS, FOLDS)
+                    draft.marks.last_batch = batch_id
+        store.free_replaced()
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root.path}/{_CHECKPOINT}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

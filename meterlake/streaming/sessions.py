@@ -14,7 +14,7 @@ from meterlake.streaming.runner import start_job
 
 IDLE_SECONDS = 30 * 60
 
-_BY_START_DATE = Layout(partition_by="start_date", sort_by=("user_email", "started_at"))
+_BY_END_DATE = Layout(partition_by="end_date", sort_by=("user_email", "started_at"))
 
 
 def start_sessions(facts: Iterable[DataFrame], output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -34,7 +34,7 @@ def _fuse(spans: DataFrame, group) -> DataFrame:
             F.sum("total_cost").alias("total_cost"),
         )
         .drop("group")
-        .withColumn("start_date", utc_date("started_at"))
+        .withColumn("end_date", utc_date("ended_at"))
     )
 
 
@@ -54,7 +54,8 @@ def start_work_periods(
 ) -> StreamingQuery:
     """Keep the table ``work_periods``: each user's requests, cut wherever the user was idle for longer than given.
 
-    A late request may extend a stored period or join two, so the days on which such periods start are rewritten.
+    A late request may extend a stored period or join two. Periods are stored by the day on which they end, so the days
+    before a batch's earliest request are never opened, and only the periods near its requests are worked out again.
     """
 
     def apply(draft: Draft, new: DataFrame) -> None:
@@ -67,12 +68,14 @@ def start_work_periods(
             F.col("ended_at") >= F.col("since"),
             F.col("started_at") <= F.col("until"),
         ]
-        # Implied by the join, but in this form it lets the scan skip the files of all earlier history.
-        recent = draft.read_like("work_periods", new).where(F.col("ended_at") >= reach.agg(F.min("since")).scalar())
-        nearby = recent.join(reach, is_within_reach, "left_semi")
-        days = partitions_of(nearby.unionByName(new), "start_date")
-        merged = _join_spans(draft.read_like("work_periods", new, days).unionByName(new), idle_seconds)
-        draft.replace_partitions("work_periods", merged, _BY_START_DATE, days)
+        [(first_day,)] = reach.agg(utc_date(F.min("since")).cast("string")).collect()
+        recent = {day for day in draft.partitions("work_periods") if first_day and day >= first_day}
+        nearby = draft.read_like("work_periods", new, recent).join(reach, is_within_reach, "left_semi")
+        days = partitions_of(nearby, "end_date")
+        stored = draft.read_like("work_periods", new, days)
+        merged = _join_spans(stored.join(reach, is_within_reach, "left_semi").unionByName(new), idle_seconds)
+        untouched = stored.join(reach, is_within_reach, "left_anti")
+        draft.replace_partitions("work_periods", merged.unionByName(untouched), _BY_END_DATE, days)
 
     instants = requests.select(
         "user_email",

@@ -1,11 +1,13 @@
 """The six tables that all analytics read, wherever they are kept."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators.sessions import finish_sessions, summarise_facts
+from meterlake.functions.times import utc_date
+from meterlake.operators.sessions import combine_summaries, finish_sessions, summarise_facts
 from meterlake.operators.usage import request_usage
 from meterlake.schemas import FACT_TABLES
 from meterlake.sources.parquet import read_table
@@ -17,7 +19,7 @@ class Tables:
 
     def __init__(self, read: Callable[[str], DataFrame], *, stores_sessions: bool = False):
         self._read = cache(read)
-        self._stores_sessions = stores_sessions
+        self.stores_sessions = stores_sessions
 
     @classmethod
     def of_frames(cls, frames: Mapping[str, DataFrame]) -> "Tables":
@@ -25,9 +27,18 @@ class Tables:
         return cls(frames.__getitem__)
 
     @classmethod
-    def of_snapshot(cls, snapshot: Snapshot) -> "Tables":
-        """The tables of one version of a warehouse."""
-        return cls(snapshot.read, stores_sessions="sessions" in snapshot)
+    def of_snapshot(cls, snapshot: Snapshot, since: date = date.min, until: date = date.max) -> "Tables":
+        """The tables of one version of a warehouse; with dates, only those days' events and the sessions of them."""
+
+        def read(name: str) -> DataFrame:
+            if name in FACT_TABLES and not is_whole:
+                days = {day for day in snapshot.partitions(name) if f"{since}" <= day <= f"{until}"}
+                return snapshot.read(name, days)
+            rows = snapshot.read(name)
+            return combine_summaries(rows) if name == "sessions" and snapshot.load_count(name) > 1 else rows
+
+        is_whole = (since, until) == (date.min, date.max)
+        return cls(read, stores_sessions=is_whole and "sessions" in snapshot)
 
     def __getitem__(self, name: str) -> DataFrame:
         return finish_sessions(self.session_summaries()) if name == "sessions" else self._read(name)
@@ -42,12 +53,21 @@ class Tables:
 
     def session_summaries(self) -> DataFrame:
         """The sessions in the form that is stored: unrounded, so that later events can be merged in."""
-        return self._read("sessions") if self._stores_sessions else summarise_facts(self.facts().values())
+        return self._read("sessions") if self.stores_sessions else summarise_facts(self.facts().values())
+
 
+def open_tables(spark: SparkSession, folder: str, since: date = date.min, until: date = date.max) -> Tables:
+    """Open the newest version of a warehouse, or a plain folder of ``<table>.parquet`` files.
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """Open the newest version of a warehouse, or a plain folder of ``<table>.parquet`` files."""
+    ``since`` and ``until`` keep the events of those days, both included. A warehouse's other days are not even listed.
+    """
     snapshot = TableStore(spark, folder).snapshot()
     if snapshot.version:
-        return Tables.of_snapshot(snapshot)
-    return Tables(lambda name: read_table(spark, folder, name))
+        return Tables.of_snapshot(snapshot, since, until)
+
+    def read(name: str) -> DataFrame:
+        rows = read_table(spark, folder, name)
+        is_cut = name in FACT_TABLES and (since, until) != (date.min, date.max)
+        return rows.where(utc_date("timestamp").between(f"{since}", f"{until}")) if is_cut else rows
+
+    return Tables(read)

@@ -18,9 +18,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
-        # Many short jobs on a local disk: neither the optimizing compiler nor distributed file listing pays off.
+        # Over many short jobs the optimizing compiler does not pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -48,6 +47,8 @@ def configure(spark) -> Iterator:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder of realistic telemetry."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folder sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

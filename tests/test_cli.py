@@ -51,3 +51,14 @@ def test_an_imported_warehouse_takes_streamed_logs_and_serves_a_snapshot(spark,
     assert main(["snapshot", "--data", out, "--output", api]) == 0
     activity = TableStore(spark, api).snapshot().read("user_activity")
     assert_rows(activity.select("email", "session_count", "total_cost"), [(ANN, 2, 2.0)])
+
+
+def test_a_file_with_another_prefix_is_checked_without_a_warehouse(spark, tmp_path, out):
+    logs = tmp_path / "logs.jsonl"
+    logs.write_text(f"{log_line(event() | {'body': 'helper.api_request'}, event())}\njunk")
+    assert main(["check", "--logs", str(logs), "--prefix", "helper.", "--json", out]) == 0
+    counts = {"batches": 2, "events": 2, "errors": 1, "valid": 1, "invalid": 1}
+    expected = [(measure, None, count, None) for measure, count in counts.items()]
+    expected += [("type", "helper.api_request", 1, 0.5), ("type", "assistant.api_request", 1, 0.0)]
+    expected += [("reason", "Unknown event type: assistant.api_request", 1, None)]
+    assert_rows(TableStore(spark, out).snapshot().read("result"), expected)

@@ -16,6 +16,7 @@ from meterlake.plans.adhoc import run_sql
 from meterlake.queries.exports import export_log_batches
 from meterlake.schemas import EMPLOYEES, EVENT, LOG_BATCH, WAREHOUSE_TABLES
 from meterlake.sources.parquet import read_table
+from meterlake.sources.store import CSV, JSON_LINES, TEXT_LINES, TableStore
 from tests.building import employee, frame, read_rows
 from tests.by_hand import grouped
 from tests.comparing import assert_rows
@@ -110,3 +111,34 @@ def test_sql_sees_all_six_tables_and_takes_parameters_as_data(spark, awkward_dir
     assert run_sql(spark, tables, by_status, {"status": "429"}).first()[0] > 0
     # A made-up injection attempt.
     assert run_sql(spark, tables, by_status, {"status": "429' OR '1' = '1"}).first()[0] == 0
+
+
+@pytest.mark.parametrize("layout", [JSON_LINES, CSV, TEXT_LINES], ids=lambda layout: layout.format)
+def test_a_rerun_replaces_an_export_for_any_reader_and_deletes_nothing(spark, out, layout):
+    store, old, new = TableStore(spark, out), *(frame(spark, "value string", [(word,)] * 3) for word in ("old", "new"))
+    store.export({"rows": old, "dropped": old}, layout)
+    # As if this run had been stopped right after its commit.
+    store.publish_result({"rows": old}, layout)
+    foreign = Path(out, "rows", "_notes.txt")
+    foreign.write_text("not ours")
+
+    assert list(store.export({"rows": new}, layout)) == ["rows"]
+    assert_rows(spark.read.load(f"{out}/rows", layout.format, header=True).select("value"), new)
+    assert foreign.exists() and not list(Path(out, "dropped").iterdir())
+    assert_rows(store.snapshot(1).read("dropped"), old)
+
+
+def test_an_export_never_displaces_other_tables(spark, out):
+    TableStore(spark, out).publish({"precious": spark.range(1)})
+    with pytest.raises(ValueError, match="folder of its own"):
+        exports.export_records(spark, {"result": spark.range(1)}, out)
+
+
+def test_sql_leaves_the_callers_views_alone(spark, empty_dir):
+    spark.range(7).createTempView("sessions")
+    try:
+        sql = "WITH own AS (SELECT count(*) + :more AS n FROM sessions) SELECT n FROM own; "
+        assert_rows(run_sql(spark, open_tables(spark, empty_dir), sql, {"more": 1}), [(1,)])
+        assert spark.table("sessions").count() == 7
+    finally:
+        spark.catalog.dropTempView("sessions")

@@ -8,7 +8,7 @@ from meterlake import open_tables
 from meterlake.operators.facts import route_events
 from meterlake.operators.sessions import employee_sessions
 from meterlake.plans.warehouse import import_tables
-from meterlake.queries import activity, costs, deliveries, errors, forecasts, sessions, tools, users
+from meterlake.queries import activity, costs, deliveries, errors, forecasts, loads, sessions, tools, users
 from meterlake.sources.parquet import read_table
 
 
@@ -28,8 +28,25 @@ def test_a_metric_reads_only_the_columns_it_uses(spark, sample_dir, plan):
     assert sorted(schemas) == ["email:string,practice:string", "user_email:string,cost_usd:double"]
 
 
-def test_filters_reach_the_scan(spark, sample_dir, plan):
-    assert "EqualTo(event_type,result)" in plan(tools.tool_usage_by_practice(spark, sample_dir))
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (tools.tool_usage_by_practice, "event_type,result"),
+        (tools.tool_success_rates, "event_type,result"),
+        (tools.tool_durations, "event_type,result"),
+        (tools.tool_efficiency, "event_type,result"),
+        (tools.fastest_tools, "event_type,result"),
+        (loads.tool_decisions, "body,assistant.tool_decision"),
+        (loads.tool_results, "body,assistant.tool_result"),
+    ],
+)
+def test_filters_reach_the_scan(spark, sample_dir, plan, query, pushed):
+    assert f"EqualTo({pushed})" in plan(query(spark, sample_dir))
+
+
+def test_the_overview_reads_each_table_once(spark, sample_dir, plan):
+    overview = plan(costs.overview_kpis(spark, sample_dir))
+    assert (overview.count("FileScan"), overview.count("Exchange hashpartitioning")) == (5, 1)
 
 
 def test_a_date_filter_prunes_the_warehouses_partitions(spark, awkward_dir, out, plan):
@@ -39,7 +56,9 @@ def test_a_date_filter_prunes_the_warehouses_partitions(spark, awkward_dir, out,
 
 
 def test_each_line_and_each_message_is_parsed_once(spark, sample_dir, plan):
-    assert plan(deliveries.unnest_events(spark, sample_dir)).count("from_json(") == 2
+    first_fields = re.findall(r"from_json\(StructField\(([a-zA-Z]+)", plan(deliveries.unnest_events(spark, sample_dir)))
+    # Line, entry and message; those that start at the end marker run only on text with a flaw.
+    assert sorted(name for name in first_fields if name != "end") == ["body", "id", "messageType"]
 
 
 def test_typing_events_generates_no_method_too_long_for_the_jvm_to_optimize(spark, sample_dir, plan):

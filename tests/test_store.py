@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from meterlake.plans.merging import append_unseen, upsert
+from meterlake.plans.merging import append_unseen, in_slots_of, upsert
 from meterlake.sources.scratch import materialize, shared_folder, staged
 from meterlake.sources.store import ConcurrentWriteError, Layout, TableStore
 from tests.building import frame
@@ -77,16 +77,53 @@ def test_an_upsert_rewrites_only_the_partitions_it_concerns(spark, store):
     assert store.superseded_paths(keep_versions=2) == []
 
 
-def test_compaction_joins_the_loads_of_partitions_that_have_stopped_growing(spark, store):
+def test_compaction_joins_the_earlier_loads_even_of_a_growing_partition(spark, store):
     for key in "aab":
         with store.transaction() as draft:
             append_unseen(draft, "a", days(spark, (MONDAY, key, 1), (None, key, 1)), BY_DAY, ["key"])
     with store.transaction() as draft:
         draft.append("a", days(spark, (MONDAY, "c", 1)), BY_DAY)
-        draft.compact()
+        draft.compact(2)
     after = store.snapshot()
-    assert (len(after.paths("a")), len(after.paths("a", [str(MONDAY)]))) == (4, 3)
+    assert (len(after.paths("a")), len(after.paths("a", [str(MONDAY)]))) == (3, 2)
     assert sorted(row.key for row in after.read("a").collect()) == list("aabbc")
+    with store.transaction() as draft:
+        draft.compact(2)
+    assert store.snapshot().paths("a") == after.paths("a")
+
+
+def test_only_this_runs_own_replaced_folders_are_freed_and_only_after_the_grace(spark, store, monkeypatch):
+    of_an_earlier_run = store.publish({"a": spark.range(1)}).paths("a")
+    monkeypatch.setattr("meterlake.sources.store._own_folders", {})
+    own = store.publish({"a": spark.range(2)}).paths("a")
+    store.publish({"a": spark.range(3)})
+    store.free_replaced()
+    assert store.superseded_paths() == sorted(of_an_earlier_run + own)
+    store.free_replaced(grace_seconds=0)
+    assert store.superseded_paths() == of_an_earlier_run and store.snapshot().read("a").count() == 3
+
+
+def test_the_newest_of_many_versions_is_found(store):
+    for version in range(1, 20):
+        with store.transaction():
+            pass
+        assert store.snapshot().version == version
+
+
+def test_a_quarter_of_days_opens_without_a_listing_job(spark, store, configure):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    configure({setting: 32})
+    published = store.publish({"a": spark.range(90).selectExpr("date_from_unix_date(int(id)) AS day", "id")}, BY_DAY)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs())
+    assert len(published.read("a").inputFiles()) == 90
+    assert max(jobs()) == before and spark.conf.get(setting) == "32"
+
+
+def test_a_search_by_time_covers_the_rows_slots_and_skips_the_gaps(spark):
+    wanted = spark.range(100).selectExpr("id * id * 20 AS slot")
+    covered = spark.range(200_000).toDF("slot").where(in_slots_of(wanted))
+    assert wanted.join(covered, "slot", "left_anti").isEmpty() and covered.count() < 100_000
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_and_staged_ones_go_away(spark):

@@ -4,6 +4,7 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,7 @@ from meterlake.plans.layouts import QUARANTINE
 from meterlake.queries import streams
 from meterlake.schemas import FACT_TABLES, KIND_ATTRIBUTES
 from meterlake.sources.parquet import stream_table
-from meterlake.sources.store import Draft, TableStore
+from meterlake.sources.store import Draft, Snapshot, TableStore
 from meterlake.streaming import runner
 from meterlake.streaming.ingest import ingested_rows, start_log_ingest
 from meterlake.streaming.spend import start_daily_costs
@@ -121,6 +122,8 @@ def test_log_files_are_loaded_once_and_bad_input_is_quarantined(spark, tmp_path,
     unparsed = written.read(QUARANTINE).where("reason = 'Not a JSON object'").select("payload")
     assert_rows(unparsed, [("bad line",), ("[]",)])
     assert len(written.paths("api_requests", [str(day)])) == 1
+    assert {Path(row.source_file).name for row in written.read(QUARANTINE).collect()} == {"1.jsonl"}
+    assert written.read("api_requests").select("id").distinct().count() == 3
 
 
 def test_a_running_job_follows_new_files_with_little_state_and_leaves_the_session_as_it_was(spark, tmp_path, out):
@@ -144,7 +147,7 @@ def test_the_session_for_small_state_keeps_the_other_settings(spark, configure):
 
 def test_tables_whose_checkpoint_is_lost_are_not_filled_a_second_time(spark, empty_dir, out):
     with TableStore(spark, out).transaction() as draft:
-        draft.last_batch = 0
+        draft.marks.last_batch = 0
     with pytest.raises(RuntimeError, match="checkpoint is gone"):
         streams.stream_daily_costs(spark, empty_dir, out)
 
@@ -153,3 +156,45 @@ def test_a_missing_table_is_an_error(spark, tmp_path, out):
     with pytest.raises(FileNotFoundError, match="api_requests"):
         streams.stream_daily_costs(spark, str(tmp_path), out)
     assert not Path(out).exists()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_sessions,
+        streams.stream_work_periods,
+        streams.stream_unrecovered_errors,
+        streams.stream_dedupe_events,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_batch_opens_and_writes_as_many_rows_after_ten_times_the_history(spark, tmp_path, monkeypatch, job):
+    def rows_in(folders) -> int:
+        return sum(pq.read_metadata(file).num_rows for folder in folders for file in Path(folder).glob("*.parquet"))
+
+    def tables_at(*times) -> dict[str, list[dict]]:
+        return {
+            "api_requests": [request(time, session_id=f"{time:%F}") for time in times],
+            "api_errors": [error(time, session_id=f"{time:%F}") for time in times],
+            "raw_events": [event() | {"logged_at": time} for time in times],
+        }
+
+    def work_after(days: int) -> tuple[int, int]:
+        data, store = tmp_path / f"data-{days}", TableStore(spark, str(tmp_path / f"out-{days}"))
+        job(spark, write_tables(data, **tables_at(*[at(days=-back) for back in range(days)])), store.root.path)
+        for table, rows in tables_at(at(minutes=1)).items():
+            deliver(data, table, rows)
+        opened = set()
+
+        def noting(draft: Draft, name: str, folders: list[str]):
+            opened.update(f"{draft.root.path}/{name}/{folder}" for folder in folders)
+            return Snapshot._open(draft, name, folders)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Draft, "_open", noting)
+            job(spark, str(data), store.root.path)
+        added = store.snapshot().added_since(store.snapshot(1))
+        return rows_in(opened), rows_in(path for table in added for path in added.paths(table))
+
+    short = work_after(2)
+    assert short[1] > 0 and work_after(20) == short

@@ -2,17 +2,20 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from meterlake import open_tables
 from meterlake.operators.sessions import finish_sessions, summarise_facts
-from meterlake.plans.increments import append_events, merge_session_events
+from meterlake.plans.increments import append_events, daily_changes, merge_session_events, replay_quarantine
 from meterlake.plans.layouts import QUARANTINE
-from meterlake.plans.warehouse import build_warehouse, import_tables, refresh_warehouse
-from meterlake.queries import costs, sessions, users
-from meterlake.schemas import KIND_ATTRIBUTES, WAREHOUSE_TABLES
+from meterlake.plans.maintenance import compact_warehouse, erase_users
+from meterlake.plans.warehouse import build_warehouse, import_tables, publish_tables, refresh_warehouse
+from meterlake.queries import costs, sessions, tools, users
+from meterlake.schemas import FACT_TABLES, KIND_ATTRIBUTES, WAREHOUSE_TABLES
 from meterlake.sources.logs import decode_entries
 from meterlake.sources.store import Draft, TableStore
 from tests.building import ANN, BOB, NOON, at, employee, event, frame, lines_frame, log_line, message
@@ -163,3 +166,79 @@ def test_queries_give_the_same_on_an_imported_warehouse(spark, awkward_dir, out)
     assert_matches_sql(users.user_activity(spark, out), users.USER_ACTIVITY_SQL, awkward_dir)
     assert_matches_sql(sessions.session_stats(spark, out), sessions.SESSION_STATS_SQL, awkward_dir)
     assert_matches_sql(sessions.prompt_turn_costs(spark, out), sessions.PROMPT_TURN_COSTS_SQL, awkward_dir)
+
+
+def test_ids_stay_unique_through_repeats_and_an_append_of_entries_with_numeric_ids(spark, staff, out):
+    refresh_warehouse(events(spark, *[*map(event, KIND_ATTRIBUTES)] * 3), staff, out)
+    entries = [{"id": 10**55 + n, "message": message(event())} for n in range(3)]
+    append_events(decode_entries(lines_frame(spark, [json.dumps({"logEvents": entries})])), out)
+    ids = [row.id for rows in open_tables(spark, out).facts().values() for row in rows.collect()]
+    assert sorted(ids) == list(range(1, 19))
+    for query in (tools.tool_call_outcomes, sessions.prompt_turn_costs):
+        keys = [row[0] for row in query(spark, out).collect()]
+        assert len(keys) == len(set(keys)) == 3
+
+
+def test_an_absurd_token_count_leaves_its_sessions_total_undefined_and_stops_nothing(spark, staff, out):
+    refresh = refresh_warehouse(events(spark, event(input_tokens=str(2**63 - 1)), event()), staff, out)
+    assert_rows(refresh.summary().select("published", "total_input_tokens", "total_output_tokens"), [(True, None, 100)])
+    append_events(events(spark, event(), event(session="other")), out)
+    totals = open_tables(spark, out)["sessions"].select("session_id", "total_input_tokens", "total_output_tokens")
+    assert_rows(totals, [("s", None, 150), ("other", 100, 50)])
+
+
+def test_the_changes_of_an_append_would_show_lost_rows(spark, live):
+    before = TableStore(spark, live).snapshot()
+    after = publish_tables(spark, {"tool_events": before.read("tool_events").limit(0)}, live)
+    changes = daily_changes(before, after).where("table_name = 'tool_events'")
+    assert_rows(changes.select("rows_before", "rows_appended", "rows_after"), [(2, 0, 0)])
+
+
+def test_a_replay_loads_what_one_load_against_the_whole_directory_would(spark, staff, live, monkeypatch):
+    hired, moment = "new@example.com", "2026-01-16T12:00:00.123456Z"
+    delivery = [event(user=hired, time=moment), event(user=hired, session=""), event(user="stranger"), event(time="?")]
+    append_events(events(spark, *delivery), live)
+    directory = staff.union(frame(spark, "employees", [employee(hired)]))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Draft, "_commit", stop)
+        replay_quarantine(directory, live)
+
+    outcomes = list(zip([e["event_id"] for e in delivery], ["released", "missing_session", "unknown_user", "invalid"]))
+    assert_rows(replay_quarantine(directory, live).select("event_id", "outcome"), outcomes)
+    assert_rows(replay_quarantine(directory, live).select("event_id", "outcome"), outcomes[1:])
+    tables, when = open_tables(spark, live, since=date(2026, 1, 16)), at(days=1, microseconds=123456)
+    assert_rows(tables["api_requests"].select("user_email", "timestamp", "cost_usd"), [(hired, when, 0.5)])
+    assert_rows(open_tables(spark, live)["sessions"].select("user_email", "event_count"), [(hired, 6)])
+
+
+def test_compaction_changes_no_row_and_a_delivery_still_counts_once(spark, live):
+    delivery = events(spark, event(), event(time=NEXT_DAY, session="other"))
+    append_events(delivery, live)
+    before = contents(spark, live)
+    quiet_paths = TableStore(spark, live).snapshot().paths("api_requests", ["2026-01-16"])
+    sessions_before = open_tables(spark, live)["sessions"].collect()
+
+    compaction = compact_warehouse(spark, live, grace_seconds=0)
+    report = compaction.report().where("table_name = 'api_requests'")
+    assert_rows(report.select("files_before", "files_after", "rewritten"), [(2, 1, True), (1, 1, False)])
+    assert compaction.after.paths("api_requests", ["2026-01-16"]) == quiet_paths
+    assert_rows(finish_sessions(compaction.after.read("sessions")), sessions_before)
+    assert TableStore(spark, live).superseded_paths() == []
+    append_events(delivery, live)
+    after = contents(spark, live)
+    assert all(after[table] == before[table] for table in FACT_TABLES)
+
+
+def test_erasing_repairs_sessions_and_leaves_no_row_in_any_file(spark, staff, out):
+    shared, own = [event(), event(user=BOB, time=NEXT_DAY)], event(user=BOB, time=NEXT_DAY, session="own")
+    first = refresh_warehouse(events(spark, *shared, own, event(session="apart")), staff, out).after
+    emails = frame(spark, "email string", [(BOB,), (BOB,), (None,)])
+
+    erasure = erase_users(emails, out)
+    changes = [("s", "updated", 1, ANN, NOON), ("own", "deleted", 1, None, None), ("apart", "unchanged", 0, ANN, NOON)]
+    assert_rows(erasure.report().select("session_id", "change", "rows_erased", "user_email", "ended_at"), changes)
+    assert erasure.after.paths("api_requests") == first.paths("api_requests", ["2026-01-15"])
+    assert erasure.left_on_disk == []
+    assert not any(BOB in str(pq.ParquetFile(file).read().to_pylist()) for file in Path(out).rglob("*.parquet"))
+    again = erase_users(emails, out).after
+    assert all(again.paths(table) == erasure.after.paths(table) for table in WAREHOUSE_TABLES)
