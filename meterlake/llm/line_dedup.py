@@ -25,40 +25,36 @@ from meterlake.operators.skew import in_hot_group, join_lookup, with_group_value
 from meterlake.session import shuffle_partitions
 from meterlake.sources.scratch import materialize, staged
 
-# Up to this many candidate line ids, of 8 bytes each, are broadcast to fetch their texts; beyond it, lines are shuffled.
+# Up to this many candidates' ids, of 8 bytes each, are broadcast to fetch their texts; beyond it, lines are shuffled.
 MAX_BROADCAST_IDS = 2_000_000
 
 _PARITY_WORDS = 16
 _HOT_BUCKET_SAMPLE = 32
 
-# The signatures' aggregate runs once per character: keep it one method, and its groups in the fast hash map.
-_TIGHT_AGGREGATES = {
-    "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
-}
+# The signatures' aggregate runs once per character, so its groups should fit into the generated hash map.
+_LARGE_HASH_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """Lines link if their sets of ``shingle_chars`` consecutive characters have a Jaccard similarity of ``threshold``.
 
-    Shingles are dealt into ``bins`` by hash, and each bin gives ``bands_per_bin`` bands of ``rows_per_band`` minima. A
-    shingle then updates only its own bin's part of the signature, at no loss of recall. By default a pair at the
-    threshold shares a bucket with a probability above 0.99, and one at 0.9 with 0.9999.
+    A signature has ``bands`` bands of ``rows_per_band`` minima. By default a pair at the threshold shares a bucket with
+    a probability of 0.98 to 0.99, and one at 0.9 with over 0.999.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
-    bins: int = 4
-    bands_per_bin: int = 3
+    bands: int = 12
     rows_per_band: int = 5
     tile_lines: int = 2000
     seed: int = 0
 
     def __post_init__(self):
-        sizes = self.shingle_chars, self.bins, self.bands_per_bin, self.rows_per_band, self.tile_lines
-        if not 0 < self.threshold <= 1 or min(sizes) < 1:
+        if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.rows_per_band, self.tile_lines) < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and all sizes positive")
+        if self.bands < self.rows_per_band:
+            raise ValueError("There must be at least as many bands as rows in each")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -99,24 +95,26 @@ def _permuted(shingle: Column, number: int, count: int, seed: int) -> Column:
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """One row per distinct line and bin, with that bin's ``buckets``. Shingles stay inside one generated loop."""
-    wide, shingle = F.col("wide"), F.col("shingle")
+    """The ``buckets`` of each distinct line, one per band. Shingles never leave one generated loop.
+
+    As in one-permutation hashing (Li et al., 2012), shingles are dealt into bins by hash, so that each updates only its
+    own bin's few minima. A band takes each of its rows from another bin, and has no bucket if all of those are empty.
+    """
+    wide, shingle, bands, rows = F.col("wide"), F.col("shingle"), matching.bands, matching.rows_per_band
     distinct = lines.groupBy("line").agg(F.first("text").alias("text")).select("line", _wide("text").alias("wide"))
     starts = distinct.withColumn("start", F.explode(_shingle_starts(wide, matching)))
     shingles = starts.select("line", _shingle(wide, F.col("start"), matching).alias("shingle"))
-
-    count = matching.bands_per_bin
-    names = [f"min_{n}" for n in range(count * matching.rows_per_band)]
-    minima = shingles.groupBy("line", F.pmod(shingle, F.lit(matching.bins)).alias("bin")).agg(
-        *[F.min(_permuted(shingle, n, len(names), matching.seed)).alias(name) for n, name in enumerate(names)]
+    minima = shingles.groupBy("line", (F.shiftrightunsigned(shingle, 1) % bands).alias("bin")).agg(
+        *[F.min(_permuted(shingle, row, rows, matching.seed)).alias(f"min_{row}") for row in range(rows)]
     )
-    bands = [F.xxhash64(F.lit(band), "bin", *names[band::count]) for band in range(count)]
-    return minima.select("line", F.array(*bands).alias("buckets"))
+    picks = [" ".join(f"WHEN {(band + row) % bands} THEN min_{row}" for row in range(rows)) for band in range(bands)]
+    buckets = F.array(*[F.expr(f"bit_xor(CASE bin {pick} END)") for pick in picks])
+    return minima.groupBy("line").agg(buckets.alias("buckets"))
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
-    """The ``bucket`` and ``line`` of all members of buckets that have several. Hot buckets are salted and kept whole."""
-    members = signatures.select(F.explode("buckets").alias("bucket"), "line")
+    """The ``bucket`` and ``line`` of all members of buckets that have several. Hot ones are salted and kept."""
+    members = signatures.select(F.explode("buckets").alias("bucket"), "line").where(F.isnotnull("bucket"))
     # Which buckets count as hot changes only how rows are dealt out, so a part of the lines is enough to find them.
     is_hot = in_hot_group(members.where(F.col("line") % _HOT_BUCKET_SAMPLE == 0), ["bucket"])
     if is_hot is None:
@@ -216,7 +214,7 @@ def _link_lines(members: DataFrame, texts: DataFrame, matching: LineMatching) ->
 def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``positions`` of the lines that each ``document`` loses, for those that lose any."""
     lines = _lines(docs)
-    with staged(_signatures(lines, matching)) as signatures:
+    with settings(docs.sparkSession, _LARGE_HASH_MAP), staged(_signatures(lines, matching)) as signatures:
         members = materialize(_shared_buckets(signatures))
     with staged(_places(lines, members)) as places:
         copies, text = F.count("*").alias("copies"), F.first("text").alias("text")
@@ -234,7 +232,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Every ``row`` with its new ``text``, its ``n_lines`` before and the number ``n_removed``."""
     lines, positions = F.col("lines"), F.col("positions")
-    with settings(docs.sparkSession, RELEASING_SHUFFLES | _TIGHT_AGGREGATES):
+    with settings(docs.sparkSession, RELEASING_SHUFFLES):
         removals = _removals(docs, matching)
     decided = with_computed(with_decisions(docs, removals), lines=F.split("row.text", "\n"))
     staying = F.transform(F.array_except(indexes(F.size(lines)), positions), lambda position: lines[position])

@@ -57,7 +57,7 @@ def test_links_that_bypass_the_pivot_of_a_hot_bucket_and_the_exact_threshold(spa
     docs += [Doc(1, f"{letters[:57]}\n{letters[:47]}"), Doc(2, f"{letters[::-1]}\n{letters[::-1][:47]}")]
     expected = dedup_by_hand(docs)
     assert expected[Doc(1, letters[:57])] == expected[docs[-1]] == expected[Doc(11, "")] == 1
-    crowded = LineMatching(bins=1, bands_per_bin=3, rows_per_band=1, tile_lines=30)
+    crowded = LineMatching(bands=3, rows_per_band=1, tile_lines=30)
     assert docs_of(dedup_lines(corpus(spark, docs), crowded)) == expected
 
 
