@@ -135,15 +135,16 @@ def _places(lines: DataFrame, members: DataFrame) -> DataFrame:
     return marked.select("place", "line", F.when(F.col("is_wanted"), F.col("text")).alias("text"))
 
 
-def _sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's ``sketch``: its number of shingles, and a bitmap in which each of them has flipped one bit."""
+def _with_sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add each line's ``sketch``: its number of shingles, and a bitmap in which each of them has flipped one bit."""
     listed = with_computed(texts, shingles=_shingles("text", matching))
-    shingles = listed.select("line", "copies", F.explode(F.array_distinct("shingles")).alias("shingle"))
-    word, bit = F.shiftrightunsigned("shingle", 6) % _PARITY_WORDS, F.expr("shiftleft(1L, int(shingle & 63))")
-    flips = shingles.select("line", "copies", word.alias("word"), bit.alias("bit"))
-    parity = [F.bit_xor(F.when(F.col("word") == n, F.col("bit")).otherwise(0)) for n in range(_PARITY_WORDS)]
-    sketch = F.struct(F.count("*").alias("size"), F.array(*parity).alias("parity"))
-    return flips.groupBy("line", "copies").agg(sketch.alias("sketch"))
+    shingles = listed.select("line", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    words = shingles.groupBy("line", (F.shiftrightunsigned("shingle", 6) % _PARITY_WORDS).alias("word")).agg(
+        F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.count("*").alias("size")
+    )
+    parity = [F.bit_xor(F.when(F.col("word") == n, F.col("bits")).otherwise(0)) for n in range(_PARITY_WORDS)]
+    sketch = F.struct(F.sum("size").alias("size"), F.array(*parity).alias("parity"))
+    return texts.join(words.groupBy("line").agg(sketch.alias("sketch")), "line")
 
 
 def _may_link(one: Column, other: Column, threshold: float) -> Column:
@@ -156,24 +157,25 @@ def _may_link(one: Column, other: Column, threshold: float) -> Column:
     return (F.abs(one["size"] - other["size"]) <= allowed) & (differing <= allowed)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+def _verified(pairs: DataFrame, sketched: DataFrame, matching: LineMatching) -> DataFrame:
     """The distinct rows of ``pairs`` whose lines ``one`` and ``other`` reach the threshold."""
     rows = materialize(pairs.distinct())
     partners = ("other", "one") if may_be_hot(rows) else (None, None)
-    for side, partner in zip(("one", "other"), partners, strict=True):
-        rows = look_up(rows, texts.select("line", "text").toDF(side, f"{side}_text"), side, partner)
-    a, b = F.col("a"), F.col("b")
-    rows = with_computed(rows, a=_shingles("one_text", matching), b=_shingles("other_text", matching))
-    rows = rows.withColumns({"a": F.array_distinct(a), "b": F.array_distinct(b)})
-    rows = with_computed(rows, common=F.size(F.array_intersect(a, b)), total=F.size(a) + F.size(b))
-    return rows.where(F.col("common") / (F.col("total") - F.col("common")) >= matching.threshold).select(pairs.columns)
+    for side, name, partner in zip(("one", "other"), "ab", partners, strict=True):
+        rows = look_up(rows, sketched.select("line", F.struct("text", "sketch")).toDF(side, name), side, partner)
+    rows = rows.where(_may_link(F.col("a.sketch"), F.col("b.sketch"), matching.threshold))
+    rows = with_computed(rows, of_a=_shingles("a.text", matching), of_b=_shingles("b.text", matching))
+    rows = with_computed(rows, common=F.size(F.array_intersect("of_a", "of_b")))
+    similarity = F.col("common") / (F.col("a.sketch.size") + F.col("b.sketch.size") - F.col("common"))
+    return rows.where(similarity >= matching.threshold).select(pairs.columns)
 
 
-def _unsettled_pairs(members: DataFrame, matching: LineMatching) -> DataFrame:
+def _unsettled_pairs(members: DataFrame, sketched: DataFrame, matching: LineMatching) -> DataFrame:
     """Pairs of a bucket's members in different components that pass the filters. One is always outside the pivot's."""
     counts = {"outsiders": F.col("is_outside").cast("int"), "members": F.lit(1)}
     sized = with_group_values(members, "bucket", "line", F.sum, **counts)
-    sized = materialize(sized.where((F.col("outsiders") > 0) & (F.col("members") > 1)))
+    sized = sized.where((F.col("outsiders") > 0) & (F.col("members") > 1))
+    sized = materialize(sized.join(sketched.select("line", "sketch"), "line"))
     height, width = (F.ceil(F.col(count) / matching.tile_lines) for count in counts)
     member, line = F.struct("line", "root", "is_outside", "sketch"), F.col("line")
     outsiders = sized.where("is_outside").select(
@@ -191,23 +193,18 @@ def _unsettled_pairs(members: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _link_lines(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The union-find forest over all verified pairs that share a bucket."""
-    sketched = materialize(members.join(_sketches(texts, matching), "line"))
+    sketched = materialize(_with_sketches(texts.select("line", "copies", "text"), matching))
     # Among equally frequent lines each bucket picks another pivot, which connects more of them at this step.
-    rank = F.struct("copies", F.xxhash64("bucket", "line").alias("draw"), "line", "sketch")
-    pivoted = with_group_values(sketched, "bucket", "line", F.max, pivot=rank)
-    is_close = _may_link(F.col("sketch"), F.col("pivot.sketch"), matching.threshold)
-    others = materialize(
-        pivoted.where(F.col("line") != F.col("pivot.line")).select(
-            "bucket", "line", "sketch", F.col("pivot.line").alias("pivot"), is_close.alias("is_close")
-        )
-    )
-    stars = others.where("is_close").select("line", "pivot").toDF("one", "other")
-    forest = unite(_verified(stars, texts, matching))
+    rank = F.struct("copies", F.xxhash64("bucket", "line").alias("draw"), "line")
+    counted = members.join(sketched.select("line", "copies"), "line")
+    pivoted = with_group_values(counted, "bucket", "line", F.max, best=rank).withColumn("pivot", F.col("best.line"))
+    others = materialize(pivoted.where(F.col("line") != F.col("pivot")).select("bucket", "line", "pivot"))
+    forest = unite(_verified(others.select("pivot", "line").toDF("one", "other"), sketched, matching))
 
     rooted = with_root(with_root(others, forest, "pivot", "pivot_root", member="line"), forest, "line")
     is_outside = F.col("root") != F.col("pivot_root")
-    outside = materialize(rooted.select("bucket", "line", "sketch", "root", is_outside.alias("is_outside")))
-    bridges = _verified(_unsettled_pairs(outside, matching), texts, matching)
+    outside = materialize(rooted.select("bucket", "line", "root", is_outside.alias("is_outside")))
+    bridges = _verified(_unsettled_pairs(outside, sketched, matching), sketched, matching)
     return unite(bridges.select("one_root", "other_root"), forest)
 
 
