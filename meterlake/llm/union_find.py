@@ -5,6 +5,7 @@ the roots. A root that has links is merged within two passes, so their number gr
 size. Every table is stored in the shared folder, so a lost executor costs one step, and the lookups salt hot roots.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from meterlake.operators.skew import DEFAULT_MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING, join_lookup
 from meterlake.sources.scratch import materialize
 
+# Links only become fewer. Their tables are written by as many tasks as they need, not by every task of the cluster.
+_LINKS_PER_TASK = 500_000
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, member: str | None, how: str = "inner") -> DataFrame:
     """``join_lookup``, salted by ``member``; without one, a plain join that spares counting the keys."""
@@ -32,9 +36,9 @@ def with_root(
     return joined.withColumn(root, F.coalesce("_above", node)).drop("_above")
 
 
-def _stored_links(pairs: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame) -> DataFrame:
     ordered = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
-    return materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    return ordered.where(F.col("high") != F.col("low")).distinct()
 
 
 def _compressed(forest: DataFrame) -> DataFrame:
@@ -53,14 +57,14 @@ def unite(pairs: DataFrame, forest: DataFrame | None = None) -> DataFrame:
 
     Roots have no row. To go on from an earlier result, pass it as ``forest`` and link its roots.
     """
-    links = _stored_links(pairs)
+    links = materialize(_links(pairs))
     trees = [] if forest is None else [forest]
-    while not links.isEmpty():
+    while tasks := math.ceil(links.count() / _LINKS_PER_TASK):
         hooks = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
-        trees.append(_compressed(materialize(hooks)))
+        trees.append(_compressed(materialize(hooks.coalesce(tasks))))
         low, high = ("low", "high") if may_be_hot(links) else (None, None)
         moved = with_root(with_root(links, trees[-1], "high", "one", low), trees[-1], "low", "other", high)
-        links = _stored_links(moved.select("one", "other"))
+        links = materialize(_links(moved.select("one", "other")).coalesce(tasks))
     if len(trees) > 1:
         return _compressed(reduce(DataFrame.unionByName, trees))
     return trees[0] if trees else links.toDF("node", "root")
