@@ -15,7 +15,7 @@ import random
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.evaluation import with_computed
@@ -31,9 +31,6 @@ MAX_BROADCAST_IDS = 2_000_000
 _PARITY_WORDS = 16
 _HOT_BUCKET_SAMPLE = 32
 
-# The signatures' aggregate runs once per character, so its groups should fit into the generated hash map.
-_LARGE_HASH_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
-
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -112,6 +109,15 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return minima.groupBy("line").agg(buckets.alias("buckets"))
 
 
+def _small_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings under which the groups of ``_signatures``, looked up once per character, fit a task's fast hash map."""
+    return {
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(3 * shuffle_partitions(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    }
+
+
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
     """The ``bucket`` and ``line`` of all members of buckets that have several. Hot ones are salted and kept."""
     members = signatures.select(F.explode("buckets").alias("bucket"), "line").where(F.isnotnull("bucket"))
@@ -210,8 +216,8 @@ def _link_lines(members: DataFrame, texts: DataFrame, matching: LineMatching) ->
 
 def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``positions`` of the lines that each ``document`` loses, for those that lose any."""
-    lines = _lines(docs)
-    with settings(docs.sparkSession, _LARGE_HASH_MAP), staged(_signatures(lines, matching)) as signatures:
+    spark, lines = docs.sparkSession, _lines(docs)
+    with settings(spark, _small_tasks(spark)), staged(_signatures(lines, matching)) as signatures:
         members = materialize(_shared_buckets(signatures))
     with staged(_places(lines, members)) as places:
         copies, text = F.count("*").alias("copies"), F.first("text").alias("text")
