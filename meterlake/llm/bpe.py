@@ -141,6 +141,8 @@ def _apply(rows: DataFrame, tokenizer_path: str, outputs: list[str]) -> DataFram
             for name in outputs:
                 value = columns[name] = steps[name][0](codec.value, value)
             yield pa.record_batch(columns)
+            # Arrow would hold on to a slice's scratch space, which is ten times its text.
+            pa.default_memory_pool().release_unused()
 
     schema = ", ".join(["doc_id long", *[f"{name} {steps[name][1]}" for name in outputs]])
     return rows.toDF("doc_id", "value").withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(convert, schema)
