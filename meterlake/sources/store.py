@@ -388,10 +388,12 @@ class TableStore:
     def free_replaced(self, grace_seconds: float = GRACE_SECONDS) -> None:
         """Delete the folders here that this application wrote itself and replaced at least that long ago."""
         latest = time.monotonic() - grace_seconds
-        for (root, name, folder), replaced_at in _own_folders.copy().items():
-            if root == self.root.path and replaced_at is not None and replaced_at <= latest:
-                self.root.discard(f"{name}/{folder}")
-                del _own_folders[root, name, folder]
+        here = {place: since for place, since in _own_folders.copy().items() if place[0] == self.root.path}
+        due = {place for place, since in here.items() if since is not None and since <= latest}
+        loads_in_use = {(name, _load(folder)) for _, name, folder in here.keys() - due}
+        for root, name, folder in due:
+            self.root.discard(f"{name}/{folder if (name, _load(folder)) in loads_in_use else _load(folder)}")
+            del _own_folders[root, name, folder]
 
     def superseded_paths(self, keep_versions: int = 1) -> list[str]:
         """The folders still on disk that only versions before the newest few use, for a retention policy to expire."""
