@@ -227,7 +227,8 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
         rooted = with_root(contested.select("line", "first"), forest, "line")
         keepers = with_group_values(rooted, "root", "line", F.min, keeper=F.col("first")).select("line", "keeper")
-        judged = join_lookup(places.drop("text"), materialize(keepers), ["line"], "place")
+        member = "place" if may_be_hot(contested, "max(copies)") else None
+        judged = look_up(places.drop("text"), materialize(keepers), "line", member)
         removed = judged.where(F.col("place") != F.col("keeper")).select("place.*")
         return materialize(removed.groupBy("document").agg(F.collect_set("pos").alias("positions")))
 

@@ -23,9 +23,10 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, member: str | None, how
     return join_lookup(rows, table, [key], member, how) if member else rows.join(table, key, how)
 
 
-def may_be_hot(stored: DataFrame) -> bool:
-    """Whether a stored table has enough rows for any key to need salting."""
-    return stored.count() > int(stored.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+def may_be_hot(stored: DataFrame, largest_group: str = "count(*)") -> bool:
+    """Whether any key can need salting, going by a cheap aggregate over a stored table that bounds its rows."""
+    floor = int(stored.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    return (stored.selectExpr(largest_group).first()[0] or 0) > floor
 
 
 def with_root(
