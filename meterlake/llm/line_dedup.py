@@ -13,6 +13,7 @@ Lines are identified by a 64-bit hash. Among 10^10 distinct lines, about three p
 
 import random
 import string
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -217,7 +218,9 @@ def _link_lines(members: DataFrame, texts: DataFrame, matching: LineMatching) ->
 def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``positions`` of the lines that each ``document`` loses, for those that lose any."""
     spark, lines = docs.sparkSession, _lines(docs)
-    with settings(spark, _small_tasks(spark)), staged(_signatures(lines, matching)) as signatures:
+    with ExitStack() as stored:
+        with settings(spark, _small_tasks(spark)):
+            signatures = stored.enter_context(staged(_signatures(lines, matching)))
         members = materialize(_shared_buckets(signatures))
     with staged(_places(lines, members)) as places:
         copies, text = F.count("*").alias("copies"), F.first("text").alias("text")
