@@ -58,7 +58,7 @@ class LineMatching:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that has a word: its ``place`` in the corpus, its ``text`` and, as its id, the hash ``line``."""
     split = docs.select(document_key(), "text").select("document", F.posexplode(F.split("text", "\n")))
-    return split.where(F.btrim("col", F.lit(string.whitespace)) != "").select(
+    return split.where(F.ltrim("col", F.lit(string.whitespace)) != "").select(
         F.struct("document", "pos").alias("place"), F.col("col").alias("text"), F.xxhash64("col").alias("line")
     )
 
