@@ -1,10 +1,12 @@
 """The lines that stay are those that comparing all pairs of lines leaves."""
 
+import random
 from collections import Counter
 
 from meterlake.llm import line_dedup
 from meterlake.llm.line_dedup import LineMatching, dedup_lines, dedup_lines_report
 from meterlake.llm.queries import deduplicated_lines
+from tests.building import frame
 from tests.llm.corpora import AS_IF_HUGE, Doc, corpus, docs_of, groups_by_hand, odd_docs, prose, sample_docs, words_in
 
 
@@ -61,6 +63,15 @@ def test_links_that_bypass_the_pivot_of_a_hot_bucket_and_the_exact_threshold(spa
     assert docs_of(dedup_lines(corpus(spark, docs), crowded)) == expected
 
 
+def test_shingles_are_whole_characters_of_any_width(spark):
+    draw, alphabets = random.Random(0), ["abc ", "abcdefgh é", "中文字", "😀😁", "a\x00\x7f\x80ÿ中😀"]
+    texts = ["".join(draw.choices(letters, k=length)) for letters in alphabets for length in (1, 7, 8, 9, 12, 33, 200)]
+    lines = frame(spark, "text string", [(text,) for text in texts])
+    hashed = lines.select("text", line_dedup._shingles("text", LineMatching())).collect()
+    assert {text: len(set(hashes)) for text, hashes in hashed} == {text: len(shingles(text)) for text in texts}
+    assert len({value for _, hashes in hashed for value in hashes}) == len(set().union(*map(shingles, texts)))
+
+
 def test_an_empty_corpus(spark):
     assert dedup_lines_report(corpus(spark, [])).collect() == []
 
