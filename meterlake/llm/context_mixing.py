@@ -2,7 +2,7 @@
 
 A byte is predicted bit by bit, in four steps:
 
-1. Five *hashed contexts*, the last one to four bytes and the word so far, each look up how often the bit was 0 and 1.
+1. Five *contexts*, the last one to four bytes and the word so far, each look up how often the bit was 0 and 1.
 2. Two *gated mixers* weigh those log-odds. One picks its weights by how much the longest contexts have seen, the other
    by the bits of the byte so far.
 3. An *adaptive probability map* refines their mean by what such predictions have turned out to be worth.
@@ -24,16 +24,16 @@ ship_with_tasks(__name__)
 
 SPACE, END = 0x20, 0x0A
 
-# An event is, from the top: 24 bits of the word's hash, the four bytes before, and the byte. These select the contexts.
-_CONTEXT_MASKS = np.array([[0xFF << 8], [0xFFFF << 8], [0xFFFFFF << 8], [0xFFFFFFFF << 8], [0xFFFFFF << 40]], np.uint64)
-_CONTEXTS = len(_CONTEXT_MASKS)
+# An event is, from the top: 24 bits of the word's hash, the four bytes before, and the byte. These select the byte with
+# the last one to four before it.
+_ORDER_MASKS = [256 ** (order + 1) - 1 for order in range(1, 5)]
+_HASH_SHIFT = 40
+_CONTEXTS = len(_ORDER_MASKS) + 1
 _WORD_BYTES = 32
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
-# For each bit and byte: the bits before it under a leading 1, and its counter among the 32 that its half byte shares.
+# For each bit and byte: the bits before it under a leading 1.
 _BIT, _BYTE = np.arange(8)[:, None], np.arange(256)
 _NODE = (_BYTE | 256) >> (8 - _BIT)
-_COUNTER = (np.where(_BIT < 4, _BYTE >> 4, _BYTE & 15) | 16) >> (3 - _BIT % 4)
 
 _PRIOR_COUNT = 0.25
 _LEVELS = 12
@@ -41,6 +41,7 @@ _GATES = _LEVELS**2 + 256
 _MAP_STEPS = 48
 _WEIGHTS = _CONTEXTS * _GATES
 PARAMETERS = _WEIGHTS + 8 * _MAP_STEPS
+UNTRAINED = np.where(np.arange(PARAMETERS) < _WEIGHTS, 1 / _CONTEXTS, 0)
 
 _STEP_EVENTS = 1024
 _LEARNING_RATE = 0.05
@@ -83,26 +84,84 @@ def events_in(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -> np.
     return halves.view("<i8")[start - first :, 0]
 
 
-def _counter_places(events: np.ndarray, table_bits: int) -> np.ndarray:
-    """Where the count of the bit that came is kept, by ``[context, bit, event]``. The other bit's is its neighbour."""
-    events = events.view(np.uint64)
-    tagged = events & _CONTEXT_MASKS | np.arange(_CONTEXTS, dtype=np.uint64)[:, None]
-    hashed = np.stack([tagged, tagged | events & 0xF0 | 8], axis=1) * _GOLDEN_RATIO
-    hashed = (hashed ^ hashed >> 32) * _GOLDEN_RATIO >> (64 - table_bits)
-    counters = _COUNTER.take(events.astype(np.uint8), axis=1).reshape(2, 4, -1)
-    return (hashed.view(np.int64)[:, :, None] ^ counters).reshape(_CONTEXTS, 8, -1)
+def context_keys(events: np.ndarray) -> Iterator[np.ndarray]:
+    """For each kind of context in turn, the events' keys: 56 bits that name the context, above the byte that came.
+
+    Bytes stand for themselves, under their number less one. A word is named by its hash, kept above those numbers, and
+    by its own last four bytes, so two words are confused only if they agree in both.
+    """
+    for kind, mask in enumerate(_ORDER_MASKS):
+        yield events & mask | kind << _HASH_SHIFT
+    ending = events & _ORDER_MASKS[-1]
+    for order in (3, 2, 1):
+        ending = np.where(events >> 8 * order & 0xFF == SPACE, events & _ORDER_MASKS[order - 1], ending)
+    yield ending | np.maximum(events >> _HASH_SHIFT & 0xFFFFFF, len(_ORDER_MASKS)) << _HASH_SHIFT
 
 
 def _steps(count: int) -> Iterator[slice]:
     return (slice(start, start + _STEP_EVENTS) for start in range(0, count, _STEP_EVENTS))
 
 
-def count_bits(events: np.ndarray, weights: np.ndarray, table_bits: int) -> np.ndarray:
-    """The table of counters for events that occurred ``weights`` times. Tables of different events add up."""
-    counts = np.zeros(2**table_bits)
-    for step in _steps(len(events)):
-        np.add.at(counts, _counter_places(events[step], table_bits).ravel(), np.tile(weights[step], _CONTEXTS * 8))
-    return counts
+class Counters:
+    """How often each byte followed each context, by distinct ``keys`` in order.
+
+    Bytes that begin with the same bits are neighbours, so the count of any bit is a difference of ``running`` totals.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys, self.running = keys, np.zeros(len(keys) + 1, np.int64)
+        np.cumsum(counts, dtype=np.int64, out=self.running[1:])
+
+    @classmethod
+    def summed(cls, keys: np.ndarray, counts: np.ndarray) -> "Counters":
+        """From keys in any order, which may repeat."""
+        distinct, key_at = np.unique(keys, return_inverse=True)
+        return cls(distinct, np.bincount(key_at, counts))
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The count of each key."""
+        return np.diff(self.running)
+
+    def lacking(self, contexts: np.ndarray) -> np.ndarray:
+        """Those of the contexts that have no counts here."""
+        if not len(self.keys):
+            return contexts
+        return contexts[self.keys.take(self.keys.searchsorted(contexts << 8), mode="clip") >> 8 != contexts]
+
+    def including(self, others: "Counters") -> "Counters":
+        """These counters together with those of other contexts."""
+        places = self.keys.searchsorted(others.keys)
+        return Counters(np.insert(self.keys, places, others.keys), np.insert(self.counts, places, others.counts))
+
+    def _bit_counts(self, keys: np.ndarray) -> np.ndarray:
+        """For keys in order, ``[key, 16]``: the counts of the byte's eight bits, then those of their opposites."""
+        counts = np.empty((len(keys), 16), np.float32)
+        for step in _steps(len(keys)):
+            wanted = keys[step]
+            first, end = self.keys.searchsorted(wanted[0] & ~0xFF), self.keys.searchsorted(wanted[-1] | 0xFF, "right")
+            near, running = self.keys[first:end], self.running[first:]
+            low, high = running[near.searchsorted(wanted & ~0xFF)], running[near.searchsorted(wanted | 0xFF, "right")]
+            for bit in range(8):
+                leading, both = wanted >> 7 - bit, high - low
+                middle, is_one = running[near.searchsorted((leading | 1) << 7 - bit)], leading & 1 == 1
+                low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+                counts[step, bit], counts[step, 8 + bit] = high - low, both - (high - low)
+        return counts
+
+    def in_steps(self, events: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Runs of the events, with the counts ``[context, bit, event]`` of the bit that came and of the other."""
+        distinct = (np.unique(keys, return_inverse=True) for keys in context_keys(events))
+        found = [(self._bit_counts(keys), key_at) for keys, key_at in distinct]
+        for step in _steps(len(events)):
+            counts = np.array([table.take(key_at[step], axis=0).T for table, key_at in found], order="C")
+            yield step, counts[:, :8], counts[:, 8:]
+
+
+def count_bits(events: np.ndarray, weights: np.ndarray) -> Counters:
+    """The counters of all contexts of events that occurred ``weights`` times."""
+    kinds = [Counters.summed(keys, weights) for keys in context_keys(events)]
+    return Counters.summed(np.concatenate([k.keys for k in kinds]), np.concatenate([k.counts for k in kinds]))
 
 
 def _error(log_odds: np.ndarray) -> np.ndarray:
@@ -121,17 +180,15 @@ def _cost_and_gradient(inputs: np.ndarray, mixers: np.ndarray) -> tuple[np.ndarr
 
 
 class Mixer:
-    """A table of counters with the ``parameters`` of the gated mixers and the probability map."""
+    """Counters with the ``parameters`` of the gated mixers and the probability map."""
 
-    def __init__(self, counts: np.ndarray, parameters: np.ndarray | None = None):
-        self._counts, self._table_bits = counts, len(counts).bit_length() - 1
-        untrained = np.where(np.arange(PARAMETERS) < _WEIGHTS, 1 / _CONTEXTS, 0)
-        self.parameters = (untrained if parameters is None else parameters).astype(np.float32)
+    def __init__(self, counters: Counters, parameters: np.ndarray | None = None):
+        self._counters = counters
+        self.parameters = (UNTRAINED if parameters is None else parameters).astype(np.float32)
 
-    def _predict(self, events: np.ndarray, own_count: int) -> tuple[np.ndarray, ...]:
+    def _predict(self, events: np.ndarray, came: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
         """The three predictions ``[3, bit, event]``, then the inputs, gates and map cells that they came from."""
-        places = _counter_places(events, self._table_bits)
-        came, other = self._counts.take(places) + (_PRIOR_COUNT - own_count), self._counts.take(places ^ 1)
+        came = came + _PRIOR_COUNT
         inputs = np.log(came / (other + _PRIOR_COUNT))
         seen = np.minimum(np.log(came[-2:] + other[-2:] + 1.5), _LEVELS - 1).astype(np.int64)
         gates = np.stack([seen[0] * _LEVELS + seen[1], _LEVELS**2 + _NODE.take(events.astype(np.uint8), axis=1)])
@@ -150,8 +207,8 @@ class Mixer:
         The counters already hold these events, so each is predicted as if it had occurred once less.
         """
         squares = np.zeros(PARAMETERS)
-        for step in _steps(len(events)):
-            predictions, inputs, gates, cells = self._predict(events[step], own_count=1)
+        for step, came, other in self._counters.in_steps(events):
+            predictions, inputs, gates, cells = self._predict(events[step], came - 1, other)
             errors = _error(predictions) * weights[step]
             signed = errors[2] * np.sign(predictions[0] + predictions[1])
             gradient = np.bincount(cells.ravel(), signed.ravel(), PARAMETERS)
@@ -166,8 +223,8 @@ class Mixer:
         encoded = pa.array(events).dictionary_encode()
         distinct = encoded.dictionary.to_numpy()
         predictions = np.empty((len(distinct), 8, 3), np.float32)
-        for step in _steps(len(distinct)):
-            predictions[step] = self._predict(distinct[step], own_count=0)[0].T
+        for step, came, other in self._counters.in_steps(distinct):
+            predictions[step] = self._predict(distinct[step], came, other)[0].T
         return predictions, encoded.indices.to_numpy()
 
     def code_lengths(self, data: np.ndarray, bounds: np.ndarray, window_bytes: int = SLICE_BYTES) -> np.ndarray:

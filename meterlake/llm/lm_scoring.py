@@ -1,8 +1,8 @@
 """Scoring texts by a context-mixing language model that is learned from the corpus, beside a unigram baseline.
 
-Both models read the same tokens: the words of a text with A to Z lower-cased, and one end. The corpus is read twice.
-The first pass counts all training tokens and events. From the events, shards fill the bit counters, which add up; then
-each shard trains the mixers online, and their weights are averaged. The second pass scores every text.
+Both models read the same tokens: the words of a text with A to Z lower-cased, and one end. Training counts all tokens
+and events. From the events, every context gets counters of its own; then each shard trains the mixers online, and their
+weights are averaged. For scoring, the texts are dealt into shards, each of which fetches the counters that it needs.
 """
 
 import math
@@ -12,20 +12,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import PAGES, as_pages, cut_bytes, flat_bytes, share, ship_with_tasks, slices, sum_pages
-from meterlake.llm.context_mixing import END, PARAMETERS, SPACE, Mixer, count_bits, events_in, windows
+from meterlake.llm.context_counts import ContextCounts, apply_with_counters, count_contexts
+from meterlake.llm.context_mixing import END, PARAMETERS, SPACE, UNTRAINED, Counters, Mixer, events_in, windows
 from meterlake.llm.corpus import RELEASING_SHUFFLES, indexes, settings, whole_text
 from meterlake.operators.skew import join_lookup
 from meterlake.sources.scratch import materialize, staged
 
 ship_with_tasks(__name__)
 
-TABLE_BITS = 23
 SHARD_EVENTS = 1_000_000
+SHARD_BYTES = 8_000_000
+
+# At most this many counts of frequent contexts, of 16 bytes each, are broadcast. All others are looked up by a join.
+COMMON_COUNTS = 4_000_000
 
 # At most this many frequent tokens, of at most this length, are broadcast. All others are looked up by a join.
 COMMON_TOKENS = 500_000
@@ -33,6 +36,9 @@ _COMMON_TOKEN_BYTES = 32
 
 _MAX_EVENT_PARTS = 2**16
 
+# What a row takes in a shard besides its text.
+_ROW_BYTES = 16
+
 _SCORED = "doc_id long, n_bytes long, bits double, n_tokens long, n_known long, log_counts double, rare array<binary>"
 
 # Maps A to Z to lower case and all ASCII white space to a space.
@@ -46,7 +52,7 @@ class LanguageModel:
     counts: DataFrame
     n_tokens: int
     n_distinct: int
-    counters: Broadcast
+    contexts: ContextCounts
     parameters: np.ndarray
 
 
@@ -76,7 +82,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"token": pa.nulls(len(events), pa.binary()), "event": events, "n": counts})
 
 
-def _fit_mixer(events: DataFrame, table_bits: int, shard_events: int) -> tuple[Broadcast, np.ndarray]:
+def _fit_mixer(events: DataFrame, common_counts: int, shard_events: int) -> tuple[ContextCounts, np.ndarray]:
     """The counters and parameters. Shards and their order follow from hashes, so no partitioning changes the result."""
     distinct, total = events.agg(F.count("*"), F.sum("n")).first()
     shards, n = max(math.ceil(distinct / shard_events), 1), F.col("n")
@@ -89,37 +95,30 @@ def _fit_mixer(events: DataFrame, table_bits: int, shard_events: int) -> tuple[B
         "event",
         F.floor((n + F.col("part")) / parts).cast("double").alias("weight"),
     )
-    sharded = dealt.repartitionById(shards, "shard").groupBy("shard")
-
-    def count(shard: pa.Table) -> pa.Table:
-        return pa.table(as_pages(count_bits(shard["event"].to_numpy(), shard["weight"].to_numpy(), table_bits)))
-
-    counts = sum_pages(sharded.applyInArrow(count, PAGES), (2**table_bits,)).astype(np.float32)
-    counters = share(events.sparkSession, counts)
+    contexts = count_contexts(events.select("event", "n"), shards, common_counts)
 
-    def learn(shard: pa.Table) -> pa.Table:
-        mixer, order = Mixer(counters.value), np.argsort(shard["draw"].to_numpy())
+    def learn(shard: pa.Table, counters: Counters) -> pa.Table:
+        mixer, order = Mixer(counters), np.argsort(shard["draw"].to_numpy())
         use = mixer.learn(shard["event"].to_numpy()[order], shard["weight"].to_numpy()[order])
         return pa.table(as_pages(np.stack([use * mixer.parameters, use])))
 
-    weighted, use = sum_pages(sharded.applyInArrow(learn, PAGES), (2, PARAMETERS))
-    return counters, np.divide(weighted, use, out=Mixer(counts).parameters.astype(float), where=use > 0)
+    pages = apply_with_counters(dealt, shards, contexts, lambda shard: [shard["event"].to_numpy()], learn, PAGES)
+    weighted, use = sum_pages(pages, (2, PARAMETERS))
+    return contexts, np.divide(weighted, use, out=UNTRAINED.copy(), where=use > 0)
 
 
 def train_language_model(
-    docs: DataFrame, table_bits: int = TABLE_BITS, shard_events: int = SHARD_EVENTS
+    docs: DataFrame, *, common_counts: int = COMMON_COUNTS, shard_events: int = SHARD_EVENTS
 ) -> LanguageModel:
-    """Learn from every row, repeats included. The counters take ``4 * 2 ** table_bits`` bytes, for any corpus."""
-    if not 8 <= table_bits <= 28:
-        raise ValueError("The table must have from 8 to 28 bits")
+    """Learn from every row, repeats included. All contexts are kept: ``common_counts`` changes only the cost."""
     texts = docs.select(whole_text().cast("binary").alias("text"))
     tallies = texts.mapInArrow(_tally, "token binary, event long, n long")
     totals = tallies.groupBy("token", "event").agg(F.sum("n").alias("n"))
     with settings(docs.sparkSession, RELEASING_SHUFFLES), staged(totals) as stored:
         counts = materialize(stored.where(F.isnotnull("token")).drop("event"))
-        counters, parameters = _fit_mixer(stored.where(F.isnotnull("event")), table_bits, shard_events)
+        contexts, parameters = _fit_mixer(stored.where(F.isnotnull("event")), common_counts, shard_events)
     n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-    return LanguageModel(counts, n_tokens, n_distinct, counters, parameters)
+    return LanguageModel(counts, n_tokens, n_distinct, contexts, parameters)
 
 
 def _common_tokens(counts: DataFrame, limit: int) -> pa.Table:
@@ -146,7 +145,16 @@ def _unigram_columns(data: np.ndarray, bounds: np.ndarray, common: pa.Table) ->
     }
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = COMMON_TOKENS) -> DataFrame:
+def _events_of_texts(shard: pa.Table) -> Iterator[np.ndarray]:
+    for batch in slices(shard.combine_chunks().to_batches(), "text"):
+        data, bounds = _spelled(batch["text"])
+        for start, end in windows(bounds):
+            yield pc.unique(events_in(data, bounds, start, end)).to_numpy()
+
+
+def score_texts(
+    docs: DataFrame, model: LanguageModel, common_tokens: int = COMMON_TOKENS, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``n_bytes``, ``bits_per_byte``.
 
     Both scores are log10 probabilities of the text's tokens: ``base_score`` under the add-one unigram model, ``score``
@@ -155,17 +163,22 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = COMM
     nothing knows no token and spends 8 bits on every byte.
     """
     common = share(docs.sparkSession, _common_tokens(model.counts, common_tokens))
-    counters, parameters = model.counters, model.parameters
+    parameters = model.parameters
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(counters.value, parameters)
-        for batch in slices(batches, "text"):
+    def score(shard: pa.Table, counters: Counters) -> pa.Table:
+        mixer, scores = Mixer(counters, parameters), []
+        for batch in slices(shard.combine_chunks().to_batches(), "text"):
             data, bounds = _spelled(batch["text"])
             coded = {"doc_id": batch["doc_id"], "n_bytes": np.diff(bounds), "bits": mixer.code_lengths(data, bounds)}
-            yield pa.record_batch(coded | _unigram_columns(data, bounds, common.value))
+            scores.append(pa.record_batch(coded | _unigram_columns(data, bounds, common.value)))
+        return pa.Table.from_batches(scores)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    scored = materialize(texts.mapInArrow(score, _SCORED).withColumn("row", F.monotonically_increasing_id()))
+    shards = math.ceil((texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 1) / shard_bytes)
+    dealt = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("shard"), "*")
+    coded = apply_with_counters(dealt, shards, model.contexts, _events_of_texts, score, _SCORED)
+    with settings(docs.sparkSession, RELEASING_SHUFFLES):
+        scored = materialize(coded.withColumn("row", F.monotonically_increasing_id()))
     rare = join_lookup(scored.select("row", F.explode("rare").alias("token")), model.counts, ["token"], "row")
     rest = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)

@@ -36,7 +36,7 @@ def mixers() -> tuple[Mixer, Mixer]:
     """The same counters under untrained and under trained weights."""
     data, bounds = end_to_end(prose(0, 20_000).encode())
     events, once = events_in(data, bounds, 0, len(data)).copy(), np.ones(len(data))
-    counts = count_bits(events, once, 20).astype(np.float32)
+    counts = count_bits(events, once)
     trained = Mixer(counts)
     trained.learn(events, once)
     return Mixer(counts), trained
@@ -68,7 +68,7 @@ def test_odd_rows_with_several_shards_and_most_tokens_joined(spark):
     training = [*odd_docs(), *[Doc(n, prose(n)) for n in range(10, 40)]]
     text = prose(1, 200)
     docs = [*odd_docs(), Doc(1, text), Doc(2, "".join(random.Random(0).sample(text, len(text))))]
-    model = train_language_model(corpus(spark, training).coalesce(2), table_bits=18, shard_events=8000)
+    model = train_language_model(corpus(spark, training).coalesce(2), shard_events=8000)
     scored = score_texts(corpus(spark, docs).coalesce(2), model, common_tokens=50).collect()
     assert_rows([row[:4] for row in scored], baseline_by_hand(training, docs))
     assert all(-math.inf < row.score < 0 for row in scored)
@@ -76,8 +76,49 @@ def test_odd_rows_with_several_shards_and_most_tokens_joined(spark):
     assert per_byte[1] < 2.5 and per_byte[2] > 4
 
 
+def test_every_context_has_exactly_its_own_counts():
+    def bits_of(text: bytes) -> list[tuple]:
+        before = [(b"    " + text[:place], f"{byte:08b}") for place, byte in enumerate(text)]
+        return [
+            (kind, past[-1 - kind :] if kind < 4 else past.rpartition(b" ")[2], bits[:n], bits[n] == "1")
+            for kind in range(5)
+            for n in range(8)
+            for past, bits in before
+        ]
+
+    training, text = prose(0, 1500).encode(), f"{prose(1, 300)} unseen \x00 中文".encode()
+    learned, asked = (events_in(*end_to_end(each), 0, len(each)) for each in (training, text))
+    _, came, other = zip(*count_bits(learned, np.ones(len(learned))).in_steps(asked))
+    counts = Counter(bits_of(training))
+    assert np.dstack(came).ravel().tolist() == [counts[key] for key in bits_of(text)]
+    assert np.dstack(other).ravel().tolist() == [counts[*key, not bit] for *key, bit in bits_of(text)]
+
+
+def test_unseen_contexts_read_no_counts_however_many_others_there_are(spark):
+    # Made-up noise, which has millions of bit contexts. No byte of the scored texts' letters is among them.
+    draw = random.Random(0)
+    training = [Doc(n, "".join(map(chr, draw.choices(range(33, 127), k=20_000)))) for n in range(10)]
+    docs = [Doc(n, "中" + "".join(map(chr, draw.choices(range(0x4E00, 0x9000), k=50 * n)))) for n in range(1, 5)]
+    rows = score_texts(corpus(spark, docs), train_language_model(corpus(spark, training).coalesce(2))).collect()
+    # Only a text's first byte and, in a later block, its end have a known context; those cost the same in each text.
+    beyond_even_odds = [(row.bits_per_byte - 8) * row.n_bytes for row in rows]
+    assert np.ptp(beyond_even_odds) < 1e-3
+
+
+def test_joined_contexts_score_the_same_as_broadcast_ones(spark):
+    docs = corpus(spark, [Doc(n, prose(n)) for n in range(30)]).coalesce(2)
+    training = docs.where("doc_id < 20")
+    whole = train_language_model(training, shard_events=4000)
+    expected = score_texts(docs, whole).collect()
+    assert whole.contexts.rare.isEmpty()
+    for common_counts in (0, 2000):
+        model = train_language_model(training, common_counts=common_counts, shard_events=4000)
+        assert not model.contexts.rare.isEmpty()
+        assert_rows(score_texts(docs, model, shard_bytes=6000), expected)
+
+
 def test_a_model_that_learned_from_nothing(spark):
-    model = train_language_model(corpus(spark, []), table_bits=8)
+    model = train_language_model(corpus(spark, []))
     assert score_texts(corpus(spark, []), model).collect() == []
     [row] = score_texts(corpus(spark, [Doc(1, "two words")]), model).collect()
     assert row[:4] == (1, 3, 0, 0.0) and row.bits_per_byte == pytest.approx(8)
