@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import share, ship_with_tasks
-from meterlake.llm.multi_index import MultiIndex, unit_rows
+from meterlake.llm.multi_index import TRAINED_PER_HELD_OUT, MultiIndex, unit_rows
 from meterlake.llm.tiles import SpanningForest, compare_in_tiles
 from meterlake.llm.union_find import unite, with_root
 from meterlake.operators.skew import join_lookup, with_group_values
@@ -34,7 +34,8 @@ class Search:
     """Vectors link from a cosine of ``threshold``; a link at exactly that cosine is found with ``target_recall``.
 
     The codebooks are trained on at most ``sample_rows`` distinct vectors, picked by hash. That allows a grid of
-    ``(sample_rows / 10) ** 2`` cells per label, so raise it for labels of over a hundred million vectors.
+    ``(sample_rows / 10) ** 2`` cells per label, so raise it for labels of over a hundred million vectors. A quarter
+    as many again are held out from training, to calibrate the recall.
     """
 
     threshold: float = 0.98
@@ -81,10 +82,12 @@ def _indexed(keyed: DataFrame, search: Search) -> DataFrame:
     if not largest:
         return distinct.withColumns({"cells": F.lit([0]).cast("array<long>"), "node": F.lit(0).cast("long")})
     by_hash = F.xxhash64("content", F.lit(search.seed))
-    sample = distinct.orderBy(by_hash).limit(search.sample_rows).select("embedding").toArrow()["embedding"]
+    sample_rows = search.sample_rows + search.sample_rows // TRAINED_PER_HELD_OUT
+    sample = distinct.orderBy(by_hash).limit(sample_rows).select("embedding").toArrow()["embedding"]
     # The usual length decides the grid. Other lengths are padded or cut to find cells, but verified as they are.
     width = max(int(np.median(sample.combine_chunks().value_lengths())), 2)
-    size = min(math.isqrt(largest // _ROWS_PER_CELL), len(sample) // _SAMPLE_ROWS_PER_CENTRE) + 1
+    trained = len(sample) - len(sample) // (TRAINED_PER_HELD_OUT + 1)
+    size = min(math.isqrt(largest // _ROWS_PER_CELL), trained // _SAMPLE_ROWS_PER_CENTRE) + 1
     points = unit_rows(_matrix(sample, width))
     index = share(keyed.sparkSession, MultiIndex.fit(points, size, search.threshold, search.target_recall, search.seed))
 

@@ -11,6 +11,9 @@ ship_with_tasks(__name__)
 _BLOCK_ROWS = 512
 _CALIBRATION_PAIRS = 4000
 
+# For so many sample vectors that train the codebooks, one more is held out to calibrate the margin.
+TRAINED_PER_HELD_OUT = 4
+
 # Lloyd's algorithm stops once a pass gains less than this share of the remaining error.
 _SETTLED = 0.002
 
@@ -67,19 +70,24 @@ class MultiIndex:
         """Train codebooks of up to ``size`` centres on unit vectors, and set the margin that reaches ``recall``.
 
         The margin is measured on the hardest links there can be: sample vectors paired with copies of themselves that
-        are turned, towards another sample vector, until their cosine is exactly ``threshold``.
+        are turned, towards another sample vector, until their cosine is exactly ``threshold``. Centres lie closer
+        to the vectors that trained them than to any other, so the margin must also hold on vectors that did not.
         """
         random, sample = np.random.default_rng(seed), _without_near_copies(sample, threshold)
         half = sample.shape[1] // 2
-        index = cls(_k_means(sample[:, :half], size, random), _k_means(sample[:, half:], size, random))
+        held_out, trained = np.split(random.permutation(sample), [len(sample) // (TRAINED_PER_HELD_OUT + 1)])
+        index = cls(_k_means(trained[:, :half], size, random), _k_means(trained[:, half:], size, random))
+        margins = [index._margin_for(part, threshold, recall, random) for part in (held_out, trained) if len(part)]
+        return replace(index, margin=max(margins))
 
+    def _margin_for(self, sample: np.ndarray, threshold: float, recall: float, random: np.random.Generator) -> float:
         queries, others = sample[random.integers(len(sample), size=(2, _CALIBRATION_PAIRS))]
         others = others + 1e-6 * random.standard_normal(others.shape)
         aside = unit_rows(others - queries * (queries * others).sum(axis=1, keepdims=True))
         partners = threshold * queries + np.sqrt(1 - threshold**2) * aside
         # A link is found if either end visits the other's cell.
-        needed = np.minimum(index._margin_to_reach(queries, partners), index._margin_to_reach(partners, queries))
-        return replace(index, margin=float(np.quantile(needed, recall, method="higher")))
+        needed = np.minimum(self._margin_to_reach(queries, partners), self._margin_to_reach(partners, queries))
+        return float(np.quantile(needed, recall, method="higher"))
 
     def _excess(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For both halves, how much farther each centre is than the nearest."""

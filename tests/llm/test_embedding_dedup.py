@@ -62,6 +62,15 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert_rows(measure_recall(table, search, every=1), [(2000, int(links.sum()), float(links.sum() / 2000))])
 
 
+def test_recall_holds_for_unseen_vectors_at_ten_sample_vectors_per_centre():
+    random = np.random.default_rng(3)
+    sample, unseen = np.split(unit_rows(random.standard_normal((10_000, 64))), 2)
+    index = MultiIndex.fit(sample, size=501, threshold=0.98, recall=0.995)
+    walks = map(index.traverse, (unseen, turned(unseen, 0.98, random)))
+    ones, others = (np.split(cells, np.cumsum(counts)[:-1]) for cells, counts in walks)
+    assert np.mean([one[0] in other or other[0] in one for one, other in zip(ones, others)]) > 0.99
+
+
 def test_cells_are_visited_nearest_first_up_to_the_margin():
     random = np.random.default_rng(2)
     index = MultiIndex(random.standard_normal((7, 3)), random.standard_normal((5, 4)), margin=6.0)
