@@ -11,6 +11,7 @@ behind two filters that cannot lose a link. The components are the same as if al
 Lines are identified by a 64-bit hash. Among 10^10 distinct lines, about three pairs would be mistaken for equal.
 """
 
+import math
 import random
 import string
 from contextlib import ExitStack
@@ -29,6 +30,9 @@ from meterlake.sources.scratch import materialize, staged
 # Up to this many candidates' ids, of 8 bytes each, are broadcast to fetch their texts; beyond it, lines are shuffled.
 MAX_BROADCAST_IDS = 2_000_000
 
+# More bins would be cheaper, but a short line leaves too many of them empty, and its links are missed.
+_MAX_BINS = 4
+
 _PARITY_WORDS = 16
 _HOT_BUCKET_SAMPLE = 32
 
@@ -45,7 +49,7 @@ class LineMatching:
     """Lines link if their sets of ``shingle_chars`` consecutive characters have a Jaccard similarity of ``threshold``.
 
     A signature has ``bands`` bands of ``rows_per_band`` minima. By default a pair at the threshold shares a bucket with
-    a probability of 0.98 to 0.99, and one at 0.9 with over 0.999.
+    a probability above 0.99, and one at 0.9 with over 0.999.
     """
 
     threshold: float = 0.8
@@ -56,10 +60,9 @@ class LineMatching:
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.rows_per_band, self.tile_lines) < 1:
+        sizes = self.shingle_chars, self.bands, self.rows_per_band, self.tile_lines
+        if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and all sizes positive")
-        if self.bands < self.rows_per_band:
-            raise ValueError("There must be at least as many bands as rows in each")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -100,27 +103,29 @@ def _permuted(shingle: Column, number: int, count: int, seed: int) -> Column:
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``buckets`` of each distinct line, one per band. Shingles never leave one generated loop.
+    """One row per distinct line and bin, with that bin's ``buckets``. Shingles never leave one generated loop.
 
     As in one-permutation hashing (Li et al., 2012), shingles are dealt into bins by hash, so that each updates only its
-    own bin's few minima. A band takes each of its rows from another bin, and has no bucket if all of those are empty.
+    own bin's minima. The bands are shared equally among the bins.
     """
-    wide, shingle, bands, rows = F.col("wide"), F.col("shingle"), matching.bands, matching.rows_per_band
+    wide, shingle, bins = F.col("wide"), F.col("shingle"), math.gcd(matching.bands, _MAX_BINS)
+    bands = matching.bands // bins
+    names = [f"min_{n}" for n in range(bands * matching.rows_per_band)]
     distinct = lines.groupBy("line").agg(F.first("text").alias("text")).select("line", _wide("text").alias("wide"))
     starts = distinct.withColumn("start", F.explode(_shingle_starts(wide, matching)))
     shingles = starts.select("line", _shingle(wide, F.col("start"), matching).alias("shingle"))
-    minima = shingles.groupBy("line", (F.shiftrightunsigned(shingle, 1) % bands).alias("bin")).agg(
-        *[F.min(_permuted(shingle, row, rows, matching.seed)).alias(f"min_{row}") for row in range(rows)]
+    minima = shingles.groupBy("line", F.pmod(shingle, F.lit(bins)).alias("bin")).agg(
+        *[F.min(_permuted(shingle, n, len(names), matching.seed)).alias(name) for n, name in enumerate(names)]
     )
-    picks = [" ".join(f"WHEN {(band + row) % bands} THEN min_{row}" for row in range(rows)) for band in range(bands)]
-    buckets = F.array(*[F.expr(f"bit_xor(CASE bin {pick} END)") for pick in picks])
-    return minima.groupBy("line").agg(buckets.alias("buckets"))
+    buckets = [F.xxhash64(F.lit(band), "bin", *names[band::bands]) for band in range(bands)]
+    return minima.select("line", F.array(*buckets).alias("buckets"))
 
 
 def _small_tasks(spark: SparkSession) -> dict[str, str]:
     """Settings under which the groups of ``_signatures``, looked up once per character, fit a task's fast hash map."""
     return {
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+        "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(3 * shuffle_partitions(spark)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     }
@@ -128,7 +133,7 @@ def _small_tasks(spark: SparkSession) -> dict[str, str]:
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
     """The ``bucket`` and ``line`` of all members of buckets that have several. Hot ones are salted and kept."""
-    members = signatures.select(F.explode("buckets").alias("bucket"), "line").where(F.isnotnull("bucket"))
+    members = signatures.select(F.explode("buckets").alias("bucket"), "line")
     # Which buckets count as hot changes only how rows are dealt out, so a part of the lines is enough to find them.
     is_hot = in_hot_group(members.where(F.col("line") % _HOT_BUCKET_SAMPLE == 0), ["bucket"])
     if is_hot is None:

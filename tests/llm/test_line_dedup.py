@@ -1,7 +1,9 @@
 """The lines that stay are those that comparing all pairs of lines leaves."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from meterlake.llm import line_dedup
 from meterlake.llm.line_dedup import LineMatching, dedup_lines, dedup_lines_report
@@ -72,6 +74,17 @@ def test_shingles_are_whole_characters_of_any_width(spark):
     assert len({value for _, hashes in hashed for value in hashes}) == len(set().union(*map(shingles, texts)))
 
 
+@pytest.mark.parametrize("n_shingles", [30, 50])
+def test_short_lines_at_exactly_the_threshold_share_a_bucket(spark, n_shingles):
+    draw, pairs, cut = random.Random(0), 5000, n_shingles // 10
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n_shingles + 7)) for _ in range(pairs)]
+    rows = list(enumerate([*[text[cut:] for text in texts], *[text[:-cut] for text in texts]]))
+    buckets = defaultdict(set)
+    for line, own in line_dedup._signatures(frame(spark, "line long, text string", rows), LineMatching()).collect():
+        buckets[line] |= set(own) - {None}
+    assert sum(bool(buckets[n] & buckets[pairs + n]) for n in range(pairs)) / pairs > 0.995
+
+
 def test_an_empty_corpus(spark):
     assert dedup_lines_report(corpus(spark, [])).collect() == []
 
