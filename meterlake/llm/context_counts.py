@@ -5,18 +5,17 @@ memory does not grow with the corpus, and the size of the broadcast changes no c
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import cut_bytes, flat_bytes, share, ship_with_tasks
-from meterlake.llm.context_mixing import Counters, context_keys, count_bits
+from meterlake.llm.context_mixing import Counters, context_keys, count_bits, run_starts, sorted_distinct
 from meterlake.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -36,17 +35,47 @@ def _by_shard(rows: DataFrame, shards: int) -> GroupedData:
 
 def _packed(counters: Counters) -> pa.Table:
     """Each ``context`` with its total ``n`` and its ``followers``: 64 bits for each, a count above the byte itself."""
-    contexts, starts = np.unique(counters.keys >> 8, return_index=True)
+    starts = run_starts(counters.keys >> 8)
+    contexts = counters.keys[starts] >> 8
     bounds, followers = np.append(starts, len(counters.keys)), counters.counts << 8 | counters.keys & 0xFF
     packed = cut_bytes(followers.view(np.uint8), 8 * bounds).cast(pa.binary())
     return pa.table({"context": contexts, "n": np.diff(counters.running[bounds]), "followers": packed})
 
 
-def _unpacked(rows: pa.Table) -> Counters:
-    rows = rows.sort_by("context")
+def _unpacked(rows: pa.Table, fallback: Counters | None = None) -> Counters:
+    rows = rows.select(["context", "followers"]).take(np.argsort(rows["context"].to_numpy()))
     data, bounds = flat_bytes(rows["followers"].combine_chunks())
     contexts, followers = np.repeat(rows["context"].to_numpy(), np.diff(bounds) // 8), data.view(np.int64)
-    return Counters(contexts << 8 | followers & 0xFF, followers >> 8)
+    return Counters(contexts << 8 | followers & 0xFF, followers >> 8, fallback)
+
+
+def count_events(rows: DataFrame, shards: int, events_of: Callable[[pa.Table], Iterable[np.ndarray]]) -> DataFrame:
+    """Each distinct ``event`` of the rows, with the number ``n`` of times that it occurs.
+
+    The counts of each window are dealt out by hash and shuffled as one row per shard, not one per event.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for window in events_of(pa.table(batch)):
+                events, counts = np.unique(window, return_counts=True)
+                shard = (events.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) >> 32) * np.uint64(shards) >> 32
+                order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+                shard = shard[order].astype(np.int32)
+                starts = run_starts(shard)
+                columns = {"shard": shard[starts]}
+                for name, values in (("events", events[order]), ("counts", counts[order].astype(np.int32))):
+                    bounds = values.itemsize * np.append(starts, len(values))
+                    columns[name] = cut_bytes(values.view(np.uint8), bounds).cast(pa.binary())
+                yield pa.record_batch(columns)
+
+    def add(shard: pa.Table) -> pa.Table:
+        events, counts = (flat_bytes(shard[name].combine_chunks())[0] for name in ("events", "counts"))
+        totals = Counters.summed(events.view(np.int64), counts.view(np.int32).astype(np.int64))
+        return pa.table({"event": totals.keys, "n": totals.counts})
+
+    dealt = rows.mapInArrow(deal, "shard int, events binary, counts binary")
+    return _by_shard(dealt, shards).applyInArrow(add, "event long, n long")
 
 
 def count_contexts(events: DataFrame, shards: int, common_counts: int) -> ContextCounts:
@@ -86,12 +115,14 @@ def apply_with_counters(
     common, sharded = counts.common, _by_shard(rows, shards)
 
     def ask(shard: pa.Table) -> pa.Table:
-        needed = (pc.unique(keys >> 8).to_numpy() for events in events_of(shard) for keys in context_keys(events))
-        lacking = pc.unique(np.concatenate([common.value.lacking(np.sort(contexts)) for contexts in needed]))
+        # Contexts do not depend on the byte that came.
+        pasts = (sorted_distinct(events & ~0xFF) for events in events_of(shard))
+        needed = (sorted_distinct(keys >> 8) for events in pasts for keys in context_keys(events))
+        lacking = sorted_distinct(np.concatenate([common.value.lacking(contexts) for contexts in needed]))
         return pa.table({"shard": pa.repeat(shard["shard"][0], len(lacking)), "context": lacking})
 
     def run(shard: pa.Table, fetched: pa.Table) -> pa.Table:
-        return work(shard, common.value.including(_unpacked(fetched)) if len(fetched) else common.value)
+        return work(shard, _unpacked(fetched, common.value) if len(fetched) else common.value)
 
     # A shard asks for a context once, so no key of this join has more rows than there are shards.
     fetched = sharded.applyInArrow(ask, "shard int, context long").join(counts.rare, "context")

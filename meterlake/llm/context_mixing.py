@@ -12,7 +12,7 @@ Steps 1 to 3 depend only on a byte and its contexts, which fit into one 64-bit *
 distinct event. Log-odds are always those of the bit that came; every step is odd in them, so 0 and 1 sum to one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +34,17 @@ _WORD_BYTES = 32
 # For each bit and byte: the bits before it under a leading 1.
 _BIT, _BYTE = np.arange(8)[:, None], np.arange(256)
 _NODE = (_BYTE | 256) >> (8 - _BIT)
+# For the exclusive or of two bytes: how many leading bits they share.
+_SHARED_BITS = (_BYTE >> _BIT == 0).sum(axis=0)
+
+# These change only the cost: the bytes and keys whose arrays fit the processor's cache, the followers of a context that
+# are quicker added up than searched, and the size of a memo, which takes about 100 bytes a slot.
+_RUN_BYTES, _RUN_KEYS = 2**15, 2**12
+_FEW_FOLLOWERS = 24
+_MEMO_BITS, _MAX_VOTES = 20, 100
+
+# In scoring, the counts of at most this many events are held at once.
+_PART_EVENTS = 2**18
 
 _PRIOR_COUNT = 0.25
 _LEVELS = 12
@@ -61,7 +72,15 @@ def windows(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 def events_in(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -> np.ndarray:
     """The event of each byte in a range. Before a text's start there are only spaces."""
+    events = np.empty(end - start, np.int64)
+    for run in _steps(end - start, _RUN_BYTES):
+        events[run] = _events_in_run(data, bounds, start + run.start, min(start + run.stop, end))
+    return events
+
+
+def _events_in_run(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -> np.ndarray:
     first = max(start - _WORD_BYTES - 4, 0)
+    bounds = bounds[bounds.searchsorted(first - 4) : bounds.searchsorted(end)]
     padded = np.concatenate([np.zeros(4, np.uint8), data[first:end]])
     size = end - first
     history = np.ndarray(size, ">u4", padded, strides=1).astype(np.uint32)
@@ -98,25 +117,40 @@ def context_keys(events: np.ndarray) -> Iterator[np.ndarray]:
     yield ending | np.maximum(events >> _HASH_SHIFT & 0xFFFFFF, len(_ORDER_MASKS)) << _HASH_SHIFT
 
 
-def _steps(count: int) -> Iterator[slice]:
-    return (slice(start, start + _STEP_EVENTS) for start in range(0, count, _STEP_EVENTS))
+def _steps(count: int, size: int = _STEP_EVENTS) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The places at which runs of equal values begin."""
+    is_new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    return np.flatnonzero(is_new)
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which hashes when it is asked for the values alone, and is several times slower then."""
+    values = np.sort(values)
+    return values[run_starts(values)]
 
 
 class Counters:
     """How often each byte followed each context, by distinct ``keys`` in order.
 
     Bytes that begin with the same bits are neighbours, so the count of any bit is a difference of ``running`` totals.
+    A ``fallback`` holds further contexts, none of which has a key here.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.keys, self.running = keys, np.zeros(len(keys) + 1, np.int64)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, fallback: "Counters | None" = None):
+        self.keys, self.running, self._fallback = keys, np.zeros(len(keys) + 1, np.int64), fallback
         np.cumsum(counts, dtype=np.int64, out=self.running[1:])
 
     @classmethod
     def summed(cls, keys: np.ndarray, counts: np.ndarray) -> "Counters":
         """From keys in any order, which may repeat."""
-        distinct, key_at = np.unique(keys, return_inverse=True)
-        return cls(distinct, np.bincount(key_at, counts))
+        keys, order = _sorted_with_order(keys)
+        starts = run_starts(keys)
+        return cls(keys[starts], np.add.reduceat(counts[order], starts))
 
     @property
     def counts(self) -> np.ndarray:
@@ -129,39 +163,128 @@ class Counters:
             return contexts
         return contexts[self.keys.take(self.keys.searchsorted(contexts << 8), mode="clip") >> 8 != contexts]
 
-    def including(self, others: "Counters") -> "Counters":
-        """These counters together with those of other contexts."""
-        places = self.keys.searchsorted(others.keys)
-        return Counters(np.insert(self.keys, places, others.keys), np.insert(self.counts, places, others.counts))
-
     def _bit_counts(self, keys: np.ndarray) -> np.ndarray:
         """For keys in order, ``[key, 16]``: the counts of the byte's eight bits, then those of their opposites."""
         counts = np.empty((len(keys), 16), np.float32)
-        for step in _steps(len(keys)):
-            wanted = keys[step]
-            first, end = self.keys.searchsorted(wanted[0] & ~0xFF), self.keys.searchsorted(wanted[-1] | 0xFF, "right")
-            near, running = self.keys[first:end], self.running[first:]
-            low, high = running[near.searchsorted(wanted & ~0xFF)], running[near.searchsorted(wanted | 0xFF, "right")]
+        for run in _steps(len(keys), _RUN_KEYS):
+            by_shared = self._by_shared_bits(keys[run])
+            counts[run, 8:] = by_shared[:8].T
+            for bit in range(7, 0, -1):
+                by_shared[bit] += by_shared[bit + 1]
+            counts[run, :8] = by_shared[1:].T
+        return counts
+
+    def _by_shared_bits(self, keys: np.ndarray) -> np.ndarray:
+        """For keys in order, ``[9, key]``: how often a byte followed that shares 0 to 8 leading bits with the key's."""
+        first, end = self.keys.searchsorted(keys[0] & ~0xFF), self.keys.searchsorted(keys[-1] | 0xFF, "right")
+        near, running = self.keys[first:end], self.running[first:]
+        starts, ends = near.searchsorted(keys & ~0xFF), near.searchsorted(keys | 0xFF, "right")
+        sizes = ends - starts
+        many = np.flatnonzero(sizes > _FEW_FOLLOWERS)
+
+        sizes[many] = 0
+        key_at = np.repeat(np.arange(len(keys)), sizes)
+        followers = np.arange(len(key_at)) + (ends - np.cumsum(sizes))[key_at]
+        cells = (_SHARED_BITS * len(keys))[near[followers] ^ keys[key_at]] + key_at
+        counts = np.bincount(cells, running[1:][followers] - running[followers], 9 * len(keys)).reshape(9, -1)
+
+        if len(many):
+            wanted, low, high = keys[many], running[starts[many]], running[ends[many]]
             for bit in range(8):
                 leading, both = wanted >> 7 - bit, high - low
                 middle, is_one = running[near.searchsorted((leading | 1) << 7 - bit)], leading & 1 == 1
                 low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-                counts[step, bit], counts[step, 8 + bit] = high - low, both - (high - low)
-        return counts
+                counts[bit, many] = both - (high - low)
+            counts[8, many] = high - low
+        return counts + self._fallback._by_shared_bits(keys) if self._fallback else counts
 
     def in_steps(self, events: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Runs of the events, with the counts ``[context, bit, event]`` of the bit that came and of the other."""
-        distinct = (np.unique(keys, return_inverse=True) for keys in context_keys(events))
+        distinct = (_numbered(keys) for keys in context_keys(events))
         found = [(self._bit_counts(keys), key_at) for keys, key_at in distinct]
         for step in _steps(len(events)):
             counts = np.array([table.take(key_at[step], axis=0).T for table, key_at in found], order="C")
             yield step, counts[:, :8], counts[:, 8:]
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and which of those each value is."""
+    values, order = _sorted_with_order(values)
+    starts, value_at = run_starts(values), np.empty(len(values), np.int32)
+    value_at[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(values)))
+    return values[starts], value_at
+
+
+def _sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values in order, and their former places. Small values carry those along, which beats an indirect sort."""
+    bits = len(values).bit_length()
+    if np.bitwise_or.reduce(values) >> 63 - bits:
+        order = np.argsort(values)
+        return values[order], order
+    both = values << bits | np.arange(len(values))
+    both.sort()
+    return both >> bits, both & 2**bits - 1
+
+
 def count_bits(events: np.ndarray, weights: np.ndarray) -> Counters:
     """The counters of all contexts of events that occurred ``weights`` times."""
     kinds = [Counters.summed(keys, weights) for keys in context_keys(events)]
-    return Counters.summed(np.concatenate([k.keys for k in kinds]), np.concatenate([k.counts for k in kinds]))
+    keys = np.concatenate([kind.keys for kind in kinds])
+    order = np.argsort(keys, kind="stable")
+    return Counters(keys[order], np.concatenate([kind.counts for kind in kinds])[order])
+
+
+class PredictionMemo:
+    """Keeps one model's predictions for the events that keep coming back; others are computed each time.
+
+    An event's hash picks its slot, which holds the whole event, so two are never confused. A slot gains a vote in each
+    window that uses it, and else loses one if another event wants it. Without votes it is given away.
+    """
+
+    def __init__(self, bits: int = _MEMO_BITS):
+        self._bits, self._size, self._table = bits, 2**bits, None
+
+    def _slots(self, events: np.ndarray) -> np.ndarray:
+        return (events.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - self._bits).view(np.int64)
+
+    def _allocate(self) -> None:
+        """On first use, so that a memo is sent to the workers empty."""
+        self._events, self._votes = np.zeros(self._size, np.int64), np.zeros(self._size, np.int8)
+        self._table = np.empty((2 * self._size, 8, 3), np.float32)
+        # An unused slot holds an event that belongs in another.
+        self._events[0] = 1
+
+    def _admit(self, new: np.ndarray, is_used: np.ndarray) -> None:
+        """Count a window's votes, and move the predictions of the ``new`` events that win a slot into it."""
+        self._votes += is_used & (self._votes < _MAX_VOTES)
+        slots, order = _sorted_with_order(self._slots(new))
+        starts = run_starts(slots)
+        starts = starts[~is_used[slots[starts]]]
+        slots, order = slots[starts], order[starts]
+        is_free = self._votes[slots] <= 1
+        self._votes[slots] = np.maximum(self._votes[slots] - 1, 1)
+        slots, order = slots[is_free], order[is_free]
+        for run in _steps(len(slots), _RUN_KEYS):
+            self._table[slots[run]] = self._table.take(self._size + order[run], axis=0)
+        self._events[slots] = new[order]
+
+    def look_up(self, events: np.ndarray, predict: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """A table ``[row, bit, 3]``, good until the next call, and each event's row. ``predict`` fills in new rows."""
+        if self._table is None:
+            self._allocate()
+        size, rows, is_used = self._size, np.empty(len(events), np.int32), np.zeros(self._size + 1, bool)
+        for run in _steps(len(events), _RUN_BYTES):
+            slots = self._slots(events[run])
+            slots[self._events.take(slots) != events[run]] = size
+            rows[run], is_used[slots] = slots, True
+        places = np.flatnonzero(rows == size)
+        new, new_at = _numbered(events[places])
+        rows[places] += new_at
+        if size + len(new) > len(self._table):
+            self._table = np.pad(self._table[:size], [(0, len(new)), (0, 0), (0, 0)], "empty")
+        predict(new, self._table[size : size + len(new)])
+        self._admit(new, is_used[:size])
+        return self._table, rows
 
 
 def _error(log_odds: np.ndarray) -> np.ndarray:
@@ -180,10 +303,13 @@ def _cost_and_gradient(inputs: np.ndarray, mixers: np.ndarray) -> tuple[np.ndarr
 
 
 class Mixer:
-    """Counters with the ``parameters`` of the gated mixers and the probability map."""
+    """Counters with the ``parameters`` of the gated mixers and the probability map.
+
+    Mixers that score different texts under the same finished model can share a ``memo``.
+    """
 
-    def __init__(self, counters: Counters, parameters: np.ndarray | None = None):
-        self._counters = counters
+    def __init__(self, counters: Counters, parameters: np.ndarray | None = None, memo: PredictionMemo | None = None):
+        self._counters, self._memo = counters, memo
         self.parameters = (UNTRAINED if parameters is None else parameters).astype(np.float32)
 
     def _predict(self, events: np.ndarray, came: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -218,20 +344,19 @@ class Mixer:
             self.parameters += _LEARNING_RATE * gradient / np.sqrt(squares + 1)
         return np.sqrt(squares)
 
-    def _predictions(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``[distinct event, bit, 3]``, and which of those each event is."""
-        encoded = pa.array(events).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        predictions = np.empty((len(distinct), 8, 3), np.float32)
-        for step, came, other in self._counters.in_steps(distinct):
-            predictions[step] = self._predict(distinct[step], came, other)[0].T
-        return predictions, encoded.indices.to_numpy()
+    def _predictions(self, events: np.ndarray, out: np.ndarray) -> None:
+        """Fill in ``out[event, bit, 3]``."""
+        for part in _steps(len(events), _PART_EVENTS):
+            for step, came, other in self._counters.in_steps(events[part]):
+                for column, predictions in enumerate(self._predict(events[part][step], came, other)[0]):
+                    out[part][step, :, column] = predictions.T
 
     def code_lengths(self, data: np.ndarray, bounds: np.ndarray, window_bytes: int = SLICE_BYTES) -> np.ndarray:
         """The bits that each text takes. Texts advance side by side, each updating its own last mixer every block."""
         bits, mixers = np.zeros(len(bounds) - 1), np.tile(_LAST_MIXER, (len(bounds) - 1, 1))
+        memo = self._memo or PredictionMemo()
         for start, end in windows(bounds, window_bytes):
-            predictions, event_at = self._predictions(events_in(data, bounds, start, end))
+            predictions, event_at = memo.look_up(events_in(data, bounds, start, end), self._predictions)
             inside = np.clip(bounds, start, end) - start
             lengths = np.diff(inside)
             by_length = np.argsort(lengths)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.evaluation import with_computed
-from meterlake.llm.corpus import RELEASING_SHUFFLES, document_key, indexes, settings, with_decisions
+from meterlake.llm.corpus import HASHED_TABLES, RELEASING_SHUFFLES, document_key, indexes, settings, with_decisions
 from meterlake.llm.union_find import look_up, may_be_hot, unite, with_root
 from meterlake.operators.skew import in_hot_group, join_lookup, with_group_values
 from meterlake.session import shuffle_partitions
@@ -36,13 +36,6 @@ _MAX_BINS = 4
 _PARITY_WORDS = 16
 _HOT_BUCKET_SAMPLE = 32
 
-# The working tables are keyed by hashes. No dictionary shortens those, and no later step needs them in order, so a join
-# goes by hash table wherever adaptive execution has measured that all partitions of one side are small.
-_HASHED_TABLES = {
-    "parquet.enable.dictionary": "false",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
-
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -251,7 +244,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Every ``row`` with its new ``text``, its ``n_lines`` before and the number ``n_removed``."""
     lines, positions = F.col("lines"), F.col("positions")
-    with settings(docs.sparkSession, RELEASING_SHUFFLES | _HASHED_TABLES):
+    with settings(docs.sparkSession, RELEASING_SHUFFLES | HASHED_TABLES):
         removals = _removals(docs, matching)
     decided = with_computed(with_decisions(docs, removals), lines=F.split("row.text", "\n"))
     staying = F.transform(F.array_except(indexes(F.size(lines)), positions), lambda position: lines[position])

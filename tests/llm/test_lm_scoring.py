@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from meterlake.llm.context_mixing import Mixer, count_bits, events_in
+from meterlake.llm.context_counts import count_events
+from meterlake.llm.context_mixing import Mixer, PredictionMemo, count_bits, events_in
 from meterlake.llm.lm_scoring import score_texts, train_language_model
 from meterlake.llm.queries import language_model_scores
 from tests.comparing import assert_rows
@@ -64,6 +65,53 @@ def test_a_text_scores_the_same_in_windows_of_any_size(mixers):
     assert mixers[1].code_lengths(*texts, window_bytes=300) == pytest.approx(mixers[1].code_lengths(*texts))
 
 
+def test_events_that_come_back_in_later_windows_are_not_predicted_again(mixers, monkeypatch):
+    text, predict, predicted = prose(1, 300).encode(), Mixer._predict, []
+
+    def counting(self, events, came, other):
+        predicted.extend(events)
+        return predict(self, events, came, other)
+
+    monkeypatch.setattr(Mixer, "_predict", counting)
+    mixers[1].code_lengths(*end_to_end(*[text] * 10), window_bytes=len(text))
+    assert len(predicted) < 1.1 * len(set(predicted))
+
+
+@pytest.mark.parametrize("bits", [1, 8, 16])
+def test_a_shared_memo_changes_no_score_however_crowded_it_is(bits):
+    data, bounds = end_to_end(prose(0, 2000).encode())
+    counts, memo = count_bits(events_in(data, bounds, 0, len(data)), np.ones(len(data))), PredictionMemo(bits)
+    for text in [bytes(200), *[prose(n % 4, 200).encode() for n in range(8)], bytes(200)]:
+        texts = end_to_end(text, text[::-1])
+        assert Mixer(counts, memo=memo).code_lengths(*texts).tolist() == Mixer(counts).code_lengths(*texts).tolist()
+
+
+def test_events_do_not_depend_on_where_a_long_range_is_cut():
+    texts = [b"", b"a", b"long" * 20, *[prose(n, n % 7).encode() for n in range(6000)]]
+    data, bounds = end_to_end(*texts)
+    singly = [events_in(*end_to_end(text), 0, len(text)) for text in texts]
+    assert events_in(data, bounds, 0, len(data)).tolist() == np.concatenate(singly).tolist()
+
+
+@pytest.mark.parametrize("followers", [1, 24, 25, 256])
+def test_bit_counts_are_exact_for_any_number_of_followers(followers):
+    seen = {byte: 1 + 3 * byte for byte in random.Random(0).sample(range(256), followers)}
+    [(_, came, other)] = count_bits(np.array([*seen]), np.array([*seen.values()])).in_steps(np.arange(256))
+    for bit in range(8):
+        totals = Counter(byte >> 7 - bit for byte in Counter(seen).elements())
+        assert (came[:, bit] == [totals[byte >> 7 - bit] for byte in range(256)]).all()
+        assert (other[:, bit] == [totals[byte >> 7 - bit ^ 1] for byte in range(256)]).all()
+
+
+@pytest.mark.parametrize("shards", [1, 5])
+def test_events_are_counted_exactly_across_windows_tasks_and_shards(spark, shards):
+    def events_of(rows):
+        return np.array_split((rows["id"].to_numpy() ** 2 % 101 - 50) * (2**57 + 1), 3)
+
+    counted = count_events(spark.range(0, 1000, 1, 2), shards, events_of)
+    assert_rows(counted, list(Counter((n**2 % 101 - 50) * (2**57 + 1) for n in range(1000)).items()))
+
+
 def test_odd_rows_with_several_shards_and_most_tokens_joined(spark):
     training = [*odd_docs(), *[Doc(n, prose(n)) for n in range(10, 40)]]
     text = prose(1, 200)
