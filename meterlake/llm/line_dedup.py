@@ -4,9 +4,10 @@ Equal lines are reduced to one. Each distinct line gets a signature, whose bands
 Candidates are verified by the exact Jaccard similarity of their shingle sets, union-find joins the links into
 components, and only the first line of each component stays.
 
-A bucket is never spelled out as pairs. Its members are first compared with its most frequent line, which connects a
-crowd of near copies in linear time. Then only pairs that are still in different components are considered, in tiles,
-behind two filters that cannot lose a link. The components are the same as if all pairs of each bucket were verified.
+A bucket of two is one pair; a larger one is never spelled out as pairs. Its members are first compared with its most
+frequent line, which connects a crowd of near copies in linear time. Then only pairs that are still in different
+components are considered, in tiles, behind two filters that cannot lose a link. The components are the same as if all
+pairs of each bucket were verified.
 
 Lines are identified by a 64-bit hash. Among 10^10 distinct lines, about three pairs would be mistaken for equal.
 """
@@ -14,6 +15,7 @@ Lines are identified by a 64-bit hash. Among 10^10 distinct lines, about three p
 import math
 import random
 import string
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -31,6 +33,7 @@ from meterlake.sources.scratch import materialize, staged
 MAX_BROADCAST_IDS = 2_000_000
 
 # More bins would be cheaper, but a short line leaves too many of them empty, and its links are missed.
+# This is a power of two, so that a shingle's lowest bits name its bin.
 _MAX_BINS = 4
 
 _PARITY_WORDS = 16
@@ -107,18 +110,23 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     distinct = lines.groupBy("line").agg(F.first("text").alias("text")).select("line", _wide("text").alias("wide"))
     starts = distinct.withColumn("start", F.explode(_shingle_starts(wide, matching)))
     shingles = starts.select("line", _shingle(wide, F.col("start"), matching).alias("shingle"))
-    minima = shingles.groupBy("line", F.pmod(shingle, F.lit(bins)).alias("bin")).agg(
+    minima = shingles.groupBy("line", shingle.bitwiseAND(bins - 1).alias("bin")).agg(
         *[F.min(_permuted(shingle, n, len(names), matching.seed)).alias(name) for n, name in enumerate(names)]
     )
     buckets = [F.xxhash64(F.lit(band), "bin", *names[band::bands]) for band in range(bands)]
     return minima.select("line", F.array(*buckets).alias("buckets"))
 
 
+def _flat(signatures: DataFrame, matching: LineMatching) -> DataFrame:
+    """With a column for each bucket, which is quicker to store and to read than an array."""
+    bands = range(matching.bands // math.gcd(matching.bands, _MAX_BINS))
+    return signatures.select("line", *[F.col("buckets")[band].alias(f"bucket_{band}") for band in bands])
+
+
 def _small_tasks(spark: SparkSession) -> dict[str, str]:
     """Settings under which the groups of ``_signatures``, looked up once per character, fit a task's fast hash map."""
     return {
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
-        "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(3 * shuffle_partitions(spark)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     }
@@ -126,7 +134,7 @@ def _small_tasks(spark: SparkSession) -> dict[str, str]:
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
     """The ``bucket`` and ``line`` of all members of buckets that have several. Hot ones are salted and kept."""
-    members = signatures.select(F.explode("buckets").alias("bucket"), "line")
+    members = signatures.select(F.explode(F.array(*signatures.drop("line").columns)).alias("bucket"), "line")
     # Which buckets count as hot changes only how rows are dealt out, so a part of the lines is enough to find them.
     is_hot = in_hot_group(members.where(F.col("line") % _HOT_BUCKET_SAMPLE == 0), ["bucket"])
     if is_hot is None:
@@ -147,8 +155,16 @@ def _places(lines: DataFrame, members: DataFrame) -> DataFrame:
     return marked.select("place", "line", F.when(F.col("is_wanted"), F.col("text")).alias("text"))
 
 
-def _with_sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Add each line's ``sketch``: its number of shingles, and a bitmap in which each of them has flipped one bit."""
+def _outside_lone_pairs(pairs: DataFrame) -> DataFrame:
+    """Each ``line`` of the distinct pairs, except where two lines are paired with each other and with nothing else."""
+    ends = pairs.union(pairs.select("other", "one")).toDF("line", "partner")
+    lines = ends.groupBy("line").agg(F.min("partner").alias("partner"), (F.count("*") == 1).alias("has_one"))
+    pair = Window.partitionBy(F.least("line", "partner"), F.greatest("line", "partner"))
+    return lines.withColumn("is_lone", F.count_if("has_one").over(pair) == 2).where(~F.col("is_lone")).select("line")
+
+
+def _sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``line``'s ``sketch``: its number of shingles, and a bitmap in which each of them has flipped one bit."""
     listed = with_computed(texts, shingles=_shingles("text", matching))
     shingles = listed.select("line", F.explode(F.array_distinct("shingles")).alias("shingle"))
     words = shingles.groupBy("line", (F.shiftrightunsigned("shingle", 6) % _PARITY_WORDS).alias("word")).agg(
@@ -156,7 +172,7 @@ def _with_sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
     )
     parity = [F.bit_xor(F.when(F.col("word") == n, F.col("bits")).otherwise(0)) for n in range(_PARITY_WORDS)]
     sketch = F.struct(F.sum("size").alias("size"), F.array(*parity).alias("parity"))
-    return texts.join(words.groupBy("line").agg(sketch.alias("sketch")), "line")
+    return words.groupBy("line").agg(sketch.alias("sketch"))
 
 
 def _may_link(one: Column, other: Column, threshold: float) -> Column:
@@ -170,22 +186,30 @@ def _may_link(one: Column, other: Column, threshold: float) -> Column:
 
 
 def _verified(pairs: DataFrame, sketched: DataFrame, matching: LineMatching) -> DataFrame:
-    """The distinct rows of ``pairs`` whose lines ``one`` and ``other`` reach the threshold."""
-    rows = materialize(pairs.distinct())
-    partners = ("other", "one") if may_be_hot(rows) else (None, None)
+    """The stored ``pairs`` whose lines ``one`` and ``other`` reach the threshold. A line need not have a sketch."""
+    rows, partners = pairs, ("other", "one") if may_be_hot(pairs) else (None, None)
     for side, name, partner in zip(("one", "other"), "ab", partners, strict=True):
         rows = look_up(rows, sketched.select("line", F.struct("text", "sketch")).toDF(side, name), side, partner)
-    rows = rows.where(_may_link(F.col("a.sketch"), F.col("b.sketch"), matching.threshold))
+    rows = rows.where(F.coalesce(_may_link(F.col("a.sketch"), F.col("b.sketch"), matching.threshold), F.lit(True)))
     rows = with_computed(rows, of_a=_shingles("a.text", matching), of_b=_shingles("b.text", matching))
     rows = with_computed(rows, common=F.size(F.array_intersect("of_a", "of_b")))
-    similarity = F.col("common") / (F.col("a.sketch.size") + F.col("b.sketch.size") - F.col("common"))
-    return rows.where(similarity >= matching.threshold).select(pairs.columns)
+    # Counting repeats can only lower the similarity, and most links reach the threshold even so.
+    at_least = F.col("common") / (F.size("of_a") + F.size("of_b") - F.col("common"))
+    similarity = F.col("common") / F.size(F.array_union("of_a", "of_b"))
+    return rows.where((at_least >= matching.threshold) | (similarity >= matching.threshold)).select(pairs.columns)
 
 
-def _unsettled_pairs(members: DataFrame, sketched: DataFrame, matching: LineMatching) -> DataFrame:
+def _with_totals(rows: DataFrame, key: str, member: str | None, aggregate: Callable, **values: Column) -> DataFrame:
+    """``with_group_values``, salted by ``member``; without one, a plain window that takes a single shuffle."""
+    if member:
+        return with_group_values(rows, key, member, aggregate, **values)
+    return rows.withColumns({name: aggregate(value).over(Window.partitionBy(key)) for name, value in values.items()})
+
+
+def _unsettled_pairs(members: DataFrame, sketched: DataFrame, salt: str | None, matching: LineMatching) -> DataFrame:
     """Pairs of a bucket's members in different components that pass the filters. One is always outside the pivot's."""
     counts = {"outsiders": F.col("is_outside").cast("int"), "members": F.lit(1)}
-    sized = with_group_values(members, "bucket", "line", F.sum, **counts)
+    sized = _with_totals(members, "bucket", salt, F.sum, **counts)
     sized = sized.where((F.col("outsiders") > 0) & (F.col("members") > 1))
     sized = materialize(sized.join(sketched.select("line", "sketch"), "line"))
     height, width = (F.ceil(F.col(count) / matching.tile_lines) for count in counts)
@@ -200,24 +224,36 @@ def _unsettled_pairs(members: DataFrame, sketched: DataFrame, matching: LineMatc
     is_new = (a["root"] != b["root"]) & (~b["is_outside"] | (a["line"] < b["line"]))
     met = outsiders.join(everyone, ["bucket", "row", "column"])
     pairs = met.where(is_new & _may_link(a["sketch"], b["sketch"], matching.threshold))
-    return pairs.select("a.line", "b.line", "a.root", "b.root").toDF("one", "other", "one_root", "other_root")
+    ends = F.least("a.line", "b.line"), F.greatest("a.line", "b.line")
+    return pairs.select(*ends, "a.root", "b.root").toDF("one", "other", "root", "further_root")
 
 
 def _link_lines(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The union-find forest over all verified pairs that share a bucket."""
-    sketched = materialize(_with_sketches(texts.select("line", "copies", "text"), matching))
+    ends = F.min("line").alias("one"), F.max("line").alias("other")
+    buckets = materialize(members.groupBy("bucket").agg(F.count("*").alias("size"), *ends))
+    salt = "line" if may_be_hot(buckets, "max(size)") else None
+    crowded = look_up(members, buckets.where(F.col("size") > 2).select("bucket"), "bucket", salt)
+
     # Among equally frequent lines each bucket picks another pivot, which connects more of them at this step.
     rank = F.struct("copies", F.xxhash64("bucket", "line").alias("draw"), "line")
-    counted = members.join(sketched.select("line", "copies"), "line")
-    pivoted = with_group_values(counted, "bucket", "line", F.max, best=rank).withColumn("pivot", F.col("best.line"))
+    counted = crowded.join(texts.select("line", "copies"), "line")
+    pivoted = _with_totals(counted, "bucket", salt, F.max, best=rank).withColumn("pivot", F.col("best.line"))
     others = materialize(pivoted.where(F.col("line") != F.col("pivot")).select("bucket", "line", "pivot"))
-    forest = unite(_verified(others.select("pivot", "line").toDF("one", "other"), sketched, matching))
+    with_pivots = others.select(F.least("pivot", "line"), F.greatest("pivot", "line"))
+    pairs = materialize(buckets.where(F.col("size") == 2).select("one", "other").union(with_pivots).distinct())
+
+    # A sketch costs as much as a comparison, so a lone pair is compared without. Its buckets have no further member.
+    sketches = _sketches(texts.join(_outside_lone_pairs(pairs), "line"), matching)
+    sketched = materialize(texts.select("line", "text").join(sketches, "line", "left"))
+    forest = unite(_verified(pairs, sketched, matching))
 
-    rooted = with_root(with_root(others, forest, "pivot", "pivot_root", member="line"), forest, "line")
+    rooted = with_root(with_root(others, forest, "pivot", "pivot_root", member=salt), forest, "line")
     is_outside = F.col("root") != F.col("pivot_root")
     outside = materialize(rooted.select("bucket", "line", "root", is_outside.alias("is_outside")))
-    bridges = _verified(_unsettled_pairs(outside, sketched, matching), sketched, matching)
-    return unite(bridges.select("one_root", "other_root"), forest)
+    unsettled = _unsettled_pairs(outside, sketched, salt, matching).dropDuplicates(pairs.columns)
+    bridges = _verified(materialize(unsettled.join(pairs, pairs.columns, "anti")), sketched, matching)
+    return unite(bridges.select("root", "further_root"), forest)
 
 
 def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -225,19 +261,20 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     spark, lines = docs.sparkSession, _lines(docs)
     with ExitStack() as stored:
         with settings(spark, _small_tasks(spark)):
-            signatures = stored.enter_context(staged(_signatures(lines, matching)))
+            signatures = stored.enter_context(staged(_flat(_signatures(lines, matching), matching)))
         members = materialize(_shared_buckets(signatures))
     with staged(_places(lines, members)) as places:
         copies, text = F.count("*").alias("copies"), F.first("text").alias("text")
-        distinct = places.groupBy("line").agg(F.min("place").alias("first"), copies, text)
-        contested = materialize(distinct.where((F.col("copies") > 1) | F.isnotnull("text")))
-        forest = _link_lines(members, contested.where(F.isnotnull("text")), matching)
+        texts = materialize(places.where(F.isnotnull("text")).groupBy("line").agg(copies, text))
+        forest = _link_lines(members, texts, matching)
 
-        rooted = with_root(contested.select("line", "first"), forest, "line")
-        keepers = with_group_values(rooted, "root", "line", F.min, keeper=F.col("first")).select("line", "keeper")
+        repeated = places.where(F.isnull("text")).groupBy("line").agg(copies).where(F.col("copies") > 1)
+        linked = with_root(texts.drop("text"), forest, "line")
+        contested = materialize(linked.unionByName(repeated.withColumn("root", F.col("line"))))
         member = "place" if may_be_hot(contested, "max(copies)") else None
-        judged = look_up(places.drop("text"), materialize(keepers), "line", member)
-        removed = judged.where(F.col("place") != F.col("keeper")).select("place.*")
+        rooted = materialize(look_up(places.drop("text"), contested, "line", member).select("root", "place"))
+        keepers = rooted.groupBy("root").agg(F.min("place").alias("place"))
+        removed = rooted.join(keepers, ["root", "place"], "anti").select("place.*")
         return materialize(removed.groupBy("document").agg(F.collect_set("pos").alias("positions")))
 
 

@@ -65,6 +65,29 @@ def test_links_that_bypass_the_pivot_of_a_hot_bucket_and_the_exact_threshold(spa
     assert docs_of(dedup_lines(corpus(spark, docs), crowded)) == expected
 
 
+def test_no_pair_is_verified_twice_and_lone_pairs_are_not_sketched(spark, monkeypatch):
+    verify, compared, with_sketch = line_dedup._verified, Counter(), set()
+
+    def recording(pairs, sketched, matching):
+        compared.update(frozenset((row.one, row.other)) for row in pairs.distinct().collect())
+        with_sketch.update(row.text for row in sketched.collect() if row.sketch)
+        return verify(pairs, sketched, matching)
+
+    monkeypatch.setattr(line_dedup, "_verified", recording)
+    crowd = [edited(prose(50, 60), place) for place in range(0, 60, 10)]
+    docs = [Doc(n, f"{prose(n, 60)}\n{edited(prose(n, 60), 30)}") for n in range(20)] + [Doc(50, "\n".join(crowd))]
+    assert docs_of(dedup_lines(corpus(spark, docs))) == dedup_by_hand(docs)
+    assert set(compared.values()) == {1} and with_sketch == set(crowd)
+
+
+def test_lone_pairs_that_repeat_their_shingles_meet_the_exact_threshold(spark):
+    loop, tail = "".join(map(chr, range(0x4E00, 0x4E28))), "abcdefghijk"
+    # A loop has 40 shingles however often it goes round. 40 of 50 are exactly enough, and 40 of 51 are not.
+    docs = [Doc(1, f"{loop * 9}\n{loop * 2}{tail[:10]}"), Doc(2, f"{loop[::-1] * 9}\n{loop[::-1] * 2}{tail}")]
+    left = docs_of(dedup_lines(corpus(spark, docs), LineMatching(rows_per_band=1)))
+    assert left == dedup_by_hand(docs) == Counter([Doc(1, loop * 9), docs[1]])
+
+
 def test_shingles_are_whole_characters_of_any_width(spark):
     draw, alphabets = random.Random(0), ["abc ", "abcdefgh é", "中文字", "😀😁", "a\x00\x7f\x80ÿ中😀"]
     texts = ["".join(draw.choices(letters, k=length)) for letters in alphabets for length in (1, 7, 8, 9, 12, 33, 200)]
