@@ -1,4 +1,4 @@
-"""The counters of a context-mixing model as a Spark table, with a row for every context that the corpus has.
+"""The counters of a context-mixing model as a Spark table, whose bundles hold every context that the corpus has.
 
 The most frequent contexts are broadcast. Each shard of work fetches the others that it needs by a join, so a task's
 memory does not grow with the corpus, and the size of the broadcast changes no count.
@@ -10,97 +10,130 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import cut_bytes, flat_bytes, share, ship_with_tasks
-from meterlake.llm.context_mixing import Counters, context_keys, count_bits, run_starts, sorted_distinct
+from meterlake.llm.batches import cut_bytes, share, ship_with_tasks
+from meterlake.llm.bundles import binaries_in, bundle, by_shard, deal, numbers_in
+from meterlake.llm.context_mixing import (
+    Counters,
+    count_bits,
+    distinct_contexts,
+    run_starts,
+    sorted_distinct,
+    sum_by_key,
+)
 from meterlake.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+_BUNDLES = "shard int, context binary, size binary, followers binary"
+
+# A task that looks up rare contexts takes at most about as many as this number of shards ask for.
+_SHARDS_PER_LOOKUP = 16
+
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """The ``Counters`` of the ``common`` contexts, and the table of all ``rare`` ones."""
+    """The ``Counters`` of the ``common`` contexts, and the table of all ``rare`` ones, dealt into ``shards``."""
 
     common: Broadcast
     rare: DataFrame
-
-
-def _by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    return rows.repartitionById(shards, "shard").groupBy("shard")
+    shards: int
 
 
 def _packed(counters: Counters) -> pa.Table:
-    """Each ``context`` with its total ``n`` and its ``followers``: 64 bits for each, a count above the byte itself."""
-    starts = run_starts(counters.keys >> 8)
-    contexts = counters.keys[starts] >> 8
-    bounds, followers = np.append(starts, len(counters.keys)), counters.counts << 8 | counters.keys & 0xFF
-    packed = cut_bytes(followers.view(np.uint8), 8 * bounds).cast(pa.binary())
-    return pa.table({"context": contexts, "n": np.diff(counters.running[bounds]), "followers": packed})
+    """Each ``context`` with the ``size`` in bytes of its ``followers``: 64 bits each, a count above the byte itself."""
+    starts, followers = run_starts(counters.keys >> 8), counters.counts << 8 | counters.keys & 0xFF
+    contexts, bounds = counters.keys[starts] >> 8, 8 * np.append(starts, len(followers))
+    packed = cut_bytes(followers.view(np.uint8), bounds)
+    return pa.table({"context": contexts, "size": np.diff(bounds).astype(np.int16), "followers": packed})
 
 
-def _unpacked(rows: pa.Table, fallback: Counters | None = None) -> Counters:
-    rows = rows.select(["context", "followers"]).take(np.argsort(rows["context"].to_numpy()))
-    data, bounds = flat_bytes(rows["followers"].combine_chunks())
-    contexts, followers = np.repeat(rows["context"].to_numpy(), np.diff(bounds) // 8), data.view(np.int64)
-    return Counters(contexts << 8 | followers & 0xFF, followers >> 8, fallback)
+def _unpacked(bundles: pa.Table, fallback: Counters | None = None) -> Counters:
+    keys = np.repeat(numbers_in(bundles, "context") << 8, numbers_in(bundles, "size", np.int16) // 8)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    followers = numbers_in(bundles, "followers")[order]
+    keys |= followers.astype(np.uint8)
+    followers >>= 8
+    return Counters(keys, followers, fallback)
 
 
-def count_events(rows: DataFrame, shards: int, events_of: Callable[[pa.Table], Iterable[np.ndarray]]) -> DataFrame:
+def count_events(rows: DataFrame, shards: int, events_of: Callable[[pa.Table], Iterable]) -> DataFrame:
     """Each distinct ``event`` of the rows, with the number ``n`` of times that it occurs.
 
-    The counts of each window are dealt out by hash and shuffled as one row per shard, not one per event.
+    ``events_of`` gives windows: arrays of events, or pairs of events and their counts. The counts of each window are
+    dealt out by hash and shuffled as one row per shard, not one per event.
     """
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for window in events_of(pa.table(batch)):
-                events, counts = np.unique(window, return_counts=True)
-                shard = (events.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) >> 32) * np.uint64(shards) >> 32
-                order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-                shard = shard[order].astype(np.int32)
-                starts = run_starts(shard)
-                columns = {"shard": shard[starts]}
-                for name, values in (("events", events[order]), ("counts", counts[order].astype(np.int32))):
-                    bounds = values.itemsize * np.append(starts, len(values))
-                    columns[name] = cut_bytes(values.view(np.uint8), bounds).cast(pa.binary())
-                yield pa.record_batch(columns)
+                events, counts = window if isinstance(window, tuple) else np.unique(window, return_counts=True)
+                yield from deal(pa.table({"events": events, "counts": counts}), events, shards).to_batches()
 
     def add(shard: pa.Table) -> pa.Table:
-        events, counts = (flat_bytes(shard[name].combine_chunks())[0] for name in ("events", "counts"))
-        totals = Counters.summed(events.view(np.int64), counts.view(np.int32).astype(np.int64))
-        return pa.table({"event": totals.keys, "n": totals.counts})
+        events, totals = sum_by_key(numbers_in(shard, "events"), numbers_in(shard, "counts"))
+        return pa.table({"event": events, "n": totals})
 
-    dealt = rows.mapInArrow(deal, "shard int, events binary, counts binary")
-    return _by_shard(dealt, shards).applyInArrow(add, "event long, n long")
+    dealt = rows.mapInArrow(tally, "shard int, events binary, counts binary")
+    return by_shard(dealt, shards).applyInArrow(add, "event long, n long")
 
 
 def count_contexts(events: DataFrame, shards: int, common_counts: int) -> ContextCounts:
     """Count each ``event``, seen ``n`` times, in all its contexts. At most ``common_counts`` counts are broadcast."""
 
     def count(shard: pa.Table) -> pa.Table:
-        return _packed(count_bits(shard["event"].to_numpy(), shard["n"].to_numpy())).drop_columns("n")
+        counted = _packed(count_bits(shard["event"].to_numpy(), shard["n"].to_numpy()))
+        return deal(counted, counted["context"].to_numpy(), shards)
 
     def add(shard: pa.Table) -> pa.Table:
         parts = _unpacked(shard)
-        return _packed(Counters.summed(parts.keys, parts.counts))
-
-    def dealt(rows: DataFrame, key: str) -> GroupedData:
-        return _by_shard(rows.withColumn("shard", F.pmod(F.xxhash64(F.expr(key)), F.lit(shards)).cast("int")), shards)
+        totals = Counters.summed(parts.keys, parts.counts)
+        levels = (4 * np.log2(np.add.reduceat(totals.counts, run_starts(totals.keys >> 8)))).astype(np.uint8)
+        order = np.argsort(levels, kind="stable")
+        bundles = bundle(_packed(totals).take(order), "level", levels[order])
+        return bundles.add_column(1, "shard", pa.repeat(shard["shard"][0], len(bundles)))
 
     # Events after the same four bytes share most of their contexts, so they are best counted in one shard.
-    parts = dealt(events, f"event & {0xFFFFFFFF << 8}").applyInArrow(count, "context long, followers binary")
-    contexts = materialize(dealt(parts, "context").applyInArrow(add, "context long, n long, followers binary"))
+    by_past = F.pmod(F.xxhash64(F.col("event").bitwiseAND(0xFFFFFFFF << 8)), F.lit(shards)).cast("int")
+    parts = by_shard(events.withColumn("shard", by_past), shards).applyInArrow(count, _BUNDLES)
+    contexts = materialize(by_shard(parts, shards).applyInArrow(add, f"level int, {_BUNDLES}"))
 
-    level, lowest = F.floor(4 * F.log2("n")), math.inf
+    level, lowest = F.col("level"), math.inf
     for value, size in sorted(contexts.groupBy(level).agg(F.sum(F.length("followers"))).collect(), reverse=True):
         if (common_counts := common_counts - size // 8) >= 0:
             lowest = value
-    common = share(events.sparkSession, _unpacked(contexts.where(level >= lowest).drop("n").toArrow()))
-    return ContextCounts(common, contexts.where(level < lowest).drop("n"))
+    common = share(events.sparkSession, _unpacked(contexts.where(level >= lowest).toArrow()))
+    return ContextCounts(common, contexts.where(level < lowest).drop("level"), shards)
+
+
+def _answers(requests: pa.Table, bundles: pa.Table) -> pa.Table:
+    """For each ``asker``, a bundle of those contexts that it wants and the ``bundles`` hold."""
+    contexts, sizes = numbers_in(bundles, "context"), numbers_in(bundles, "size", np.int16)
+    held = pa.table({"context": contexts, "size": sizes, "followers": binaries_in(bundles, "followers", sizes)})
+    found = pc.index_in(pa.array(numbers_in(requests, "context")), held["context"])
+    askers = np.repeat(requests["asker"].to_numpy(), pc.binary_length(requests["context"]).to_numpy() // 8)
+    return bundle(held.take(found.drop_null()), "shard", askers[np.asarray(found.is_valid())])
+
+
+def _fetch(requests: DataFrame, askers: int, counts: ContextCounts) -> DataFrame:
+    """Join the requests to the rare contexts. A shard of those is repeated if one task would get too many requests."""
+    copies = math.ceil(askers / (_SHARDS_PER_LOOKUP * counts.shards))
+    asked = requests.withColumn("copy", F.col("asker") % copies)
+    held = counts.rare.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    shard = F.col("shard") * copies + F.col("copy")
+    asked, held = (by_shard(rows.withColumn("shard", shard), counts.shards * copies) for rows in (asked, held))
+    return asked.cogroup(held).applyInArrow(_answers, _BUNDLES)
+
+
+def _loaded(common: Broadcast) -> Counters:
+    """The common counters, after making room: Arrow keeps the buffers of earlier tasks, which NumPy cannot use."""
+    pa.default_memory_pool().release_unused()
+    return common.value
 
 
 def apply_with_counters(
@@ -112,18 +145,18 @@ def apply_with_counters(
     schema: str,
 ) -> DataFrame:
     """Run ``work`` on the rows of each ``shard``, with counters that hold every context of its ``events_of``."""
-    common, sharded = counts.common, _by_shard(rows, shards)
+    common, rare_shards, sharded = counts.common, counts.shards, by_shard(rows, shards)
 
     def ask(shard: pa.Table) -> pa.Table:
-        # Contexts do not depend on the byte that came.
-        pasts = (sorted_distinct(events & ~0xFF) for events in events_of(shard))
-        needed = (sorted_distinct(keys >> 8) for events in pasts for keys in context_keys(events))
-        lacking = sorted_distinct(np.concatenate([common.value.lacking(contexts) for contexts in needed]))
-        return pa.table({"shard": pa.repeat(shard["shard"][0], len(lacking)), "context": lacking})
+        known = _loaded(common)
+        needed = (contexts for events in events_of(shard) for contexts in distinct_contexts(events))
+        lacking = sorted_distinct(np.concatenate([known.lacking(contexts) for contexts in needed]))
+        requests = deal(pa.table({"context": lacking}), lacking, rare_shards)
+        return requests.append_column("asker", pa.repeat(shard["shard"][0], len(requests)))
 
     def run(shard: pa.Table, fetched: pa.Table) -> pa.Table:
-        return work(shard, _unpacked(fetched, common.value) if len(fetched) else common.value)
+        known = _loaded(common)
+        return work(shard, _unpacked(fetched, known) if len(fetched) else known)
 
-    # A shard asks for a context once, so no key of this join has more rows than there are shards.
-    fetched = sharded.applyInArrow(ask, "shard int, context long").join(counts.rare, "context")
-    return sharded.cogroup(_by_shard(fetched.select("shard", "context", "followers"), shards)).applyInArrow(run, schema)
+    fetched = _fetch(sharded.applyInArrow(ask, "shard int, context binary, asker int"), shards, counts)
+    return sharded.cogroup(by_shard(fetched, shards)).applyInArrow(run, schema)

@@ -29,25 +29,28 @@ SPACE, END = 0x20, 0x0A
 _ORDER_MASKS = [256 ** (order + 1) - 1 for order in range(1, 5)]
 _HASH_SHIFT = 40
 _CONTEXTS = len(_ORDER_MASKS) + 1
-_WORD_BYTES = 32
+_SHORT_CONTEXTS = 3
+_OPENING_BYTES, _WORD_BYTES = 3, 32
 
-# For each bit and byte: the bits before it under a leading 1.
-_BIT, _BYTE = np.arange(8)[:, None], np.arange(256)
+# For each byte and bit: the bits before it under a leading 1.
+_BYTE, _BIT = np.arange(256)[:, None], np.arange(8)
 _NODE = (_BYTE | 256) >> (8 - _BIT)
 # For the exclusive or of two bytes: how many leading bits they share.
-_SHARED_BITS = (_BYTE >> _BIT == 0).sum(axis=0)
+_SHARED_BITS = (_BYTE >> _BIT == 0).sum(axis=1)
 
 # These change only the cost: the bytes and keys whose arrays fit the processor's cache, the followers of a context that
 # are quicker added up than searched, and the size of a memo, which takes about 100 bytes a slot.
-_RUN_BYTES, _RUN_KEYS = 2**15, 2**12
+_RUN_BYTES, _RUN_KEYS, _RECENT_BITS = 2**15, 2**12, 17
 _FEW_FOLLOWERS = 24
 _MEMO_BITS, _MAX_VOTES = 20, 100
 
-# In scoring, the counts of at most this many events are held at once.
+# The counts of at most this many events are held at once.
 _PART_EVENTS = 2**18
 
 _PRIOR_COUNT = 0.25
 _LEVELS = 12
+# For each number of times that a bit was seen: its level. Larger numbers have the last.
+_LEVEL = np.log(np.arange(np.exp(_LEVELS - 1)) + _PRIOR_COUNT + 1.5).astype(np.uint8)
 _GATES = _LEVELS**2 + 256
 _MAP_STEPS = 48
 _WEIGHTS = _CONTEXTS * _GATES
@@ -57,11 +60,17 @@ UNTRAINED = np.where(np.arange(PARAMETERS) < _WEIGHTS, 1 / _CONTEXTS, 0)
 _STEP_EVENTS = 1024
 _LEARNING_RATE = 0.05
 _BLOCK_BYTES = 128
-_LANES = 32
+_LANES = 64
 _MAX_LOG_ODDS = 20
 _LAST_MIXER = np.array([0.15, 0.15, 0.7], np.float32)
 _ONLINE_RATE, _ONLINE_STEP = 3e-4, 0.03
 
+# For |x| <= 1/2, 2^x is (x^2 + ax + b) / (x^2 - ax + b) to within 5e-7 of its size.
+_POWER_A, _POWER_B = np.float32(8.677841), np.float32(25.039114)
+# Adding this to a single-precision number rounds it to an integer, which then stands in the lowest bits of the sum.
+_ROUNDER = np.float32(1.5 * 2**23)
+_LOG2_E = np.float32(np.log2(np.e))
+
 
 def windows(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut texts that lie end to end into ranges of about ``size`` bytes, at whole blocks from a text's start."""
@@ -73,21 +82,30 @@ def windows(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
 def events_in(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -> np.ndarray:
     """The event of each byte in a range. Before a text's start there are only spaces."""
     events = np.empty(end - start, np.int64)
-    for run in _steps(end - start, _RUN_BYTES):
-        events[run] = _events_in_run(data, bounds, start + run.start, min(start + run.stop, end))
+    for run, own in zip(_steps(end - start, _RUN_BYTES), _event_runs(data, bounds, start, end), strict=True):
+        events[run] = own
     return events
 
 
-def _events_in_run(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -> np.ndarray:
-    first = max(start - _WORD_BYTES - 4, 0)
-    bounds = bounds[bounds.searchsorted(first - 4) : bounds.searchsorted(end)]
-    padded = np.concatenate([np.zeros(4, np.uint8), data[first:end]])
-    size = end - first
-    history = np.ndarray(size, ">u4", padded, strides=1).astype(np.uint32)
+def _event_runs(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
+    return (_events_in_run(data, bounds, at, min(at + _RUN_BYTES, end)) for at in range(start, end, _RUN_BYTES))
+
+
+def _histories(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -> np.ndarray:
+    """For each byte in a range, the four before it as one number."""
+    bounds = bounds[bounds.searchsorted(start - 4) : bounds.searchsorted(end)]
+    padded = np.concatenate([np.zeros(max(4 - start, 0), np.uint8), data[max(start - 4, 0) : end]])
+    history = np.ndarray(end - start, ">u4", padded, strides=1).astype(np.uint32)
     for known in range(4):
-        places, mask = bounds + (known - first), 256**known - 1
-        places = places[(places >= 0) & (places < size)]
+        places, mask = bounds + (known - start), 256**known - 1
+        places = places[(places >= 0) & (places < end - start)]
         history[places] = history[places] & mask | (SPACE * 0x01010101 & ~mask)
+    return history
+
+
+def _events_in_run(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -> np.ndarray:
+    first = max(start - _WORD_BYTES - 4, 0)
+    size, history = end - first, _histories(data, bounds, first, end)
 
     # A word's hash is the sum over its byte pairs, taken from a running sum.
     terms = (history & 0xFFFF) * np.uint32(0x9E3779B1)
@@ -98,11 +116,34 @@ def _events_in_run(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -
     words = sums - sums.take(np.maximum(word_starts, places - _WORD_BYTES, out=word_starts))
 
     halves = np.empty((size, 2), "<u4")
-    halves[:, 0] = history << 8 | padded[4:]
+    halves[:, 0] = history << 8 | data[first:end]
     halves[:, 1] = words & 0xFFFFFF00 | history >> 24
     return halves.view("<i8")[start - first :, 0]
 
 
+def opening_events(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events of a range that have a space among their last three bytes, and how often each occurs."""
+    history, taken, spellings, counts = _histories(data, bounds, start, end), False, [], []
+    for shift in range(0, 8 * _OPENING_BYTES, 8):
+        has_space = (history >> shift).astype(np.uint8) == SPACE
+        places, taken = np.flatnonzero(has_space > taken), has_space | taken
+        # The byte that came stands in for the space, so that only 32 bits are sorted.
+        swapped = history.take(places) ^ (data[start:].take(places) ^ SPACE).astype(np.uint32) << shift
+        swapped, times = np.unique(swapped, return_counts=True)
+        came = swapped >> shift & 0xFF
+        spellings.append((swapped ^ (came ^ SPACE) << shift).astype(np.int64) << 8 | came)
+        counts.append(times)
+    spelled = np.concatenate(spellings).astype(">i8").view(np.uint8)
+    return events_in(spelled, bounds[:0], 0, len(spelled))[7::8].copy(), np.concatenate(counts)
+
+
+def inner_events(data: np.ndarray, bounds: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """For a range of tokens: the events past their openings, which depend on the token alone, and the token of each."""
+    token_at = np.repeat(np.arange(len(bounds) - 1), np.diff(np.clip(bounds, start, end)))
+    places = np.flatnonzero(np.arange(start, end) - bounds[token_at] >= _OPENING_BYTES)
+    return events_in(data, bounds, start, end)[places], token_at[places]
+
+
 def context_keys(events: np.ndarray) -> Iterator[np.ndarray]:
     """For each kind of context in turn, the events' keys: 56 bits that name the context, above the byte that came.
 
@@ -111,10 +152,40 @@ def context_keys(events: np.ndarray) -> Iterator[np.ndarray]:
     """
     for kind, mask in enumerate(_ORDER_MASKS):
         yield events & mask | kind << _HASH_SHIFT
+    yield _word_keys(events)
+
+
+def _word_keys(events: np.ndarray) -> np.ndarray:
     ending = events & _ORDER_MASKS[-1]
     for order in (3, 2, 1):
         ending = np.where(events >> 8 * order & 0xFF == SPACE, events & _ORDER_MASKS[order - 1], ending)
-    yield ending | np.maximum(events >> _HASH_SHIFT & 0xFFFFFF, len(_ORDER_MASKS)) << _HASH_SHIFT
+    return ending | np.maximum(events >> _HASH_SHIFT & 0xFFFFFF, len(_ORDER_MASKS)) << _HASH_SHIFT
+
+
+def distinct_contexts(events: np.ndarray) -> Iterator[np.ndarray]:
+    """For each kind of context, those that the events have, in order. Shorter ones are cut from the longer."""
+    pasts = _thinned(events, ~0xFF)
+    yield sorted_distinct(_word_keys(pasts)) >> 8
+    for kind, mask in reversed([*enumerate(_ORDER_MASKS)]):
+        pasts = sorted_distinct(_thinned(pasts, mask))
+        yield (pasts | kind << _HASH_SHIFT) >> 8
+
+
+def _slots(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - bits).view(np.int64)
+
+
+def _thinned(values: np.ndarray, mask: int) -> np.ndarray:
+    """Each masked value at least once. Most repeats are dropped, by a table of recent values, and need no sorting."""
+    kept = [values[:1] & mask]
+    recent = np.repeat(kept[0], 2**_RECENT_BITS)
+    for run in _steps(len(values), _RUN_KEYS):
+        masked = values[run] & mask
+        slots = _slots(masked, _RECENT_BITS)
+        new = np.flatnonzero(recent.take(slots) != masked)
+        kept.append(masked.take(new))
+        recent[slots.take(new)] = kept[-1]
+    return np.concatenate(kept)
 
 
 def _steps(count: int, size: int = _STEP_EVENTS) -> Iterator[slice]:
@@ -134,6 +205,13 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    keys, order = _sorted_with_order(keys)
+    starts = run_starts(keys)
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
 class Counters:
     """How often each byte followed each context, by distinct ``keys`` in order.
 
@@ -144,13 +222,14 @@ class Counters:
     def __init__(self, keys: np.ndarray, counts: np.ndarray, fallback: "Counters | None" = None):
         self.keys, self.running, self._fallback = keys, np.zeros(len(keys) + 1, np.int64), fallback
         np.cumsum(counts, dtype=np.int64, out=self.running[1:])
+        # At the first key of each context: how many keys it has.
+        starts, self._sizes = run_starts(keys >> 8), np.zeros(len(keys) + 1, np.int16)
+        self._sizes[starts] = np.diff(starts, append=len(keys))
 
     @classmethod
     def summed(cls, keys: np.ndarray, counts: np.ndarray) -> "Counters":
         """From keys in any order, which may repeat."""
-        keys, order = _sorted_with_order(keys)
-        starts = run_starts(keys)
-        return cls(keys[starts], np.add.reduceat(counts[order], starts))
+        return cls(*sum_by_key(keys, counts))
 
     @property
     def counts(self) -> np.ndarray:
@@ -163,30 +242,30 @@ class Counters:
             return contexts
         return contexts[self.keys.take(self.keys.searchsorted(contexts << 8), mode="clip") >> 8 != contexts]
 
-    def _bit_counts(self, keys: np.ndarray) -> np.ndarray:
-        """For keys in order, ``[key, 16]``: the counts of the byte's eight bits, then those of their opposites."""
-        counts = np.empty((len(keys), 16), np.float32)
-        for run in _steps(len(keys), _RUN_KEYS):
-            by_shared = self._by_shared_bits(keys[run])
-            counts[run, 8:] = by_shared[:8].T
-            for bit in range(7, 0, -1):
-                by_shared[bit] += by_shared[bit + 1]
-            counts[run, :8] = by_shared[1:].T
-        return counts
+    def _bit_counts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For keys in order, ``[key, bit]``: the counts of the byte's eight bits, and those of their opposites."""
+        by_shared = self._by_shared_bits(keys)
+        other = by_shared[:8].T.astype(np.float32, order="C")
+        for bit in range(7, 0, -1):
+            by_shared[bit] += by_shared[bit + 1]
+        return by_shared[1:].T.astype(np.float32, order="C"), other
 
     def _by_shared_bits(self, keys: np.ndarray) -> np.ndarray:
         """For keys in order, ``[9, key]``: how often a byte followed that shares 0 to 8 leading bits with the key's."""
         first, end = self.keys.searchsorted(keys[0] & ~0xFF), self.keys.searchsorted(keys[-1] | 0xFF, "right")
+        counts = self._fallback._by_shared_bits(keys) if self._fallback else np.zeros((9, len(keys)))
+        if first == end:
+            return counts
         near, running = self.keys[first:end], self.running[first:]
-        starts, ends = near.searchsorted(keys & ~0xFF), near.searchsorted(keys | 0xFF, "right")
-        sizes = ends - starts
-        many = np.flatnonzero(sizes > _FEW_FOLLOWERS)
+        starts = near.searchsorted(keys & ~0xFF)
+        sizes = self._sizes[first:].take(starts) * (near.take(starts, mode="clip") >> 8 == keys >> 8)
+        ends, many = starts + sizes, np.flatnonzero(sizes > _FEW_FOLLOWERS)
 
         sizes[many] = 0
         key_at = np.repeat(np.arange(len(keys)), sizes)
-        followers = np.arange(len(key_at)) + (ends - np.cumsum(sizes))[key_at]
-        cells = (_SHARED_BITS * len(keys))[near[followers] ^ keys[key_at]] + key_at
-        counts = np.bincount(cells, running[1:][followers] - running[followers], 9 * len(keys)).reshape(9, -1)
+        followers = np.arange(len(key_at)) + (ends - np.cumsum(sizes)).take(key_at)
+        cells = (_SHARED_BITS * len(keys)).take(near.take(followers) ^ keys.take(key_at)) + key_at
+        np.add.at(counts.reshape(-1), cells, (running[1:].take(followers) - running.take(followers)).astype(float))
 
         if len(many):
             wanted, low, high = keys[many], running[starts[many]], running[ends[many]]
@@ -196,15 +275,28 @@ class Counters:
                 low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
                 counts[bit, many] = both - (high - low)
             counts[8, many] = high - low
-        return counts + self._fallback._by_shared_bits(keys) if self._fallback else counts
+        return counts
+
+    def in_steps(
+        self, events: np.ndarray, derive: Callable = lambda came, other: (came, other)
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Runs of the events, with the counts ``[context, bit, event]`` of the bit that came and of the other.
 
-    def in_steps(self, events: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Runs of the events, with the counts ``[context, bit, event]`` of the bit that came and of the other."""
-        distinct = (_numbered(keys) for keys in context_keys(events))
-        found = [(self._bit_counts(keys), key_at) for keys, key_at in distinct]
+        ``derive`` turns the two counts of each bit into two other values. It sees keys, not each of their events.
+        """
+        for part in _steps(len(events), _PART_EVENTS):
+            yield from self._steps_of_part(events[part], part.start, derive)
+
+    def _steps_of_part(self, events: np.ndarray, first: int, derive: Callable) -> Iterator[tuple]:
+        found = []
+        for kind, all_keys in enumerate(context_keys(events)):
+            keys, key_at = _numbered_by_hash(all_keys) if kind < _SHORT_CONTEXTS else _numbered(all_keys)
+            runs = (derive(*self._bit_counts(keys[run])) for run in _steps(len(keys), _RUN_KEYS))
+            found.append(([np.concatenate(parts) for parts in zip(*runs)], key_at))
         for step in _steps(len(events)):
-            counts = np.array([table.take(key_at[step], axis=0).T for table, key_at in found], order="C")
-            yield step, counts[:, :8], counts[:, 8:]
+            taken = ([table.take(key_at[step], axis=0) for table in tables] for tables, key_at in found)
+            values = (np.array(by_context).transpose(0, 2, 1) for by_context in zip(*taken))
+            yield slice(first + step.start, first + step.stop), *values
 
 
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -215,6 +307,13 @@ def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], value_at
 
 
+def _numbered_by_hash(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_numbered``, and quicker where few of the values are distinct."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct, places = _numbered(encoded.dictionary.to_numpy())
+    return distinct, places.take(encoded.indices.to_numpy())
+
+
 def _sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values in order, and their former places. Small values carry those along, which beats an indirect sort."""
     bits = len(values).bit_length()
@@ -244,20 +343,17 @@ class PredictionMemo:
     def __init__(self, bits: int = _MEMO_BITS):
         self._bits, self._size, self._table = bits, 2**bits, None
 
-    def _slots(self, events: np.ndarray) -> np.ndarray:
-        return (events.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - self._bits).view(np.int64)
-
     def _allocate(self) -> None:
         """On first use, so that a memo is sent to the workers empty."""
         self._events, self._votes = np.zeros(self._size, np.int64), np.zeros(self._size, np.int8)
-        self._table = np.empty((2 * self._size, 8, 3), np.float32)
+        self._table = np.empty((2 * self._size, 3, 8), np.float32)
         # An unused slot holds an event that belongs in another.
         self._events[0] = 1
 
     def _admit(self, new: np.ndarray, is_used: np.ndarray) -> None:
         """Count a window's votes, and move the predictions of the ``new`` events that win a slot into it."""
         self._votes += is_used & (self._votes < _MAX_VOTES)
-        slots, order = _sorted_with_order(self._slots(new))
+        slots, order = _sorted_with_order(_slots(new, self._bits))
         starts = run_starts(slots)
         starts = starts[~is_used[slots[starts]]]
         slots, order = slots[starts], order[starts]
@@ -268,23 +364,35 @@ class PredictionMemo:
             self._table[slots[run]] = self._table.take(self._size + order[run], axis=0)
         self._events[slots] = new[order]
 
-    def look_up(self, events: np.ndarray, predict: Callable) -> tuple[np.ndarray, np.ndarray]:
-        """A table ``[row, bit, 3]``, good until the next call, and each event's row. ``predict`` fills in new rows."""
-        if self._table is None:
+    @property
+    def is_empty(self) -> bool:
+        """Whether nothing has been looked up yet."""
+        return self._table is None
+
+    def look_up(self, runs: Iterator[np.ndarray], rows: np.ndarray, predict: Callable) -> np.ndarray:
+        """A table ``[row, 3, bit]``, good until the next call, in which ``predict`` fills in what is new.
+
+        The row of each event in the ``runs`` is written to ``rows``.
+        """
+        if self.is_empty:
             self._allocate()
-        size, rows, is_used = self._size, np.empty(len(events), np.int32), np.zeros(self._size + 1, bool)
-        for run in _steps(len(events), _RUN_BYTES):
-            slots = self._slots(events[run])
-            slots[self._events.take(slots) != events[run]] = size
-            rows[run], is_used[slots] = slots, True
-        places = np.flatnonzero(rows == size)
-        new, new_at = _numbered(events[places])
-        rows[places] += new_at
+        size, is_used, done = self._size, np.zeros(self._size + 1, bool), 0
+        missed = [np.empty(0, np.int64)]
+        for events in runs:
+            slots = _slots(events, self._bits)
+            places = np.flatnonzero(self._events.take(slots) != events)
+            missed.append(events.take(places))
+            slots[places] = size
+            rows[done : done + len(events)], is_used[slots] = slots, True
+            done += len(events)
+        missed = np.concatenate(missed)
+        new, new_at = _numbered(missed)
+        rows[np.flatnonzero(rows[:done] == size)] += new_at
         if size + len(new) > len(self._table):
             self._table = np.pad(self._table[:size], [(0, len(new)), (0, 0), (0, 0)], "empty")
         predict(new, self._table[size : size + len(new)])
         self._admit(new, is_used[:size])
-        return self._table, rows
+        return self._table
 
 
 def _error(log_odds: np.ndarray) -> np.ndarray:
@@ -292,14 +400,62 @@ def _error(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 - 0.5 * np.tanh(0.5 * log_odds)
 
 
+def _inputs_and_levels(came: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the mixers take from the counts of a bit: its log-odds, and the level of how often it was seen."""
+    inputs = np.log((came + _PRIOR_COUNT) / (other + _PRIOR_COUNT))
+    return inputs, _LEVEL.take((came + other).astype(np.int64), mode="clip")
+
+
+def _probabilities(against: np.ndarray) -> np.ndarray:
+    """``1 / (1 + 2**against)`` in single precision, overwriting ``against``.
+
+    It takes only sums, products and one division, which NumPy vectorizes on every processor, unlike ``np.exp``.
+    """
+    whole = against + _ROUNDER
+    even = whole - _ROUNDER
+    fraction = np.subtract(against, even, out=against)
+    np.square(fraction, out=even)
+    even += _POWER_B
+    odd = np.multiply(fraction, _POWER_A, out=fraction)
+    below, above = even - odd, np.add(even, odd, out=even)
+    exponents = whole.view(np.int32)
+    exponents <<= 23
+    exponents += above.view(np.int32)
+    return np.divide(below, np.add(exponents.view(np.float32), below, out=above), out=below)
+
+
 def _cost_and_gradient(inputs: np.ndarray, mixers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What the predictions ``[text, bit, 3]`` cost, in bits, under each text's mixer, and which way it should move."""
-    inverse = (inputs @ -mixers[:, :, None])[:, :, 0]
-    np.exp(np.minimum(inverse, _MAX_LOG_ODDS, out=inverse), out=inverse)
-    inverse += 1
-    # Four inverse probabilities can be multiplied without overflow, which spares three logarithms.
-    cost = np.log2(inverse.reshape(len(inverse), 4, -1).prod(axis=1)).sum(axis=1, dtype=float)
-    return cost, ((1 - 1 / inverse)[:, None] @ inputs)[:, 0]
+    """What the predictions ``[text, 3, bit]`` cost, in bits, under each text's mixer, and which way it should move."""
+    against, limit = np.einsum("tk,tkb->tb", mixers * -_LOG2_E, inputs), _MAX_LOG_ODDS * _LOG2_E
+    came = _probabilities(against.clip(-limit, limit, out=against))
+    # Four probabilities can be multiplied without underflow, and 32 in double precision. They then share a logarithm.
+    products = came.reshape(len(came), 4, 8, -1).prod(axis=1).astype(float).prod(axis=1)
+    return -np.log2(products).sum(axis=1), (inputs @ np.subtract(1, came, out=came)[:, :, None])[:, :, 0]
+
+
+def _read(
+    predictions: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, mixers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For texts from the longest down, whose bytes have those ``rows`` of the predictions: their bits and mixers.
+
+    The ``rows`` go on for a block beyond the last byte, and are overwritten.
+    """
+    thirds, third = predictions.reshape(-1, 8), np.arange(3, dtype=np.int32).repeat(_BLOCK_BYTES)
+    blocks = np.lib.stride_tricks.sliding_window_view(np.multiply(rows, 3, out=rows), _BLOCK_BYTES)
+    bits, gradients = np.zeros(len(starts)), np.empty_like(mixers)
+    offsets = np.arange(0, lengths[0] + _BLOCK_BYTES, _BLOCK_BYTES)
+    for done, (reading, going_on) in zip(offsets, pairwise(np.searchsorted(-lengths, -offsets).tolist())):
+        for first in range(0, reading, _LANES):
+            lanes = slice(first, min(first + _LANES, reading))
+            places = blocks[(starts[lanes] + done).repeat(3)].reshape(-1, len(third)) + third
+            inputs = thirds.take(places, axis=0, mode="clip").reshape(len(places), 3, -1)
+            for text in range(max(first, going_on), lanes.stop):
+                inputs[text - first, :, 8 * (lengths[text] - done) :] = 0
+            cost, gradients[lanes] = _cost_and_gradient(inputs, mixers[lanes])
+            bits[lanes] += cost
+        mixers[:reading] += (_ONLINE_RATE * gradients[:reading]).clip(-_ONLINE_STEP, _ONLINE_STEP)
+    # Bytes beyond a text's end had even odds: they taught nothing and cost 8 bits.
+    return bits - 8 * (-lengths % _BLOCK_BYTES), mixers
 
 
 class Mixer:
@@ -312,20 +468,17 @@ class Mixer:
         self._counters, self._memo = counters, memo
         self.parameters = (UNTRAINED if parameters is None else parameters).astype(np.float32)
 
-    def _predict(self, events: np.ndarray, came: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The three predictions ``[3, bit, event]``, then the inputs, gates and map cells that they came from."""
-        came = came + _PRIOR_COUNT
-        inputs = np.log(came / (other + _PRIOR_COUNT))
-        seen = np.minimum(np.log(came[-2:] + other[-2:] + 1.5), _LEVELS - 1).astype(np.int64)
-        gates = np.stack([seen[0] * _LEVELS + seen[1], _LEVELS**2 + _NODE.take(events.astype(np.uint8), axis=1)])
-
-        predictions = np.zeros((3, 8, len(events)), np.float32)
+    def _predict(self, events: np.ndarray, inputs: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The three predictions ``[3, event, bit]``, then the first mixer's gates and the map cells they came from."""
+        gates, came = (levels[-2].T * _LEVELS + levels[-1].T).astype(np.int64), events & 0xFF
+        predictions = np.zeros((3, len(events), 8), np.float32)
         for weights, log_odds in zip(self.parameters[:_WEIGHTS].reshape(_CONTEXTS, _GATES), inputs, strict=True):
-            predictions[:2] += weights.take(gates) * log_odds
+            predictions[0] += weights.take(gates) * log_odds.T
+            predictions[1] += weights[_LEVELS**2 :].take(_NODE).take(came, axis=0) * log_odds.T
         mean = (predictions[0] + predictions[1]) / 2
         cells = _WEIGHTS + _BIT * _MAP_STEPS + np.minimum(np.abs(mean) * 3, _MAP_STEPS - 1).astype(np.int64)
         predictions[2] = mean + np.sign(mean) * self.parameters.take(cells)
-        return predictions, inputs, gates, cells
+        return predictions, gates, cells
 
     def learn(self, events: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Predict the events in turn and follow the gradient after each step (AdaGrad). Returns each parameter's use.
@@ -333,41 +486,35 @@ class Mixer:
         The counters already hold these events, so each is predicted as if it had occurred once less.
         """
         squares = np.zeros(PARAMETERS)
-        for step, came, other in self._counters.in_steps(events):
-            predictions, inputs, gates, cells = self._predict(events[step], came - 1, other)
-            errors = _error(predictions) * weights[step]
+        for step, *seen in self._counters.in_steps(events, lambda came, other: _inputs_and_levels(came - 1, other)):
+            predictions, gates, cells = self._predict(events[step], *seen)
+            gates = np.stack([gates, _LEVELS**2 + _NODE.take(events[step] & 0xFF, axis=0)])
+            errors = _error(predictions) * weights[step].repeat(8).reshape(-1, 8)
             signed = errors[2] * np.sign(predictions[0] + predictions[1])
             gradient = np.bincount(cells.ravel(), signed.ravel(), PARAMETERS)
-            by_gate = [np.bincount(gates.ravel(), (errors[:2] * log_odds).ravel(), _GATES) for log_odds in inputs]
+            by_gate = [np.bincount(gates.ravel(), (errors[:2] * log_odds.T).ravel(), _GATES) for log_odds in seen[0]]
             gradient[:_WEIGHTS] = np.ravel(by_gate)
             squares += gradient**2
             self.parameters += _LEARNING_RATE * gradient / np.sqrt(squares + 1)
         return np.sqrt(squares)
 
     def _predictions(self, events: np.ndarray, out: np.ndarray) -> None:
-        """Fill in ``out[event, bit, 3]``."""
-        for part in _steps(len(events), _PART_EVENTS):
-            for step, came, other in self._counters.in_steps(events[part]):
-                for column, predictions in enumerate(self._predict(events[part][step], came, other)[0]):
-                    out[part][step, :, column] = predictions.T
+        """Fill in ``out[event, 3, bit]``."""
+        for step, inputs, levels in self._counters.in_steps(events, _inputs_and_levels):
+            out[step] = self._predict(events[step], inputs, levels)[0].transpose(1, 0, 2)
 
     def code_lengths(self, data: np.ndarray, bounds: np.ndarray, window_bytes: int = SLICE_BYTES) -> np.ndarray:
         """The bits that each text takes. Texts advance side by side, each updating its own last mixer every block."""
         bits, mixers = np.zeros(len(bounds) - 1), np.tile(_LAST_MIXER, (len(bounds) - 1, 1))
         memo = self._memo or PredictionMemo()
         for start, end in windows(bounds, window_bytes):
-            predictions, event_at = memo.look_up(events_in(data, bounds, start, end), self._predictions)
+            rows = np.zeros(end - start + _BLOCK_BYTES, np.int32)
+            if memo.is_empty:
+                # Meeting the frequent events first spares the memory to sort all their occurrences.
+                memo.look_up(_event_runs(data, bounds, start, start + (end - start) // 4), rows, self._predictions)
+            predictions = memo.look_up(_event_runs(data, bounds, start, end), rows, self._predictions)
             inside = np.clip(bounds, start, end) - start
-            lengths = np.diff(inside)
-            by_length = np.argsort(lengths)
-            for lanes in np.split(by_length, range(_LANES, len(by_length), _LANES)):
-                for done in range(0, lengths[lanes[-1]], _BLOCK_BYTES):
-                    lanes, offsets = lanes[lengths[lanes] > done], done + np.arange(_BLOCK_BYTES)
-                    inputs = predictions.take(event_at.take(inside[lanes, None] + offsets, mode="clip"), axis=0)
-                    beyond = offsets >= lengths[lanes, None]
-                    inputs[beyond] = 0
-                    cost, gradient = _cost_and_gradient(inputs.reshape(len(lanes), -1, 3), mixers[lanes])
-                    # Bytes beyond a text's end have even odds: they teach nothing and cost 8 bits.
-                    bits[lanes] += cost - 8 * beyond.sum(axis=1)
-                    mixers[lanes] += np.clip(_ONLINE_RATE * gradient, -_ONLINE_STEP, _ONLINE_STEP)
+            texts = np.argsort(-np.diff(inside))
+            costs, mixers[texts] = _read(predictions, rows, inside[texts], np.diff(inside)[texts], mixers[texts])
+            bits[texts] += costs
         return bits

@@ -6,9 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from meterlake.llm.context_counts import count_events
+from meterlake.llm import context_counts, context_mixing, lm_scoring
+from meterlake.llm.context_counts import apply_with_counters, count_contexts, count_events
 from meterlake.llm.context_mixing import Mixer, PredictionMemo, count_bits, events_in
 from meterlake.llm.lm_scoring import score_texts, train_language_model
 from meterlake.llm.queries import language_model_scores
@@ -165,6 +167,66 @@ def test_joined_contexts_score_the_same_as_broadcast_ones(spark):
         assert_rows(score_texts(docs, model, shard_bytes=6000), expected)
 
 
+def test_rare_contexts_are_stored_in_few_rows_and_all_come_back(spark, monkeypatch):
+    events = np.arange(6000) * (2**41 + 2**20 + 77)
+    rows = spark.createDataFrame(pa.table({"event": events, "n": 1 + events % 9}))
+    counts = count_contexts(rows, shards=2, common_counts=0)
+    assert counts.rare.count() < 100
+
+    def totals(shard, counters):
+        steps = counters.in_steps(shard["event"].to_numpy())
+        seen = np.concatenate([(came + 2 * other).sum(axis=(0, 1)) for _, came, other in steps])
+        return pa.table({"event": shard["event"], "seen": seen.astype(np.int64)})
+
+    monkeypatch.setattr(context_counts, "_SHARDS_PER_LOOKUP", 1)
+    dealt = rows.selectExpr("cast(event % 7 as int) as shard", "event")
+    schema = "event long, seen long"
+    found = apply_with_counters(dealt, 7, counts, lambda shard: [shard["event"].to_numpy()], totals, schema)
+    expected = totals(pa.table({"event": events}), count_bits(events, 1 + events % 9))
+    assert sorted(found.collect()) == list(zip(*expected.to_pydict().values()))
+
+
+def test_events_counted_through_tokens_are_those_of_the_texts(spark):
+    words = ["a", "ab", "abc", "abcd", "\x00", "中文", "long" * 20]
+    mixed = [" ".join(random.Random(n).choices(words, k=n % 9)) for n in range(200)]
+    table = pa.table({"text": [text.encode() for text in [*mixed, *(doc.text or "" for doc in odd_docs())]]})
+    texts = spark.createDataFrame(table).repartition(2)
+    counted = lm_scoring._count_all_events(texts, lm_scoring._count_tokens(texts, 3))
+    expected = Counter(np.concatenate([*lm_scoring._events_of_texts(table)]).tolist())
+    assert sorted(counted.collect()) == sorted(expected.items())
+
+
+def test_opening_events_do_not_depend_on_where_a_range_is_cut():
+    data, bounds = end_to_end(b"a", b"", b"a b ", prose(1, 80).encode())
+    parts = Counter()
+    for start in range(0, len(data), 3):
+        parts.update(dict(zip(*context_mixing.opening_events(data, bounds, start, min(start + 3, len(data))))))
+    assert parts == dict(zip(*context_mixing.opening_events(data, bounds, 0, len(data))))
+
+
+def test_no_context_is_lost_when_repeats_are_dropped():
+    draw = np.random.default_rng(0)
+    events = draw.choice(np.append(draw.integers(-(2**63), 2**63, 200_000), [0] * 50), 500_000)
+    found = np.sort(np.concatenate([*context_mixing.distinct_contexts(events)]))
+    assert np.array_equal(found, np.unique(np.concatenate([*context_mixing.context_keys(events)]) >> 8))
+
+
+def test_tokens_with_the_same_hash_do_not_share_a_count(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_token_hashes", lambda tokens: np.zeros(len(tokens), np.uint64))
+    common = lm_scoring._indexed(pa.table({"token": [b"a ", b"b "], "n": [5, 7]}))
+    assert lm_scoring._common_counts(pa.array([b"c ", b"a ", b"b "]), common).tolist() == [0, 5, 0]
+
+
+@pytest.mark.parametrize("centre, spread", [(0, 0.1), (0, 15), (4, 3), (-50, 1)])
+def test_costs_and_gradients_agree_with_double_precision(centre, spread):
+    draw = np.random.default_rng(0)
+    inputs, weights = draw.normal(centre, spread, (5, 3, 1024)), draw.uniform(0.2, 0.8, (5, 3))
+    cost, gradient = context_mixing._cost_and_gradient(inputs.astype(np.float32), weights.astype(np.float32))
+    came = 1 / (1 + np.exp(np.minimum(-(weights[:, :, None] * inputs).sum(axis=1), 20)))
+    assert cost == pytest.approx(-np.log2(came).sum(axis=1), rel=1e-6)
+    assert gradient == pytest.approx((inputs * (1 - came[:, None])).sum(axis=2), rel=1e-5, abs=1e-3)
+
+
 def test_a_model_that_learned_from_nothing(spark):
     model = train_language_model(corpus(spark, []))
     assert score_texts(corpus(spark, []), model).collect() == []
