@@ -4,11 +4,13 @@ Items that go the same way are stored and shuffled as a *bundle*: one row, whose
 to end.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from meterlake.llm.batches import cut_bytes, flat_bytes, ship_with_tasks
+from meterlake.llm.batches import cut_bytes, flat_bytes, in_small_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -30,15 +32,30 @@ def bundle(rows: pa.Table, key: str, groups: np.ndarray) -> pa.Table:
             data, offsets = flat_bytes(values.combine_chunks())
             cuts = offsets[bounds]
         bundles[name] = cut_bytes(data, cuts).cast(pa.binary())
-    return pa.table(bundles)
+    return in_small_batches(pa.table(bundles))
+
+
+def _bundle_shards(rows: pa.Table, shard: np.ndarray) -> pa.Table:
+    shard = shard.astype(np.min_scalar_type(shard.max(initial=0)))
+    order = np.argsort(shard, kind="stable")
+    return bundle(rows.take(order), "shard", shard[order])
 
 
 def deal(rows: pa.Table, keys: np.ndarray, shards: int) -> pa.Table:
     """The rows as one bundle per ``shard``, which follows from a hash of their 64-bit ``keys``."""
     shard = (keys.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) >> 32) * np.uint64(shards) >> 32
-    shard = shard.astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    return bundle(rows.take(order), "shard", shard[order])
+    return _bundle_shards(rows, shard)
+
+
+def bundled(rows: DataFrame) -> DataFrame:
+    """Rows of non-null integers as bundles by their ``shard``, so that grouping need not sort a row for each."""
+    columns = [name for name in rows.columns if name != "shard"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _bundle_shards(pa.table(batch.select(columns)), batch["shard"].to_numpy()).to_batches()
+
+    return rows.mapInArrow(pack, ", ".join(["shard int", *(f"{name} binary" for name in columns)]))
 
 
 def numbers_in(bundles: pa.Table, column: str, dtype: type = np.int64) -> np.ndarray:

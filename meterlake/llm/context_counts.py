@@ -15,8 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import cut_bytes, share, ship_with_tasks
-from meterlake.llm.bundles import binaries_in, bundle, by_shard, deal, numbers_in
+from meterlake.llm.batches import cut_bytes, release_memory, share, ship_with_tasks
+from meterlake.llm.bundles import binaries_in, bundle, bundled, by_shard, deal, numbers_in
 from meterlake.llm.context_mixing import (
     Counters,
     count_bits,
@@ -57,6 +57,8 @@ def _unpacked(bundles: pa.Table, fallback: Counters | None = None) -> Counters:
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     followers = numbers_in(bundles, "followers")[order]
+    del order
+    release_memory()
     keys |= followers.astype(np.uint8)
     followers >>= 8
     return Counters(keys, followers, fallback)
@@ -87,10 +89,12 @@ def count_contexts(events: DataFrame, shards: int, common_counts: int) -> Contex
     """Count each ``event``, seen ``n`` times, in all its contexts. At most ``common_counts`` counts are broadcast."""
 
     def count(shard: pa.Table) -> pa.Table:
-        counted = _packed(count_bits(shard["event"].to_numpy(), shard["n"].to_numpy()))
+        release_memory()
+        counted = _packed(count_bits(numbers_in(shard, "event"), numbers_in(shard, "n")))
         return deal(counted, counted["context"].to_numpy(), shards)
 
     def add(shard: pa.Table) -> pa.Table:
+        release_memory()
         parts = _unpacked(shard)
         totals = Counters.summed(parts.keys, parts.counts)
         levels = (4 * np.log2(np.add.reduceat(totals.counts, run_starts(totals.keys >> 8)))).astype(np.uint8)
@@ -100,7 +104,8 @@ def count_contexts(events: DataFrame, shards: int, common_counts: int) -> Contex
 
     # Events after the same four bytes share most of their contexts, so they are best counted in one shard.
     by_past = F.pmod(F.xxhash64(F.col("event").bitwiseAND(0xFFFFFFFF << 8)), F.lit(shards)).cast("int")
-    parts = by_shard(events.withColumn("shard", by_past), shards).applyInArrow(count, _BUNDLES)
+    dealt = bundled(events.select(by_past.alias("shard"), F.col("event").cast("long"), F.col("n").cast("long")))
+    parts = by_shard(dealt, shards).applyInArrow(count, _BUNDLES)
     contexts = materialize(by_shard(parts, shards).applyInArrow(add, f"level int, {_BUNDLES}"))
 
     level, lowest = F.col("level"), math.inf
@@ -108,11 +113,13 @@ def count_contexts(events: DataFrame, shards: int, common_counts: int) -> Contex
         if (common_counts := common_counts - size // 8) >= 0:
             lowest = value
     common = share(events.sparkSession, _unpacked(contexts.where(level >= lowest).toArrow()))
+    release_memory()
     return ContextCounts(common, contexts.where(level < lowest).drop("level"), shards)
 
 
 def _answers(requests: pa.Table, bundles: pa.Table) -> pa.Table:
     """For each ``asker``, a bundle of those contexts that it wants and the ``bundles`` hold."""
+    release_memory()
     contexts, sizes = numbers_in(bundles, "context"), numbers_in(bundles, "size", np.int16)
     held = pa.table({"context": contexts, "size": sizes, "followers": binaries_in(bundles, "followers", sizes)})
     found = pc.index_in(pa.array(numbers_in(requests, "context")), held["context"])
@@ -131,8 +138,8 @@ def _fetch(requests: DataFrame, askers: int, counts: ContextCounts) -> DataFrame
 
 
 def _loaded(common: Broadcast) -> Counters:
-    """The common counters, after making room: Arrow keeps the buffers of earlier tasks, which NumPy cannot use."""
-    pa.default_memory_pool().release_unused()
+    """The common counters, after making room for them."""
+    release_memory()
     return common.value
 
 

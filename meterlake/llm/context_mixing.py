@@ -42,10 +42,16 @@ _SHARED_BITS = (_BYTE >> _BIT == 0).sum(axis=1)
 # are quicker added up than searched, and the size of a memo, which takes about 100 bytes a slot.
 _RUN_BYTES, _RUN_KEYS, _RECENT_BITS = 2**15, 2**12, 17
 _FEW_FOLLOWERS = 24
-_MEMO_BITS, _MAX_VOTES = 20, 100
+_MEMO_BITS, _MAX_VOTES = 19, 100
+
+# A run that is cut at whole blocks, or that takes in the end of the texts, can be longer than the others.
+_LONGEST_RUN = 2 * _RUN_BYTES
+
+# A window of text ends once the memo lacks this many of its events, so that unusual text needs no more memory.
+_MAX_MISSES = 400_000
 
 # The counts of at most this many events are held at once.
-_PART_EVENTS = 2**18
+_PART_EVENTS = 2**16
 
 _PRIOR_COUNT = 0.25
 _LEVELS = 12
@@ -346,7 +352,7 @@ class PredictionMemo:
     def _allocate(self) -> None:
         """On first use, so that a memo is sent to the workers empty."""
         self._events, self._votes = np.zeros(self._size, np.int64), np.zeros(self._size, np.int8)
-        self._table = np.empty((2 * self._size, 3, 8), np.float32)
+        self._table = np.empty((self._size + _MAX_MISSES + _LONGEST_RUN, 3, 8), np.float32)
         # An unused slot holds an event that belongs in another.
         self._events[0] = 1
 
@@ -364,35 +370,32 @@ class PredictionMemo:
             self._table[slots[run]] = self._table.take(self._size + order[run], axis=0)
         self._events[slots] = new[order]
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether nothing has been looked up yet."""
-        return self._table is None
-
-    def look_up(self, runs: Iterator[np.ndarray], rows: np.ndarray, predict: Callable) -> np.ndarray:
-        """A table ``[row, 3, bit]``, good until the next call, in which ``predict`` fills in what is new.
+    def look_up(
+        self, runs: Iterator[np.ndarray], limit: int, rows: np.ndarray, predict: Callable
+    ) -> tuple[np.ndarray, int]:
+        """A table ``[row, 3, bit]``, good until the next call, and the number of events that were looked up.
 
-        The row of each event in the ``runs`` is written to ``rows``.
+        It takes ``runs`` until it has ``limit`` events or too many new ones, which ``predict`` fills in, and leaves
+        the other runs for the next call. The row of each event is written to ``rows``.
         """
-        if self.is_empty:
+        if self._table is None:
             self._allocate()
-        size, is_used, done = self._size, np.zeros(self._size + 1, bool), 0
-        missed = [np.empty(0, np.int64)]
+        size, is_used = self._size, np.zeros(self._size + 1, bool)
+        missed, misses, done = np.empty(len(self._table) - size, np.int64), 0, 0
         for events in runs:
             slots = _slots(events, self._bits)
             places = np.flatnonzero(self._events.take(slots) != events)
-            missed.append(events.take(places))
+            missed[misses : misses + len(places)] = events.take(places)
             slots[places] = size
             rows[done : done + len(events)], is_used[slots] = slots, True
-            done += len(events)
-        missed = np.concatenate(missed)
-        new, new_at = _numbered(missed)
+            done, misses = done + len(events), misses + len(places)
+            if done >= limit or misses >= _MAX_MISSES:
+                break
+        new, new_at = _numbered(missed[:misses])
         rows[np.flatnonzero(rows[:done] == size)] += new_at
-        if size + len(new) > len(self._table):
-            self._table = np.pad(self._table[:size], [(0, len(new)), (0, 0), (0, 0)], "empty")
         predict(new, self._table[size : size + len(new)])
         self._admit(new, is_used[:size])
-        return self._table
+        return self._table, done
 
 
 def _error(log_odds: np.ndarray) -> np.ndarray:
@@ -434,15 +437,21 @@ def _cost_and_gradient(inputs: np.ndarray, mixers: np.ndarray) -> tuple[np.ndarr
 
 
 def _read(
-    predictions: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, mixers: np.ndarray
+    predictions: np.ndarray,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    bits: np.ndarray,
+    mixers: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For texts from the longest down, whose bytes have those ``rows`` of the predictions: their bits and mixers.
 
-    The ``rows`` go on for a block beyond the last byte, and are overwritten.
+    Both go on from the values given, so it makes no difference where a text was cut into windows. The ``rows`` go on
+    for a block beyond the last byte, and are overwritten.
     """
     thirds, third = predictions.reshape(-1, 8), np.arange(3, dtype=np.int32).repeat(_BLOCK_BYTES)
     blocks = np.lib.stride_tricks.sliding_window_view(np.multiply(rows, 3, out=rows), _BLOCK_BYTES)
-    bits, gradients = np.zeros(len(starts)), np.empty_like(mixers)
+    gradients = np.empty_like(mixers)
     offsets = np.arange(0, lengths[0] + _BLOCK_BYTES, _BLOCK_BYTES)
     for done, (reading, going_on) in zip(offsets, pairwise(np.searchsorted(-lengths, -offsets).tolist())):
         for first in range(0, reading, _LANES):
@@ -506,15 +515,15 @@ class Mixer:
     def code_lengths(self, data: np.ndarray, bounds: np.ndarray, window_bytes: int = SLICE_BYTES) -> np.ndarray:
         """The bits that each text takes. Texts advance side by side, each updating its own last mixer every block."""
         bits, mixers = np.zeros(len(bounds) - 1), np.tile(_LAST_MIXER, (len(bounds) - 1, 1))
-        memo = self._memo or PredictionMemo()
-        for start, end in windows(bounds, window_bytes):
-            rows = np.zeros(end - start + _BLOCK_BYTES, np.int32)
-            if memo.is_empty:
-                # Meeting the frequent events first spares the memory to sort all their occurrences.
-                memo.look_up(_event_runs(data, bounds, start, start + (end - start) // 4), rows, self._predictions)
-            predictions = memo.look_up(_event_runs(data, bounds, start, end), rows, self._predictions)
-            inside = np.clip(bounds, start, end) - start
+        memo, done = self._memo or PredictionMemo(), 0
+        runs = (_events_in_run(data, bounds, *run) for run in windows(bounds, min(window_bytes, _RUN_BYTES)))
+        while done < bounds[-1]:
+            limit = min(window_bytes, bounds[-1] - done)
+            rows = np.zeros(limit + _LONGEST_RUN + _BLOCK_BYTES, np.int32)
+            predictions, found = memo.look_up(runs, limit, rows, self._predictions)
+            rows, inside = rows[: found + _BLOCK_BYTES], np.clip(bounds - done, 0, found)
             texts = np.argsort(-np.diff(inside))
-            costs, mixers[texts] = _read(predictions, rows, inside[texts], np.diff(inside)[texts], mixers[texts])
-            bits[texts] += costs
+            starts, lengths = inside[texts], np.diff(inside)[texts]
+            bits[texts], mixers[texts] = _read(predictions, rows, starts, lengths, bits[texts], mixers[texts])
+            done += found
         return bits

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from meterlake.llm import context_counts, context_mixing, lm_scoring
+from meterlake.llm.bundles import deal, numbers_in
 from meterlake.llm.context_counts import apply_with_counters, count_contexts, count_events
 from meterlake.llm.context_mixing import Mixer, PredictionMemo, count_bits, events_in
 from meterlake.llm.lm_scoring import score_texts, train_language_model
@@ -88,6 +90,41 @@ def test_a_shared_memo_changes_no_score_however_crowded_it_is(bits):
         assert Mixer(counts, memo=memo).code_lengths(*texts).tolist() == Mixer(counts).code_lengths(*texts).tolist()
 
 
+def test_scoring_needs_little_memory_even_if_no_event_comes_back(mixers):
+    # Made-up noise, in which nearly every event is new.
+    texts = end_to_end(*[random.Random(n).randbytes(2000) for n in range(1000)])
+    tracemalloc.start()
+    try:
+        bits = mixers[1].code_lengths(*texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (bits > 7 * 2000).all() and peak < 150 * 2**20
+
+
+def test_windows_that_end_early_change_no_score(mixers, monkeypatch):
+    texts = end_to_end(b"", prose(0, 20_000).encode(), *[prose(n, 40 * n).encode() for n in range(40)], b"")
+    expected = mixers[1].code_lengths(*texts)
+    monkeypatch.setattr(context_mixing, "_MAX_MISSES", 1)
+    assert mixers[1].code_lengths(*texts).tolist() == expected.tolist()
+
+
+def test_bundles_leave_a_worker_in_small_batches():
+    keys = np.arange(1_000_000)
+    bundles = deal(pa.table({"key": keys}), keys, 300)
+    assert max(batch.nbytes for batch in bundles.to_batches()) < 2**21
+    assert bundles["shard"].to_pylist() == list(range(300))
+    assert np.array_equal(np.sort(numbers_in(bundles, "key")), keys)
+
+
+def test_a_shard_is_scored_in_small_slices_that_hold_every_row():
+    texts = [b"a" * (n * 37 % 9000) for n in range(2000)]
+    shard = pa.Table.from_batches(pa.table({"doc_id": range(2000), "text": texts}).to_batches(300))
+    parts = list(lm_scoring._slices_by_length(shard))
+    assert max(part.nbytes for part in parts) < 2**21
+    assert pa.Table.from_batches(parts).sort_by("doc_id") == shard
+
+
 def test_events_do_not_depend_on_where_a_long_range_is_cut():
     texts = [b"", b"a", b"long" * 20, *[prose(n, n % 7).encode() for n in range(6000)]]
     data, bounds = end_to_end(*texts)
